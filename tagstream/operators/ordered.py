@@ -15,6 +15,7 @@ ROW_BITS = 33
 
 _SLICES_PER_TASK = 4
 _SLICE_BITS = 16
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def top_k(
@@ -72,36 +73,40 @@ def with_running(
     slices: ColumnOrName,
     within: Sequence[str] = (),
     include_current: bool = True,
+    overall: str | None = None,
 ) -> DataFrame:
     """Add the running ``fold`` (``F.sum``, ``F.max`` or ``F.min``) of ``value`` in each group.
 
     ``slices`` cuts each group into stretches and must never fall along ``order``. Every stretch
     is a window of its own, seeded with one row that holds the fold of all earlier stretches. The
-    result is null where there is no value yet.
+    result is null where there is no value yet. ``overall`` names a column for the whole group's.
     """
     stretch = [*within, "_slice"]
     rows = frame.withColumns(
         {"_slice": as_column(slices), "_value": as_column(value), "_is_row": F.lit(True)}
     )
-    earlier = Window.partitionBy(*within).orderBy("_slice")
+    folded = fold("_value")
+    in_group = Window.partitionBy(*within).orderBy("_slice")
     seeds = (
         rows.groupBy(*stretch)
-        .agg(fold("_value").alias("_value"))
-        .withColumn(
-            "_value", fold("_value").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        .agg(folded.alias("_value"))
+        .select(
+            *stretch,
+            folded.over(in_group.rowsBetween(_FIRST, -1)).alias("_value"),
+            folded.over(in_group.rowsBetween(_FIRST, _LAST)).alias("_overall"),
+            F.lit(False).alias("_is_row"),
         )
-        .withColumn("_is_row", F.lit(False))
-    )
-    so_far = (
-        Window.partitionBy(*stretch)
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
+    in_stretch = Window.partitionBy(*stretch).orderBy("_is_row", *order)
+    so_far = in_stretch.rowsBetween(_FIRST, 0 if include_current else -1)
+    added = {name: folded.over(so_far)}
+    if overall:
+        added[overall] = F.first("_overall").over(so_far)
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, fold("_value").over(so_far))
+        .withColumns(added)
         .where("_is_row")
-        .drop("_slice", "_value", "_is_row")
+        .drop("_slice", "_value", "_overall", "_is_row")
     )
 
 
@@ -131,11 +136,16 @@ def with_value_ranks(histogram: DataFrame, within: Sequence[str], value: str) ->
     ``n_up_to`` counts the group's observations at or below the value and ``n_group`` all of them.
     :func:`nth_value` reads exact medians and percentiles from the two.
     """
-    sizes = histogram.groupBy(*within).agg(F.sum("n").alias("n_group"))
-    counted = with_running(
-        histogram, "n_up_to", F.sum, "n", order=[value], slices=fixed_slices(value), within=within
+    return with_running(
+        histogram,
+        "n_up_to",
+        F.sum,
+        "n",
+        order=[value],
+        slices=fixed_slices(value),
+        within=within,
+        overall="n_group",
     )
-    return counted.join(sizes, list(within))
 
 
 def nth_value(value: str, position: Column) -> Column:

@@ -29,17 +29,26 @@ def _filled_topic(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, int]
     return topic, limit
 
 
-def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main consumer over the topic from its start, and return its last snapshot."""
+def _counted_from_start(spark: SparkSession, data_dir: str) -> RankedCounts:
     topic, limit = _filled_topic(spark, data_dir)
     counter = RankedCounts.in_scratch(spark)
     counter.drain(counter.subscribe(spark, topic, "earliest", limit))
-    return counter.result(spark)
+    return counter
+
+
+def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main consumer over the topic from its start, and return its last snapshot."""
+    return _counted_from_start(spark, data_dir).result(spark)
 
 
 LAST_SNAPSHOT_SQL = f"{sql.ranked(sql.MESSAGE_TAGS)} QUALIFY rank <= {REPORT_LIMIT}"
 
 
+def stream_snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main consumer over the topic, and return the status of each of its snapshots."""
+    return _counted_from_start(spark, data_dir).statuses(spark)
+
+
 def stream_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer at the handover and restart it: each tag's count then and in the end."""
     messages = read_table(spark, data_dir, "topic_messages")

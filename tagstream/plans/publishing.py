@@ -24,9 +24,9 @@ CLOCK = Clock(DATASET_TIME)
 # A topic that is only ever read whole needs no small segments.
 _BULK_SEGMENT_SIZE = 1_000_000
 
-_ADDED_FIELDS_SQL = """
-    regexp_replace(strftime(TIMESTAMP '2024-02-01' + to_milliseconds(1250 * batch_no),
-                            '%Y-%m-%dT%H:%M:%S.%f'), '[.]0{6}$', '') AS streaming_timestamp,
+_ADDED_FIELDS_SQL = f"""
+    {sql.iso_label("TIMESTAMP '2024-02-01' + to_milliseconds(1250 * batch_no)")}
+        AS streaming_timestamp,
     CAST(1706745600 + batch_no * 5 / 4 AS VARCHAR) || '-' || pos AS batch_id,
     CAST(likes AS BIGINT) + pos % 100 AS total_likes,
     CAST(retweets AS BIGINT) + pos % 50 AS total_retweets,

@@ -20,6 +20,11 @@ def next_tick(time: str) -> str:
     return f"{floor_time(time, 5)} + INTERVAL 5 SECOND"
 
 
+def iso_label(time: str) -> str:
+    """A time as ISO text, with six fraction digits unless all are zero."""
+    return f"regexp_replace(strftime({time}, '%Y-%m-%dT%H:%M:%S.%f'), '[.]0{{6}}$', '')"
+
+
 def json_text(name: str) -> str:
     """A string field of the JSON object ``doc``."""
     return f"json_extract_string(doc, '$.{name}') AS {name}"

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tagstream.functions.columns import total
 from tagstream.functions.payloads import decode_json_array
-from tagstream.operators.ordered import fixed_slices, with_running
+from tagstream.operators.ordered import fixed_slices, with_rank, with_running
 from tagstream.schemas import POST_SCHEMA, only
 from tagstream.sources import storage
 from tagstream.sources.raw_files import split_arrays
@@ -27,6 +27,14 @@ class LoadedFiles:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class StoredDataset:
+    """A JSON Lines dataset: its ``posts`` as read back, and a ``summary`` of their number and size."""
+
+    posts: DataFrame
+    summary: DataFrame
+
+
 def _file_id() -> Column:
     return F.regexp_extract("file_name", r"\A-?[0-9]+", 0).try_cast("long")
 
@@ -57,8 +65,11 @@ def _split_items(files: DataFrame, schema: StructType, block_bytes: int) -> Data
 def _items(files: DataFrame, schema: StructType, block_bytes: int) -> DataFrame:
     """One row per object of each good file, and one with a null ``item_no`` per empty array."""
     is_large = F.col("length") > block_bytes
-    items = files.where(~is_large).select(
-        "path", F.posexplode_outer(decode_json_array("content", schema)).alias("item_no", "item")
+    if_good = F.array_compact(F.array(decode_json_array("content", schema)))
+    items = (
+        files.where(~is_large)
+        .select("path", F.explode(if_good).alias("items"))
+        .select("path", F.posexplode_outer("items").alias("item_no", "item"))
     )
     large = files.where(is_large).select("path", "length")
     if not large.isEmpty():
@@ -123,6 +134,22 @@ def with_file_order_index(posts: DataFrame) -> DataFrame:
     )
 
 
+def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of a JSON Lines dataset, numbered by ``index`` in order of file name and line.
+
+    Lines that are no JSON object are left out.
+    """
+    place = ["file_name", "file_block_start", "line"]
+    lines = spark.read.text(path).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        decode_json("value", POST_SCHEMA).alias("post"),
+    )
+    numbered = with_rank(lines.where(F.col("post").isNotNull()), place)
+    return numbered.select("post.*", (F.col("rank") - 1).alias("index"))
+
+
 def _with_megabytes(summary: DataFrame) -> DataFrame:
     return summary.withColumn("size_mb", F.col("size_bytes") / BYTES_PER_MB)
 
@@ -148,12 +175,14 @@ def summarise_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def json_sink(posts: DataFrame, output: str) -> DataFrame:
+def json_sink(posts: DataFrame, output: str) -> StoredDataset:
     """Store posts as JSON Lines in ``output/posts``, in place of an earlier dataset.
 
-    Their number and size go to ``output/summary``. Returns the posts as read back.
+    Their number and size go to ``output/summary``.
     """
     spark, path = posts.sparkSession, f"{output}/posts"
     posts.write.mode("overwrite").json(path, ignoreNullFields=False)
-    storage.save(summarise_json_lines(spark, path), f"{output}/summary")
-    return spark.read.schema(posts.schema).json(path)
+    return StoredDataset(
+        posts=spark.read.schema(posts.schema).json(path),
+        summary=storage.save(summarise_json_lines(spark, path), f"{output}/summary"),
+    )

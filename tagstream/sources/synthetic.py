@@ -10,6 +10,7 @@ from tagstream.functions import draws
 from tagstream.functions.text import compose_text, padded_id
 from tagstream.functions.times import epoch_micros, iso_label
 from tagstream.operators.ordered import with_rank
+from tagstream.operators.tags import rank_by_first_seen, tag_labels
 from tagstream.operators.validation import MAX_LIKES, MAX_RETWEETS, MAX_TAGS, MIN_TAGS
 from tagstream.sources.storage import stage
 
@@ -86,3 +87,9 @@ def synthetic_posts(
         likes.cast("int").alias("likes"),
         retweets.cast("int").alias("retweets"),
     )
+
+
+def generated_usage(posts: DataFrame) -> DataFrame:
+    """``(rank, hashtag, count, label)`` for generated posts, whose ids give their order."""
+    in_order = posts.withColumn("seq", F.col("id").cast("long"))
+    return tag_labels(rank_by_first_seen(in_order)).drop("line")

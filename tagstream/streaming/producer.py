@@ -21,6 +21,14 @@ WAVE_BATCHES = 1_000_000
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DeliveryReport:
+    """The stored ``progress`` of a delivery at each tick, and its final ``summary``."""
+
+    progress: DataFrame
+    summary: DataFrame
+
+
 @dataclass(frozen=True)
 class Producer:
     """Publishes one dataset to ``topic``, keeping its log and its reports below ``output``.
@@ -72,11 +80,13 @@ class Producer:
         """The log: ``(batch_no, batch_size, stamp, run_no)`` for each batch that the topic took."""
         return self._acks().read(spark)
 
-    def report(self, posts: DataFrame) -> None:
-        """Write the ``progress`` through ``posts`` at each tick, and the final ``summary``."""
+    def report(self, posts: DataFrame) -> DeliveryReport:
+        """Work out from the log how the delivery of ``posts`` went, and store that."""
         batches = self.acknowledged(posts.sparkSession)
-        storage.save(ingest_progress(batches, posts.count()), f"{self.output}/progress")
-        storage.save(ingest_summary(batches), f"{self.output}/summary")
+        return DeliveryReport(
+            storage.save(ingest_progress(batches, posts.count()), f"{self.output}/progress"),
+            storage.save(ingest_summary(batches), f"{self.output}/summary"),
+        )
 
     def _acks(self) -> EpochTable:
         schema = "batch_no long, batch_size long, stamp timestamp, run_no int"
