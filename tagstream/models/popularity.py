@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,23 +25,26 @@ def is_popular(threshold: int = POPULAR_FROM) -> Column:
     return non_negative("likes").cast("long") + non_negative("retweets") >= threshold
 
 
-def _describe(posts: DataFrame, fold: Column, label: Column) -> DataFrame:
-    """One row per post and ``name``: first its author, with its plain features, then each tag."""
+def _plain_features() -> dict[str, Column]:
     angle = F.unix_seconds(parse_time("created_at")) * (2 * math.pi / _DAY_SECONDS)
-    tags = F.coalesce(distinct_tags(), F.array())
-    plain = {
+    features = {
         "length": F.log1p(F.length("text")),
-        "n_tags": F.log1p(F.size(tags)),
+        "n_tags": F.log1p(F.array_size(distinct_tags())),
         "hour_sin": F.sin(angle),
         "hour_cos": F.cos(angle),
     }
-    return posts.select(
-        "seq",
-        fold.cast("int").alias("fold"),
-        label.cast("int").alias("label"),
-        *(F.zeroifnull(value).alias(name) for name, value in plain.items()),
-        F.concat(F.array("username"), tags).alias("names"),
-    ).select("*", F.posexplode("names").alias("at", "name")).withColumn("is_author", F.col("at") == 0).drop("names", "at")
+    return {name: F.zeroifnull(value) for name, value in features.items()}
+
+
+def _describe(posts: DataFrame, fold: Column, label: Column) -> DataFrame:
+    """A post's plain features, in one row for the ``name`` of its author and one for each tag."""
+    names = F.concat(F.array("username"), F.coalesce(distinct_tags(), F.array()))
+    plain = _plain_features()
+    return (
+        posts.withColumns(plain | {"fold": fold.cast("int"), "label": label.cast("int")})
+        .select("*", F.posexplode(names).alias("at", "name"))
+        .select("seq", "fold", "label", *plain, (F.col("at") == 0).alias("is_author"), "name")
+    )
 
 
 def _track_records(training: DataFrame, base_rate: float) -> DataFrame:
@@ -75,18 +78,21 @@ def popularity_chances(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
     training = _describe(labelled, F.pmod(F.xxhash64("seq"), F.lit(_FOLDS)), is_popular())
     described = training.union(_describe(new, F.lit(_FOLDS), F.lit(None)))
-    seq, fold, label, *plain = described.drop("is_author", "name").columns
+    records = stage(_track_records(training, base_rate))
     edges = [
         F.zeroifnull(F.avg(F.when(F.col("is_author") == side, F.col("edge"))))
         for side in (True, False)
     ]
     examples = stage(
-        described.join(stage(_track_records(training, base_rate)), ["is_author", "name", fold], "left")
-        .groupBy(seq, fold, label, *plain)
-        .agg(F.array(*edges, *plain).alias("features"))
-        .drop(*plain)
-    ).withColumn("features", array_to_vector("features"))
-    is_new = F.col(fold) == _FOLDS
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples.where(~is_new))
-    scored = model.transform(examples.where(is_new))
-    return scored.select(seq, vector_to_array("probability")[1].alias("probability"))
+        described.join(records, ["is_author", "name", "fold"], "left")
+        .groupBy("seq", "fold", "label", *_plain_features())
+        .agg(F.array(*edges, *_plain_features()).alias("inputs"))
+        .drop(*_plain_features())
+    )
+    is_new = F.col("fold") == _FOLDS
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
+        examples.where(~is_new).withColumn("features", array_to_vector("inputs"))
+    )
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum((w * F.col("inputs")[n] for n, w in enumerate(weights)), model.intercept)
+    return examples.where(is_new).select("seq", (1 / (1 + F.exp(-log_odds))).alias("probability"))

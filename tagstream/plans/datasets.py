@@ -101,8 +101,8 @@ WITH kept AS (
             SELECT seq FROM (SELECT seq, unnest(hashtags) AS tag FROM posts)
             ANTI JOIN tag_pool USING (tag)))
     ]::STRUCT(rule VARCHAR, ok BOOLEAN)[], recursive := true)
-    FROM {sql.DATED_POSTS})
-SELECT rule, count(*) FILTER (ok IS NOT TRUE) AS n_failed,
+    FROM (SELECT 1) LEFT JOIN {sql.DATED_POSTS} ON true)
+SELECT rule, count(seq) FILTER (ok IS NOT TRUE) AS n_failed,
        min(seq) FILTER (ok IS NOT TRUE) AS first_seq
 FROM kept GROUP BY rule
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagstream.functions.columns import total
-from tagstream.functions.payloads import decode_json_array
+from tagstream.functions.payloads import decode_json, decode_json_array
 from tagstream.operators.ordered import fixed_slices, with_rank, with_running
 from tagstream.schemas import POST_SCHEMA, only
 from tagstream.sources import storage
