@@ -18,6 +18,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def pinned(value: Column) -> Column:
+    """``value`` as a whole new column that a later filter reads instead of computing it again.
+
+    Spark pushes a filter down by copying into it the expressions that it refers to, but it does
+    not push one through the generator that makes its column.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The number itself, or null if it is NaN or infinite."""
     number = as_column(value)

@@ -8,7 +8,7 @@ from tagstream.functions.columns import ColumnOrName, as_column
 ID_DIGITS = 6
 
 _TAG_TOKEN = r"(?<![^ \t\r\n])#([^ \t\r\n]+)"
-_ANY_HASH_TOKEN = r"(?U)(?<!\S)#[^ \t\r\n]*"
+_ANY_HASH_TOKEN = r"(?U)#(?<!\S#)[^ \t\r\n]*"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.graph.pairs import links, tag_sets
+from tagstream.operators.joins import look_up
 from tagstream.sources.storage import stage, stage_measured
 
 # Up to this many nodes, a table with a few numbers for each of them is broadcast.
@@ -56,16 +57,11 @@ class Network:
         return cls(nodes, stage(arcs), **seen)
 
     def attach(self, rows: DataFrame, values: DataFrame, at: str, how: str = "inner") -> DataFrame:
-        """Add to ``rows`` the numbers that ``values`` holds, in one row each, for the node ``at``.
-
-        A small network's values are broadcast. In a large one a hub's rows would meet in one
-        task, which adaptive execution prevents only if both sides are freshly shuffled: hence the
-        join on an expression of the key, under which no earlier partitioning is reused.
-        """
-        values = values.withColumnRenamed("node", "_node")
+        """Add to ``rows`` the numbers that ``values`` holds, one row per node, for the node ``at``."""
+        values = values.withColumnRenamed("node", at)
         if self.n_nodes <= BROADCAST_NODES:
-            values = F.broadcast(values)
-        return rows.join(values, F.bitwise_not(at) == F.bitwise_not("_node"), how).drop("_node")
+            return rows.join(F.broadcast(values), at, how)
+        return look_up(rows, values, at, how)
 
     def named_groups(self, merges: Sequence[DataFrame], name: str) -> DataFrame:
         """``(hashtag, name, n_tags)`` after successive ``(node, group)`` merges of the nodes.

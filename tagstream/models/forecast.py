@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import bind
 from tagstream.operators.trends import WEEK, daily_posts, dated
 
 HISTORY_DAYS = 28
@@ -29,18 +30,18 @@ def _levels(history: DataFrame, days: list[date], factors: list[float]) -> DataF
         lambda day, factor: F.zeroifnull(F.try_element_at("by_day", day)) / factor,
     )
     median = F.get(F.sort_array("series"), len(days) // 2)
-    weighted = F.zip_with(
-        "series",
-        F.lit([weight / sum(weights) for weight in weights]).cast("array<double>"),
-        lambda volume, weight: F.least(volume, "ceiling") * weight,
-    )
+    shares = F.lit([weight / sum(weights) for weight in weights]).cast("array<double>")
+
+    def mean_below(ceiling: Column) -> Column:
+        parts = F.zip_with("series", shares, lambda volume, share: F.least(volume, ceiling) * share)
+        return F.reduce(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+
+    level = bind(median + BURST_LIMIT * F.sqrt(median + 1), mean_below)
     return (
-        daily_posts(history)
-        .groupBy("hashtag")
+        history.groupBy("hashtag")
         .agg(F.map_from_entries(F.collect_list(F.struct("post_day", "n_posts"))).alias("by_day"))
         .withColumn("series", adjusted)
-        .withColumn("ceiling", median + BURST_LIMIT * F.sqrt(median + 1))
-        .select("hashtag", F.reduce(weighted, F.lit(0.0), lambda a, b: a + b).alias("level"))
+        .select("hashtag", level.alias("level"))
     )
 
 
@@ -52,8 +53,9 @@ def forecast_volumes(posts: DataFrame, tags: DataFrame, start: date, horizon: in
     a Poisson count with that mean, since the median has the least absolute error.
     """
     recent = F.col("post_day").between(start - timedelta(HISTORY_DAYS), start - timedelta(1))
-    history = dated(posts).where(recent)
-    volumes = dict(history.groupBy("post_day").count().collect())
+    posts = dated(posts).where(recent)
+    history = daily_posts(posts).join(tags, "hashtag", "left_semi")
+    volumes = dict(posts.groupBy("post_day").count().collect())
     factors = _weekday_factors(volumes)
     coming = [
         F.struct(F.lit(day).alias("post_day"), F.lit(factors[day.weekday()]).alias("factor"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import non_negative
+from tagstream.functions.columns import non_negative, total
 from tagstream.functions.text import distinct_tags
 from tagstream.functions.times import parse_time
 from tagstream.sources.storage import stage
@@ -48,20 +48,19 @@ def _describe(posts: DataFrame, fold: Column, label: Column) -> DataFrame:
 
 
 def _track_records(training: DataFrame, base_rate: float) -> DataFrame:
-    """Each author's and tag's ``edge`` in log-odds, for each fold as the other folds show it.
+    """Each author's and tag's ``edges`` in log-odds: one per fold, as the other folds show it.
 
     A training post thus never sees its own label. New posts are a fold of their own, which sees
     all of the training posts.
     """
-    rate = (F.sum("hits") + _SMOOTHING * base_rate) / (F.sum("n") + _SMOOTHING)
-    return (
-        training.groupBy("is_author", "name", F.col("fold").alias("seen_in"))
-        .agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
-        .where(F.col("fold") != F.col("seen_in"))
-        .groupBy("is_author", "name", "fold")
-        .agg((F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate))).alias("edge"))
-    )
+
+    def edge(fold: int) -> Column:
+        label = F.when(F.col("fold") != fold, F.col("label"))
+        rate = (total(label) + _SMOOTHING * base_rate) / (F.count(label) + _SMOOTHING)
+        return F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate))
+
+    edges = F.array(*(edge(fold) for fold in range(_FOLDS + 1)))
+    return training.groupBy("is_author", "name").agg(edges.alias("edges"))
 
 
 def popularity_chances(earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -80,11 +79,11 @@ def popularity_chances(earlier: DataFrame, new: DataFrame) -> DataFrame:
     described = training.union(_describe(new, F.lit(_FOLDS), F.lit(None)))
     records = stage(_track_records(training, base_rate))
     edges = [
-        F.zeroifnull(F.avg(F.when(F.col("is_author") == side, F.col("edge"))))
+        F.zeroifnull(F.avg(F.when(F.col("is_author") == side, F.col("edges")[F.col("fold")])))
         for side in (True, False)
     ]
     examples = stage(
-        described.join(records, ["is_author", "name", "fold"], "left")
+        described.join(records, ["is_author", "name"], "left")
         .groupBy("seq", "fold", "label", *_plain_features())
         .agg(F.array(*edges, *_plain_features()).alias("inputs"))
         .drop(*_plain_features())

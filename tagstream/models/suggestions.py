@@ -103,7 +103,10 @@ def recommend_new_tags(posts: DataFrame, n: int = 5) -> DataFrame:
         .join(places.toDF("dst", "candidate"), "dst")
         .select(F.col("rank").alias("place"), "candidate", chance.alias("chance"))
     )
-    used = stage(author_tag_posts(posts).join(places, "hashtag").drop("hashtag"))
+    # Stored in order of author, so that an author's evidence is summed before it is shuffled.
+    used = stage(
+        author_tag_posts(posts).join(places, "hashtag").drop("hashtag").orderBy("username", "place")
+    )
     authors = stage(
         used.groupBy("username").agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_tags"))
     )

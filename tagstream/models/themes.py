@@ -51,16 +51,18 @@ def discover_themes(posts: DataFrame, k: int = 10, seed: int = 42) -> Themes:
 
     A post without any telling word gets an even mix.
     """
-    texts = posts.select("seq", plain_words("text").alias("words"))
-    n_posts = texts.count()
+    texts, tasks = posts.select("seq", "text"), shuffle_width(posts.sparkSession)
+    if texts.rdd.getNumPartitions() < tasks:
+        texts = texts.repartition(tasks, "seq").sortWithinPartitions("seq")
+    texts = texts.select("seq", plain_words("text").alias("words"))
+    n_posts = posts.count()
     even_mix = F.array_repeat(F.lit(1 / k), k)
     vocabulary = _vocabulary(texts, n_posts)
     if not vocabulary:
         return Themes([[] for _ in range(k)], posts.select("seq", even_mix.alias("mix")))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    spread = texts.repartition(shuffle_width(posts.sparkSession), "seq").sortWithinPartitions("seq")
-    documents = checkpoint(counter.transform(spread).drop("words"))
+    documents = checkpoint(counter.transform(texts).drop("words"))
     model = LDA(
         k=k,
         seed=seed,

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import finite, total
+from tagstream.functions.columns import finite, pinned, total
 from tagstream.functions.payloads import encode_json
 from tagstream.functions.times import MICROS
 from tagstream.operators.enrich import engagement_totals, viral_score
+from tagstream.operators.joins import look_up
 from tagstream.operators.ordered import fixed_slices, with_running
 from tagstream.schemas import POST_FIELDS
 
@@ -60,7 +61,7 @@ def attempt_outcomes(attempts: DataFrame, received: DataFrame) -> DataFrame:
         .when(n_received > 0, "leaked")
         .otherwise("failed")
     )
-    return attempts.join(arrivals, "streaming_timestamp", "left").select(
+    return look_up(attempts, arrivals, "streaming_timestamp", "left").select(
         "attempt_id", "run_id", "batch_size", n_received.alias("n_received"), status.alias("status")
     )
 
@@ -114,8 +115,5 @@ def enrichment_faults(received: DataFrame) -> DataFrame:
     reason = F.when(F.col("pos").isNull(), "batch_id")
     for name in ("total_likes", "total_retweets"):
         reason = reason.when(~F.col(name).eqNullSafe(F.col("given")[name]), name)
-    return (
-        expected.select("arrival_no", "id", reason.when(~score_ok, "viral_score").alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    reason = pinned(reason.when(~score_ok, "viral_score")).alias("reason")
+    return expected.select("arrival_no", "id", reason).dropna(subset="reason").distinct()

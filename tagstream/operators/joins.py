@@ -1,0 +1,15 @@
+"""Looking values up for rows of which very many may share a key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per non-null ``key``, letting hot keys be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
+    which a table that was just grouped by the key does not. Joining on a struct of the key makes
+    Spark shuffle that table, the smaller side, once more.
+    """
+    same_key = F.struct(key) == F.struct(F.col("_key").alias(key))
+    return rows.join(table.withColumnRenamed(key, "_key"), same_key, how).drop("_key")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import int_div, rate, total
+from tagstream.functions.columns import int_div, pinned, rate, total
 from tagstream.functions.times import (
     TICK_SECONDS,
     align_tick,
@@ -18,8 +18,8 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 def _stamped_arrivals(received: DataFrame, *keep: str) -> DataFrame:
     """Each arrival with a valid stamp, once, however often it was stored."""
-    stamped = received.select("arrival_no", parse_time("streaming_timestamp").alias("stamp"), *keep)
-    return stamped.where(F.col("stamp").isNotNull()).distinct()
+    stamp = pinned(parse_time("streaming_timestamp")).alias("stamp")
+    return received.select("arrival_no", stamp, *keep).dropna(subset="stamp").distinct()
 
 
 def stamped_batches(received: DataFrame) -> DataFrame:

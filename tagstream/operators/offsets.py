@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.times import instant
 from tagstream.operators.ordered import fixed_slices, with_running
 from tagstream.operators.tags import explode_tags, message_tags
+from tagstream.sources.storage import stage
 
 
 def end_offsets(messages: DataFrame, before: datetime | None = None) -> DataFrame:
@@ -19,28 +20,34 @@ def end_offsets(messages: DataFrame, before: datetime | None = None) -> DataFram
     )
 
 
+def _latest_offset(group: str) -> Column:
+    """Aggregate: the offset of a group's latest commit; ties go to the higher offset."""
+    commit = F.when(F.col("group_id") == group, F.struct("committed_at", "next_offset"))
+    return F.max(commit)["next_offset"]
+
+
 def group_positions(commits: DataFrame, group: str) -> DataFrame:
-    """``(partition_id, next_offset)`` of a group's latest commits; ties go to the higher offset."""
-    latest = F.max(F.struct("committed_at", "next_offset"))
-    return (
-        commits.where(F.col("group_id") == group)
-        .groupBy("partition_id")
-        .agg(latest["next_offset"].alias("next_offset"))
-    )
+    """``(partition_id, next_offset)`` for the partitions in which a group has committed."""
+    own = commits.where(F.col("group_id") == group)
+    return own.groupBy("partition_id").agg(_latest_offset(group).alias("next_offset"))
 
 
-def counts_by_reader(messages: DataFrame, **positions: DataFrame) -> DataFrame:
-    """Tag counts over what each reader has read so far, one column per reader, in one pass."""
-    for reader, position in positions.items():
-        reached = position.withColumnRenamed("next_offset", reader)
-        messages = messages.join(reached, "partition_id", "left").withColumn(
-            reader, F.col("msg_offset") < F.col(reader)
+def counts_by_group(messages: DataFrame, commits: DataFrame, **groups: str) -> DataFrame:
+    """Tag counts over what each group has read so far, as one column per keyword, in one pass."""
+    reached = stage(
+        commits.groupBy("partition_id").agg(
+            *(_latest_offset(group).alias(name) for name, group in groups.items())
         )
-    read_by_any = messages.where(F.array_contains(F.array(*positions), True))
+    )
+    read = (
+        messages.join(reached, "partition_id")
+        .withColumns({name: F.col("msg_offset") < F.col(name) for name in groups})
+        .where(F.array_contains(F.array(*groups), True))
+    )
     return (
-        explode_tags(read_by_any, *positions, tags=message_tags())
+        explode_tags(read, *groups, tags=message_tags())
         .groupBy("hashtag")
-        .agg(*(F.count_if(reader).alias(reader) for reader in positions))
+        .agg(*(F.count_if(name).alias(name) for name in groups))
     )
 
 

@@ -13,7 +13,8 @@ from tagstream.sources.storage import checkpoint
 # ``monotonically_increasing_id`` keeps the partition above this many bits and the row below.
 ROW_BITS = 33
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
+_MAX_SLICES = 20_000
 _SLICE_BITS = 16
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -39,27 +40,20 @@ def first_per_key(
     return top_k(frame, keys, order, 1).drop("rank")
 
 
-def with_rank(
-    frame: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), name: str = "rank"
-) -> DataFrame:
-    """Number all rows from 1 in ``order``, anew for each value of the non-null keys ``within``.
+def with_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order``.
 
     The rows are range-sorted once. A row's rank is its position in its partition plus the rows
-    of its group in earlier partitions.
+    in earlier partitions.
     """
-    placed = checkpoint(
-        frame.orderBy(*within, *order).withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("_part", F.shiftright("_place", ROW_BITS))
-    so_far = Window.partitionBy(*within).orderBy("_part")
-    shifts = (
-        placed.groupBy(*within, "_part")
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select(*within, "_part", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
-    )
-    if not within:
-        shifts = F.broadcast(shifts)  # One row per partition.
-    return placed.join(shifts, [*within, "_part"]).select(
-        *frame.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    placed = checkpoint(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    if placed.rdd.getNumPartitions() <= 1:
+        return placed.withColumn(name, F.col(name) + 1)
+    placed = placed.withColumn("_part", F.shiftright(name, ROW_BITS))
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_part"))
+    one_per_partition = placed.groupBy("_part").agg((rows_so_far - F.max(name)).alias("_shift"))
+    return placed.join(F.broadcast(one_per_partition), "_part").select(
+        *frame.columns, (F.col(name) + F.col("_shift")).alias(name)
     )
 
 
@@ -117,7 +111,7 @@ def fixed_slices(number: ColumnOrName) -> Column:
 
 def with_even_slices(frame: DataFrame, key: str, name: str = "slice") -> DataFrame:
     """Add slices with about equally many rows, however the non-null number ``key`` is spread."""
-    count = _SLICES_PER_TASK * shuffle_width(frame.sparkSession)
+    count = min(_SLICES_PER_TASK * shuffle_width(frame.sparkSession), _MAX_SLICES)
     cuts = frame.approxQuantile(key, [i / count for i in range(1, count)], 0.25 / count)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     return Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(frame)

@@ -1,62 +1,54 @@
 """Looking a post's tags up in the pool of curated tags."""
 
-from collections import defaultdict
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_TAGS = 5000
-INLINE_TOPICS = 50
+from tagstream.functions.text import distinct_tags
+from tagstream.operators.joins import look_up
 
-
-def _sql_text(text: str) -> str:
-    """A string constant in SQL that needs no escaping."""
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+INLINE_TAGS = 10_000
 
 
 class TagPool:
     """The curated tags ``(tag, topic)``, in which every tag appears once.
 
-    A small pool becomes a set lookup inside the scan, so posts are not shuffled for it. A pool
-    with more than ``inline_tags`` tags, or with very many topics, is joined instead.
+    A pool of up to ``inline_tags`` tags becomes a constant hash table inside the scan, so posts
+    are not shuffled for it. A larger one is joined instead.
     """
 
     def __init__(self, table: DataFrame, inline_tags: int = INLINE_TAGS):
         self._table = table.select("tag", "topic")
-        rows = self._table.limit(inline_tags + 1).collect()
-        self._tags_by_topic: dict[str | None, list[str]] = defaultdict(list)
-        for tag, topic in rows:
-            self._tags_by_topic[topic].append(tag)
-        self._is_small = len(rows) <= inline_tags and len(self._tags_by_topic) <= INLINE_TOPICS
+        rows = self._table.withColumn("hash", F.hash("tag")).limit(inline_tags + 1).collect()
+        self._is_small = len(rows) <= inline_tags
+        # Spark searches a map key by key, so the pool is spread over many tiny ones.
+        self._buckets: list[dict[str, str | None]] = [{} for _ in range(len(rows) + 1)]
+        for tag, topic, code in rows:
+            self._buckets[code % len(self._buckets)][tag] = topic
 
     def annotate(self, posts: DataFrame) -> DataFrame:
         """Add ``topics``, a post's distinct topics, and ``has_unknown_tag``; neither is null."""
-        described = self._look_up(posts) if self._is_small else self._join(posts)
+        described = self._inline(posts) if self._is_small else self._join(posts)
         return described.withColumns(
             {
-                "topics": F.coalesce("topics", F.array().cast("array<string>")),
+                "topics": F.coalesce("topics", F.array()),
                 "has_unknown_tag": F.coalesce("has_unknown_tag", F.lit(False)),
             }
         )
 
-    def _look_up(self, posts: DataFrame) -> DataFrame:
-        def is_one_of(tags: list[str]) -> str:
-            return f"(tag IN ({', '.join(map(_sql_text, tags)) or 'NULL'})) IS TRUE"
+    def _inline(self, posts: DataFrame) -> DataFrame:
+        buckets = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, string>>")
+
+        def bucket(tag: Column) -> Column:
+            return buckets[F.pmod(F.hash(tag), F.lit(len(self._buckets)))]
 
-        def any_tag(condition: str) -> Column:
-            return F.expr(f"exists(hashtags, tag -> {condition})")
+        def is_unknown(tag: Column) -> Column:
+            return tag.isNull() | ~F.map_contains_key(bucket(tag), tag)
 
-        topics = [
-            F.when(any_tag(is_one_of(tags)), topic)
-            for topic, tags in self._tags_by_topic.items()
-            if topic is not None
-        ]
-        known = [tag for tags in self._tags_by_topic.values() for tag in tags]
+        topics = F.transform("hashtags", lambda tag: F.try_element_at(bucket(tag), tag))
         return posts.withColumns(
-            {
-                "topics": F.array_compact(F.array(*topics).cast("array<string>")),
-                "has_unknown_tag": any_tag(f"NOT {is_one_of(known)}"),
-            }
+            {"topics": distinct_tags(topics), "has_unknown_tag": F.exists("hashtags", is_unknown)}
         )
 
     def _join(self, posts: DataFrame) -> DataFrame:
@@ -71,4 +63,4 @@ class TagPool:
                 F.bool_or(F.col("tag").isNull()).alias("has_unknown_tag"),
             )
         )
-        return keyed.join(lists, "_list", "left").drop("_list")
+        return look_up(keyed, lists, "_list", "left").drop("_list")

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import pinned
 from tagstream.functions.text import tags_in_text
 from tagstream.operators.tags import tag_counts
 
@@ -26,9 +27,10 @@ def merged_spellings(posts: DataFrame) -> DataFrame:
 
     Tags are counted first, so Python sees each distinct spelling once and not each occurrence.
     """
-    spellings = tag_counts(posts, tags=F.array_compact("hashtags")).toDF("spelling", "n")
+    spellings = tag_counts(posts).dropna().toDF("spelling", "n")
     return (
-        spellings.groupBy(normal_form("spelling").alias("hashtag"))
+        spellings.withColumn("hashtag", pinned(normal_form("spelling")))
+        .groupBy("hashtag")
         .agg(
             F.sum("n").alias("count"),
             F.count("*").alias("n_spellings"),

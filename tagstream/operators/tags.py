@@ -15,8 +15,12 @@ from tagstream.functions.text import distinct_tags, report_line, tag_label
 from tagstream.operators.ordered import with_rank
 from tagstream.schemas import MESSAGE_SCHEMA, only
 
+# How many tags a report lists at most.
 REPORT_LIMIT = 999_999
 
+FEW_LEADERS = 2500
+ONE_TASK_TAGS = 200_000
+
 
 def message_tags(payload: ColumnOrName = "value") -> Column:
     """The tag list of a raw message. The other eleven declared fields are checked but not built."""
@@ -64,8 +68,14 @@ def rank_by_name(counts: DataFrame) -> DataFrame:
     return with_rank(counts, by_count()).select("rank", *counts.columns)
 
 
-def top_tags(counts: DataFrame, n: int = REPORT_LIMIT) -> DataFrame:
-    """The ``n`` leading counts with their ``rank``. Each task passes on its own first ``n``."""
+def top_tags(counts: DataFrame, n: int = REPORT_LIMIT, size: int | None = None) -> DataFrame:
+    """The ``n`` leading counts with their ``rank``; ``size`` is the number of counts, if known.
+
+    One task ranks what every task passes on as its own first ``n``, provided that this is sure
+    to be little. Otherwise all counts are ranked in parallel.
+    """
+    if n > FEW_LEADERS and (size is None or size > ONE_TASK_TAGS):
+        return rank_by_name(counts).where(F.col("rank") <= n)
     leading = counts.orderBy(*by_count()).limit(n)
     rank = F.row_number().over(Window.orderBy(*by_count())).cast("long")
     return leading.select(rank.alias("rank"), *counts.columns)

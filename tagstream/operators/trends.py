@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import pinned
 from tagstream.functions.times import parse_day
 from tagstream.operators.ordered import top_k
 from tagstream.operators.tags import by_count, post_tags, tag_counts
@@ -13,7 +14,7 @@ WEEK = 7
 
 def dated(posts: DataFrame) -> DataFrame:
     """The posts with a valid ``created_at``, and its date as ``post_day``."""
-    return posts.withColumn("post_day", parse_day("created_at")).dropna(subset="post_day")
+    return posts.withColumn("post_day", pinned(parse_day("created_at"))).dropna(subset="post_day")
 
 
 def daily_posts(posts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import pinned
 from tagstream.functions.text import ID_DIGITS, distinct_tags
 from tagstream.functions.times import parse_day
 from tagstream.operators.pool import TagPool
@@ -33,9 +34,9 @@ def _rules() -> dict[str, Column]:
 def failing_posts(posts: DataFrame, pool: TagPool) -> DataFrame:
     """The posts that break any rule, with the names of their ``broken_rules``."""
     broken = [F.when(~kept.eqNullSafe(True), name) for name, kept in _rules().items()]
-    if_any = F.filter(F.array(F.array_compact(F.array(*broken))), lambda names: F.size(names) > 0)
-    # Exploding a list of at most one element filters without evaluating the rules a second time.
-    return pool.annotate(posts).select(*posts.columns, F.explode(if_any).alias("broken_rules"))
+    names = F.array_except(F.array(*broken), F.array(F.lit(None)))
+    checked = pool.annotate(posts).select(*posts.columns, pinned(names).alias("broken_rules"))
+    return checked.where(F.size("broken_rules") > 0)
 
 
 def rule_report(failing: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tagstream.streaming.snapshots import RankedCounts
 CLOCK = Clock(DATASET_TIME)
 
 # A topic that is only ever read whole needs no small segments.
-_BULK_SEGMENT_SIZE = 1_000_000
+_BULK_SEGMENT_SIZE = 100_000
 
 _ADDED_FIELDS_SQL = f"""
     {sql.iso_label("TIMESTAMP '2024-02-01' + to_milliseconds(1250 * batch_no)")}

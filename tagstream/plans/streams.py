@@ -1,7 +1,8 @@
 """Jobs that backfill a streaming consumer from a stored table.
 
 Where order or recovery matters the table is replayed in two parts, and the consumer is stopped
-and restarted between them. The other consumers read the table where it lies.
+and restarted between them. The other consumers give the same result for any order, so they read
+the table where it lies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +93,7 @@ QUALIFY row_number() OVER (PARTITION BY id
 
 def stream_window_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts per five seconds of send time, with late messages set aside."""
-    received = read_table(spark, data_dir, "received_posts")
-    return _replayed(WindowCounts.in_scratch(spark), received, "arrival_no")
+    return _drained(WindowCounts.in_scratch(spark), stream_table(spark, data_dir, "received_posts"))
 
 
 WINDOW_COUNTS_SQL = f"""
@@ -120,8 +120,7 @@ QUALIFY rank <= 5
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's bursts of activity, built up as the posts stream in."""
-    posts = read_table(spark, data_dir, "posts").select("seq", "username", "created_at", "hashtags")
-    return _replayed(UserSessions.in_scratch(spark), posts, "seq")
+    return _drained(UserSessions.in_scratch(spark), stream_table(spark, data_dir, "posts"))
 
 
 USER_SESSIONS_SQL = f"""

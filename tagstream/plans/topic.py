@@ -68,11 +68,11 @@ FROM checked WHERE reason IS NOT NULL
 
 def compare_consumer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two counters' tag counts differ because they have reached different offsets."""
-    commits = read_table(spark, data_dir, "offset_commits")
-    counts = offsets.counts_by_reader(
+    counts = offsets.counts_by_group(
         read_table(spark, data_dir, "topic_messages"),
-        cluster_count=offsets.group_positions(commits, CLUSTER_GROUP),
-        single_count=offsets.group_positions(commits, SINGLE_GROUP),
+        read_table(spark, data_dir, "offset_commits"),
+        cluster_count=CLUSTER_GROUP,
+        single_count=SINGLE_GROUP,
     )
     return counts.withColumn("difference", F.col("cluster_count") - F.col("single_count"))
 

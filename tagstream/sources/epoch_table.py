@@ -48,8 +48,11 @@ class EpochTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` an epoch."""
-        end = self.next_epoch(spark) if before is None else before
-        return self.merge(self._stored(spark, 0, end))
+        return self.merge(self.unmerged(spark, before))
+
+    def unmerged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The stored rows as they are, which saves a shuffle for readers that aggregate anyway."""
+        return self._stored(spark, 0, self.next_epoch(spark) if before is None else before)
 
     def next_epoch(self, spark: SparkSession) -> int:
         """The number of epochs written so far."""

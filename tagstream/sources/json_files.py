@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagstream.functions.columns import total
+from tagstream.functions.columns import pinned, total
 from tagstream.functions.payloads import decode_json, decode_json_array
 from tagstream.operators.ordered import fixed_slices, with_rank, with_running
 from tagstream.schemas import POST_SCHEMA, only
+from tagstream.session import default_settings
 from tagstream.sources import storage
 from tagstream.sources.raw_files import split_arrays
 
 BLOCK_BYTES = 8 * 1024 * 1024
 BYTES_PER_MB = 1024 * 1024
 
+# By default a task takes 32 files however small they are, and the table ends up in crumbs.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class LoadedFiles:
@@ -65,10 +69,10 @@ def _split_items(files: DataFrame, schema: StructType, block_bytes: int) -> Data
 def _items(files: DataFrame, schema: StructType, block_bytes: int) -> DataFrame:
     """One row per object of each good file, and one with a null ``item_no`` per empty array."""
     is_large = F.col("length") > block_bytes
-    if_good = F.array_compact(F.array(decode_json_array("content", schema)))
     items = (
         files.where(~is_large)
-        .select("path", F.explode(if_good).alias("items"))
+        .select("path", pinned(decode_json_array("content", schema)).alias("items"))
+        .where(F.col("items").isNotNull())
         .select("path", F.posexplode_outer("items").alias("item_no", "item"))
     )
     large = files.where(is_large).select("path", "length")
@@ -99,9 +103,9 @@ def load_post_folder(spark: SparkSession, path: str, output: str) -> LoadedFiles
     """
     files = spark.read.format("binaryFile").load(path)
     kind = F.when(F.col("item_no").isNull(), "empty_file").otherwise("post")
-    stored = storage.save(
-        _items(files, POST_SCHEMA, BLOCK_BYTES).withColumn("kind", kind), f"{output}/loaded", "kind"
-    )
+    with default_settings(spark, _MANY_FILES_PER_TASK):
+        items = _items(files, POST_SCHEMA, BLOCK_BYTES).withColumn("kind", kind)
+        stored = storage.save(items, f"{output}/loaded", "kind")
     # Spark's own listing also names the files without bytes, which no scan ever returns.
     names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
     rejected = (
@@ -144,7 +148,7 @@ def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
-        decode_json("value", POST_SCHEMA).alias("post"),
+        pinned(decode_json("value", POST_SCHEMA)).alias("post"),
     )
     numbered = with_rank(lines.where(F.col("post").isNotNull()), place)
     return numbered.select("post.*", (F.col("rank") - 1).alias("index"))

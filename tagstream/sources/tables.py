@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.schemas import TABLE_SCHEMAS
+from tagstream.session import shuffle_width
+
+_BYTES_PER_TASK = 512 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,5 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, read where they lie and in no particular order."""
+    reader = spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_TASK * shuffle_width(spark))
     # The file source takes folders and patterns but no single file, so the name is a pattern.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -182,7 +182,8 @@ class FolderTopic:
             F.current_timestamp().alias("appended_at"),
         )
         if storage.exists(messages.sparkSession, self.path):
-            ends = end_offsets(self.read(messages.sparkSession))
+            # No more rows than the tasks that have published so far.
+            ends = F.broadcast(end_offsets(self.read(messages.sparkSession)))
             placed = placed.join(ends, "partition_id", "left").withColumn(
                 "msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset")
             )

@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagstream.functions.columns import total
 from tagstream.operators.audits import on_time_receipts
-from tagstream.operators.ordered import with_even_slices, with_running
+from tagstream.operators.joins import look_up
+from tagstream.operators.ordered import with_even_slices
 from tagstream.operators.sketches import frequent_items
-from tagstream.operators.tags import tag_counts
+from tagstream.operators.tags import explode_tags, tag_counts
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
 from tagstream.streaming.consumer import Consumer, cached
@@ -19,16 +20,29 @@ from tagstream.streaming.tables import TableConsumer
 MILESTONES = [10**power for power in range(1, 19)]
 
 
-def _passes_milestone(before: Column, after: Column) -> Column:
-    return F.length(after.cast("string")) > F.length(before.cast("string"))
+def _gains_a_digit(before: str, added: str) -> Column:
+    after = F.col(before) + F.col(added)
+    return F.length(after.cast("string")) > F.length(F.col(before).cast("string"))
+
+
+def _reaching_arrivals(sliced: DataFrame, passing: DataFrame) -> DataFrame:
+    """Count on, occurrence by occurrence, through the stretches in which a milestone falls."""
+    nth = F.row_number().over(Window.partitionBy("stretch").orderBy("arrival_no"))
+    return (
+        explode_tags(sliced, "slice", "arrival_no", "received_at")
+        .withColumn("stretch", F.struct("hashtag", "slice"))
+        .join(passing, "stretch")
+        .withColumn("milestone", F.col("before") + nth)
+        .where(F.col("milestone").isin(MILESTONES))
+    )
 
 
 class Milestones(TableConsumer):
     """Alerts at the arrival with which a tag's running count reaches 10, 100, 1000 and so on.
 
-    Micro-batches must follow ``arrival_no``. Their tag counts, added to the stored ones, show
-    which tags pass a milestone. Only those tags' arrivals are put in order, slice by slice, where
-    a per-key stateful function would pull all of a hot tag's rows through one task.
+    Micro-batches must follow ``arrival_no``. Each is counted in slices of arrivals, which together
+    with the stored counts shows in which slice a tag passes a milestone. Only those stretches are
+    put in order, where a per-key stateful function would pull a hot tag through one task.
     """
 
     schema = "hashtag string, count long"
@@ -43,16 +57,19 @@ class Milestones(TableConsumer):
         return stream.select("arrival_no", "received_at", "hashtags")
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
-        with cached(batch), cached(tag_counts(batch)) as added:
-            earlier = self.table.read(batch.sparkSession, before=epoch).toDF("hashtag", "earlier")
+        sliced = with_even_slices(batch, "arrival_no")
+        earlier = self.table.unmerged(batch.sparkSession, before=epoch)
+        with cached(tag_counts(sliced, "slice")) as added:
+            so_far = Window.partitionBy("hashtag").orderBy(F.asc_nulls_first("slice"))
+            before = F.sum("count").over(so_far) - F.col("count")
             passing = (
                 added.unionByName(earlier, allowMissingColumns=True)
-                .groupBy(F.col("hashtag").alias("tag"))
-                .agg(total("earlier").alias("earlier"), total("count").alias("added"))
-                .where(_passes_milestone(F.col("earlier"), F.col("earlier") + F.col("added")))
+                .withColumn("before", before)
+                .where(F.col("slice").isNotNull() & _gains_a_digit("before", "count"))
+                .select(F.struct("hashtag", "slice").alias("stretch"), "before")
             )
-            self.alerts.write(self._locate(batch, passing), epoch)
-            self.table.write(added, epoch)
+            self.alerts.write(_reaching_arrivals(sliced, passing), epoch)
+            self.table.write(self.merge(added), epoch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag").agg(F.sum("count").alias("count"))
@@ -61,24 +78,6 @@ class Milestones(TableConsumer):
         """``(hashtag, milestone, arrival_no, received_at)`` for every alert so far."""
         return self.alerts.read(spark)
 
-    @staticmethod
-    def _locate(batch: DataFrame, passing: DataFrame) -> DataFrame:
-        sliced = with_even_slices(batch, "arrival_no")
-        occurrences = sliced.withColumn("hashtag", F.explode("hashtags")).join(
-            passing, F.col("hashtag").eqNullSafe(F.col("tag"))
-        )
-        numbered = with_running(
-            occurrences.select("hashtag", "earlier", "slice", "arrival_no", "received_at"),
-            "nth",
-            F.sum,
-            F.lit(1),
-            order=["arrival_no"],
-            slices="slice",
-            within=["hashtag"],
-        )
-        counted = numbered.withColumn("milestone", F.col("earlier") + F.col("nth"))
-        return counted.where(F.col("milestone").isin(MILESTONES))
-
 
 @dataclass(frozen=True)
 class HeavyTags(Consumer):
@@ -153,7 +152,7 @@ class Receipts(TableConsumer):
         touched = batch.select("streaming_timestamp").distinct()
         events = self.events.read(batch.sparkSession, before=epoch + 1)
         if epoch:
-            events = events.join(touched, "streaming_timestamp", "left_semi")
+            events = look_up(events, touched, "streaming_timestamp", "left_semi")
         is_attempt = F.col("attempt_id").isNotNull()
         receipts = on_time_receipts(events.where(is_attempt), events.where(~is_attempt), self.seconds)
         self.table.write(receipts, epoch)

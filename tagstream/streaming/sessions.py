@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import pinned
 from tagstream.functions.text import distinct_tags
 from tagstream.functions.times import align_tick, parse_time, plus_seconds
 from tagstream.streaming.tables import TableConsumer
@@ -27,8 +28,8 @@ class UserSessions(TableConsumer):
     gap: int = 30 * 60
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = stream.withColumn("at", parse_time("created_at")).dropna(subset=["username", "at"])
-        return posts.select("username", "at", "hashtags")
+        posts = stream.select("username", pinned(parse_time("created_at")).alias("at"), "hashtags")
+        return posts.dropna(subset=["username", "at"])
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
         # A post gives a row per tag, or one without a tag, and is counted on the first of them.
@@ -48,7 +49,7 @@ class UserSessions(TableConsumer):
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All sessions, open ones included, with their posts and distinct tags."""
-        uses = self.table.read(spark)
+        uses = self.table.unmerged(spark)
         timeline = Window.partitionBy("username").orderBy("slot")
         deadline = plus_seconds(F.lag("last_post").over(timeline), self.gap)
         opening = F.when(F.col("first_post") <= deadline, None).otherwise(F.col("first_post"))

@@ -10,14 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagstream.functions.times import align_tick, instant, report_label
 from tagstream.operators.offsets import group_positions
-from tagstream.operators.tags import (
-    REPORT_LIMIT,
-    message_tags,
-    rank_by_name,
-    tag_counts,
-    tag_labels,
-    top_tags,
-)
+from tagstream.operators.tags import REPORT_LIMIT, message_tags, tag_counts, tag_labels, top_tags
 from tagstream.schemas import COMMIT_SCHEMA
 from tagstream.sources import storage
 from tagstream.sources.topics import INTAKE_LIMIT, Start, Topic
@@ -80,10 +73,7 @@ class RankedCounts(Consumer):
         """Rank whole counts and store them as the snapshot of ``epoch``, which is returned."""
         n_tags = counts.count()
         ranks = n_tags if self.ranks is None else min(n_tags, self.ranks)
-        if n_tags <= REPORT_LIMIT:
-            ranked = top_tags(counts, ranks)
-        else:
-            ranked = rank_by_name(counts).where(F.col("rank") <= ranks)
+        ranked = top_tags(counts, ranks, size=n_tags)
         tick = align_tick(instant(datetime.now(timezone.utc)))
         snapshot = storage.save(
             ranked.withColumn("time_label", report_label(tick)), self._path("snapshots", epoch)

@@ -84,7 +84,7 @@ class SlidingLeaders(TableConsumer):
         """``(window_start, rank, hashtag, count)`` for every window with tags."""
         window = F.window("window_start", f"{self.seconds} seconds", f"{self.slide} seconds")
         counts = (
-            self.table.read(spark)
+            self.table.unmerged(spark)
             .groupBy(window["start"].alias("window_start"), "hashtag")
             .agg(F.sum("count").alias("count"))
         )

@@ -20,11 +20,10 @@ def table(spark):
         yield frame(spark, values, "group string, key long, value int")
 
 
-@pytest.mark.parametrize("within", [[], ["group"]])
-def test_ranks_continue_across_partitions(table, within):
-    table, order = table.dropna(subset="group"), [F.desc("value"), "key"]
-    in_one_task = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    assert rows(with_rank(table, order, within)) == rows(table.withColumn("rank", in_one_task))
+def test_ranks_continue_across_partitions(table):
+    order = [F.desc("value"), "key"]
+    in_one_task = F.row_number().over(Window.orderBy(*order))
+    assert rows(with_rank(table, order)) == rows(table.withColumn("rank", in_one_task))
 
 
 @pytest.mark.parametrize("fold", [F.sum, F.max])

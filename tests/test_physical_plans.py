@@ -1,9 +1,12 @@
 """Properties of the plans on which speed at scale depends."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagstream.operators.joins import look_up
 from tagstream.operators.tags import message_tags, tag_counts
 from tagstream.plans import analytics, steps, topic
+from tagstream.session import default_settings
 from tagstream.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -30,3 +33,23 @@ def test_row_by_row_jobs_do_not_shuffle(spark, sample_dir, job):
 def test_leaders_of_a_group_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(analytics.top_viral_posts_per_tag(spark, sample_dir))
     assert "row_number(), 3, Partial" in plan
+
+
+def test_a_hot_key_is_split_when_looking_up_an_aggregate(spark):
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    key = F.when(F.col("id") % 50 > 0, 0).otherwise(F.col("id"))
+    skewed = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    with default_settings(spark, small_limits):
+        joined = look_up(skewed, skewed.groupBy("key").count(), "key", "left")
+        assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in physical_plan(joined)
+
+
+def test_python_sees_spellings_only_after_they_are_counted(spark, sample_dir):
+    plan = physical_plan(analytics.normalized_tag_counts(spark, sample_dir))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.rindex("Exchange")

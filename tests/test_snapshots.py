@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tagstream.operators import tags
 from tagstream.plans import counting
 from tagstream.sources.topics import FolderTopic
-from tagstream.streaming import snapshots
 from tagstream.streaming.snapshots import GroupReport, RankedCounts
 from tests.support import (
     assert_matches_sql,
@@ -83,7 +83,8 @@ def test_the_latest_start_is_fixed_once(spark, topic, counter):
 def test_a_vocabulary_too_large_for_one_task_is_ranked_in_parallel(
     spark, topic, counter, monkeypatch
 ):
-    monkeypatch.setattr(snapshots, "REPORT_LIMIT", 2)
+    monkeypatch.setattr(tags, "FEW_LEADERS", 1)
+    monkeypatch.setattr(tags, "ONE_TASK_TAGS", 2)
     topic.append(messages(spark, [["d", "c", "b", "a", "c"]]))
     assert catch_up(spark, replace(counter, ranks=3), topic) == [("c", 2), ("a", 1), ("b", 1)]
 
