@@ -1,13 +1,14 @@
 """The command line: ``python -m tagstream <command>``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.functions.times import report_label
-from tagstream.operators.enrich import BATCH_SIZE, Clock, growing_sizes
+from tagstream.operators.enrich import BATCH_SIZE, Batching, Clock
 from tagstream.plans.catalog import all_jobs
 from tagstream.schemas import COMMIT_SCHEMA
 from tagstream.session import get_session
@@ -15,7 +16,7 @@ from tagstream.sources import json_files, storage
 from tagstream.sources.synthetic import DEFAULT_TAGS, generated_usage, synthetic_posts
 from tagstream.sources.topics import INTAKE_LIMIT, Start, open_topic
 from tagstream.streaming.end_to_end import publish_and_count
-from tagstream.streaming.producer import Producer
+from tagstream.streaming.producer import WAVE_BATCHES, Producer
 from tagstream.streaming.snapshots import GroupReport, RankedCounts, with_heartbeat
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -37,8 +38,8 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Producer, DataFrame]:
     clock = Clock(args.start, timedelta(seconds=args.step))
-    sizes = growing_sizes(args.batch_size, args.growth)
-    producer = Producer(open_topic(args.topic), args.output, clock, sizes)
+    batching = Batching.growing(args.batch_size, args.growth)
+    producer = Producer(open_topic(args.topic), args.output, clock, batching, args.wave)
     if args.format == "lines":
         return producer, json_files.json_lines_scan(spark, args.input)
     loaded = json_files.load_post_folder(spark, args.input, args.output)
@@ -50,8 +51,7 @@ def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Prod
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a dataset to a topic in stamped batches. The same command resumes a broken run."""
     producer, posts = _producer_input(spark, args)
-    producer.send(posts)
-    report = producer.report(posts)
+    report = producer.report(spark, producer.send(posts))
     _show("Progress", report.progress.orderBy("tick", ascending=False), args.show)
     _show("Final statistics", report.summary, args.show)
 
@@ -109,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     a_limit = {"type": int, "default": INTAKE_LIMIT, "help": "messages per micro-batch"}
 
     def options_of(command: Command) -> Callable[..., argparse.Action]:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         sub.add_argument("--show", type=int, default=20, help="rows to print of each table")
         return sub.add_argument
@@ -132,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         option("--growth", type=float, default=1.0, help="factor from one batch size to the next")
         option("--start", **a_time, help="stamp of the first batch")
         option("--step", type=float, default=Clock.step.total_seconds(), help="seconds per batch")
+        option("--wave", type=int, default=WAVE_BATCHES, help="batches to send and log together")
         if command is verify:
             option("--limit", **a_limit)
 
@@ -158,4 +160,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is count and bool(args.group) != bool(args.commits):
         parser.error("--group and --commits go together")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tagstream").setLevel(logging.INFO)
     args.command(get_session(), args)

@@ -1,5 +1,6 @@
 """Small building blocks shared by the other expressions."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list, kind: str) -> Column:
+    """A long list as a literal of the SQL type ``kind``, handed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]

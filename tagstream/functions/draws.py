@@ -4,12 +4,16 @@ Each draw hashes the seed, the row's key and the draw's name. Unlike ``rand``, t
 on neither partitioning nor task retries, and draws with different names are independent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import ColumnOrName
+from tagstream.functions.columns import ColumnOrName, constant
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return constant(list(values), "array<string>")
 
 
 def uniform_draw(
@@ -46,7 +50,7 @@ def sample_tags(
 ) -> Column:
     """``fewest`` to ``most`` different tags of ``pool``, in random order."""
     choices = list(dict.fromkeys(pool))
-    tags = F.lit(choices)
+    tags = _strings(choices)
     positions = sample_positions(key, seed, len(choices), min(most, len(choices)))
     return cut_to_random_size([tags[at] for at in positions], key, seed, fewest, "tags")
 
@@ -55,7 +59,7 @@ def random_text(
     key: ColumnOrName, seed: int, words: Sequence[str], fewest: int = 4, most: int = 9
 ) -> Column:
     """A filler sentence: ``fewest`` to ``most`` of ``words``, with a capital and a full stop."""
-    plain, capitalised = F.lit(list(words)), F.lit([word.capitalize() for word in words])
+    plain, capitalised = _strings(words), _strings(word.capitalize() for word in words)
     picks = [
         (plain if i else capitalised)[uniform_draw(key, seed, 0, len(words) - 1, f"word {i}")]
         for i in range(most)
@@ -66,5 +70,5 @@ def random_text(
 
 def random_username(key: ColumnOrName, seed: int, words: Sequence[str]) -> Column:
     """A filler account name: one of ``words`` and a number. Names may repeat."""
-    word = F.lit(list(words))[uniform_draw(key, seed, 0, len(words) - 1, "user word")]
+    word = _strings(words)[uniform_draw(key, seed, 0, len(words) - 1, "user word")]
     return F.concat(word, uniform_draw(key, seed, 1, 9999, "user number").cast("string"))

@@ -34,7 +34,8 @@ def _assess(network: Network, arcs: DataFrame, members: DataFrame) -> _Assessmen
         F.sum("strength").alias("volume"),
         F.when(F.count("*") == 1, F.min("node")).alias("only_node"),
     )
-    placed = network.attach(members.drop("strength"), groups.withColumnRenamed("group", "node"), "group")
+    by_number = groups.withColumnRenamed("group", "node")
+    placed = network.attach(members.drop("strength"), by_number, "group")
     is_loop = F.col("src") == F.col("dst")
     options = (
         network.attach(arcs, placed, "dst")
@@ -47,7 +48,8 @@ def _assess(network: Network, arcs: DataFrame, members: DataFrame) -> _Assessmen
 
     def surplus(weight: Column, volume: Column) -> Column:
         """The node's link weight into a group beyond chance, as a share of all weight."""
-        return (weight - F.col("strength") * (volume / network.total_strength)) / network.total_strength
+        by_chance = F.col("strength") * (volume / network.total_strength)
+        return (weight - by_chance) / network.total_strength
 
     is_home = F.col("inner").isNotNull()
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
@@ -74,8 +76,10 @@ def _assess(network: Network, arcs: DataFrame, members: DataFrame) -> _Assessmen
     return _Assessment(assessed, **seen)
 
 
-def _move_nodes(network: Network, arcs: DataFrame, now: _Assessment, tolerance: float) -> _Assessment:
-    """Sweep until little is left to gain. A sweep that does harm is tried again with fewer moves."""
+def _move_nodes(
+    network: Network, arcs: DataFrame, now: _Assessment, tolerance: float
+) -> _Assessment:
+    """Sweep until little is left to gain. A harmful sweep is tried again with fewer moves."""
     share = 1.0
     for sweep in range(_MAX_SWEEPS):
         if now.possible_gain <= tolerance * max(now.modularity, 0):
@@ -93,10 +97,8 @@ def _move_nodes(network: Network, arcs: DataFrame, now: _Assessment, tolerance:
 
 def _contract(network: Network, arcs: DataFrame, members: DataFrame) -> DataFrame:
     """The arcs between whole groups; the links inside a group become its loop."""
-    grouping = members.select("node", "group")
-    ends = network.attach(arcs, grouping.toDF("node", "from"), "src")
-    ends = network.attach(ends, grouping.toDF("node", "to"), "dst")
-    merged = ends.groupBy("from", "to").agg(F.sum("weight")).toDF("src", "dst", "weight")
+    between_groups = network.regroup(arcs, members)
+    merged = between_groups.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     strengths = members.groupBy("group").agg(F.sum("strength")).toDF("node", "strength")
     return stage(network.attach(merged, strengths, "src"))
 

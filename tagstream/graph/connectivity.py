@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.graph.network import Network, both_ways
-from tagstream.sources.storage import stage, stage_measured
+from tagstream.sources.storage import stage, stage_counted, stage_measured
 
 # Searches in a tag network mostly end within this many steps; only longer ones build shortcuts.
 _PLAIN_STEPS = 10
@@ -23,7 +23,7 @@ def _nearby_leaders(network: Network, arcs: DataFrame, phase: int) -> DataFrame:
 def components(network: Network, tags: DataFrame) -> DataFrame:
     """``(hashtag, component, n_tags)`` for the distinct ``tags``; an unlinked one stands alone.
 
-    Each phase contracts the nodes into their nearby leaders, so even a long chain is done in a
+    Each phase merges the nodes into their nearby leaders, so even a long chain is done in a
     logarithmic number of phases (Lacki et al., "Connected Components at Scale via Local
     Contractions", 2018).
     """
@@ -31,11 +31,8 @@ def components(network: Network, tags: DataFrame) -> DataFrame:
     while remaining:
         leaders = stage(_nearby_leaders(network, arcs, len(merges)))
         merges.append(leaders)
-        ends = network.attach(arcs, leaders.toDF("node", "from"), "src")
-        ends = network.attach(ends, leaders.toDF("node", "to"), "dst").select("from", "to")
-        between_groups = ends.toDF("src", "dst").where("src <> dst").distinct()
-        arcs, seen = stage_measured(between_groups, n_arcs=F.count("*"))
-        remaining = seen["n_arcs"]
+        between_groups = network.regroup(arcs.select("src", "dst"), leaders).where("src <> dst")
+        arcs, remaining = stage_counted(between_groups.distinct())
     return tags.join(network.named_groups(merges, "component"), "hashtag", "left").select(
         "hashtag",
         F.coalesce("component", "hashtag").alias("component"),
@@ -48,8 +45,8 @@ def _doubled(arcs: DataFrame) -> DataFrame:
     corridors = arcs.groupBy("src", "length").agg(
         F.min("dst").alias("one"), F.max("dst").alias("other"), F.count("*").alias("degree")
     )
-    across = corridors.where("degree = 2").select("one", "other", (2 * F.col("length")).alias("length"))
-    return both_ways(across.distinct(), "one", "other")
+    across = corridors.where("degree = 2").select("one", "other", "length").distinct()
+    return both_ways(across.withColumn("length", 2 * F.col("length")), "one", "other")
 
 
 def _nearest_labels(network: Network, sources: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def _nearest_labels(network: Network, sources: DataFrame) -> DataFrame:
         if not seen["n_new"]:
             break
         if step >= _PLAIN_STEPS and n_shortcuts and 2 ** (step - _PLAIN_STEPS) < network.n_nodes:
-            shortcuts, seen = stage_measured(_doubled(shortcuts), n_arcs=F.count("*"))
-            arcs, n_shortcuts = arcs.union(shortcuts), seen["n_arcs"]
+            shortcuts, n_shortcuts = stage_counted(_doubled(shortcuts))
+            arcs = arcs.union(shortcuts)
     return known.drop("is_new")
 
 

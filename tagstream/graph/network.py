@@ -18,8 +18,9 @@ BROADCAST_NODES = 1_000_000
 
 def both_ways(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each edge as two arcs ``(src, dst)``, keeping its other columns."""
-    ends = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in [(one, other), (other, one)]]
-    return edges.select(F.inline(F.array(*ends)), *edges.drop(one, other).columns)
+    forth = F.struct(F.col(one).alias("src"), F.col(other).alias("dst"))
+    back = F.struct(F.col(other).alias("src"), F.col(one).alias("dst"))
+    return edges.select(F.inline(F.array(forth, back)), *edges.drop(one, other).columns)
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,19 @@ class Network:
         return cls(nodes, stage(arcs), **seen)
 
     def attach(self, rows: DataFrame, values: DataFrame, at: str, how: str = "inner") -> DataFrame:
-        """Add to ``rows`` the numbers that ``values`` holds, one row per node, for the node ``at``."""
+        """Add to ``rows`` the numbers for the node ``at`` from ``values``, one row per node."""
         values = values.withColumnRenamed("node", at)
         if self.n_nodes <= BROADCAST_NODES:
             return rows.join(F.broadcast(values), at, how)
         return look_up(rows, values, at, how)
 
+    def regroup(self, arcs: DataFrame, grouping: DataFrame) -> DataFrame:
+        """``arcs`` with both ends replaced by their groups in ``(node, group)``."""
+        for end in ("src", "dst"):
+            grouped = self.attach(arcs, grouping.select("node", "group"), end)
+            arcs = grouped.drop(end).withColumnRenamed("group", end)
+        return arcs
+
     def named_groups(self, merges: Sequence[DataFrame], name: str) -> DataFrame:
         """``(hashtag, name, n_tags)`` after successive ``(node, group)`` merges of the nodes.
 
@@ -75,7 +83,8 @@ class Network:
             return merged.select("node", F.coalesce("merged", "group").alias("group"))
 
         alone = self.nodes.select("node", F.col("node").alias("group"))
-        members = stage(self.attach(self.nodes, reduce(follow, reversed(merges or [alone])), "node"))
+        final = reduce(follow, reversed(merges or [alone]))
+        members = stage(self.attach(self.nodes, final, "node"))
         groups = members.groupBy("group").agg(
             F.min("hashtag").alias(name), F.count("*").alias("n_tags")
         )

@@ -149,7 +149,8 @@ def frequent_sets(
     found = frequent.limit(0)
     for size in range(1, largest):
         held = _extend(held.join(frequent, "hashtags", "left_semi"), size)
-        frequent = stage(held.groupBy("hashtags").agg(F.sum("count").alias("count")).where(is_frequent))
+        counts = held.groupBy("hashtags").agg(F.sum("count").alias("count"))
+        frequent = stage(counts.where(is_frequent))
         found = found.union(frequent)
     support = F.try_divide("count", F.lit(n_tagged))
     return found.select("hashtags", F.col("count").alias("n_posts"), support.alias("support"))

@@ -9,7 +9,7 @@ from tagstream.functions.text import distinct_tags, plain_words, tag_label
 from tagstream.models.neighbours import nearest_neighbours
 from tagstream.operators.ordered import with_rank
 from tagstream.session import shuffle_width
-from tagstream.sources.storage import empty_frame, stage, stage_measured
+from tagstream.sources.storage import empty_frame, stage, stage_counted, stage_measured
 
 DIMENSIONS = 24
 
@@ -17,7 +17,7 @@ _PAIRS_PER_BLOCK = 100_000
 
 
 def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet more than by chance.
+    """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet beyond chance.
 
     Contexts are hashed words and tags. A tag is among its own contexts, so every tag has one.
     """
@@ -46,10 +46,10 @@ def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _factorise(weights: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """Unit vectors ``(id, vector)``. Unlike Word2Vec's, this model is never held on one machine."""
     spark = weights.sparkSession
-    weights, seen = stage_measured(weights, n_pairs=F.count("*"))
-    if not seen["n_pairs"]:
+    weights, n_pairs = stage_counted(weights)
+    if not n_pairs:
         return empty_frame(spark, "id int, vector array<float>")
-    blocks = min(shuffle_width(spark), -(-seen["n_pairs"] // _PAIRS_PER_BLOCK))
+    blocks = min(shuffle_width(spark), -(-n_pairs // _PAIRS_PER_BLOCK))
     model = ALS(
         userCol="id",
         itemCol="context",
@@ -89,7 +89,7 @@ def embed_tags(
         .join(nearest, "id", "left")
         .select(
             "hashtag",
-            F.coalesce("vector", F.array_repeat(F.lit(0).cast("float"), dimensions)).alias("vector"),
+            F.coalesce("vector", F.lit([0] * dimensions).cast("array<float>")).alias("vector"),
             F.coalesce("nearest.name", F.array()).alias("neighbours"),
             F.coalesce("nearest.similarity", F.array()).alias("similarities"),
         )

@@ -45,7 +45,9 @@ def _levels(history: DataFrame, days: list[date], factors: list[float]) -> DataF
     )
 
 
-def forecast_volumes(posts: DataFrame, tags: DataFrame, start: date, horizon: int = WEEK) -> DataFrame:
+def forecast_volumes(
+    posts: DataFrame, tags: DataFrame, start: date, horizon: int = WEEK
+) -> DataFrame:
     """``(hashtag, post_day, forecast)`` for each of ``tags`` and ``horizon`` days from ``start``.
 
     Only the four weeks before ``start`` are used, and of those only the days with any posts. The

@@ -76,11 +76,12 @@ def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int
         return empty_frame(vectors.sparkSession, f"{_FOUND_SCHEMA}, rank long")
     points = vectors.withColumn("features", array_to_vector("vector"))
     n_cells = min(max(math.isqrt(n) // 2, 2), _MAX_CELLS)
-    cells = KMeans(k=n_cells, seed=seed, initMode="random", maxIter=5, predictionCol="cell").fit(points)
+    clustering = KMeans(k=n_cells, seed=seed, initMode="random", maxIter=5, predictionCol="cell")
+    cells = clustering.fit(points)
     centres = np.array(cells.clusterCenters())
     placed = stage(cells.transform(points).drop("features"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_SIZE).cast("int").alias("shards"))
-    sizes = F.broadcast(sizes)
+    shards = F.ceil(F.count("*") / SHARD_SIZE).cast("int")
+    sizes = F.broadcast(placed.groupBy("cell").agg(shards.alias("shards")))
     lanes = F.lit(math.ceil(n / LANE_SIZE))
 
     def search(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:

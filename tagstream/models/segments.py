@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.ordered import with_rank
 from tagstream.operators.tags import post_tags
-from tagstream.sources.storage import stage_measured
+from tagstream.sources.storage import stage_counted, stage_measured
 
 # A profile has one dimension per topic; topics beyond this many share dimensions.
 MAX_DIMENSIONS = 256
@@ -25,14 +25,13 @@ def topic_segments(posts: DataFrame, pool: DataFrame, k: int = 10, seed: int = 4
     )
     n_uses = F.count("*")
     shares = [F.count_if(F.col("axis") == axis) / n_uses for axis in range(seen["last_axis"] + 1)]
-    profiles, seen = stage_measured(
+    profiles, n_authors = stage_counted(
         post_tags(posts.where(F.col("username").isNotNull()), "username")
         .join(axes, "hashtag")
         .groupBy("username")
-        .agg(n_uses.alias("n_uses"), F.array(*shares).alias("shares")),
-        n_authors=F.count("*"),
+        .agg(n_uses.alias("n_uses"), F.array(*shares).alias("shares"))
     )
-    if not seen["n_authors"]:
+    if not n_authors:
         return profiles.select("username", "n_uses", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector("shares"))
     model = KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment").fit(points)

@@ -59,7 +59,7 @@ class TextTagger:
             .agg(F.count("*").alias("n"))
             .where("n > 1")
         )
-        per_word = counts.where(F.col("hashtag").isNull()).select("word", F.col("n").alias("n_word"))
+        per_word = counts.where("hashtag IS NULL").select("word", F.col("n").alias("n_word"))
         lift = (F.col("n") - F.col("n_word") * chance) / (F.col("n_word") + SMOOTHING)
         evidence = (
             counts.join(per_word, "word")
@@ -70,7 +70,7 @@ class TextTagger:
         return cls(stage(evidence), popularity)
 
     def suggest(self, posts: DataFrame, n: int = 3) -> DataFrame:
-        """``(seq, rank, hashtag)``: the ``n`` likeliest tags for each post, from its words alone."""
+        """``(seq, rank, hashtag)``: each post's ``n`` likeliest tags, from its words alone."""
         favourites = top_tags(self.popularity, n).agg(F.collect_list(F.struct("hashtag", "prior")))
         scores = (
             posts.select("seq", _words())

@@ -72,7 +72,8 @@ def on_time_receipts(attempts: DataFrame, received: DataFrame, seconds: int) ->
     That is the stamp's running count of arrivals at the end of the period less the count just
     before it, so attempts that share a stamp are never paired with each of its arrivals.
     """
-    arrivals = received.groupBy("streaming_timestamp", F.unix_micros("received_at").alias("at")).agg(
+    arrived = F.unix_micros("received_at").alias("at")
+    arrivals = received.groupBy("streaming_timestamp", arrived).agg(
         F.count_distinct("arrival_no").alias("n")
     )
     start, reach = F.unix_micros("started_at"), seconds * MICROS

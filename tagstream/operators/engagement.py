@@ -125,7 +125,7 @@ def topic_rollup(posts: DataFrame, pool: TagPool) -> DataFrame:
     A plain rollup would count a post once per topic in the subtotals. Here each post also joins
     the null topic, once, and the subtotals over topics come from there.
     """
-    with_any_topic = F.when(F.size("topics") > 0, F.array_append("topics", F.lit(None).cast("string")))
+    with_any_topic = F.when(F.size("topics") > 0, F.concat("topics", F.array(F.lit(None))))
     by_author = (
         pool.annotate(posts)
         .withColumn("post_day", parse_day("created_at"))

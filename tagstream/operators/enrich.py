@@ -1,9 +1,10 @@
 """What the producer does to posts: cut them into send batches, stamp them and add engagement."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,34 +36,51 @@ class Clock:
         return F.timestamp_micros(as_column(batch_no) * step + epoch_micros(self.start))
 
 
-def growing_sizes(
-    first: int = BATCH_SIZE, growth: float = BATCH_GROWTH, largest: int = MAX_BATCH_SIZE
-) -> list[int]:
-    """Batch sizes that grow by ``growth``, dropping fractions, until they reach ``largest``."""
-    sizes = [first]
-    while (grown := min(int(sizes[-1] * growth), largest)) > sizes[-1]:
-        sizes.append(grown)
-    return sizes
+@dataclass(frozen=True)
+class Batching:
+    """The ``sizes`` of consecutive send batches, of which the last repeats as needed."""
+
+    sizes: Sequence[int] = (BATCH_SIZE,)
+
+    def __post_init__(self) -> None:
+        if min(self.sizes, default=0) < 1:
+            raise ValueError("a batch holds at least one post")
+
+    @classmethod
+    def growing(
+        cls, first: int = BATCH_SIZE, growth: float = BATCH_GROWTH, largest: int = MAX_BATCH_SIZE
+    ) -> Self:
+        """Sizes that grow by ``growth``, dropping fractions, until they reach ``largest``."""
+        sizes = [first]
+        while (grown := min(int(sizes[-1] * growth), largest)) > sizes[-1]:
+            sizes.append(grown)
+        return cls(tuple(sizes))
+
+    def start(self, batch_no: int) -> int:
+        """How many posts come before a batch."""
+        repeats = max(batch_no - len(self.sizes), 0)
+        return sum(self.sizes[:batch_no]) + repeats * self.sizes[-1]
+
+    def count(self, n_posts: int) -> int:
+        """How many batches it takes to send that many posts."""
+        return bisect_left(range(n_posts), n_posts, key=self.start)
 
 
 def batch_position(
-    posts: DataFrame, index: str = "index", sizes: int | Sequence[int] = BATCH_SIZE
+    posts: DataFrame, index: str = "index", batching: Batching = Batching()
 ) -> DataFrame:
     """Add ``batch_no`` and ``pos``, both from 0, to rows numbered 0, 1, 2, ... by ``index``.
 
-    The last of ``sizes`` repeats. This is plain arithmetic and needs no shuffle.
+    This is plain arithmetic and needs no shuffle.
     """
-    *ramp, steady = [sizes] if isinstance(sizes, int) else sizes
-    if min([*ramp, steady]) < 1:
-        raise ValueError("a batch holds at least one post")
-    starts = [0, *accumulate(ramp)]
-    row = F.col(index).cast("long")
-    beyond_ramp = row - starts[-1]
-    batch_no = F.when(beyond_ramp >= 0, int_div(beyond_ramp, steady) + len(ramp))
-    pos = F.when(beyond_ramp >= 0, beyond_ramp % steady)
-    for number in reversed(range(len(ramp))):
-        batch_no = batch_no.when(row >= starts[number], number)
-        pos = pos.when(row >= starts[number], row - starts[number])
+    row, n_uneven = F.col(index).cast("long"), len(batching.sizes) - 1
+    beyond = row - batching.start(n_uneven)
+    batch_no = F.when(beyond >= 0, int_div(beyond, batching.sizes[-1]) + n_uneven)
+    pos = F.when(beyond >= 0, beyond % batching.sizes[-1])
+    for number in reversed(range(n_uneven)):
+        has_begun = row >= batching.start(number)
+        batch_no = batch_no.when(has_begun, number)
+        pos = pos.when(has_begun, row - batching.start(number))
     return posts.withColumns({"batch_no": batch_no, "pos": pos.cast("int")})
 
 
@@ -92,7 +110,7 @@ def viral_score(posts: DataFrame) -> DataFrame:
     return posts.withColumn("viral_score", engagement / VIRAL_SCALE)
 
 
-def enrich(posts: DataFrame, clock: Clock, sizes: int | Sequence[int] = BATCH_SIZE) -> DataFrame:
+def enrich(posts: DataFrame, clock: Clock, batching: Batching = Batching()) -> DataFrame:
     """Turn posts numbered by ``index`` into twelve-field messages with their batch positions."""
-    stamped = stamp_batch(batch_position(posts, sizes=sizes), clock.stamp())
+    stamped = stamp_batch(batch_position(posts, batching=batching), clock.stamp())
     return viral_score(engagement_totals(stamped))

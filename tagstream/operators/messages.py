@@ -22,7 +22,7 @@ def encode(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def screen(messages: DataFrame, *keep: str) -> DataFrame:
-    """Decode strictly: a rejected message has a ``reason``, maybe a ``bad_field``, and its bytes."""
+    """Decode strictly; a rejected message gets a ``reason`` and keeps its bytes in ``value``."""
     return (
         messages.withColumn("record", decode_json("value"))
         .withColumn("fault", payload_fault("value", F.col("record")))

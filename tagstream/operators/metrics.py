@@ -1,9 +1,9 @@
 """How far a delivery has come, how fast it ran and how long its messages took."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import int_div, pinned, rate, total
+from tagstream.functions.columns import ColumnOrName, int_div, pinned, rate, total
 from tagstream.functions.times import (
     TICK_SECONDS,
     align_tick,
@@ -44,15 +44,13 @@ def ingest_summary(batches: DataFrame) -> DataFrame:
     )
 
 
-def with_total_by_tick(ticks: DataFrame, name: str, value: str) -> DataFrame:
+def with_total_by_tick(ticks: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
     """Add the sum of ``value`` over this and all earlier ticks to one row per ``tick``."""
     slices = fixed_slices(F.unix_seconds("tick"))
     return with_running(ticks, name, F.sum, value, order=["tick"], slices=slices)
 
 
-def ingest_progress(
-    batches: DataFrame, goal: Column | int, every: int = TICK_SECONDS
-) -> DataFrame:
+def ingest_progress(batches: DataFrame, goal: int, every: int = TICK_SECONDS) -> DataFrame:
     """Progress towards ``goal`` messages at each tick that closes batches ``(stamp, batch_size)``.
 
     ``rate`` is the average since the first stamp, and ``batch_size`` that of the latest batch.

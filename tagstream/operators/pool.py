@@ -1,10 +1,9 @@
 """Looking a post's tags up in the pool of curated tags."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import constant
 from tagstream.functions.text import distinct_tags
 from tagstream.operators.joins import look_up
 
@@ -38,7 +37,7 @@ class TagPool:
         )
 
     def _inline(self, posts: DataFrame) -> DataFrame:
-        buckets = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, string>>")
+        buckets = constant(self._buckets, "array<map<string, string>>")
 
         def bucket(tag: Column) -> Column:
             return buckets[F.pmod(F.hash(tag), F.lit(len(self._buckets)))]

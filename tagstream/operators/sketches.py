@@ -34,7 +34,9 @@ def daily_reach_sketches(posts: DataFrame) -> DataFrame:
     return (
         _author_uses(dated(posts), "post_day")
         .groupBy("hashtag", "post_day")
-        .agg(F.count("*").alias("n_posts"), F.hll_sketch_agg("author", SKETCH_BITS).alias("authors"))
+        .agg(
+            F.count("*").alias("n_posts"), F.hll_sketch_agg("author", SKETCH_BITS).alias("authors")
+        )
     )
 
 

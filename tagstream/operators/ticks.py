@@ -8,7 +8,7 @@ from tagstream.functions.times import next_tick
 from tagstream.operators.metrics import with_total_by_tick
 from tagstream.operators.ordered import top_k
 from tagstream.operators.tags import by_count, explode_tags, tag_counts
-from tagstream.sources.storage import stage, stage_measured
+from tagstream.sources.storage import stage, stage_counted
 
 _BLOCK = 32
 
@@ -66,16 +66,14 @@ def tick_leaderboards(received: DataFrame, places: int = 10) -> DataFrame:
     all tags is ever built.
     """
     rows = _with_tick(received)
-    numbered = with_total_by_tick(rows.select("tick", F.lit(1).alias("n")).distinct(), "n", "n")
-    ticks, seen = stage_measured(
-        numbered.select("tick", (F.col("n") - 1).alias("step")), steps=F.count("*")
-    )
+    numbered = with_total_by_tick(rows.select("tick").distinct(), "step", F.lit(1))
+    ticks, steps = stage_counted(numbered.withColumn("step", F.col("step") - 1))
     # After counting, even the hottest tag has only one row per tick.
     so_far = Window.partitionBy("hashtag").orderBy("tick")
     changes = tag_counts(rows, "tick").withColumn("count", F.sum("count").over(so_far))
-    candidates = stage(top_k(changes, ["tick"], by_count(), places).join(ticks, "tick").drop("tick"))
+    candidates = top_k(changes, ["tick"], by_count(), places).join(ticks, "tick").drop("tick")
     return (
-        _running_leaders(candidates, seen["steps"], places)
+        _running_leaders(stage(candidates), steps, places)
         .join(ticks, "step")
         .select("tick", "rank", "hashtag", "count")
     )

@@ -14,7 +14,7 @@ from tagstream.sources.json_files import json_sink, load_post_folder, summarise_
 from tagstream.sources.post_table import PostTable
 from tagstream.sources.raw_files import unpack_files
 from tagstream.sources.storage import save, scratch_folder
-from tagstream.sources.synthetic import generated_usage, synthetic_posts
+from tagstream.sources.synthetic import synthetic_posts
 from tagstream.sources.tables import read_table
 
 SEED = 42
@@ -32,16 +32,11 @@ def delivered_folder(spark: SparkSession, data_dir: str) -> str:
 def generate_post_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random dataset as large as the stored one, tagged from the pool, saved and read back."""
     size = read_table(spark, data_dir, "posts").count()
-    posts = synthetic_posts(spark, size, SEED, DATASET_TIME, read_table(spark, data_dir, "tag_pool"))
+    pool = read_table(spark, data_dir, "tag_pool")
+    posts = synthetic_posts(spark, size, SEED, DATASET_TIME, pool)
     return json_sink(posts, scratch_folder(spark, "generated")).posts
 
 
-def generated_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag usage of a random dataset as large as the stored one, tagged with the broad tags."""
-    size = read_table(spark, data_dir, "posts").count()
-    return generated_usage(synthetic_posts(spark, size, SEED, DATASET_TIME))
-
-
 def export_posts_with_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the posts as JSON and rank the tags in what was saved: the consumers' yardstick."""
     export = json_sink(read_table(spark, data_dir, "posts"), scratch_folder(spark, "export"))
@@ -58,7 +53,8 @@ GROUP BY hashtag
 
 def load_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed table, setting unreadable ones aside."""
-    loaded = load_post_folder(spark, delivered_folder(spark, data_dir), scratch_folder(spark, "load"))
+    folder = delivered_folder(spark, data_dir)
+    loaded = load_post_folder(spark, folder, scratch_folder(spark, "load"))
     return loaded.posts.select("file_id", F.col("item_no").cast("int"), *POST_FIELDS)
 
 

@@ -61,7 +61,8 @@ def tick_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TICK_LEADERBOARDS_SQL = f"""
-WITH added AS (SELECT {_TICK} AS since, hashtag, count(*) AS n FROM {sql.RECEIVED_TAGS} GROUP BY ALL),
+WITH added AS (
+    SELECT {_TICK} AS since, hashtag, count(*) AS n FROM {sql.RECEIVED_TAGS} GROUP BY ALL),
 running AS (
     SELECT tick, hashtag, CAST(sum(n) AS BIGINT) AS count
     FROM (SELECT DISTINCT {_TICK} AS tick FROM received_posts) JOIN added ON since <= tick
@@ -95,7 +96,8 @@ def reconcile_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILED_COUNTS_SQL = """
-SELECT hashtag, count(*) FILTER (is_stored) AS expected, count(*) FILTER (NOT is_stored) AS received,
+SELECT hashtag, count(*) FILTER (is_stored) AS expected,
+       count(*) FILTER (NOT is_stored) AS received,
        received - expected AS difference
 FROM (SELECT unnest(hashtags) AS hashtag, true AS is_stored FROM posts
       UNION ALL SELECT unnest(hashtags), false FROM received_posts)
@@ -170,7 +172,8 @@ SELECT DISTINCT arrival_no, id,
             WHEN (viral_score IS NULL) <> (score IS NULL) OR NOT isfinite(viral_score)
                  OR abs(viral_score - score) > 1e-6 * abs(score) THEN 'viral_score' END AS reason
 FROM (SELECT *, (CAST(total_likes AS BIGINT) + total_retweets) / 1000 AS score,
-             TRY_CAST(regexp_extract(batch_id, '^[0-9]+[.][0-9]+-([0-9]{1,9})$', 1) AS BIGINT) AS pos
+             TRY_CAST(regexp_extract(batch_id, '^[0-9]+[.][0-9]+-([0-9]{1,9})$', 1) AS BIGINT)
+                 AS pos
       FROM received_posts)
 WHERE reason IS NOT NULL
 """
@@ -182,7 +185,8 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_LATENCY_SQL = f"""
-SELECT minute_start, len(delays) AS n_messages, len(list_filter(delays, lambda d: d < 0)) AS n_early,
+SELECT minute_start, len(delays) AS n_messages,
+       len(list_filter(delays, lambda d: d < 0)) AS n_early,
        delays[(n_messages * 50 + 99) // 100] AS p50_us,
        delays[(n_messages * 95 + 99) // 100] AS p95_us,
        delays[(n_messages * 99 + 99) // 100] AS p99_us, delays[-1] AS max_us

@@ -42,7 +42,8 @@ def recommend_tags_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_users_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten segments of authors, by the mix of broad topics in their tags."""
-    return topic_segments(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tag_pool"))
+    posts, pool = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tag_pool")
+    return topic_segments(posts, pool)
 
 
 def forecast_tag_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.times import iso_label
-from tagstream.operators.enrich import BATCH_SIZE, Clock, enrich, growing_sizes
+from tagstream.operators.enrich import Batching, Clock, enrich
 from tagstream.operators.messages import decode, encode
 from tagstream.operators.ordered import with_index
 from tagstream.plans import sql_parts as sql
@@ -12,7 +12,7 @@ from tagstream.plans.datasets import DATASET_TIME, delivered_folder
 from tagstream.schemas import SENT_MESSAGE_SCHEMA, only
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
 from tagstream.sources.replay import backlog_topic
-from tagstream.sources.storage import scratch_folder, stage, stage_measured
+from tagstream.sources.storage import scratch_folder, stage, stage_counted
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.end_to_end import publish_and_count
@@ -40,7 +40,7 @@ def _bulk_topic(spark: SparkSession) -> FolderTopic:
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the posts into send batches of growing size, with their stamps and engagement."""
     posts = with_index(read_table(spark, data_dir, "posts"), "seq")
-    return enrich(posts, CLOCK, growing_sizes()).select(
+    return enrich(posts, CLOCK, Batching.growing()).select(
         "seq",
         "id",
         "batch_no",
@@ -60,7 +60,8 @@ WITH RECURSIVE batches(batch_no, first, size) AS (
     SELECT batch_no + 1, first + size, least(size * 3 // 2, 50000) FROM batches
     WHERE first + size < (SELECT count(*) FROM posts))
 SELECT seq, id, batch_no, CAST(n - first AS INTEGER) AS pos, {_ADDED_FIELDS_SQL}
-FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS n FROM posts) ASOF JOIN batches ON n >= first
+FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS n FROM posts)
+ASOF JOIN batches ON n >= first
 """
 
 
@@ -79,13 +80,10 @@ SELECT {", ".join(SENT_MESSAGE_SCHEMA.names)} FROM (
 
 
 def publish_posts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the producer halfway through the posts, resume it, and sum up each batch in the topic."""
-    posts, seen = stage_measured(
-        with_index(read_table(spark, data_dir, "posts"), "seq"), size=F.count("*")
-    )
-    n_batches = -(-seen["size"] // BATCH_SIZE)
+    """Stop the producer halfway, resume it, and sum up each batch as the topic has it."""
+    posts, n_posts = stage_counted(with_index(read_table(spark, data_dir, "posts"), "seq"))
     producer = Producer(_bulk_topic(spark), scratch_folder(spark, "producer"), CLOCK)
-    producer.send(posts, stop_at_batch=n_batches // 2)
+    producer.send(posts, stop_at_batch=producer.batching.count(n_posts) // 2)
     producer.send(posts)
 
     fields = ("streaming_timestamp", "batch_id", "id", "total_likes", "total_retweets")

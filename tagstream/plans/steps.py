@@ -71,7 +71,7 @@ FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS n FROM posts)
 
 
 def arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's arrival time as text, the ticks around it, and the label of its first report."""
+    """Each record's arrival time as text, the ticks around it, and its first report's label."""
     due = times.next_tick("received_at")
     return read_table(spark, data_dir, "received_posts").select(
         "arrival_no",

@@ -105,7 +105,8 @@ WHERE epoch_us(received_at) <= epoch_us(stamp) + 60000000 GROUP BY ALL
 
 def stream_sliding_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is trending now: the five leading tags of the last minute, every fifteen seconds."""
-    return _drained(SlidingLeaders.in_scratch(spark), stream_table(spark, data_dir, "topic_messages"))
+    messages = stream_table(spark, data_dir, "topic_messages")
+    return _drained(SlidingLeaders.in_scratch(spark), messages)
 
 
 SLIDING_LEADERS_SQL = f"""
@@ -169,7 +170,8 @@ FROM {sql.RECEIVED_TAGS} QUALIFY regexp_full_match(CAST(milestone AS VARCHAR), '
 def stream_batch_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acknowledged batches that were not received in full within a minute."""
     events = delivery_events(
-        stream_table(spark, data_dir, "send_batches"), stream_table(spark, data_dir, "received_posts")
+        stream_table(spark, data_dir, "send_batches"),
+        stream_table(spark, data_dir, "received_posts"),
     )
     return _drained(Receipts.in_scratch(spark), events)
 

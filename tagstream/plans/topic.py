@@ -98,7 +98,8 @@ CONSUMER_LAG_SQL = """
 SELECT group_id, partition_id, committed_at, next_offset, end_offset,
        end_offset - least(next_offset, end_offset) AS offset_lag,
        coalesce(next_offset < lag(next_offset) OVER (
-           PARTITION BY group_id, partition_id ORDER BY committed_at, next_offset), false) AS rewound
+           PARTITION BY group_id, partition_id ORDER BY committed_at, next_offset
+       ), false) AS rewound
 FROM (SELECT DISTINCT c.*, (
           SELECT max(msg_offset) + 1 FROM topic_messages m
           WHERE m.partition_id = c.partition_id AND appended_at <= committed_at) AS end_offset

@@ -25,7 +25,7 @@ _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """The stored outcome of loading a folder: its ``posts``, and the names of ``rejected`` files."""
+    """What loading a folder stored: its ``posts``, and the names of ``rejected`` files."""
 
     posts: DataFrame
     rejected: DataFrame
@@ -33,7 +33,7 @@ class LoadedFiles:
 
 @dataclass(frozen=True)
 class StoredDataset:
-    """A JSON Lines dataset: its ``posts`` as read back, and a ``summary`` of their number and size."""
+    """A JSON Lines dataset: its ``posts`` as read back, and a ``summary`` of its size."""
 
     posts: DataFrame
     summary: DataFrame

@@ -33,7 +33,7 @@ def store_screened(messages: DataFrame, output: str, fail: bool = False) -> Scre
     screened = screen(messages, *_POSITION).withColumn("outcome", outcome)
     stored = save(screened, f"{output}/messages", "outcome")
     accepted = stored.where("outcome = 'accepted'").select(*_POSITION, *MESSAGE_FIELDS)
-    rejected = stored.where("outcome = 'rejected'").select(*_POSITION, "reason", "bad_field", "value")
+    rejected = stored.where("outcome = 'rejected'").drop("outcome", *MESSAGE_FIELDS)
     if fail and (n_rejected := rejected.count()):
         raise RejectedMessagesError(f"{n_rejected} rejected messages are in {output}/messages")
     return ScreenedMessages(accepted, rejected)

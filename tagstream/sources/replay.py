@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstream.functions.columns import ColumnOrName, as_column
 from tagstream.session import shuffle_width

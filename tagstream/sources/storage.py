@@ -60,6 +60,12 @@ def stage_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     return staged, seen.get
 
 
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stage`, with the number of rows."""
+    staged, seen = stage_measured(frame, n_rows=F.count("*"))
+    return staged, seen["n_rows"]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

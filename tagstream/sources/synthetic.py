@@ -12,7 +12,7 @@ from tagstream.functions.times import epoch_micros, iso_label
 from tagstream.operators.ordered import with_rank
 from tagstream.operators.tags import rank_by_first_seen, tag_labels
 from tagstream.operators.validation import MAX_LIKES, MAX_RETWEETS, MAX_TAGS, MIN_TAGS
-from tagstream.sources.storage import stage
+from tagstream.sources.storage import stage_counted
 
 # The broad tags that generated posts carry unless another pool is given.
 DEFAULT_TAGS = (
@@ -41,8 +41,8 @@ _FILLER_WORDS = """
 
 def _with_tags_from_table(numbers: DataFrame, seed: int, pool: DataFrame) -> DataFrame:
     """Look the drawn positions up by joins, which Spark broadcasts while the pool is small."""
-    numbered = stage(with_rank(pool.select("tag").dropna().distinct(), ["tag"]))
-    size = numbered.count()
+    distinct = pool.select("tag").dropna().distinct()
+    numbered, size = stage_counted(with_rank(distinct, ["tag"]))
     positions = draws.sample_positions("number", seed, size, min(MAX_TAGS, size))
     for slot, position in enumerate(positions):
         choice = numbered.select("rank", F.col("tag").alias(f"tag_{slot}"))

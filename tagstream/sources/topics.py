@@ -29,7 +29,7 @@ SEGMENT_SIZE = 12_500
 
 _MIB = 1024 * 1024
 
-# Kafka client settings: fetch sizes for consumers; batching, compression and timeouts for producers.
+# Kafka client settings: the consumers' fetch sizes; the producer's batching and timeouts.
 CONSUMER_OPTIONS = {
     "failOnDataLoss": "false",
     "kafka.max.partition.fetch.bytes": str(10 * _MIB),
@@ -48,7 +48,7 @@ PRODUCER_OPTIONS = {
 _POSITION_SCHEMA = only(COMMIT_SCHEMA, "partition_id", "next_offset")
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def _from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under the names that all topics use."""
     return records.select(
         F.col("offset").alias("msg_offset"),
@@ -68,6 +68,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def source_options(
         self, start: Start = "latest", limit: int | None = INTAKE_LIMIT
@@ -83,7 +84,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
         options = self.source_options("earliest", limit=None)
-        return from_kafka(spark.read.format("kafka").options(**options).load())
+        return _from_kafka(spark.read.format(self.connector).options(**options).load())
 
     def stream(
         self,
@@ -94,15 +95,17 @@ class KafkaTopic:
     ) -> DataFrame:
         """The messages from ``start`` on. The connector records that start in ``checkpoint``."""
         options = self.source_options(start, limit)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return _from_kafka(spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``value``, and return once the broker has acknowledged all of them."""
-        messages.select("value").write.format("kafka").options(**self.sink_options()).save()
+        writer = messages.select("value").write.format(self.connector).mode("append")
+        writer.options(**self.sink_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends each ``value`` of a stream."""
-        return messages.select("value").writeStream.format("kafka").options(**self.sink_options())
+        writer = messages.select("value").writeStream.format(self.connector)
+        return writer.options(**self.sink_options())
 
     def _with_connection(self, defaults: dict[str, str]) -> dict[str, str]:
         return defaults | {"kafka.bootstrap.servers": self.servers} | dict(self.options)

@@ -154,8 +154,8 @@ class Receipts(TableConsumer):
         if epoch:
             events = look_up(events, touched, "streaming_timestamp", "left_semi")
         is_attempt = F.col("attempt_id").isNotNull()
-        receipts = on_time_receipts(events.where(is_attempt), events.where(~is_attempt), self.seconds)
-        self.table.write(receipts, epoch)
+        attempts, arrivals = events.where(is_attempt), events.where(~is_attempt)
+        self.table.write(on_time_receipts(attempts, arrivals, self.seconds), epoch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         attempts = rows.groupBy("attempt_id", "run_id", "batch_size")

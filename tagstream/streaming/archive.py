@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tagstream.functions.payloads import decode_json
 from tagstream.functions.times import iso_label
@@ -14,7 +14,8 @@ from tagstream.streaming.consumer import Consumer
 STORED = "stored"
 QUARANTINED = "quarantined"
 
-_SCHEMA = StructType([*TOPIC_SCHEMA, *MESSAGE_SCHEMA]).add("outcome", "string").add("hour", "string")
+_PARTITIONS = [StructField("outcome", StringType()), StructField("hour", StringType())]
+_SCHEMA = StructType([*TOPIC_SCHEMA, *MESSAGE_SCHEMA, *_PARTITIONS])
 
 
 class MessageArchive(Consumer):

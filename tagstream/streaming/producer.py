@@ -1,19 +1,19 @@
 """The producer: sends numbered posts to a topic in batches, and resumes where it stopped."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import int_div, total
-from tagstream.operators.enrich import BATCH_SIZE, Clock, enrich
+from tagstream.functions.columns import int_div
+from tagstream.operators.enrich import Batching, Clock, enrich
 from tagstream.operators.messages import encode
 from tagstream.operators.metrics import ingest_progress, ingest_summary
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
-from tagstream.sources.json_files import LoadedFiles, load_post_folder, with_file_order_index
+from tagstream.sources.json_files import load_post_folder, with_file_order_index
 from tagstream.sources.topics import Topic
 
 WAVE_BATCHES = 1_000_000
@@ -41,62 +41,66 @@ class Producer:
     topic: Topic
     output: str
     clock: Clock
-    sizes: int | Sequence[int] = BATCH_SIZE
+    batching: Batching = Batching()
     wave_batches: int = WAVE_BATCHES
 
-    def send(self, posts: DataFrame, stop_at_batch: int | None = None) -> None:
-        """Send the batches of ``posts``, numbered by ``index``, that are not acknowledged yet."""
-        spark = posts.sparkSession
-        sent, next_batch, last_run = (
-            self.acknowledged(spark)
-            .agg(total("batch_size"), F.count("*"), F.zeroifnull(F.max("run_no")))
-            .first()
-        )
-        pending = enrich(posts, self.clock, self.sizes).where(F.col("batch_no") >= next_batch)
-        if stop_at_batch is not None:
-            pending = pending.where(F.col("batch_no") < stop_at_batch)
-        first_index, last_batch = pending.agg(F.min("index"), F.max("batch_no")).first()
-        if last_batch is None:
-            return
-        if first_index != sent:
-            raise ValueError(f"the log in {self.output} was written with other batch sizes")
-
-        first_epoch = self._acks().next_epoch(spark)
-        for epoch, wave in enumerate(self._waves(pending, next_batch, last_batch), first_epoch):
+    def send(self, posts: DataFrame, stop_at_batch: int | None = None) -> int:
+        """Send the batches that are not acknowledged yet, and return the size of the dataset.
+
+        ``posts`` are numbered 0, 1, 2, ... by ``index``.
+        """
+        spark, n_posts = posts.sparkSession, posts.count()
+        next_epoch = self._log_table.next_epoch(spark)
+        next_batch, last_run = self._resume_point(spark, n_posts) if next_epoch else (0, 0)
+        pending = range(self.batching.count(n_posts))[next_batch:stop_at_batch]
+        waves = self._waves(enrich(posts, self.clock, self.batching), pending)
+        for epoch, (numbers, wave) in enumerate(waves, next_epoch):
             self.topic.publish(encode(wave))
             batches = wave.groupBy("batch_no").agg(F.count("*").alias("batch_size"))
             added = {"stamp": self.clock.stamp(), "run_no": F.lit(last_run + 1)}
-            self._acks().write(batches.withColumns(added), epoch)
-            _log.info("wave %d is acknowledged", epoch)
+            self._log_table.write(batches.withColumns(added), epoch)
+            sent = min(self.batching.start(numbers.stop), n_posts)
+            _log.info("%d of %d posts are acknowledged", sent, n_posts)
+        return n_posts
 
-    def send_files(self, spark: SparkSession, folder: str) -> LoadedFiles:
-        """Load a folder of JSON array files, send their posts in order, and :meth:`report`."""
-        loaded = load_post_folder(spark, folder, self.output)
-        self.send(with_file_order_index(loaded.posts))
-        self.report(loaded.posts)
-        return loaded
+    def send_files(self, spark: SparkSession, folder: str) -> DeliveryReport:
+        """Load a folder of JSON array files below ``output``, send their posts, and report."""
+        posts = load_post_folder(spark, folder, self.output).posts
+        return self.report(spark, self.send(with_file_order_index(posts)))
 
     def acknowledged(self, spark: SparkSession) -> DataFrame:
         """The log: ``(batch_no, batch_size, stamp, run_no)`` for each batch that the topic took."""
-        return self._acks().read(spark)
+        return self._log_table.read(spark)
 
-    def report(self, posts: DataFrame) -> DeliveryReport:
-        """Work out from the log how the delivery of ``posts`` went, and store that."""
-        batches = self.acknowledged(posts.sparkSession)
+    def report(self, spark: SparkSession, n_posts: int) -> DeliveryReport:
+        """Work out from the log how the delivery of ``n_posts`` went, and store that."""
+        batches = self.acknowledged(spark)
         return DeliveryReport(
-            storage.save(ingest_progress(batches, posts.count()), f"{self.output}/progress"),
+            storage.save(ingest_progress(batches, n_posts), f"{self.output}/progress"),
             storage.save(ingest_summary(batches), f"{self.output}/summary"),
         )
 
-    def _acks(self) -> EpochTable:
+    @property
+    def _log_table(self) -> EpochTable:
         schema = "batch_no long, batch_size long, stamp timestamp, run_no int"
         return EpochTable(f"{self.output}/acknowledged", schema)
 
-    def _waves(self, pending: DataFrame, first_batch: int, last_batch: int) -> list[DataFrame]:
-        count = (last_batch - first_batch) // self.wave_batches + 1
-        if count == 1:
-            return [pending]
-        wave = int_div(F.col("batch_no") - first_batch, self.wave_batches)
-        outbox = storage.scratch_folder(pending.sparkSession, "outbox")
-        stored = storage.save(pending.withColumn("wave", wave), outbox, "wave")
-        return [stored.where(F.col("wave") == number) for number in range(count)]
+    def _resume_point(self, spark: SparkSession, n_posts: int) -> tuple[int, int]:
+        log = self.acknowledged(spark)
+        totals = log.agg(F.sum("batch_size"), F.count("*"), F.max("run_no"))
+        sent, n_batches, last_run = totals.first()
+        if sent != min(self.batching.start(n_batches), n_posts):
+            raise ValueError(f"the log in {self.output} is for other batch sizes or other posts")
+        return n_batches, last_run
+
+    def _waves(self, messages: DataFrame, pending: range) -> Iterator[tuple[range, DataFrame]]:
+        """Each wave's batch numbers and messages. Several waves are first stored, in one pass."""
+        messages = messages.where(F.col("batch_no").between(pending.start, pending.stop - 1))
+        if len(pending) <= self.wave_batches:
+            yield from [(pending, messages)] if pending else []
+            return
+        wave = int_div(F.col("batch_no") - pending.start, self.wave_batches)
+        outbox = storage.scratch_folder(messages.sparkSession, "outbox")
+        stored = storage.save(messages.withColumn("wave", wave), outbox, "wave")
+        for number, first in enumerate(range(0, len(pending), self.wave_batches)):
+            yield pending[first:][: self.wave_batches], stored.where(F.col("wave") == number)

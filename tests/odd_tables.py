@@ -93,7 +93,7 @@ def _attempts(pick):
             "run_total": pick.choice([100, 900]),
             "batch_no": n // 4,
             "batch_size": pick.choice([0, 1, 5, 400]),
-            "streaming_timestamp": stamp.replace(tzinfo=None).isoformat() if n < 55 else f"lost {n}",
+            "streaming_timestamp": stamp.replace(tzinfo=None).isoformat() if n < 55 else "lost",
             "started_at": started,
             "finished_at": pick.choice([None, started + timedelta(seconds=n)]),
             "acked": n % 5 > 0,
@@ -164,7 +164,8 @@ def _topic(pick, posts):
         return json.dumps(fields, ensure_ascii=pick.random() < 0.5).encode()
 
     messages, commits = [], []
-    for partition, offset, start in [(0, 2**32 - 90, -120), (1, 0, -60), (7, 65_500, 200), (9, 5, -999)]:
+    partitions = [(0, 2**32 - 90, -120), (1, 0, -60), (7, 65_500, 200), (9, 5, -999)]
+    for partition, offset, start in partitions:
         for n in range(150):
             offset += pick.choice([1] * 12 + [2, 5, 200_000])
             time = MIDNIGHT + timedelta(seconds=start + n + pick.choice([0, 0, 0, -30, 30]))
@@ -172,7 +173,8 @@ def _topic(pick, posts):
             groups = ["cluster_counter", "audit_reader"] + ["single_counter"] * (partition != 1)
             if n < 100 and pick.random() < 0.3:
                 group = pick.choice(groups)
-                commits += [(group, partition, offset + pick.choice([1, 1, -9, 4]), time) for _ in "ab"]
+                for _ in range(2):
+                    commits.append((group, partition, offset + pick.choice([1, 1, -9, 4]), time))
     return messages, commits
 
 

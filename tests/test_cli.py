@@ -39,7 +39,7 @@ def test_generate_publish_and_count(spark, tagstream, tmp_path):
 
 def test_verify_takes_a_single_array_file(tagstream, tmp_path):
     (tmp_path / "posts.json").write_text(json.dumps([{"hashtags": ["tech"]}] * 3, indent=2))
-    printed = tagstream(f"verify {tmp_path}/posts.json --topic {tmp_path}/t --output {tmp_path}/out")
+    printed = tagstream(f"verify {tmp_path}/posts.json --topic {tmp_path}/t --output {tmp_path}/o")
     assert "The counts agree" in printed and "|tech   |3 " in printed
 
 

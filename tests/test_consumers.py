@@ -80,7 +80,8 @@ def test_the_archive_has_each_message_once_and_bad_ones_with_their_bytes(spark,
 
 
 def test_a_micro_batch_writes_only_the_tags_it_changed(spark):
-    records = [{"arrival_no": n, "hashtags": tags} for n, tags in enumerate([["a", "b"], ["b"], []])]
+    tag_lists = [["a", "b"], ["b"], []]
+    records = [{"arrival_no": n, "hashtags": tags} for n, tags in enumerate(tag_lists)]
     consumer = TagTable.in_scratch(spark)
     for stream in replay(frame(spark, records, "received_posts"), "arrival_no"):
         consumer.drain(stream)

@@ -73,7 +73,8 @@ def test_sketches_hold_up_beyond_their_exact_range(spark):
 
 def test_score_quantiles(spark, data_dir):
     records = stored(data_dir, "received_posts")
-    scores = grouped([r for r in records if abs(r["viral_score"] or 0) < float("inf")], "viral_score")
+    finite = [record for record in records if abs(record["viral_score"] or 0) < float("inf")]
+    scores = grouped(finite, "viral_score")
     found = rows(estimates.approx_viral_quantiles(spark, data_dir))
     assert [row[:2] for row in found] == [(tag, len(scores[tag])) for tag in sorted(scores)]
     for tag, n, *quantiles in found:
@@ -96,7 +97,8 @@ def assert_heavy_tags(found, counts):
     n = counts.total()
     assert {tag for tag in counts if counts[tag] >= 0.005 * n} <= {row[0] for row in found}
     for tag, estimate, n_total in found:
-        assert n_total == n and counts[tag] >= 0.004 * n and abs(estimate - counts[tag]) <= 0.001 * n
+        assert n_total == n and counts[tag] >= 0.004 * n
+        assert abs(estimate - counts[tag]) <= 0.001 * n
 
 
 def test_heavy_tags(spark, data_dir):

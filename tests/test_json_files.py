@@ -28,10 +28,12 @@ def folder_of(path, **contents):
 @pytest.mark.parametrize("block_bytes", [3, 16, 301, 10**6])
 def test_splitting_a_file_changes_nothing(spark, tmp_path, block_bytes):
     compact = json.dumps(TRICKY, separators=",:", ensure_ascii=False)
-    good = {"compact": compact, "indented": f"\n{json.dumps(TRICKY, indent=2)} \n", "none": "[    ]"}
+    indented = f"\n{json.dumps(TRICKY, indent=2)} \n"
+    good = {"compact": compact, "indented": indented, "none": "[    ]"}
     bad = [*BAD_FILES, compact[:-1], f"{compact[:-1]},]", f"[   ,{compact[1:]}", "[{},   ,{}]"]
     bad += [compact * 2, f'{{"posts":{compact},"a":1}}', f'{compact[:-1]},{{"a":"}}]']
-    folder = folder_of(tmp_path / "in put", **good, **{f"bad{n}": text for n, text in enumerate(bad)})
+    files = good | {f"bad{n}": text for n, text in enumerate(bad)}
+    folder = folder_of(tmp_path / "in put", **files)
     posts = json_files.json_array_scan(spark, folder, block_bytes=block_bytes)
     assert rows(posts.select("file_name", "item_no", "id", "text", "hashtags")) == [
         (name, n, post["id"], post["text"], post["hashtags"])

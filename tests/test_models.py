@@ -9,7 +9,6 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tagstream.models.neighbours import nearest_neighbours
 from tagstream.models import neighbours
 from tagstream.models.themes import discover_themes
 from tagstream.plans import learning
@@ -50,7 +49,8 @@ def topic_of_tag(data_dir):
 
 def test_suggested_tags(spark, data_dir, sample_dir):
     earlier, new = split(data_dir)
-    known, found = popular_tags(earlier), ranked_lists(learning.suggest_tags_from_text(spark, data_dir))
+    known = popular_tags(earlier)
+    found = ranked_lists(learning.suggest_tags_from_text(spark, data_dir))
     assert found.keys() == {post["seq"] for post in new}
     assert all(len(tags) == 3 for tags in found.values())
     assert set().union(*found.values()) <= set(known)
@@ -111,11 +111,12 @@ def test_forecasts(spark, data_dir, sample_dir):
     volumes = Counter((tag, day_of(p)) for p in stored(data_dir, "posts") for tag in tags_of(p))
     tags = sorted(row["tag"] for row in stored(data_dir, "tag_pool"))
     found = rows(learning.forecast_tag_volume(spark, data_dir))
-    assert [row[:2] for row in found] == [(t, CUT_OFF + timedelta(n)) for t in tags for n in range(7)]
+    week = [CUT_OFF + timedelta(n) for n in range(7)]
+    assert [row[:2] for row in found] == [(tag, day) for tag in tags for day in week]
     assert all(0 <= forecast < float("inf") for _, _, forecast in found)
     if data_dir == sample_dir:
         error = sum(abs(forecast - volumes[tag, day]) for tag, day, forecast in found)
-        naive = sum(abs(volumes[tag, day - timedelta(7)] - volumes[tag, day]) for tag, day, _ in found)
+        naive = sum(abs(volumes[t, day - timedelta(7)] - volumes[t, day]) for t, day, _ in found)
         assert error <= 0.85 * naive
 
 
@@ -153,7 +154,7 @@ def test_neighbours_are_those_of_a_full_comparison(spark, monkeypatch):
     points[:200] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = frame(spark, list(enumerate(points.tolist())), "id int, vector array<float>")
-    found = rows(nearest_neighbours(vectors, 4).select("id", "rank", "neighbour"))
+    found = rows(neighbours.nearest_neighbours(vectors, 4).select("id", "rank", "neighbour"))
 
     similarity = points @ points.T - 9 * np.eye(600)
     achieved = np.reshape([similarity[one, other] for one, _, other in found], (600, 4))
@@ -173,5 +174,6 @@ def test_planted_themes_are_found(spark):
     texts = [" ".join(f"{'xyz'[n % 3]}{pick.randrange(80)}" for _ in range(9)) for n in range(1500)]
     posts = [{"seq": n, "text": f"{text} #tag{n % 50}"} for n, text in enumerate(texts)]
     themes = discover_themes(frame(spark, posts, "posts"), k=3)
-    assert sorted("".join({word[0] for word in words}) for words in themes.leading_words) == [*"xyz"]
+    initials = ["".join({word[0] for word in words}) for words in themes.leading_words]
+    assert sorted(initials) == ["x", "y", "z"]
     assert fmean(words[0][0] == "xyz"[n % 3] for n, _, words, _ in rows(themes.by_post())) > 0.95

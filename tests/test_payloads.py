@@ -15,7 +15,7 @@ from tests.support import at, frame, rows, stored
 
 # Made-up payloads, many of them corrupted on purpose: (bytes, tag list, reason, bad field).
 CASES = [
-    (b'{"hashtags":["tech","tech","Tech","",null]}', ["tech", "tech", "Tech", "", None], None, None),
+    (b'{"hashtags":["art","art","Art","",null]}', ["art", "art", "Art", "", None], None, None),
     (b' {"hashtags":[]}\n', [], None, None),
     (b'{"hashtags":null}', None, None, None),
     (b"{}", None, None, None),
@@ -106,7 +106,8 @@ RECORD = st.tuples(
 @given(records=st.lists(RECORD, min_size=10, max_size=20))
 def test_decoding_undoes_encoding(spark, records):
     time = at("2024-02-01T00:00:00")
-    received = frame(spark, [(n, time, *fields) for n, fields in enumerate(records)], "received_posts")
+    arrivals = [(n, time, *fields) for n, fields in enumerate(records)]
+    received = frame(spark, arrivals, "received_posts")
     decoded = decode(encode(received, "arrival_no"), "arrival_no", strict=True)
     assert rows(decoded) == [(n, *fields) for n, fields in enumerate(records)]
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass, field, replace
 import pytest
 
 from tagstream.operators import enrich
+from tagstream.operators.enrich import Batching
 from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.end_to_end import CountMismatchError, publish_and_count
 from tagstream.streaming.producer import Producer
@@ -33,7 +34,8 @@ def posts(spark):
 
 @pytest.fixture
 def producer(tmp_path):
-    return Producer(FolderTopic(str(tmp_path / "topic")), str(tmp_path / "log"), CLOCK, sizes=2)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    return Producer(topic, str(tmp_path / "log"), CLOCK, Batching([2]))
 
 
 def sent_ids(spark, topic):
@@ -41,13 +43,18 @@ def sent_ids(spark, topic):
 
 
 def test_sizes_grow_to_the_largest():
-    assert enrich.growing_sizes()[3:6] == [3375, 5062, 7593]
-    assert enrich.growing_sizes()[-2:] == [38436, 50000]
-    assert enrich.growing_sizes(10, growth=1.0) == [10]
+    assert Batching.growing().sizes[3:6] == (3375, 5062, 7593)
+    assert Batching.growing().sizes[-2:] == (38436, 50000)
+    assert Batching.growing(10, growth=1.0).sizes == (10,)
+
+
+def test_the_last_batch_takes_what_is_left():
+    assert [Batching([2, 3]).count(n) for n in range(10)] == [0, 1, 1, 2, 2, 2, 3, 3, 3, 4]
+    assert Batching([1]).count(10**12) == 10**12
 
 
 def test_the_last_size_repeats(spark):
-    placed = rows(enrich.batch_position(spark.range(9), "id", sizes=[2, 3]))
+    placed = rows(enrich.batch_position(spark.range(9), "id", Batching([2, 3])))
     assert [row[1] for row in placed] == [0, 0, 1, 1, 1, 2, 2, 2, 3]
     assert [row[2] for row in placed] == [0, 1, 0, 1, 2, 0, 1, 2, 0]
 
@@ -81,12 +88,11 @@ def test_a_restart_repeats_only_the_unacknowledged_batches(spark, posts, produce
 def test_a_restart_with_other_sizes_is_refused(posts, producer):
     producer.send(posts, stop_at_batch=1)
     with pytest.raises(ValueError, match="other batch sizes"):
-        replace(producer, sizes=3).send(posts)
+        replace(producer, batching=Batching([3])).send(posts)
 
 
-def test_progress_and_final_statistics(posts, producer):
-    producer.send(posts)
-    report = producer.report(posts)
+def test_progress_and_final_statistics(spark, posts, producer):
+    report = producer.report(spark, producer.send(posts))
     assert rows(report.summary) == [(11, 6, 6.25, 11 / 6.25, 1)]
     assert rows(report.progress) == [
         (at("2024-02-01T00:00:05"), 8, 3, 800 / 11, 1.6, 2),

@@ -6,8 +6,8 @@ from statistics import correlation, fmean
 import pytest
 
 from tagstream.functions.draws import sample_tags
-from tagstream.plans.datasets import DATASET_TIME, generate_post_dataset, generated_tag_summary
-from tagstream.sources.synthetic import DEFAULT_TAGS, synthetic_posts
+from tagstream.plans.datasets import DATASET_TIME, generate_post_dataset
+from tagstream.sources.synthetic import DEFAULT_TAGS, generated_usage, synthetic_posts
 from tests.support import at, frame, rows, stored
 
 
@@ -62,9 +62,9 @@ def test_a_table_of_tags_acts_like_a_sorted_list(spark, pool):
     assert rows(from_table) == rows(synthetic_posts(spark, 50, 3, DATASET_TIME, pool))
 
 
-def test_usage_summary_counts_the_generated_tags(spark, data_dir):
-    posts = synthetic_posts(spark, len(stored(data_dir, "posts")), 42, DATASET_TIME).collect()
-    usage = Counter(tag for post in posts for tag in post.hashtags).most_common()
-    assert rows(generated_tag_summary(spark, data_dir)) == [
+def test_usage_summary_counts_the_generated_tags(spark):
+    posts = synthetic_posts(spark, 40, 42, DATASET_TIME)
+    usage = Counter(tag for post in posts.collect() for tag in post.hashtags).most_common()
+    assert rows(generated_usage(posts)) == [
         (rank, tag, count, f"#{tag}") for rank, (tag, count) in enumerate(usage, 1)
     ]

@@ -58,5 +58,6 @@ def test_a_leader_is_carried_over_thousands_of_ticks(spark):
         records.append({"arrival_no": n, "received_at": arrived, "hashtags": hashtags})
         counts.update(hashtags)
         leaders = enumerate(most_common(counts)[:3], 1)
-        expected += [(arrived + timedelta(seconds=5), rank, tag, counts[tag]) for rank, tag in leaders]
+        tick = arrived + timedelta(seconds=5)
+        expected += [(tick, rank, tag, counts[tag]) for rank, tag in leaders]
     assert rows(tick_leaderboards(frame(spark, records, "received_posts"), places=3)) == expected

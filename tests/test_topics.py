@@ -2,9 +2,15 @@ import json
 
 import pytest
 
+from tagstream.operators.enrich import Clock
 from tagstream.schemas import TOPIC_SCHEMA
-from tagstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.support import at, frame, rows
+from tagstream.sources.replay import replay
+from tagstream.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tagstream.streaming.end_to_end import publish_and_count
+from tagstream.streaming.producer import Producer
+from tagstream.streaming.snapshots import RankedCounts
+from tests.file_broker import FileBroker
+from tests.support import at, frame, messages, rows, tagged
 
 # A made-up broker, which no test connects to.
 KAFKA = KafkaTopic("one.invalid:9092,two.invalid:9092", "posts")
@@ -44,11 +50,18 @@ def test_own_options_win_over_the_producers_defaults():
     assert options["kafka.linger.ms"] == "5"
 
 
-def test_connector_rows_take_the_common_shape(spark):
-    time = at("2024-02-01T00:00:00")
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    converted = from_kafka(frame(spark, [(None, b"{}", "posts", 2, 9, time)], schema))
-    assert converted.schema == TOPIC_SCHEMA and rows(converted) == [(9, 2, time, b"{}")]
+def test_producer_and_consumer_through_the_connectors_interface(spark, tmp_path):
+    spark.dataSource.register(FileBroker)
+    topic = KafkaTopic(str(tmp_path), "posts", connector=FileBroker.name())
+    posts = tagged(spark, [["a", "b"], ["b"], None]).withColumnRenamed("seq", "index").coalesce(1)
+    producer = Producer(topic, str(tmp_path / "log"), Clock(at("2024-02-01T00:00:00")))
+    counts = publish_and_count(posts, producer, RankedCounts.in_scratch(spark))
+    assert rows(counts) == [(1, "b", 2, 2), (2, "a", 1, 1)]
+
+    relay = topic.stream_writer(next(replay(messages(spark, [["c"]]), "msg_offset", parts=1)))
+    relay.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert topic.read(spark).schema == TOPIC_SCHEMA
+    assert rows(topic.read(spark).select("msg_offset", "value"))[3] == (3, b'{"hashtags": ["c"]}')
 
 
 def test_folder_offsets_continue_without_gaps(spark, tmp_path):
