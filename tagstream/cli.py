@@ -13,8 +13,11 @@ from tagstream.plans.catalog import all_jobs
 from tagstream.schemas import COMMIT_SCHEMA
 from tagstream.session import get_session
 from tagstream.sources import json_files, storage
+from tagstream.sources.post_table import PostTable
+from tagstream.sources.quarantine import store_screened
 from tagstream.sources.synthetic import DEFAULT_TAGS, generated_usage, synthetic_posts
 from tagstream.sources.topics import INTAKE_LIMIT, Start, open_topic
+from tagstream.streaming.catalog import CONSUMERS, open_consumer
 from tagstream.streaming.end_to_end import publish_and_count
 from tagstream.streaming.producer import WAVE_BATCHES, Producer
 from tagstream.streaming.snapshots import GroupReport, RankedCounts, with_heartbeat
@@ -77,7 +80,7 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.drain:
         counter.drain(messages)
     else:
-        counter.start(with_heartbeat(messages)).awaitTermination()
+        counter.start(with_heartbeat(messages) if args.heartbeat else messages).awaitTermination()
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +91,28 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("The counts agree", comparison.orderBy("rank"), args.show)
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the other streaming consumers on tables to which files are being added."""
+    consumer, stream = open_consumer(spark, args.consumer, args.data, args.output, args.checkpoint)
+    if args.drain:
+        consumer.drain(stream)
+        _show(args.consumer, consumer.result(spark), args.show)
+    else:
+        consumer.start(stream).awaitTermination()
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of JSON array files into a table of posts, by id."""
+    merged = PostTable(args.table).merge_files(spark, args.input)
+    _show("Posts", merged.groupBy("outcome").count(), args.show)
+
+
+def screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode a topic strictly into a table, and quarantine the messages that are not sound."""
+    rejected = store_screened(open_topic(args.topic).read(spark), args.output, args.fail).rejected
+    _show("Rejected messages", rejected.groupBy("reason", "bad_field").count(), args.show)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of tables."""
     result = all_jobs()[args.job](spark, args.data)
@@ -144,9 +169,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=_start_position, default="latest", help="earliest, latest or a time")
     option("--limit", **a_limit)
     option("--drain", action="store_true", help="count what has arrived, then stop")
+    option("--heartbeat", action="store_true", help="report when idle too; fixed per checkpoint")
     option("--group", help="start at this consumer group's offsets, and write its new ones")
     option("--commits", help="a Parquet table of committed offsets; needed with --group")
 
+    option = options_of(follow)
+    option("consumer", choices=CONSUMERS)
+    option("--data", required=True, help="the folder of tables")
+    option("--output", required=True, help="folder for the consumer's tables")
+    option("--checkpoint", required=True, help="folder for its reading position and state")
+    option("--drain", action="store_true", help="take in what has arrived, then stop")
+
+    option = options_of(merge)
+    option("input", help="a JSON array file or a folder of them")
+    option("--table", required=True, help="the table's folder")
+
+    option = options_of(screen)
+    option("--topic", **a_topic)
+    option("--output", required=True, help="the messages go to its subfolder messages")
+    option("--fail", action="store_true", help="fail if any message is rejected")
+
     option = options_of(run)
     option("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
     option("--data", required=True, help="the folder of tables")

@@ -14,10 +14,9 @@ from tagstream.sources.storage import checkpoint
 
 # The model holds themes x words numbers and is sent to every task, so its words are limited.
 VOCABULARY_SIZE = 50_000
-# A word in more than this share of the posts, and in over 50 of them, is filler.
-FILLER_SHARE = 0.05
 LEADING_WORDS = 10
 
+_NEVER_FILLER = 50
 _STEPS = 30
 _POSTS_PER_STEP = 4000
 
@@ -39,9 +38,10 @@ class Themes:
         )
 
 
-def _vocabulary(texts: DataFrame, n_posts: int) -> list[str]:
+def _vocabulary(texts: DataFrame, posts_per_theme: float) -> list[str]:
+    """The most used words, without filler: words in over half as many posts as a theme has."""
     usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, max(FILLER_SHARE * n_posts, 50)))
+    telling = usage.where(F.col("count").between(2, max(posts_per_theme / 2, _NEVER_FILLER)))
     leading = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
     return [row.word for row in leading.collect()]
 
@@ -57,7 +57,7 @@ def discover_themes(posts: DataFrame, k: int = 10, seed: int = 42) -> Themes:
     texts = texts.select("seq", plain_words("text").alias("words"))
     n_posts = posts.count()
     even_mix = F.array_repeat(F.lit(1 / k), k)
-    vocabulary = _vocabulary(texts, n_posts)
+    vocabulary = _vocabulary(texts, n_posts / k)
     if not vocabulary:
         return Themes([[] for _ in range(k)], posts.select("seq", even_mix.alias("mix")))
 
@@ -69,6 +69,8 @@ def discover_themes(posts: DataFrame, k: int = 10, seed: int = 42) -> Themes:
         maxIter=_STEPS,
         subsamplingRate=min(max(_POSTS_PER_STEP / n_posts, 1 / _STEPS), 1.0),
         learningOffset=1.0,
+        docConcentration=[0.5],
+        topicConcentration=0.3,
         optimizeDocConcentration=False,
     ).fit(documents)
     leading_words = [

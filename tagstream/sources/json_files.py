@@ -185,7 +185,7 @@ def json_sink(posts: DataFrame, output: str) -> StoredDataset:
     Their number and size go to ``output/summary``.
     """
     spark, path = posts.sparkSession, f"{output}/posts"
-    posts.write.mode("overwrite").json(path, ignoreNullFields=False)
+    storage.replacing(posts, path).json(path, ignoreNullFields=False)
     return StoredDataset(
         posts=spark.read.schema(posts.schema).json(path),
         summary=storage.save(summarise_json_lines(spark, path), f"{output}/summary"),

@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_PIECE_BYTES = 2**30
 
 _LONGEST_NAME = 200
+_IS_MARK = bytes(code in b'",[]{}' for code in range(256))
+_NESTING = np.array([(code in b"[{") - (code in b"]}") for code in range(256)])
 _BLOCK_SCHEMA = (
     "path string, length long, start long, in_string boolean, "
     "quotes long, depth_change long, comma long, comma_depth long"
@@ -82,34 +84,34 @@ def _is_escaped(path: str, position: int) -> bool:
     return (position - end) % 2 == 1
 
 
+def _outlines(data: bytes, start: int) -> Iterator[dict]:
+    """A block's nesting and its outermost comma, both if it begins in a string and if not."""
+    data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    places = np.flatnonzero(np.frombuffer(data.translate(_IS_MARK), bool))
+    marks = np.frombuffer(data, np.uint8)[places]
+    is_quote = marks == ord('"')
+    after_odd_quotes = np.logical_xor.accumulate(is_quote)
+    for in_string in (False, True):
+        outside = np.flatnonzero((after_odd_quotes == in_string) & ~is_quote)
+        depth = np.cumsum(_NESTING[marks[outside]])
+        commas = np.flatnonzero(marks[outside] == ord(","))
+        outermost = commas[depth[commas].argmin()] if commas.size else None
+        yield {
+            "in_string": in_string,
+            "quotes": int(is_quote.sum()),
+            "depth_change": int(depth[-1]) if depth.size else 0,
+            "comma": -1 if outermost is None else start + int(places[outside[outermost]]),
+            "comma_depth": 0 if outermost is None else int(depth[outermost]),
+        }
+
+
 def _outline_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, and for both ways in which it may begin, its nesting and outermost comma."""
     for block in _rows(batches):
         path, start = block["path"], block["start"]
-        data = _read(path, start, block["end"])
+        data = _read(path, start, block.pop("end"))
         if _is_escaped(path, start):
             data = b"_" + data[1:]
-        codes = np.frombuffer(data.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
-        places = np.flatnonzero(np.isin(np.arange(256), list(b'",[]{}'))[codes])
-        marks = codes[places]
-        is_quote = marks == ord('"')
-        steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
-        for in_string in (False, True):
-            outside = np.cumsum(is_quote) % 2 == in_string
-            depth = np.cumsum(steps * outside)
-            commas = np.flatnonzero(outside & (marks == ord(",")))
-            outermost = commas[depth[commas].argmin()] if commas.size else None
-            outline = {
-                "path": path,
-                "length": block["length"],
-                "start": start,
-                "in_string": in_string,
-                "quotes": int(is_quote.sum()),
-                "depth_change": int(steps[outside].sum()),
-                "comma": -1 if outermost is None else start + int(places[outermost]),
-                "comma_depth": 0 if outermost is None else int(depth[outermost]),
-            }
-            yield pa.RecordBatch.from_pylist([outline])
+        yield pa.RecordBatch.from_pylist([block | outline for outline in _outlines(data, start)])
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,14 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagstream.session import is_local
 
+# Everything that one process puts into the scratch space lies in one folder.
+_RUN = f"tagstream-{uuid.uuid4().hex}"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
@@ -22,35 +24,55 @@ _WRITE_OPTIONS = {
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tagstream-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tagstream-")
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder in the shared scratch space."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{_RUN}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, keeping its partitions and their order."""
-    _scratch_root(frame.sparkSession)
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
     return frame.checkpoint()
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace what this library wrote to ``path`` before, and nothing else.
+
+    The first write leaves a mark beside the folder, shared by a series such as ``epoch=n``. A
+    folder that exists without that mark is somebody else's.
+    """
+    spark = frame.sparkSession
+    parent, _, name = path.rpartition("/")
+    mark = f"{parent}/_tagstream_{name.partition('=')[0]}"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by tagstream and will not be replaced")
+        make_folder(spark, mark)
+    return frame.write.mode("overwrite").options(**_WRITE_OPTIONS)
+
+
 def save(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of an earlier attempt at it, and return it as stored."""
-    writer = frame.write.mode("overwrite").options(**_WRITE_OPTIONS)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    replacing(frame, path).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, whose true size then guides later joins."""
-    return save(frame, scratch_folder(frame.sparkSession, "stage"))
+    path = scratch_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stage_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,63 +20,58 @@ from tagstream.streaming.tables import TableConsumer
 MILESTONES = [10**power for power in range(1, 19)]
 
 
-def _gains_a_digit(before: str, added: str) -> Column:
-    after = F.col(before) + F.col(added)
-    return F.length(after.cast("string")) > F.length(F.col(before).cast("string"))
+def _passing_stretches(sliced: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``stretch`` of tag and slice in which a count gains a digit, with the count ``before``.
 
-
-def _reaching_arrivals(sliced: DataFrame, passing: DataFrame) -> DataFrame:
-    """Count on, occurrence by occurrence, through the stretches in which a milestone falls."""
-    nth = F.row_number().over(Window.partitionBy("stretch").orderBy("arrival_no"))
+    ``totals`` hold the counts after all slices, from which the later slices are taken off again.
+    """
+    from_the_end = Window.partitionBy("hashtag").orderBy(F.desc_nulls_first("slice"))
+    before, after = F.col("before"), F.col("before") + F.col("count")
     return (
-        explode_tags(sliced, "slice", "arrival_no", "received_at")
-        .withColumn("stretch", F.struct("hashtag", "slice"))
-        .join(passing, "stretch")
-        .withColumn("milestone", F.col("before") + nth)
-        .where(F.col("milestone").isin(MILESTONES))
+        tag_counts(sliced, "slice")
+        .unionByName(totals, allowMissingColumns=True)
+        .withColumn("before", F.sum(F.coalesce("total", -F.col("count"))).over(from_the_end))
+        .where(F.length(after.cast("string")) > F.length(before.cast("string")))
+        .select(F.struct("hashtag", "slice").alias("stretch"), "before")
     )
 
 
 class Milestones(TableConsumer):
     """Alerts at the arrival with which a tag's running count reaches 10, 100, 1000 and so on.
 
-    Micro-batches must follow ``arrival_no``. Each is counted in slices of arrivals, which together
-    with the stored counts shows in which slice a tag passes a milestone. Only those stretches are
-    put in order, where a per-key stateful function would pull a hot tag through one task.
+    Micro-batches must follow ``arrival_no``. Spark's state keeps the running counts, and counting
+    a micro-batch in slices of arrivals shows in which slice a tag passes a milestone. Only those
+    stretches are put in order, where a per-key stateful function would pull a hot tag through
+    one task.
     """
 
-    schema = "hashtag string, count long"
-
-    @property
-    def alerts(self) -> EpochTable:
-        """The alerts, to which micro-batches only append."""
-        schema = "hashtag string, milestone long, arrival_no long, received_at timestamp"
-        return EpochTable(f"{self.output}/alerts", schema)
+    schema = "hashtag string, milestone long, arrival_no long, received_at timestamp"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("arrival_no", "received_at", "hashtags")
+        arrivals = stream.select("arrival_no", "received_at", "hashtags")
+        totals = tag_counts(arrivals).withColumnRenamed("count", "total")
+        return totals.unionByName(arrivals, allowMissingColumns=True)
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
-        sliced = with_even_slices(batch, "arrival_no")
-        earlier = self.table.unmerged(batch.sparkSession, before=epoch)
-        with cached(tag_counts(sliced, "slice")) as added:
-            so_far = Window.partitionBy("hashtag").orderBy(F.asc_nulls_first("slice"))
-            before = F.sum("count").over(so_far) - F.col("count")
-            passing = (
-                added.unionByName(earlier, allowMissingColumns=True)
-                .withColumn("before", before)
-                .where(F.col("slice").isNotNull() & _gains_a_digit("before", "count"))
-                .select(F.struct("hashtag", "slice").alias("stretch"), "before")
-            )
-            self.alerts.write(_reaching_arrivals(sliced, passing), epoch)
-            self.table.write(self.merge(added), epoch)
+        is_total = F.col("total").isNotNull()
+        nth = F.row_number().over(Window.partitionBy("stretch").orderBy("arrival_no"))
+        with cached(batch):
+            sliced = with_even_slices(batch.where(~is_total), "arrival_no")
+            totals = batch.where(is_total).select("hashtag", "total")
+            with cached(_passing_stretches(sliced, totals)) as passing:
+                # Once computed, the stretches are broadcast if their true size allows it.
+                passing.count()
+                alerts = (
+                    explode_tags(sliced, "slice", "arrival_no", "received_at")
+                    .withColumn("stretch", F.struct("hashtag", "slice"))
+                    .join(passing, "stretch")
+                    .withColumn("milestone", F.col("before") + nth)
+                    .where(F.col("milestone").isin(MILESTONES))
+                )
+                self.table.write(alerts, epoch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hashtag").agg(F.sum("count").alias("count"))
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        """``(hashtag, milestone, arrival_no, received_at)`` for every alert so far."""
-        return self.alerts.read(spark)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -149,10 +144,13 @@ class Receipts(TableConsumer):
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
         self.events.write(batch, epoch)
-        touched = batch.select("streaming_timestamp").distinct()
         events = self.events.read(batch.sparkSession, before=epoch + 1)
         if epoch:
-            events = look_up(events, touched, "streaming_timestamp", "left_semi")
+            # Stamps rise with time, so their lower bound spares the scan most of the history.
+            stamp = F.col("streaming_timestamp")
+            recent = events.where(stamp >= batch.agg(F.min(stamp)).first()[0])
+            touched = batch.select(stamp).distinct()
+            events = look_up(recent, touched, "streaming_timestamp", "left_semi")
         is_attempt = F.col("attempt_id").isNotNull()
         attempts, arrivals = events.where(is_attempt), events.where(~is_attempt)
         self.table.write(on_time_receipts(attempts, arrivals, self.seconds), epoch)

@@ -26,7 +26,10 @@ def running_tag_counts(messages: DataFrame) -> DataFrame:
 
 
 def with_heartbeat(messages: DataFrame) -> DataFrame:
-    """Mix in messages without a value, so that a quiet topic is still reported at every tick."""
+    """Mix in messages without a value, so that a quiet topic is still reported at every tick.
+
+    The beats are a second source, so a checkpoint serves either runs with them or runs without.
+    """
     beats = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     blanks = beats.select(F.col("timestamp").alias("appended_at"))
     return messages.unionByName(blanks, allowMissingColumns=True)
@@ -158,7 +161,8 @@ class GroupReport(RankedCounts):
         with cached(tallies):
             snapshot = self.publish(tallies.where(is_tag).select("hashtag", "count"), epoch)
             lines = tag_labels(snapshot).orderBy("rank").select("line").dropna()
-            lines.write.mode("overwrite").text(self._path("report", epoch))
+            report = self._path("report", epoch)
+            storage.replacing(lines, report).text(report)
             commits = tallies.where(~is_tag).withColumns(
                 {"group_id": F.lit(self.group), "committed_at": F.current_timestamp()}
             )

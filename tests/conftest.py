@@ -9,7 +9,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with an odd offset, since no result may depend on the zone."""
+    """A session that retries a failed task, in an odd zone on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.driver.memory": "3g",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[4,2]", settings)
     yield session
     session.stop()
 

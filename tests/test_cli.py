@@ -48,6 +48,24 @@ def test_run_stores_a_jobs_result(spark, tagstream, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rules").count() == 9
 
 
+@pytest.mark.parametrize(
+    ("consumer", "column"), [("topic-engagement", "mean_viral_score"), ("receipts", "n_overdue")]
+)
+def test_follow_gives_a_consumer_all_its_inputs(tagstream, odd_dir, tmp_path, consumer, column):
+    folders = f"--data {odd_dir} --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+    assert column in tagstream(f"follow {consumer} {folders} --drain")
+
+
+def test_merge_starts_a_new_table(tagstream, tmp_path):
+    (tmp_path / "posts.json").write_text('[{"id": "1"}, {"id": "2"}, {"id": "1"}]')
+    assert "|inserted|2 " in tagstream(f"merge {tmp_path}/posts.json --table {tmp_path}/table")
+
+
+def test_screen_sums_up_the_rejections(tagstream, odd_dir, tmp_path):
+    printed = tagstream(f"screen --topic {odd_dir}/topic_messages.parquet --output {tmp_path}")
+    assert "not_json" in printed
+
+
 def test_a_group_needs_its_commits(tagstream):
     with pytest.raises(SystemExit):
         tagstream("count --topic t --output o --checkpoint c --group ours")

@@ -63,6 +63,13 @@ def test_a_saved_dataset_reads_back_exactly_and_replaces_the_last(spark, odd_dir
     assert bystander.exists()
 
 
+def test_somebody_elses_folder_is_never_replaced(spark, tmp_path):
+    folder_of(tmp_path / "posts", precious="keep me")
+    with pytest.raises(FileExistsError):
+        json_files.json_sink(tagged(spark, [["a"]]), str(tmp_path))
+    assert (tmp_path / "posts/precious").read_text() == "keep me"
+
+
 def test_lines_are_numbered_in_file_order(spark, tmp_path):
     folder = folder_of(tmp_path / "in", b='{"id":"x"}\n' * 2, a='{"id":"z"}\n{\n{"id":"y"}')
     posts = json_files.json_lines_scan(spark, folder)

@@ -1,11 +1,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tagstream.operators.ordered import with_index, with_rank
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
 from tagstream.sources.replay import in_order
+from tagstream.sources.topics import FolderTopic
 from tests.support import frame, rows
 
 
@@ -36,3 +39,20 @@ def test_replay_parts_are_in_order_and_complete(spark):
     keys = [2**62 + n * n for n in range(90)] + [5] * 60
     parts = in_order(frame(spark, [(key,) for key in keys], "key long"), "key", parts=4)
     assert [key for part in parts for (key,) in rows(part)] == sorted(keys)
+
+
+def test_tasks_that_fail_midway_lose_and_repeat_nothing(spark, tmp_path):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the executor")
+
+    shaky = spark.range(300, numPartitions=3).mapInArrow(fail_at_first_attempt, "id long")
+    staged, size = storage.stage_counted(shaky)
+    assert size == 300 and rows(staged) == [(n,) for n in range(300)]
+    assert rows(with_rank(shaky, ["id"])) == [(n, n + 1) for n in range(300)]
+    assert rows(with_index(shaky, "id")) == [(n, n) for n in range(300)]
+
+    topic = FolderTopic(str(tmp_path / "topic"), segment_size=40)
+    topic.publish(shaky.select(F.col("id").cast("string").cast("binary").alias("value")))
+    assert sorted(int(row.value) for row in topic.read(spark).collect()) == list(range(300))
