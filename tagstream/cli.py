@@ -40,7 +40,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Producer, DataFrame]:
-    clock = Clock(args.start, timedelta(seconds=args.step))
+    clock = Clock(args.start, timedelta(seconds=args.step)) if args.start else None
     batching = Batching.growing(args.batch_size, args.growth)
     producer = Producer(open_topic(args.topic), args.output, clock, batching, args.wave)
     if args.format == "lines":
@@ -54,9 +54,8 @@ def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Prod
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a dataset to a topic in stamped batches. The same command resumes a broken run."""
     producer, posts = _producer_input(spark, args)
-    report = producer.report(spark, producer.send(posts))
-    _show("Progress", report.progress.orderBy("tick", ascending=False), args.show)
-    _show("Final statistics", report.summary, args.show)
+    producer.send(posts)
+    _show("Final statistics", producer.statistics(spark).orderBy("run_id"), args.show)
 
 
 def count(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +128,7 @@ def _start_position(text: str) -> Start:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagstream", description="Hashtag analytics on Spark.")
     commands = parser.add_subparsers(required=True)
-    a_time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc)}
+    a_time = {"type": datetime.fromisoformat}
     a_topic = {"required": True, "help": "kafka://host:port/name, or a folder that stands in"}
     a_limit = {"type": int, "default": INTAKE_LIMIT, "help": "messages per micro-batch"}
 
@@ -144,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="the posts go to its subfolder posts")
     option("--posts", type=int, default=10_000_000)
     option("--seed", type=int, default=42)
-    option("--now", **a_time, help="posts date from the 30 days up to this time")
+    option("--now", **a_time, default=datetime.now(timezone.utc), help="the latest time of a post")
     option("--tags", nargs="+", default=DEFAULT_TAGS)
     option("--pool", help="a Parquet table with a column tag, instead of --tags")
 
@@ -156,8 +155,8 @@ def _parser() -> argparse.ArgumentParser:
         option("--output", required=True, help="folder for the send log and the reports")
         option("--batch-size", type=int, default=BATCH_SIZE)
         option("--growth", type=float, default=1.0, help="factor from one batch size to the next")
-        option("--start", **a_time, help="stamp of the first batch")
-        option("--step", type=float, default=Clock.step.total_seconds(), help="seconds per batch")
+        option("--start", **a_time, help="stamp the batches from this time, not by the clock")
+        option("--step", type=float, default=1.25, help="seconds per batch after --start")
         option("--wave", type=int, default=WAVE_BATCHES, help="batches to send and log together")
         if command is verify:
             option("--limit", **a_limit)

@@ -16,6 +16,7 @@ from tagstream.sources.storage import stage, stage_measured
 # Moves that are good one by one can spoil each other, so after the first sweep only some are made.
 _MOVING_SHARE = 0.7
 _MAX_SWEEPS = 30
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -28,79 +29,96 @@ class _Assessment:
     keenest_node: int
 
 
-def _assess(network: Network, arcs: DataFrame, members: DataFrame) -> _Assessment:
-    """Weigh up every node's neighbouring groups. ``arcs`` has a loop at each node."""
-    groups = members.groupBy("group").agg(
-        F.sum("strength").alias("volume"),
-        F.when(F.count("*") == 1, F.min("node")).alias("only_node"),
-    )
-    by_number = groups.withColumnRenamed("group", "node")
-    placed = network.attach(members.drop("strength"), by_number, "group")
-    is_loop = F.col("src") == F.col("dst")
-    options = (
-        network.attach(arcs, placed, "dst")
-        .groupBy(F.col("src").alias("node"), "strength", "group", "volume", "only_node")
-        .agg(
-            total(F.when(~is_loop, F.col("weight"))).alias("pull"),
-            F.sum(F.when(is_loop, F.col("weight"))).alias("inner"),
-        )
-    )
+def _best_move(total_strength: int) -> list[Column]:
+    """Aggregates over a node's neighbouring groups: where it is, where it would go, and why.
+
+    Each group comes with its ``volume``, its ``only_node`` if it has just one, and the node's
+    ``pull`` towards it. ``inner``, the weight of the node's loop, marks its own group.
+    """
 
     def surplus(weight: Column, volume: Column) -> Column:
         """The node's link weight into a group beyond chance, as a share of all weight."""
-        by_chance = F.col("strength") * (volume / network.total_strength)
-        return (weight - by_chance) / network.total_strength
+        return (weight - F.col("strength") * (volume / total_strength)) / total_strength
 
     is_home = F.col("inner").isNotNull()
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
     appeal = surplus(F.col("pull"), others).alias("appeal")
     option = F.struct(appeal, is_home, F.xxhash64("node", "group"), "group")
     # Two lone nodes would just swap places, so only the weaker of them may join the other.
-    is_weaker_loner = F.col("only_node").isNotNull() & (
-        F.array("volume", "only_node") < F.array("strength", "node")
-    )
+    is_weaker = F.array("volume", "only_node") < F.array("strength", "node")
+    open_to_loners = F.when(F.col("only_node").isNull() | ~is_weaker, option)
     is_alone = F.bool_or(F.col("only_node") == F.col("node"))
-    best = F.when(is_alone, F.max(F.when(~is_weaker_loner, option))).otherwise(F.max(option))
+    best = F.when(is_alone, F.max(open_to_loners)).otherwise(F.max(option))
     home = F.max(F.when(is_home, option))
-    assessed, seen = stage_measured(
-        options.groupBy("node", "strength").agg(
-            home["group"].alias("group"),
-            best["group"].alias("target"),
-            (2 * (best["appeal"] - home["appeal"])).alias("gain"),
-            F.sum(surplus(F.col("pull") + F.col("inner"), F.col("volume"))).alias("modularity"),
-        ),
-        modularity=F.round(F.sum("modularity"), 12),
-        possible_gain=F.round(F.sum("gain"), 12),
-        keenest_node=F.max(F.struct("gain", "node"))["node"],
-    )
-    return _Assessment(assessed, **seen)
-
-
-def _move_nodes(
-    network: Network, arcs: DataFrame, now: _Assessment, tolerance: float
-) -> _Assessment:
-    """Sweep until little is left to gain. A harmful sweep is tried again with fewer moves."""
-    share = 1.0
-    for sweep in range(_MAX_SWEEPS):
-        if now.possible_gain <= tolerance * max(now.modularity, 0):
-            break
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) < 1000 * share
-        moves = is_drawn | (F.col("node") == now.keenest_node)
-        group = F.when(moves, F.col("target")).otherwise(F.col("group"))
-        tried = _assess(network, arcs, now.members.select("node", "strength", group.alias("group")))
-        if tried.modularity > now.modularity:
-            now, share = tried, min(share, _MOVING_SHARE)
-        else:
-            share /= 2
-    return now
-
-
-def _contract(network: Network, arcs: DataFrame, members: DataFrame) -> DataFrame:
-    """The arcs between whole groups; the links inside a group become its loop."""
-    between_groups = network.regroup(arcs, members)
-    merged = between_groups.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    strengths = members.groupBy("group").agg(F.sum("strength")).toDF("node", "strength")
-    return stage(network.attach(merged, strengths, "src"))
+    return [
+        home["group"].alias("group"),
+        best["group"].alias("target"),
+        (2 * (best["appeal"] - home["appeal"])).alias("gain"),
+        F.sum(surplus(F.col("pull") + F.col("inner"), F.col("volume"))).alias("modularity"),
+    ]
+
+
+class _Louvain:
+    """The steps of the method, on ``arcs`` that have a loop at each node."""
+
+    def __init__(self, network: Network, tolerance: float):
+        self._network, self._tolerance = network, tolerance
+        is_loop = F.col("src") == F.col("dst")
+        self._group_sizes = [
+            F.sum("strength").alias("volume"),
+            F.when(F.count("*") == 1, F.min("node")).alias("only_node"),
+        ]
+        self._ties = [
+            total(F.when(~is_loop, F.col("weight"))).alias("pull"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("inner"),
+        ]
+        self._best_move = _best_move(network.total_strength)
+        self._outlook = {
+            "modularity": F.sum("modularity"),
+            "possible_gain": F.sum("gain"),
+            "keenest_node": F.max(F.struct("gain", "node"))["node"],
+        }
+
+    def matters(self, gain: float, grouping: _Assessment) -> bool:
+        """Whether a gain in modularity is worth more work."""
+        return gain > max(self._tolerance * grouping.modularity, _NOISE)
+
+    def assess(self, arcs: DataFrame, members: DataFrame) -> _Assessment:
+        """Weigh up every node's neighbouring groups."""
+        attach = self._network.attach
+        groups = members.groupBy("group").agg(*self._group_sizes).withColumnRenamed("group", "node")
+        moves = (
+            attach(arcs, attach(members.drop("strength"), groups, "group"), "dst")
+            .groupBy(F.col("src").alias("node"), "strength", "group", "volume", "only_node")
+            .agg(*self._ties)
+            .groupBy("node", "strength")
+            .agg(*self._best_move)
+        )
+        assessed, outlook = stage_measured(moves, **self._outlook)
+        return _Assessment(assessed, **outlook)
+
+    def improve(self, arcs: DataFrame, now: _Assessment) -> _Assessment:
+        """Sweep until little is left to gain. A harmful sweep is tried again with fewer moves."""
+        share = 1.0
+        for sweep in range(_MAX_SWEEPS):
+            if not self.matters(now.possible_gain, now):
+                break
+            is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) < 1000 * share
+            moves = is_drawn | (F.col("node") == now.keenest_node)
+            group = F.when(moves, F.col("target")).otherwise(F.col("group"))
+            tried = self.assess(arcs, now.members.select("node", "strength", group.alias("group")))
+            if tried.modularity > now.modularity + _NOISE:
+                now, share = tried, min(share, _MOVING_SHARE)
+            else:
+                share /= 2
+        return now
+
+    def coarsen(self, arcs: DataFrame, members: DataFrame) -> DataFrame:
+        """The arcs between whole groups; the links inside a group become its loop."""
+        between_groups = self._network.regroup(arcs, members)
+        merged = between_groups.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        strengths = members.groupBy("group").agg(F.sum("strength")).toDF("node", "strength")
+        return stage(self._network.attach(merged, strengths, "src"))
 
 
 def communities(network: Network, tolerance: float = 0.02) -> DataFrame:
@@ -110,14 +128,14 @@ def communities(network: Network, tolerance: float = 0.02) -> DataFrame:
     a level adds less than ``tolerance`` of the modularity. Nodes only ever follow links, so no
     community spans unconnected parts of the network.
     """
-    loops = network.nodes.select("node", "node", F.lit(0), "strength")
-    arcs, merges = network.arcs.union(loops), []
+    method, merges = _Louvain(network, tolerance), []
+    arcs = network.arcs.union(network.nodes.select("node", "node", F.lit(0), "strength"))
     while network.n_nodes:
         alone = arcs.where("src = dst").select("src", "strength", "dst")
-        before = _assess(network, arcs, alone.toDF("node", "strength", "group"))
-        after = _move_nodes(network, arcs, before, tolerance)
+        before = method.assess(arcs, alone.toDF("node", "strength", "group"))
+        after = method.improve(arcs, before)
         merges.append(after.members.select("node", "group"))
-        if after.modularity - before.modularity <= tolerance * max(after.modularity, 0):
+        if not method.matters(after.modularity - before.modularity, after):
             break
-        arcs = _contract(network, arcs, after.members)
+        arcs = method.coarsen(arcs, after.members)
     return network.named_groups(merges, "community")

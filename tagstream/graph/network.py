@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.graph.pairs import links, tag_sets
-from tagstream.operators.joins import look_up
+from tagstream.operators.balance import look_up
 from tagstream.sources.storage import stage, stage_measured
 
 # Up to this many nodes, a table with a few numbers for each of them is broadcast.

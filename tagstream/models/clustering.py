@@ -1,0 +1,18 @@
+"""K-means on a column of number arrays."""
+
+from typing import Any
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+
+def k_means(
+    rows: DataFrame, point: str, name: str, **settings: Any
+) -> tuple[DataFrame, np.ndarray]:
+    """``rows`` with the number of their ``point``'s cluster as ``name``, and the centres."""
+    points = rows.withColumn("features", array_to_vector(point))
+    # The block solver, which Spark would pick, fails if it starts with fewer than k centres.
+    model = KMeans(predictionCol=name, solver="row", **settings).fit(points)
+    return model.transform(points).drop("features"), np.array(model.clusterCenters())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.columns import bind
 from tagstream.functions.text import distinct_tags, plain_words, tag_label
 from tagstream.models.neighbours import nearest_neighbours
+from tagstream.operators.balance import spread
 from tagstream.operators.ordered import with_rank
 from tagstream.session import shuffle_width
 from tagstream.sources.storage import empty_frame, stage, stage_counted, stage_measured
@@ -23,7 +24,8 @@ def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     terms = F.concat(F.array_distinct(plain_words("text")), F.transform("tags", tag_label))
     meetings, seen = stage_measured(
-        posts.withColumn("tags", distinct_tags())
+        spread(posts, "seq")
+        .withColumn("tags", distinct_tags())
         .select("tags", F.explode(terms).alias("term"))
         .select(F.explode("tags").alias("hashtag"), F.hash("term").alias("context"))
         .groupBy("hashtag", "context")

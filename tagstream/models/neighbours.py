@@ -11,12 +11,12 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tagstream.models.clustering import k_means
 from tagstream.operators.ordered import top_k
+from tagstream.session import shuffle_width
 from tagstream.sources.storage import empty_frame, stage
 
 # Tasks get the helpers below with their work, so executors need no copy of the package.
@@ -65,6 +65,11 @@ def _each_below(limit: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), limit - 1))
 
 
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups over a fixed number of tasks: they are few bytes, which Spark would give to one."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int = 42) -> DataFrame:
     """``(id, neighbour, similarity, rank)`` by cosine, for stored unit vectors ``(id, vector)``.
 
@@ -74,13 +79,13 @@ def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int
     n = vectors.count()
     if n < 2:
         return empty_frame(vectors.sparkSession, f"{_FOUND_SCHEMA}, rank long")
-    points = vectors.withColumn("features", array_to_vector("vector"))
     n_cells = min(max(math.isqrt(n) // 2, 2), _MAX_CELLS)
-    clustering = KMeans(k=n_cells, seed=seed, initMode="random", maxIter=5, predictionCol="cell")
-    cells = clustering.fit(points)
-    centres = np.array(cells.clusterCenters())
-    placed = stage(cells.transform(points).drop("features"))
+    placed, centres = k_means(
+        vectors, "vector", "cell", k=n_cells, seed=seed, initMode="random", maxIter=5
+    )
+    placed = stage(placed)
     shards = F.ceil(F.count("*") / SHARD_SIZE).cast("int")
+    # One row per cell, of which there are at most _MAX_CELLS.
     sizes = F.broadcast(placed.groupBy("cell").agg(shards.alias("shards")))
     lanes = F.lit(math.ceil(n / LANE_SIZE))
 
@@ -92,7 +97,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int
 
     residents = placed.join(sizes, "cell").withColumn("shard", F.pmod(F.hash("id"), "shards"))
     visitors = (
-        residents.groupBy("cell", "shard")
+        _grouped(residents, "cell", "shard")
         .applyInPandas(plan_visits, "id int, vector array<float>, cell int")
         .join(sizes, "cell")
         .withColumn("shard", _each_below(F.col("shards")))
@@ -100,8 +105,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int
     )
     piece = ["cell", "shard", "lane"]
     found = (
-        visitors.groupBy(*piece)
-        .cogroup(residents.withColumn("lane", _each_below(lanes)).groupBy(*piece))
+        _grouped(visitors, *piece)
+        .cogroup(_grouped(residents.withColumn("lane", _each_below(lanes)), *piece))
         .applyInPandas(search, _FOUND_SCHEMA)
         .where(F.col("id") != F.col("neighbour"))
     )

@@ -1,10 +1,9 @@
 """Segmenting authors by the mix of topics that they post about."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.models.clustering import k_means
 from tagstream.operators.ordered import with_rank
 from tagstream.operators.tags import post_tags
 from tagstream.sources.storage import stage_counted, stage_measured
@@ -33,6 +32,5 @@ def topic_segments(posts: DataFrame, pool: DataFrame, k: int = 10, seed: int = 4
     )
     if not n_authors:
         return profiles.select("username", "n_uses", F.lit(0).alias("segment"))
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select("username", "n_uses", "segment")
+    segmented, _ = k_means(profiles, "shares", "segment", k=k, seed=seed, tol=0.01)
+    return segmented.drop("shares")

@@ -12,9 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import total
 from tagstream.functions.text import distinct_tags, plain_words
 from tagstream.graph.network import both_ways
 from tagstream.graph.pairs import links, posts_per_tag, tag_sets
+from tagstream.operators.balance import spread
 from tagstream.operators.engagement import author_tag_posts
 from tagstream.operators.ordered import top_k
 from tagstream.operators.tags import rank_by_name, top_tags
@@ -50,7 +52,7 @@ class TextTagger:
         """Learn from the texts and tags of ``posts``."""
         chance = F.col("count") / max(posts.count(), 1)
         popularity = stage(posts_per_tag(tag_sets(posts)).withColumn("prior", _points(chance)))
-        words = posts.withColumn("tags", distinct_tags()).select(_words(), "tags")
+        words = spread(posts, "seq").withColumn("tags", distinct_tags()).select(_words(), "tags")
         # The null tag that every post gets here counts the posts of each word in the same pass.
         tag_or_any = F.explode(F.concat(F.array(F.lit(None)), F.coalesce("tags", F.array())))
         counts = stage(
@@ -88,47 +90,61 @@ class TextTagger:
         return best.select("seq", "rank", "hashtag")
 
 
-def recommend_new_tags(posts: DataFrame, n: int = 5) -> DataFrame:
-    """``(username, rank, hashtag)``: for each author, ``n`` unused tags that go with their own."""
-    sets = tag_sets(posts)
-    prior = _points(POPULARITY_WEIGHT * F.col("count") / max(posts.count(), 1))
-    popularity = stage(rank_by_name(posts_per_tag(sets)).withColumn("prior", prior))
-    places = popularity.select("hashtag", F.col("rank").alias("place"))
-
+def _companions(sets: DataFrame, popularity: DataFrame) -> DataFrame:
+    """``(place, candidate, prior, chance)``: the chance that one tag brings another along."""
     chance = F.col("n_posts") / (F.col("count") + SMOOTHING)
-    companions = stage(
+    candidates = popularity.select("hashtag", "place", "prior").toDF("dst", "candidate", "prior")
+    return (
         both_ways(links(sets), "tag_a", "tag_b")
-        .join(popularity.withColumnRenamed("hashtag", "src"), "src")
+        .join(popularity.select(F.col("hashtag").alias("src"), "place", "count"), "src")
         .where(chance >= MIN_TAG_EVIDENCE)
-        .join(places.toDF("dst", "candidate"), "dst")
-        .select(F.col("rank").alias("place"), "candidate", chance.alias("chance"))
+        .join(candidates, "dst")
+        .select("place", "candidate", "prior", chance.alias("chance"))
     )
-    # Stored in order of author, so that an author's evidence is summed before it is shuffled.
-    used = stage(
-        author_tag_posts(posts).join(places, "hashtag").drop("hashtag").orderBy("username", "place")
+
+
+def _popular_candidates(tastes: DataFrame, authors: DataFrame, n: int) -> DataFrame:
+    """``(username, place)`` rows that include each author's ``n`` most popular unused tags.
+
+    Each of those lies within ``n`` places below the top or below a tag that the author used.
+    """
+    anchors = (
+        tastes.where(F.col("place") < F.col("n_tags") + n)
+        .select("username", "place")
+        .union(authors.select("username", F.lit(0)))
     )
+    below = F.sequence(F.col("place") + 1, F.col("place") + n)
+    return anchors.withColumn("place", F.explode(below))
+
+
+def recommend_new_tags(posts: DataFrame, n: int = 5) -> DataFrame:
+    """``(username, rank, hashtag)``: for each author, ``n`` unused tags that go with their own.
+
+    Until the very end a tag goes by its ``place`` in the order of popularity.
+    """
+    sets = tag_sets(posts)
+    prior = _points(POPULARITY_WEIGHT * F.col("count") / max(posts.count(), 1))
+    ranked = rank_by_name(posts_per_tag(sets)).withColumnRenamed("rank", "place")
+    popularity = stage(ranked.withColumn("prior", prior))
+    # Stored in order of author, so that an author's evidence is summed before it is shuffled.
+    used = author_tag_posts(posts).join(popularity, "hashtag").select("username", "place", "n")
+    used = stage(used.orderBy("username", "place"))
     authors = stage(
         used.groupBy("username").agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_tags"))
     )
     tastes = used.join(authors, "username")
-    with_evidence = tastes.join(companions, "place").select(
-        "username", "candidate", _points(F.col("chance") * F.col("n") / F.col("n_uses"))
-    )
-    # An author's n most popular unused tags lie within n places of the top or of a used tag.
-    anchors = (
-        tastes.where(F.col("place") < F.col("n_tags") + n)
-        .select("username", "place")
-        .union(authors.select("username", F.lit(0)))
+
+    with_evidence = tastes.join(stage(_companions(sets, popularity)), "place").select(
+        "username", "candidate", "prior", _points(F.col("chance") * F.col("n") / F.col("n_uses"))
     )
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n))
+    popular = _popular_candidates(tastes, authors, n).join(popularity, "place")
     scores = (
-        with_evidence.union(anchors.select("username", following, F.lit(0)))
-        .union(used.select("username", "place", F.lit(None)))
-        .toDF("username", "place", "points")
+        with_evidence.toDF("username", "place", "prior", "points")
+        .unionByName(popular.select("username", "place", "prior"), allowMissingColumns=True)
+        .unionByName(used, allowMissingColumns=True)
         .groupBy("username", "place")
-        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("is_used"))
-        .where(~F.col("is_used"))
-        .join(popularity.withColumnRenamed("rank", "place"), "place")
+        .agg((F.max("prior") + total("points")).alias("score"), total("n").alias("own_posts"))
+        .where("own_posts = 0")
     )
-    best = top_k(scores, ["username"], [(F.col("points") + F.col("prior")).desc(), "place"], n)
-    return best.select("username", "rank", "hashtag")
+    best = top_k(scores, ["username"], [F.desc("score"), "place"], n)
+    return best.join(popularity, "place").select("username", "rank", "hashtag")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import plain_words
-from tagstream.session import shuffle_width
+from tagstream.operators.balance import spread
 from tagstream.sources.storage import checkpoint
 
 # The model holds themes x words numbers and is sent to every task, so its words are limited.
@@ -51,10 +51,7 @@ def discover_themes(posts: DataFrame, k: int = 10, seed: int = 42) -> Themes:
 
     A post without any telling word gets an even mix.
     """
-    texts, tasks = posts.select("seq", "text"), shuffle_width(posts.sparkSession)
-    if texts.rdd.getNumPartitions() < tasks:
-        texts = texts.repartition(tasks, "seq").sortWithinPartitions("seq")
-    texts = texts.select("seq", plain_words("text").alias("words"))
+    texts = spread(posts, "seq").select("seq", plain_words("text").alias("words"))
     n_posts = posts.count()
     even_mix = F.array_repeat(F.lit(1 / k), k)
     vocabulary = _vocabulary(texts, n_posts / k)

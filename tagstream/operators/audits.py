@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tagstream.functions.columns import finite, pinned, total
 from tagstream.functions.payloads import encode_json
 from tagstream.functions.times import MICROS
+from tagstream.operators.balance import look_up
 from tagstream.operators.enrich import engagement_totals, viral_score
-from tagstream.operators.joins import look_up
 from tagstream.operators.ordered import fixed_slices, with_running
 from tagstream.schemas import POST_FIELDS
 

@@ -1,8 +1,10 @@
-"""Looking values up for rows of which very many may share a key."""
+"""Keeping work evenly spread over the tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.session import shuffle_width
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per non-null ``key``, letting hot keys be split.
@@ -13,3 +15,14 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     """
     same_key = F.struct(key) == F.struct(F.col("_key").alias(key))
     return rows.join(table.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of too few files out to all tasks, ahead of work that is costly for each row.
+
+    A scan that fills the tasks by itself, as any large one does, is not shuffled.
+    """
+    tasks = min(shuffle_width(scan.sparkSession), scan.sparkSession.sparkContext.defaultParallelism)
+    if 2 * scan.rdd.getNumPartitions() > tasks:
+        return scan
+    return scan.repartition(tasks, key).sortWithinPartitions(key)

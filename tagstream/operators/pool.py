@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import constant
 from tagstream.functions.text import distinct_tags
-from tagstream.operators.joins import look_up
+from tagstream.operators.balance import look_up
 
 INLINE_TAGS = 10_000
 

@@ -106,7 +106,10 @@ def count_min(occurrences: DataFrame) -> DataFrame:
 
 
 def estimate_counts(sketch: DataFrame, tags: DataFrame) -> DataFrame:
-    """Look each ``hashtag`` up in a :func:`count_min` sketch. No estimate is too low."""
+    """Look each ``hashtag`` up in a :func:`count_min` sketch. No estimate is too low.
+
+    The sketch has at most depth times width rows, so it is always small enough to broadcast.
+    """
     n_total = sketch.where(F.col("layer") == 0).agg(total("count")).scalar()
     return (
         tags.select("hashtag", _cells("hashtag"))

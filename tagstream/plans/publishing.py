@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.times import iso_label
 from tagstream.operators.enrich import Batching, Clock, enrich
 from tagstream.operators.messages import decode, encode
 from tagstream.operators.ordered import with_index
@@ -101,7 +100,9 @@ def publish_posts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame
         )
     )
     log = producer.acknowledged(spark).select(
-        "batch_no", "run_no", iso_label("stamp").alias("streaming_timestamp")
+        F.col("batch_no").cast("long"),
+        F.col("run_id").cast("int").alias("run_no"),
+        "streaming_timestamp",
     )
     return log.join(batches, "streaming_timestamp", "right").drop("streaming_timestamp")
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """What loading a folder stored: its ``posts``, and the names of ``rejected`` files."""
+    """What loading a folder stored: its ``posts``, and the paths of ``rejected`` files."""
 
     posts: DataFrame
     rejected: DataFrame
@@ -39,12 +39,22 @@ class StoredDataset:
     summary: DataFrame
 
 
-def _file_id() -> Column:
-    return F.regexp_extract("file_name", r"\A-?[0-9]+", 0).try_cast("long")
+def _with_file_id(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract(F.substring_index("path", "/", -1), r"\A-?[0-9]+", 0)
+    return files.withColumn("file_id", number.try_cast("long"))
+
+
+def _whole_items(files: DataFrame, schema: StructType) -> DataFrame:
+    return (
+        _with_file_id(files)
+        .withColumn("items", pinned(decode_json_array("content", schema)))
+        .where(F.col("items").isNotNull())
+        .select("file_id", "path", F.posexplode_outer("items").alias("item_no", "item"))
+    )
 
 
 def _split_items(files: DataFrame, schema: StructType, block_bytes: int) -> DataFrame:
-    """The pieces of large files that are good as a whole, each with its ``first_item``."""
+    """As :func:`_whole_items`, but piece by piece: a file counts only if all its pieces do."""
     pieces = storage.stage(
         split_arrays(files, block_bytes)
         .select("path", "start", decode_json_array("content", schema).alias("items"))
@@ -52,54 +62,47 @@ def _split_items(files: DataFrame, schema: StructType, block_bytes: int) -> Data
         .select("path", "start", "n", F.posexplode_outer("items").alias("item_no", "item"))
     )
     whole = Window.partitionBy("path")
-    sound = F.coalesce(F.col("n") >= F.least(F.col("n_pieces") - 1, F.lit(1)), F.lit(False))
+    fewest_items = F.when(F.count("*").over(whole) > 1, 1).otherwise(0)
     offsets = (
         pieces.select("path", "start", "n")
         .distinct()
-        .withColumn("n_pieces", F.count("*").over(whole))
-        .withColumn("is_good", F.bool_and(sound).over(whole))
+        .withColumn("is_sound", F.coalesce(F.col("n") >= fewest_items, F.lit(False)))
+        .withColumn("is_good", F.bool_and("is_sound").over(whole))
         .withColumn("first_item", F.sum("n").over(whole.orderBy("start")) - F.col("n"))
         .where("is_good")
     )
-    return pieces.join(offsets, ["path", "start"]).select(
-        "path", (F.col("first_item") + F.col("item_no")).alias("item_no"), "item"
+    return pieces.join(storage.stage(_with_file_id(offsets)), ["path", "start"]).select(
+        "file_id", "path", (F.col("first_item") + F.col("item_no")).alias("item_no"), "item"
     )
 
 
 def _items(files: DataFrame, schema: StructType, block_bytes: int) -> DataFrame:
     """One row per object of each good file, and one with a null ``item_no`` per empty array."""
     is_large = F.col("length") > block_bytes
-    items = (
-        files.where(~is_large)
-        .select("path", pinned(decode_json_array("content", schema)).alias("items"))
-        .where(F.col("items").isNotNull())
-        .select("path", F.posexplode_outer("items").alias("item_no", "item"))
-    )
+    items = _whole_items(files.where(~is_large), schema)
     large = files.where(is_large).select("path", "length")
     if not large.isEmpty():
         items = items.unionByName(_split_items(large, schema, block_bytes))
-    return items.withColumn("file_name", F.substring_index("path", "/", -1)).select(
-        _file_id().alias("file_id"), "file_name", F.col("item_no").cast("long"), "item.*"
-    )
+    return items.select("file_id", "path", F.col("item_no").cast("long"), "item.*")
 
 
 def json_array_scan(
     spark: SparkSession, path: str, schema: StructType = POST_SCHEMA, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The objects of a file, or a folder of files, that each hold one JSON array of objects.
+    """The objects of a file, a folder or a pattern of files, each one JSON array of objects.
 
-    Any other file gives no rows at all. Rows carry their ``file_name``, their position
-    ``item_no``, and as ``file_id`` the number that the name begins with, if any. Files above
-    ``block_bytes`` are split across tasks, whatever their layout.
+    Any other file gives no rows at all. Rows carry their file's ``path``, their position
+    ``item_no``, and as ``file_id`` the number that the file's name begins with, if any. Files
+    above ``block_bytes`` are split across tasks, whatever their layout.
     """
     files = spark.read.format("binaryFile").load(path)
     return _items(files, schema, block_bytes).where(F.col("item_no").isNotNull())
 
 
 def load_post_folder(spark: SparkSession, path: str, output: str) -> LoadedFiles:
-    """Load array files into the table ``output/loaded/kind=post``, parsing each of them once.
+    """Store a :func:`json_array_scan` of posts as the table ``output/loaded/kind=post``.
 
-    The names of all files that are not one JSON array of objects go to ``output/rejected_files``.
+    The paths of all files that are not one JSON array of objects go to ``output/rejected_files``.
     """
     files = spark.read.format("binaryFile").load(path)
     kind = F.when(F.col("item_no").isNull(), "empty_file").otherwise("post")
@@ -107,33 +110,31 @@ def load_post_folder(spark: SparkSession, path: str, output: str) -> LoadedFiles
         items = _items(files, POST_SCHEMA, BLOCK_BYTES).withColumn("kind", kind)
         stored = storage.save(items, f"{output}/loaded", "kind")
     # Spark's own listing also names the files without bytes, which no scan ever returns.
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    rejected = (
-        spark.createDataFrame(pa.table({"file_name": names}))
-        .join(stored.select("file_name").distinct(), "file_name", "left_anti")
-        .select(_file_id().alias("file_id"), "file_name")
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    rejected = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())})).join(
+        stored.select("path").distinct(), "path", "left_anti"
     )
     return LoadedFiles(
         posts=stored.where(F.col("kind") == "post").drop("kind"),
-        rejected=storage.save(rejected, f"{output}/rejected_files"),
+        rejected=storage.save(rejected.hint("rebalance"), f"{output}/rejected_files"),
     )
 
 
 def with_file_order_index(posts: DataFrame) -> DataFrame:
-    """Number loaded posts 0, 1, 2, ... as ``index``: by file id, file name and array position.
+    """Number loaded posts 0, 1, 2, ... as ``index``: by file id, path and array position.
 
     Only the files are put in order; a post adds its position to its file's first index.
     """
     files = with_running(
-        posts.groupBy("file_id", "file_name").agg(F.count("*").alias("n")),
+        posts.groupBy("file_id", "path").agg(F.count("*").alias("n")),
         "end",
         F.sum,
         "n",
-        order=["file_id", "file_name"],
+        order=["file_id", "path"],
         slices=fixed_slices("file_id"),
     )
-    firsts = files.select("file_name", (F.col("end") - F.col("n")).alias("index"))
-    return posts.join(storage.stage(firsts), "file_name").withColumn(
+    firsts = files.select("path", (F.col("end") - F.col("n")).alias("index"))
+    return posts.join(storage.stage(firsts), "path").withColumn(
         "index", F.col("index") + F.col("item_no")
     )
 

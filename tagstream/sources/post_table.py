@@ -50,7 +50,7 @@ class PostTable:
         delivery = f"{self.path}/deliveries/version={version}"
         loaded = load_post_folder(spark, folder, delivery).posts
         storage.save(loaded.where(F.col("id").isNull()), f"{delivery}/rejected_posts")
-        last_first = [F.desc("file_id"), F.desc("file_name"), F.desc("item_no")]
+        last_first = [F.desc("file_id"), F.desc("path"), F.desc("item_no")]
         incoming = first_per_key(loaded.where(F.col("id").isNotNull()), ["id"], last_first)
         merged = merge_posts(self._version(spark, latest), incoming)
         return storage.save(merged, f"{self.path}/posts/version={version}")

@@ -88,6 +88,15 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, seen["n_rows"]
 
 
+def one_row(spark: SparkSession, **values: Column | float | bool) -> DataFrame:
+    """A DataFrame with a single row of the given values. Whole numbers always take 64 bits."""
+    columns = (
+        (F.lit(value).cast("long") if type(value) is int else F.lit(value)).alias(name)
+        for name, value in values.items()
+    )
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -27,20 +27,18 @@ Start = Literal["earliest", "latest"] | datetime | DataFrame
 INTAKE_LIMIT = 100_000
 SEGMENT_SIZE = 12_500
 
-_MIB = 1024 * 1024
-
 # Kafka client settings: the consumers' fetch sizes; the producer's batching and timeouts.
 CONSUMER_OPTIONS = {
     "failOnDataLoss": "false",
-    "kafka.max.partition.fetch.bytes": str(10 * _MIB),
-    "kafka.fetch.max.bytes": str(50 * _MIB),
+    "kafka.max.partition.fetch.bytes": "10485760",
+    "kafka.fetch.max.bytes": "52428800",
 }
 PRODUCER_OPTIONS = {
-    "kafka.batch.size": str(10 * _MIB),
+    "kafka.batch.size": "10485760",
     "kafka.linger.ms": "500",
     "kafka.compression.type": "gzip",
-    "kafka.buffer.memory": str(256 * _MIB),
-    "kafka.max.request.size": str(10 * _MIB),
+    "kafka.buffer.memory": "268435456",
+    "kafka.max.request.size": "10485760",
     "kafka.request.timeout.ms": "60000",
     "kafka.max.block.ms": "60000",
 }

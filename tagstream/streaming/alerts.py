@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagstream.functions.columns import total
 from tagstream.operators.audits import on_time_receipts
-from tagstream.operators.joins import look_up
+from tagstream.operators.balance import look_up
 from tagstream.operators.ordered import with_even_slices
 from tagstream.operators.sketches import frequent_items
 from tagstream.operators.tags import explode_tags, tag_counts

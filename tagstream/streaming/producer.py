@@ -3,14 +3,17 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.columns import int_div
-from tagstream.operators.enrich import Batching, Clock, enrich
+from tagstream.functions.times import instant, iso_label
+from tagstream.operators.enrich import Batching, Clock, batch_position, enrich
 from tagstream.operators.messages import encode
-from tagstream.operators.metrics import ingest_progress, ingest_summary
+from tagstream.operators.metrics import run_summaries
+from tagstream.schemas import TABLE_SCHEMAS
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
@@ -18,15 +21,23 @@ from tagstream.sources.topics import Topic
 
 WAVE_BATCHES = 1_000_000
 
-_log = logging.getLogger(__name__)
+_MICROSECOND = timedelta(microseconds=1)
+_PROGRESS_LINE = (
+    "%(sent)d sent, %(remaining)d remaining (%(percent_done).1f %% done), "
+    "%(rate).0f a second, in batches of %(batch_size)d"
+)
+
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DeliveryReport:
-    """The stored ``progress`` of a delivery at each tick, and its final ``summary``."""
+class _Run:
+    """One start of the producer, on ``n_posts`` of which it finds some ``sent_before``."""
 
-    progress: DataFrame
-    summary: DataFrame
+    number: int
+    began: datetime
+    n_posts: int
+    sent_before: int
 
 
 @dataclass(frozen=True)
@@ -36,71 +47,102 @@ class Producer:
     Batches go out in waves of ``wave_batches``, each wave being one parallel Spark job. A wave is
     logged only after the topic has taken all of it, so delivery is at least once: a restart
     repeats the wave that was in flight, and no other.
+
+    Without a ``clock``, a wave's batches are stamped with its start, a microsecond apart. Progress
+    and statistics are always by the wall clock.
     """
 
     topic: Topic
     output: str
-    clock: Clock
+    clock: Clock | None = None
     batching: Batching = Batching()
     wave_batches: int = WAVE_BATCHES
 
-    def send(self, posts: DataFrame, stop_at_batch: int | None = None) -> int:
-        """Send the batches that are not acknowledged yet, and return the size of the dataset.
-
-        ``posts`` are numbered 0, 1, 2, ... by ``index``.
-        """
+    def send(self, posts: DataFrame, stop_at_batch: int | None = None) -> None:
+        """Send the unacknowledged batches of ``posts``, which are numbered from 0 by ``index``."""
         spark, n_posts = posts.sparkSession, posts.count()
-        next_epoch = self._log_table.next_epoch(spark)
-        next_batch, last_run = self._resume_point(spark, n_posts) if next_epoch else (0, 0)
+        next_epoch = self._log.next_epoch(spark)
+        next_batch = self._resume_point(spark, n_posts) if next_epoch else 0
+        run = self._begin_run(spark, n_posts, min(self.batching.start(next_batch), n_posts))
         pending = range(self.batching.count(n_posts))[next_batch:stop_at_batch]
-        waves = self._waves(enrich(posts, self.clock, self.batching), pending)
-        for epoch, (numbers, wave) in enumerate(waves, next_epoch):
-            self.topic.publish(encode(wave))
-            batches = wave.groupBy("batch_no").agg(F.count("*").alias("batch_size"))
-            added = {"stamp": self.clock.stamp(), "run_no": F.lit(last_run + 1)}
-            self._log_table.write(batches.withColumns(added), epoch)
-            sent = min(self.batching.start(numbers.stop), n_posts)
-            _log.info("%d of %d posts are acknowledged", sent, n_posts)
-        return n_posts
-
-    def send_files(self, spark: SparkSession, folder: str) -> DeliveryReport:
-        """Load a folder of JSON array files below ``output``, send their posts, and report."""
-        posts = load_post_folder(spark, folder, self.output).posts
-        return self.report(spark, self.send(with_file_order_index(posts)))
+        for epoch, (batches, wave) in enumerate(self._waves(posts, pending), next_epoch):
+            self._log.write(self._send_wave(run, batches, wave), epoch)
+            self._report_progress(spark, run, batches[-1], epoch)
+
+    def send_files(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Load JSON array files below ``output``, send their posts, and give :meth:`statistics`."""
+        self.send(with_file_order_index(load_post_folder(spark, folder, self.output).posts))
+        return self.statistics(spark)
 
     def acknowledged(self, spark: SparkSession) -> DataFrame:
-        """The log: ``(batch_no, batch_size, stamp, run_no)`` for each batch that the topic took."""
-        return self._log_table.read(spark)
-
-    def report(self, spark: SparkSession, n_posts: int) -> DeliveryReport:
-        """Work out from the log how the delivery of ``n_posts`` went, and store that."""
-        batches = self.acknowledged(spark)
-        return DeliveryReport(
-            storage.save(ingest_progress(batches, n_posts), f"{self.output}/progress"),
-            storage.save(ingest_summary(batches), f"{self.output}/summary"),
-        )
+        """The batches that the topic took, as a ``send_batches`` table that the audits can read."""
+        return self._log.read(spark)
+
+    def statistics(self, spark: SparkSession) -> DataFrame:
+        """Store and return each run's total, runtime, rate and last batch size."""
+        return storage.save(run_summaries(self.acknowledged(spark)), f"{self.output}/statistics")
 
     @property
-    def _log_table(self) -> EpochTable:
-        schema = "batch_no long, batch_size long, stamp timestamp, run_no int"
-        return EpochTable(f"{self.output}/acknowledged", schema)
-
-    def _resume_point(self, spark: SparkSession, n_posts: int) -> tuple[int, int]:
-        log = self.acknowledged(spark)
-        totals = log.agg(F.sum("batch_size"), F.count("*"), F.max("run_no"))
-        sent, n_batches, last_run = totals.first()
+    def _log(self) -> EpochTable:
+        return EpochTable(f"{self.output}/acknowledged", TABLE_SCHEMAS["send_batches"].toDDL())
+
+    def _resume_point(self, spark: SparkSession, n_posts: int) -> int:
+        sent, n_batches = self.acknowledged(spark).agg(F.sum("batch_size"), F.count("*")).first()
         if sent != min(self.batching.start(n_batches), n_posts):
             raise ValueError(f"the log in {self.output} is for other batch sizes or other posts")
-        return n_batches, last_run
-
-    def _waves(self, messages: DataFrame, pending: range) -> Iterator[tuple[range, DataFrame]]:
-        """Each wave's batch numbers and messages. Several waves are first stored, in one pass."""
-        messages = messages.where(F.col("batch_no").between(pending.start, pending.stop - 1))
+        return n_batches
+
+    def _begin_run(self, spark: SparkSession, n_posts: int, sent_before: int) -> _Run:
+        """Record a new run before it sends anything, since it may never get a batch through."""
+        runs = f"{self.output}/runs"
+        number = (storage.latest_complete(spark, runs, "run_id") or 0) + 1
+        run = _Run(number, datetime.now(timezone.utc), n_posts, sent_before)
+        storage.save(storage.one_row(spark, began=instant(run.began)), f"{runs}/run_id={number}")
+        return run
+
+    def _waves(self, posts: DataFrame, pending: range) -> Iterator[tuple[range, DataFrame]]:
+        """Each wave's batch numbers and posts. Several waves are first stored, in one pass."""
+        if not pending:
+            return
+        is_pending = F.col("batch_no").between(pending[0], pending[-1])
+        posts = batch_position(posts, batching=self.batching).where(is_pending)
         if len(pending) <= self.wave_batches:
-            yield from [(pending, messages)] if pending else []
+            yield pending, posts
             return
-        wave = int_div(F.col("batch_no") - pending.start, self.wave_batches)
-        outbox = storage.scratch_folder(messages.sparkSession, "outbox")
-        stored = storage.save(messages.withColumn("wave", wave), outbox, "wave")
+        wave = int_div(F.col("batch_no") - pending[0], self.wave_batches)
+        outbox = storage.scratch_folder(posts.sparkSession, "outbox")
+        stored = storage.save(posts.withColumn("wave", wave), outbox, "wave")
         for number, first in enumerate(range(0, len(pending), self.wave_batches)):
             yield pending[first:][: self.wave_batches], stored.where(F.col("wave") == number)
+
+    def _send_wave(self, run: _Run, batches: range, wave: DataFrame) -> DataFrame:
+        """Publish a wave, and return its rows for the log."""
+        started = datetime.now(timezone.utc)
+        clock = self.clock or Clock(started - batches[0] * _MICROSECOND, _MICROSECOND)
+        self.topic.publish(encode(enrich(wave, clock, self.batching)))
+        sizes = wave.groupBy("batch_no").count()
+        return sizes.select(
+            F.col("batch_no").alias("attempt_id"),
+            F.lit(run.number).cast("long").alias("run_id"),
+            F.lit(run.n_posts - run.sent_before).cast("long").alias("run_total"),
+            F.col("batch_no").cast("int"),
+            F.col("count").cast("int").alias("batch_size"),
+            iso_label(clock.stamp()).alias("streaming_timestamp"),
+            instant(started).alias("started_at"),
+            instant(datetime.now(timezone.utc)).alias("finished_at"),
+            F.lit(True).alias("acked"),
+            F.lit(None).cast("string").alias("error_text"),
+        )
+
+    def _report_progress(self, spark: SparkSession, run: _Run, last_batch: int, epoch: int) -> None:
+        sent = min(self.batching.start(last_batch + 1), run.n_posts)
+        runtime = datetime.now(timezone.utc) - run.began
+        progress = {
+            "sent": sent,
+            "remaining": run.n_posts - sent,
+            "percent_done": 100 * sent / run.n_posts,
+            "rate": (sent - run.sent_before) / runtime.total_seconds(),
+            "batch_size": sent - self.batching.start(last_batch),
+        }
+        storage.save(storage.one_row(spark, **progress), f"{self.output}/progress/epoch={epoch}")
+        _logger.info(_PROGRESS_LINE, progress)

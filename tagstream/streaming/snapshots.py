@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagstream.functions.payloads import decode_json
 from tagstream.functions.times import align_tick, instant, report_label
 from tagstream.operators.offsets import group_positions
 from tagstream.operators.tags import REPORT_LIMIT, message_tags, tag_counts, tag_labels, top_tags
-from tagstream.schemas import COMMIT_SCHEMA
+from tagstream.schemas import COMMIT_SCHEMA, MESSAGE_SCHEMA
 from tagstream.sources import storage
 from tagstream.sources.topics import INTAKE_LIMIT, Start, Topic
 from tagstream.streaming.consumer import Consumer, cached
@@ -22,7 +23,7 @@ _STATUS_SCHEMA = "tick timestamp, n_tags long, is_empty boolean"
 
 def running_tag_counts(messages: DataFrame) -> DataFrame:
     """Each tag's occurrences in a stream of raw messages since its start; nothing expires."""
-    return tag_counts(messages, tags=message_tags())
+    return tag_counts(messages, tags=decode_json("value", MESSAGE_SCHEMA)["hashtags"])
 
 
 def with_heartbeat(messages: DataFrame) -> DataFrame:
@@ -37,11 +38,7 @@ def with_heartbeat(messages: DataFrame) -> DataFrame:
 
 def snapshot_status(spark: SparkSession, tick: Column, n_tags: int) -> DataFrame:
     """A snapshot's status row. Counts never expire, so empty means that no tag was seen yet."""
-    return spark.range(1, numPartitions=1).select(
-        tick.alias("tick"),
-        F.lit(n_tags).cast("long").alias("n_tags"),
-        F.lit(n_tags == 0).alias("is_empty"),
-    )
+    return storage.one_row(spark, tick=tick, n_tags=n_tags, is_empty=n_tags == 0)
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,8 @@ def test_splitting_a_file_changes_nothing(spark, tmp_path, block_bytes):
     files = good | {f"bad{n}": text for n, text in enumerate(bad)}
     folder = folder_of(tmp_path / "in put", **files)
     posts = json_files.json_array_scan(spark, folder, block_bytes=block_bytes)
-    assert rows(posts.select("file_name", "item_no", "id", "text", "hashtags")) == [
+    file_name = F.substring_index("path", "/", -1)
+    assert rows(posts.select(file_name, "item_no", "id", "text", "hashtags")) == [
         (name, n, post["id"], post["text"], post["hashtags"])
         for name in ("compact", "indented")
         for n, post in enumerate(TRICKY)
@@ -46,11 +47,20 @@ def test_unreadable_files_are_listed_by_name(spark, tmp_path):
     files = {"10_b": [{"id": "c"}], "9 a+%41": [{"id": "a"}, {"id": "b"}], "none é": []}
     folder = folder_of(tmp_path / "in", **files, **{"no bytes": "", "3 cut+%20": "[{"})
     loaded = json_files.load_post_folder(spark, folder, str(tmp_path / "out"))
-    assert rows(loaded.rejected) == [(3, "3 cut+%20"), (None, "no bytes")]
+    assert rows(loaded.rejected) == [(f"file:{folder}/3 cut+%20",), (f"file:{folder}/no bytes",)]
     in_order = json_files.with_file_order_index(loaded.posts).select("index", "id")
     assert rows(in_order) == [(0, "a"), (1, "b"), (2, "c")]
 
 
+def test_files_of_one_name_in_several_folders_stay_apart(spark, tmp_path):
+    for folder, content in {"a": [{"id": "x"}], "b": "[", "c": [{"id": "y"}]}.items():
+        folder_of(tmp_path / "in" / folder, posts=content)
+    loaded = json_files.load_post_folder(spark, f"{tmp_path}/in/*/posts", str(tmp_path / "out"))
+    assert rows(loaded.rejected) == [(f"file:{tmp_path}/in/b/posts",)]
+    in_order = json_files.with_file_order_index(loaded.posts).select("index", "id")
+    assert rows(in_order) == [(0, "x"), (1, "y")]
+
+
 def test_a_saved_dataset_reads_back_exactly_and_replaces_the_last(spark, odd_dir, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not part of the dataset")
@@ -85,7 +95,7 @@ def test_merging_is_repeatable_and_survives_a_failure(spark, tmp_path):
     assert sorted(outcomes) == [("0", None, "kept"), ("1", 2, "updated"), ("2", None, "inserted")]
     delivery = f"{table.path}/deliveries/version=0"
     assert spark.read.parquet(f"{delivery}/rejected_posts").first().text == "no id"
-    assert spark.read.parquet(f"{delivery}/rejected_files").first().file_name == "bad"
+    assert rows(spark.read.parquet(f"{delivery}/rejected_files")) == [(f"file:{folder}/bad",)]
 
     merged = rows(table.read(spark))
     unfinished = table.read(spark).withColumn("id", F.lit("unfinished"))

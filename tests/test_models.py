@@ -4,12 +4,14 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from tagstream.models import neighbours
+from tagstream.models.suggestions import MIN_TAG_EVIDENCE, POPULARITY_WEIGHT, SMOOTHING
 from tagstream.models.themes import discover_themes
 from tagstream.plans import learning
 from tagstream.plans.learning import CUT_OFF
@@ -72,6 +74,25 @@ def test_recommended_tags(spark, data_dir, sample_dir):
         assert hits >= 1.8 * sum(len(later[name] & set(unused[name][:5])) for name in used)
 
 
+def test_recommendations_are_the_best_of_all_tags(spark, sample_dir):
+    earlier, _ = split(sample_dir)
+    usage, together, tastes = Counter(), Counter(), defaultdict(Counter)
+    for post in earlier:
+        usage.update(tags_of(post))
+        together.update(permutations(tags_of(post), 2))
+        tastes[post["username"]].update(tags_of(post))
+    chances = {(a, b): n / (usage[a] + SMOOTHING) for (a, b), n in together.items() if n > 1}
+
+    for name, found in ranked_lists(learning.recommend_tags_to_users(spark, sample_dir)).items():
+        own = tastes[name]
+        scores = {tag: POPULARITY_WEIGHT * n / len(earlier) for tag, n in usage.items()}
+        for (a, b), chance in chances.items():
+            if a in own and chance >= MIN_TAG_EVIDENCE:
+                scores[b] += chance * own[a] / own.total()
+        best = sorted((score for tag, score in scores.items() if tag not in own), reverse=True)
+        assert [scores[tag] for tag in found] == pytest.approx(best[:5])
+
+
 def test_popularity_chances(spark, data_dir, sample_dir):
     _, new = split(data_dir)
     found = rows(learning.predict_popular_posts(spark, data_dir))
@@ -107,6 +128,14 @@ def test_segments(spark, data_dir, sample_dir):
         assert within <= 0.45 * len(profiles) * np.var(profiles, axis=0).sum()
 
 
+def test_fewer_profiles_than_segments(spark, tmp_path):
+    uses = [("ann", "a"), ("bob", "b"), ("cy", "a")]
+    posts = [{"username": name, "hashtags": [tag]} for name, tag in uses]
+    data_dir = write_tables(tmp_path, posts=posts, tag_pool=[("a", "art"), ("b", "news")])
+    ann, bob, cy = (row[2] for row in rows(learning.cluster_users_by_topic(spark, data_dir)))
+    assert ann == cy != bob
+
+
 def test_forecasts(spark, data_dir, sample_dir):
     volumes = Counter((tag, day_of(p)) for p in stored(data_dir, "posts") for tag in tags_of(p))
     tags = sorted(row["tag"] for row in stored(data_dir, "tag_pool"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.operators.joins import look_up
+from tagstream.operators.balance import look_up
 from tagstream.operators.tags import message_tags, tag_counts
 from tagstream.plans import analytics, steps, topic
 from tagstream.session import default_settings

@@ -1,15 +1,18 @@
 import json
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 import pytest
 
 from tagstream.operators import enrich
+from tagstream.operators.audits import attempt_outcomes
 from tagstream.operators.enrich import Batching
+from tagstream.operators.messages import decode
 from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.end_to_end import CountMismatchError, publish_and_count
 from tagstream.streaming.producer import Producer
 from tagstream.streaming.snapshots import RankedCounts
-from tests.support import at, frame, messages, rows, tagged
+from tests.support import UTC, at, frame, messages, rows, tagged
 
 CLOCK = enrich.Clock(at("2024-02-01T00:00:00"))
 
@@ -81,23 +84,39 @@ def test_a_restart_repeats_only_the_unacknowledged_batches(spark, posts, produce
     producer.send(posts)
     producer.send(posts)
     assert sent_ids(spark, producer.topic) == sorted([*range(11), 4, 5, 6, 7])
-    log = rows(producer.acknowledged(spark).select("batch_no", "run_no", "batch_size"))
+    log = rows(producer.acknowledged(spark).select("batch_no", "run_id", "batch_size"))
     assert log == [(0, 1, 2), (1, 1, 2), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 2, 1)]
 
 
+def test_a_run_that_gets_nothing_through_still_counts(spark, posts, producer):
+    producer.send(posts, stop_at_batch=0)
+    producer.send(posts)
+    assert rows(producer.acknowledged(spark).groupBy("run_id").count()) == [(2, 6)]
+
+
 def test_a_restart_with_other_sizes_is_refused(posts, producer):
     producer.send(posts, stop_at_batch=1)
     with pytest.raises(ValueError, match="other batch sizes"):
         replace(producer, batching=Batching([3])).send(posts)
 
 
-def test_progress_and_final_statistics(spark, posts, producer):
-    report = producer.report(spark, producer.send(posts))
-    assert rows(report.summary) == [(11, 6, 6.25, 11 / 6.25, 1)]
-    assert rows(report.progress) == [
-        (at("2024-02-01T00:00:05"), 8, 3, 800 / 11, 1.6, 2),
-        (at("2024-02-01T00:00:10"), 11, 0, 100.0, 1.1, 1),
-    ]
+def test_stamps_progress_and_statistics_by_the_wall_clock(spark, posts, producer):
+    began = datetime.now(UTC)
+    replace(producer, clock=None, wave_batches=4).send(posts)
+    ended = datetime.now(UTC)
+
+    received = decode(producer.topic.read(spark)).withColumnRenamed("id", "arrival_no")
+    stamps = [at(text) for (text,) in rows(received.select("streaming_timestamp").distinct())]
+    assert len(stamps) == 6 and began < min(stamps) < max(stamps) < ended
+    audit = attempt_outcomes(producer.acknowledged(spark), received)
+    assert rows(audit.groupBy("status").count()) == [("complete", 6)]
+
+    progress = spark.read.parquet(f"{producer.output}/progress").drop("rate")
+    assert rows(progress) == [(8, 3, 800 / 11, 2, 0), (11, 0, 100.0, 1, 1)]
+    run = producer.statistics(spark).first()
+    assert (run.sent, run.remaining, run.last_batch_size) == (11, 0, 1)
+    assert 0 < run.runtime_seconds < (ended - began).total_seconds()
+    assert run.rate == 11 / run.runtime_seconds
 
 
 def test_a_stray_message_fails_the_comparison(spark, posts, producer):
