@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.columns import total
+from tagstream.functions.draws import uniform_draw
 from tagstream.graph.network import Network
 from tagstream.sources.storage import stage, stage_measured
 
@@ -58,6 +59,17 @@ def _best_move(total_strength: int) -> list[Column]:
     ]
 
 
+def _moved(members: DataFrame, moves: Column) -> DataFrame:
+    group = F.when(moves, F.col("target")).otherwise(F.col("group"))
+    return members.select("node", "strength", group.alias("group"))
+
+
+def _random_moves(now: _Assessment, share: float, seed: int) -> DataFrame:
+    """A ``share`` of the nodes move, and always the keenest, whose move alone is sure to help."""
+    is_drawn = uniform_draw("node", seed, 0, 999) < 1000 * share
+    return _moved(now.members, is_drawn | (F.col("node") == now.keenest_node))
+
+
 class _Louvain:
     """The steps of the method, on ``arcs`` that have a loop at each node."""
 
@@ -99,20 +111,25 @@ class _Louvain:
 
     def improve(self, arcs: DataFrame, now: _Assessment) -> _Assessment:
         """Sweep until little is left to gain. A harmful sweep is tried again with fewer moves."""
-        share = 1.0
+        share = _MOVING_SHARE
         for sweep in range(_MAX_SWEEPS):
             if not self.matters(now.possible_gain, now):
                 break
-            is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) < 1000 * share
-            moves = is_drawn | (F.col("node") == now.keenest_node)
-            group = F.when(moves, F.col("target")).otherwise(F.col("group"))
-            tried = self.assess(arcs, now.members.select("node", "strength", group.alias("group")))
+            members = _random_moves(now, share, sweep) if sweep else self._first_moves(now)
+            tried = self.assess(arcs, members)
             if tried.modularity > now.modularity + _NOISE:
-                now, share = tried, min(share, _MOVING_SHARE)
+                now = tried
             else:
                 share /= 2
         return now
 
+    def _first_moves(self, alone: _Assessment) -> DataFrame:
+        """Lone nodes all move, except those that another is joining, who would find them gone."""
+        joined = alone.members.where("target <> group").select(F.col("target").alias("node"))
+        hosts = joined.distinct().withColumn("is_host", F.lit(True))
+        members = self._network.attach(alone.members, hosts, "node", "left")
+        return _moved(members, F.col("is_host").isNull())
+
     def coarsen(self, arcs: DataFrame, members: DataFrame) -> DataFrame:
         """The arcs between whole groups; the links inside a group become its loop."""
         between_groups = self._network.regroup(arcs, members)

@@ -15,6 +15,7 @@ from tagstream.sources.storage import stage, stage_measured
 MIN_SHARED_POSTS = 2
 LONG_LIST = 256
 
+_CHEAP_LIST = 8
 _PAIR = ["tag_a", "tag_b"]
 
 
@@ -33,66 +34,72 @@ def _after(tags: str, position: str) -> Column:
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_posts"))
+    return pairs.groupBy(*_PAIR).agg(F.sum("n_posts").alias("n_posts"))
 
 
-def _pairs_in_place(sets: DataFrame) -> DataFrame:
-    firsts = sets.select("tags", F.posexplode("tags").alias("at", "tag_a"))
-    return firsts.select("tag_a", F.explode(_after("tags", "at")).alias("tag_b"))
+def _collapse_copies(sets: DataFrame) -> DataFrame:
+    """``(tags, n_posts)``, in which equal lists are one row unless they are cheap to pair."""
+    is_cheap = F.size("tags") <= _CHEAP_LIST
+    copies = sets.where(~is_cheap).groupBy("tags").agg(F.count("*").alias("n_posts"))
+    return copies.union(sets.where(is_cheap).withColumn("n_posts", F.lit(1)))
+
+
+def _pairs_in_place(lists: DataFrame) -> DataFrame:
+    firsts = lists.select("*", F.posexplode("tags").alias("at", "tag_a"))
+    return firsts.select("tag_a", F.explode(_after("tags", "at")).alias("tag_b"), "n_posts")
 
 
 def _pairs_by_chunk(members: DataFrame, chunk_size: int) -> DataFrame:
     """The pairs in long lists, as many small pieces of work that are dealt out to all tasks."""
-    chunks = members.groupBy("list", int_div("at", chunk_size).alias("chunk")).agg(
+    chunks = members.groupBy("list", "n_posts", int_div("at", chunk_size).alias("chunk")).agg(
         F.collect_list("tag").alias("tags")
     )
     return (
-        chunks.select("list", F.explode(F.sequence(F.lit(0), "chunk")).alias("chunk"), "tags")
-        .join(chunks.withColumnRenamed("tags", "earlier"), ["list", "chunk"])
+        chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), "chunk")))
+        .join(chunks.withColumnRenamed("tags", "earlier"), ["list", "n_posts", "chunk"])
         .repartition(shuffle_width(members.sparkSession))
-        .select(F.explode("earlier").alias("tag_a"), "tags")
-        .select("tag_a", F.explode("tags").alias("tag_b"))
+        .withColumn("tag_a", F.explode("earlier"))
+        .select("tag_a", F.explode("tags").alias("tag_b"), "n_posts")
         .where(F.col("tag_a") < F.col("tag_b"))
     )
 
 
-def _count_with_long_lists(sets: DataFrame, long_list: int) -> DataFrame:
-    """Exact counts of all pairs that may reach two posts, without pairing up a long list whole.
+def _pairs_with_long_lists(lists: DataFrame, long_list: int) -> DataFrame:
+    """All pairs that may reach two posts, found without pairing up a long list whole.
 
     Only tags that are in several long lists are paired there. A pair with a tag that is in just
     one needs a short list as its second post, so it is known already and is looked up instead.
     """
     is_long = F.size("tags") > long_list
-    short = stage(_count(_pairs_in_place(sets.where(~is_long))))
-    numbered = sets.where(is_long).withColumn("list", F.monotonically_increasing_id())
-    members = stage(numbered.select("list", F.posexplode("tags").alias("at", "tag")))
+    short = stage(_count(_pairs_in_place(lists.where(~is_long))))
+    numbered = lists.where(is_long).withColumn("list", F.monotonically_increasing_id())
+    members = stage(numbered.select("list", "n_posts", F.posexplode("tags").alias("at", "tag")))
     lone = stage(
         members.groupBy("tag")
-        .agg(F.min("list").alias("list"), F.count("*").alias("n_lists"))
-        .where("n_lists = 1")
-        .drop("n_lists")
+        .agg(F.min("list").alias("list"), F.sum("n_posts").alias("n_posts"))
+        .where("n_posts = 1")
     )
     either_way = F.explode(F.create_map("tag_a", "tag_b", "tag_b", "tag_a")).alias("tag", "other")
     looked_up = (
         short.select(*_PAIR, either_way)
         .join(lone, "tag")
         .join(members.select("list", F.col("tag").alias("other")), ["list", "other"], "left_semi")
-        .select(*_PAIR)
+        .select(*_PAIR, "n_posts")
         .distinct()
     )
     paired = _pairs_by_chunk(members.join(lone, "tag", "left_anti"), long_list)
-    counts = short.union(paired.union(looked_up).withColumn("n_posts", F.lit(1)))
-    return counts.groupBy(*_PAIR).agg(F.sum("n_posts").alias("n_posts"))
+    return short.union(looked_up).union(paired)
 
 
 def links(sets: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """``(tag_a, tag_b, n_posts)`` for tags that share at least two posts, with ``tag_a`` first."""
     longest = sets.agg(F.max(F.size("tags"))).first()[0] or 0
+    lists = _collapse_copies(sets)
     if longest > long_list:
-        counts = _count_with_long_lists(sets, long_list)
+        pairs = _pairs_with_long_lists(lists, long_list)
     else:
-        counts = _count(_pairs_in_place(sets))
-    return counts.where(F.col("n_posts") >= MIN_SHARED_POSTS)
+        pairs = _pairs_in_place(lists)
+    return _count(pairs).where(F.col("n_posts") >= MIN_SHARED_POSTS)
 
 
 def _staged_usage(sets: DataFrame) -> tuple[DataFrame, int]:

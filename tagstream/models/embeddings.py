@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import bind
 from tagstream.functions.text import distinct_tags, plain_words, tag_label
+from tagstream.graph.pairs import LONG_LIST
 from tagstream.models.neighbours import nearest_neighbours
 from tagstream.operators.balance import spread
 from tagstream.operators.ordered import with_rank
@@ -20,14 +21,18 @@ _PAIRS_PER_BLOCK = 100_000
 def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet beyond chance.
 
-    Contexts are hashed words and tags. A tag is among its own contexts, so every tag has one.
+    Contexts are hashed words and tags. A tag is among its own contexts, so every tag has one. A
+    very long list is a single context, which ties all its tags together without pairing them.
     """
-    terms = F.concat(F.array_distinct(plain_words("text")), F.transform("tags", tag_label))
+    labels = F.transform("tags", tag_label)
+    company = F.when(F.size("tags") > LONG_LIST, F.array(F.to_json("tags"))).otherwise(labels)
+    terms = F.concat(F.array_distinct(plain_words("text")), company)
     meetings, seen = stage_measured(
         spread(posts, "seq")
         .withColumn("tags", distinct_tags())
         .select("tags", F.explode(terms).alias("term"))
-        .select(F.explode("tags").alias("hashtag"), F.hash("term").alias("context"))
+        .withColumn("context", F.hash("term"))
+        .select(F.explode("tags").alias("hashtag"), "context")
         .groupBy("hashtag", "context")
         .count(),
         n_all=F.sum("count"),

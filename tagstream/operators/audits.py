@@ -81,8 +81,9 @@ def on_time_receipts(attempts: DataFrame, received: DataFrame, seconds: int) ->
         F.struct((start - reach - 1).alias("at"), F.lit(-1).alias("sign")),
         F.struct((start + reach).alias("at"), F.lit(1).alias("sign")),
     )
-    attempt = ["attempt_id", "run_id", "batch_size"]
-    readings = attempts.select(*attempt, "streaming_timestamp", F.inline(ends))
+    attempts = attempts.withColumn("period", F.struct("streaming_timestamp", "started_at"))
+    periods = attempts.select("period", "streaming_timestamp", "started_at").distinct()
+    readings = periods.select("period", "streaming_timestamp", F.inline(ends))
     timeline = with_running(
         arrivals.unionByName(readings, allowMissingColumns=True),
         "so_far",
@@ -92,11 +93,13 @@ def on_time_receipts(attempts: DataFrame, received: DataFrame, seconds: int) ->
         slices=fixed_slices("at"),
         within=["streaming_timestamp"],
     )
-    return (
+    counts = (
         timeline.where(F.col("sign").isNotNull())
-        .groupBy(*attempt)
+        .groupBy("period")
         .agg(total(F.col("sign") * F.col("so_far")).alias("n_on_time"))
     )
+    receipts = look_up(attempts, counts, "period")
+    return receipts.select("attempt_id", "run_id", "batch_size", "n_on_time")
 
 
 def enrichment_faults(received: DataFrame) -> DataFrame:

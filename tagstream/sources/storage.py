@@ -138,9 +138,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().getName() for entry in file_system.globStatus(location) or ()]
+
+
 def latest_complete(spark: SparkSession, path: str, key: str) -> int | None:
     """The highest ``n`` for which ``path/key=n`` was written to its end, if there is one."""
-    file_system, pattern = _locate(spark, f"{path}/{key}=*")
-    names = (entry.getPath().getName() for entry in file_system.globStatus(pattern) or ())
+    names = matching(spark, f"{path}/{key}=*")
     numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
     return next((n for n in numbers if is_complete(spark, f"{path}/{key}={n}")), None)

@@ -60,7 +60,9 @@ def _from_kafka(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, and win over the defaults.
+    ``options`` go to the data source named by ``connector`` as they are, and win over the
+    defaults. A start time means each partition's first message at or after it, and given
+    positions also fix which partitions are read.
     """
 
     servers: str

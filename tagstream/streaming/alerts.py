@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagstream.functions.columns import total
+from tagstream.functions.columns import constant, total
 from tagstream.operators.audits import on_time_receipts
 from tagstream.operators.balance import look_up
 from tagstream.operators.ordered import with_even_slices
@@ -36,6 +36,24 @@ def _passing_stretches(sliced: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def _reaching_arrivals(sliced: DataFrame, passing: DataFrame) -> DataFrame:
+    """Count on through the :func:`_passing_stretches`, an arrival and all its copies at a time."""
+    so_far = Window.partitionBy("stretch").orderBy("arrival_no")
+    after = F.col("after")
+    reached = F.filter(
+        constant(MILESTONES, "array<long>"), lambda m: m.between(after - F.col("count") + 1, after)
+    )
+    return (
+        explode_tags(sliced, "slice", "arrival_no", "received_at")
+        .withColumn("stretch", F.struct("hashtag", "slice"))
+        .join(passing, "stretch")
+        .groupBy("stretch", "before", "arrival_no", "received_at")
+        .count()
+        .withColumn("after", F.col("before") + F.sum("count").over(so_far))
+        .select("stretch.hashtag", F.explode(reached).alias("milestone"), "*")
+    )
+
+
 class Milestones(TableConsumer):
     """Alerts at the arrival with which a tag's running count reaches 10, 100, 1000 and so on.
 
@@ -54,21 +72,13 @@ class Milestones(TableConsumer):
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
         is_total = F.col("total").isNotNull()
-        nth = F.row_number().over(Window.partitionBy("stretch").orderBy("arrival_no"))
         with cached(batch):
             sliced = with_even_slices(batch.where(~is_total), "arrival_no")
             totals = batch.where(is_total).select("hashtag", "total")
             with cached(_passing_stretches(sliced, totals)) as passing:
                 # Once computed, the stretches are broadcast if their true size allows it.
                 passing.count()
-                alerts = (
-                    explode_tags(sliced, "slice", "arrival_no", "received_at")
-                    .withColumn("stretch", F.struct("hashtag", "slice"))
-                    .join(passing, "stretch")
-                    .withColumn("milestone", F.col("before") + nth)
-                    .where(F.col("milestone").isin(MILESTONES))
-                )
-                self.table.write(alerts, epoch)
+                self.table.write(_reaching_arrivals(sliced, passing), epoch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows

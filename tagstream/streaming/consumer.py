@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagstream.functions.times import TICK_SECONDS
 from tagstream.session import default_settings, shuffle_width
-from tagstream.sources.storage import scratch_folder
+from tagstream.sources import storage
 
 # State lives off the heap and is checkpointed as changes, so it can outgrow an executor's memory.
 _STATE_SETTINGS = {
@@ -57,7 +57,7 @@ class Consumer(ABC):
     @classmethod
     def in_scratch(cls, spark: SparkSession, **settings: Any) -> Self:
         """A consumer for a one-off run, with both folders in the shared scratch space."""
-        folder = scratch_folder(spark, cls.__name__)
+        folder = storage.scratch_folder(spark, cls.__name__)
         return cls(f"{folder}/output", f"{folder}/checkpoint", **settings)
 
     @abstractmethod
@@ -71,6 +71,7 @@ class Consumer(ABC):
     def start(self, stream: DataFrame, every: int | None = TICK_SECONDS) -> StreamingQuery:
         """Start or resume the job, with a micro-batch ``every`` so many seconds."""
         spark = stream.sparkSession
+        self._check_folders(spark)
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         writer = checkpoint_resume(timed_trigger(self.writer(stream), every), self.checkpoint)
         with default_settings(spark, settings):
@@ -83,3 +84,9 @@ class Consumer(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _check_folders(self, spark: SparkSession) -> None:
+        """A new checkpoint numbers its epochs from 0, so earlier results would mix with its own."""
+        is_new = not storage.exists(spark, f"{self.checkpoint}/offsets")
+        if is_new and storage.matching(spark, f"{self.output}/*/{{epoch=0,_spark_metadata}}"):
+            raise ValueError(f"{self.output} holds the results of another checkpoint")

@@ -104,16 +104,17 @@ class Producer:
         """Each wave's batch numbers and posts. Several waves are first stored, in one pass."""
         if not pending:
             return
-        is_pending = F.col("batch_no").between(pending[0], pending[-1])
-        posts = batch_position(posts, batching=self.batching).where(is_pending)
+        first, end = self.batching.start(pending.start), self.batching.start(pending.stop)
+        posts = posts.where(F.col("index").between(first, end - 1))
+        posts = batch_position(posts, batching=self.batching)
         if len(pending) <= self.wave_batches:
             yield pending, posts
             return
         wave = int_div(F.col("batch_no") - pending[0], self.wave_batches)
         outbox = storage.scratch_folder(posts.sparkSession, "outbox")
         stored = storage.save(posts.withColumn("wave", wave), outbox, "wave")
-        for number, first in enumerate(range(0, len(pending), self.wave_batches)):
-            yield pending[first:][: self.wave_batches], stored.where(F.col("wave") == number)
+        for number, done in enumerate(range(0, len(pending), self.wave_batches)):
+            yield pending[done:][: self.wave_batches], stored.where(F.col("wave") == number)
 
     def _send_wave(self, run: _Run, batches: range, wave: DataFrame) -> DataFrame:
         """Publish a wave, and return its rows for the log."""

@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import pytest
 
@@ -66,6 +67,17 @@ def test_screen_sums_up_the_rejections(tagstream, odd_dir, tmp_path):
     assert "not_json" in printed
 
 
+def test_a_group_counts_from_its_commits(tagstream, odd_dir, tmp_path):
+    (tmp_path / "topic").mkdir()
+    shutil.copy(f"{odd_dir}/topic_messages.parquet", tmp_path / "topic")
+    printed = tagstream(
+        f"count --topic {tmp_path}/topic --drain --group single_counter "
+        f"--commits {odd_dir}/offset_commits.parquet "
+        f"--output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+    )
+    assert "|1   |hot " in printed and (tmp_path / "out/commits/epoch=0/_SUCCESS").exists()
+
+
 def test_a_group_needs_its_commits(tagstream):
     with pytest.raises(SystemExit):
         tagstream("count --topic t --output o --checkpoint c --group ours")

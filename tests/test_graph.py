@@ -51,6 +51,7 @@ def test_long_lists_count_in_full(spark, long_list):
     pick = random.Random(long_list)
     sizes = [2] * 300 + [3] * 200 + [9, 20, 21, 30]
     tag_lists = [[f"t{n}" for n in pick.sample(range(60), size)] for size in sizes]
+    tag_lists += 3 * [[f"copied{n}" for n in range(10)] + ["t1"]]
     found = rows(links(tag_sets(tagged(spark, tag_lists)), long_list))
     assert found == [(*pair, n) for pair, n in sorted(linked_pairs(tag_lists).items())]
 
@@ -97,3 +98,12 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     bridges = [[one[1], other[2]] for one, other in pairwise([*cliques[:5], cliques[0]])]
     found = communities(Network.from_posts(tagged(spark, 2 * (cliques + bridges))))
     assert rows(found) == [(tag, clique[0], 5) for clique in cliques for tag in clique]
+
+
+def test_communities_around_a_dominant_tag(spark, sample_dir):
+    posts = stored(sample_dir, "posts")[:600]
+    tag_lists = [[*tags_of(post), *["hub"] * (n % 3 == 0)] for n, post in enumerate(posts)]
+    weights = linked_pairs(tag_lists)
+    found = rows(communities(Network.from_posts(tagged(spark, tag_lists))))
+    achieved = modularity(weights, {tag: community for tag, community, _ in found})
+    assert achieved >= 0.9 * modularity(weights, greedy_grouping(weights))

@@ -62,6 +62,13 @@ def test_a_repeated_micro_batch_replaces_its_snapshot(spark, topic, counter):
     assert statuses(spark, counter) == [(0, 1, False)]
 
 
+def test_a_new_checkpoint_is_refused_an_old_output(spark, topic, counter, tmp_path):
+    topic.append(messages(spark, [["a"]]))
+    catch_up(spark, counter, topic)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        catch_up(spark, replace(counter, checkpoint=str(tmp_path / "new")), topic)
+
+
 def test_intake_is_limited_per_micro_batch(spark, topic, counter):
     seen = []
     watched = replace(counter, on_snapshot=lambda snapshot, _: seen.append(snapshot.first()))
