@@ -44,11 +44,14 @@ def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Prod
     batching = Batching.growing(args.batch_size, args.growth)
     producer = Producer(open_topic(args.topic), args.output, clock, batching, args.wave)
     if args.format == "lines":
-        return producer, json_files.json_lines_scan(spark, args.input)
-    loaded = json_files.load_post_folder(spark, args.input, args.output)
+        loaded = json_files.load_post_lines(spark, args.input, args.output)
+        posts = loaded.posts
+    else:
+        loaded = json_files.load_post_folder(spark, args.input, args.output)
+        posts = json_files.with_file_order_index(loaded.posts)
     if not loaded.rejected.isEmpty():
-        _show("Files that cannot be loaded", loaded.rejected, args.show)
-    return producer, json_files.with_file_order_index(loaded.posts)
+        _show("Set aside as unreadable", loaded.rejected, args.show)
+    return producer, posts
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:

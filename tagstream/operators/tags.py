@@ -23,7 +23,7 @@ ONE_TASK_TAGS = 200_000
 
 
 def message_tags(payload: ColumnOrName = "value") -> Column:
-    """The tag list of a raw message. The other eleven declared fields are checked but not built."""
+    """The tag list of a raw message. Its other fields are checked for syntax but not built."""
     return decode_json(payload, only(MESSAGE_SCHEMA, "hashtags"))["hashtags"]
 
 

@@ -25,7 +25,7 @@ _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """What loading a folder stored: its ``posts``, and the paths of ``rejected`` files."""
+    """What loading a dataset stored: its ``posts``, and the ``rejected`` files or lines."""
 
     posts: DataFrame
     rejected: DataFrame
@@ -139,20 +139,25 @@ def with_file_order_index(posts: DataFrame) -> DataFrame:
     )
 
 
-def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The posts of a JSON Lines dataset, numbered by ``index`` in order of file name and line.
+def load_post_lines(spark: SparkSession, path: str, output: str) -> LoadedFiles:
+    """The posts of a JSON Lines dataset, numbered by ``index`` in order of file and line.
 
-    Lines that are no JSON object are left out.
+    Lines that are neither blank nor a JSON object go to ``output/rejected_lines``.
     """
-    place = ["file_name", "file_block_start", "line"]
     lines = spark.read.text(path).select(
-        "_metadata.file_name",
+        "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
+        "value",
         pinned(decode_json("value", POST_SCHEMA)).alias("post"),
     )
-    numbered = with_rank(lines.where(F.col("post").isNotNull()), place)
-    return numbered.select("post.*", (F.col("rank") - 1).alias("index"))
+    is_post = F.col("post").isNotNull()
+    posts = with_rank(lines.where(is_post).drop("value"), ["file_path", "file_block_start", "line"])
+    rejected = lines.where(~is_post & (F.trim("value") != "")).select("file_path", "value")
+    return LoadedFiles(
+        posts=posts.select("post.*", (F.col("rank") - 1).alias("index")),
+        rejected=storage.save(rejected, f"{output}/rejected_lines"),
+    )
 
 
 def _with_megabytes(summary: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ def test_somebody_elses_folder_is_never_replaced(spark, tmp_path):
 
 
 def test_lines_are_numbered_in_file_order(spark, tmp_path):
-    folder = folder_of(tmp_path / "in", b='{"id":"x"}\n' * 2, a='{"id":"z"}\n{\n{"id":"y"}')
-    posts = json_files.json_lines_scan(spark, folder)
-    assert rows(posts.select("index", "id")) == list(enumerate("zyxx"))
+    folder = folder_of(tmp_path / "in", b='{"id":"x"}\n' * 2, a='{"id":"z"}\n{\n\n{"id":"y"}')
+    loaded = json_files.load_post_lines(spark, folder, str(tmp_path / "out"))
+    assert rows(loaded.posts.select("index", "id")) == list(enumerate("zyxx"))
+    assert rows(loaded.rejected) == [(f"file:{folder}/a", "{")]
 
 
 def test_merging_is_repeatable_and_survives_a_failure(spark, tmp_path):
