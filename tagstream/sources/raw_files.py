@@ -32,7 +32,7 @@ _BLOCK_SCHEMA = (
 )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and the inner path for a qualified Hadoop path."""
     scheme, _, rest = path.partition(":")
     if scheme == "file":
@@ -40,8 +40,9 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _read(path: str, start: int, end: int) -> bytes:
-    file_system, inner = _locate(path)
+def read_range(path: str, start: int, end: int) -> bytes:
+    """The bytes from ``start`` up to ``end`` of the file at a qualified Hadoop path."""
+    file_system, inner = locate(path)
     with file_system.open_input_file(inner) as source:
         return source.read_at(end - start, start)
 
@@ -53,7 +54,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        file_system, inner = _locate(row["path"])
+        file_system, inner = locate(row["path"])
         with file_system.open_output_stream(inner, compression=None) as target:
             target.write(row["content"])
     yield from ()
@@ -78,7 +79,7 @@ def _is_escaped(path: str, position: int) -> bool:
     end = position
     while end > 0:
         start = max(0, end - 4096)
-        end = start + len(_read(path, start, end).rstrip(b"\\"))
+        end = start + len(read_range(path, start, end).rstrip(b"\\"))
         if end > start:
             break
     return (position - end) % 2 == 1
@@ -108,7 +109,7 @@ def _outlines(data: bytes, start: int) -> Iterator[dict]:
 def _outline_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         path, start = block["path"], block["start"]
-        data = _read(path, start, block.pop("end"))
+        data = read_range(path, start, block.pop("end"))
         if _is_escaped(path, start):
             data = b"_" + data[1:]
         yield pa.RecordBatch.from_pylist([block | outline for outline in _outlines(data, start)])
@@ -120,7 +121,7 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = b""
         if end - start <= MAX_PIECE_BYTES:
             opening, closing = b"[" * (start > 0), b"]" * (end < piece["length"])
-            content = opening + _read(path, start, end) + closing
+            content = opening + read_range(path, start, end) + closing
         yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "content": content}])
 
 
