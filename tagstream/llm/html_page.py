@@ -130,7 +130,7 @@ class _TreeBuilder:
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _LINE_BREAKS:
             self._end_block()
-        if tag in _VOID or attribute_text.endswith("/") and tag not in _BLOCKS:
+        if tag in _VOID or (tag == "svg" and attribute_text.endswith("/")):
             return
         while tag in _ENDED_BY.get(self._open_blocks[-1].tag, ()):
             self.end(self._open_blocks[-1].tag)
