@@ -1,5 +1,9 @@
 """JSON payloads: strict about syntax, lenient about the type of each single field."""
 
+import secrets
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -14,29 +18,103 @@ _STANDARD_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# No payload can know this word, so none can imitate what is put around it or into it below.
+_SECRET = f"k{secrets.token_hex(8)}"
+
+# How Spark spells a number, or begins a structure that may hold one, where a string belongs.
+_RESPELLED = r"""\A(?:-?\d+\.\d+(?:E-?\d+)?\z|"-?Infinity"\z|[\[{])"""
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
+
+def _sealed(kind: DataType) -> tuple[DataType, str]:
+    """``kind`` with room for the secret, and the JSON of a value of that type which holds it."""
+    if isinstance(kind, ArrayType):
+        element, seal = _sealed(kind.elementType)
+        return ArrayType(element), f"[{seal}]"
+    if isinstance(kind, StructType):
+        return StructType([*kind.fields]).add(_SECRET, "boolean"), f'{{"{_SECRET}":true}}'
+    return kind, f'"{_SECRET}"'
+
+
+def _is_seal(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return _is_seal(F.get(value, 0), kind.elementType)
+    return value[_SECRET] if isinstance(kind, StructType) else value == _SECRET
+
+
+def _unsealed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _unsealed(element, kind.elementType))
+    return value.dropFields(_SECRET) if isinstance(kind, StructType) else value
+
 
 def _parse_one(payload: ColumnOrName, kind: DataType) -> Column:
     """A struct whose ``value`` is the parsed payload; null unless that is one UTF-8 JSON value.
 
-    ``from_json`` alone stops after the first value and would accept ``{} junk``. Inside an
-    envelope, whatever follows the payload either breaks the syntax or changes the number of
-    values. Spark flags bad syntax and a mistyped field alike, so the few flagged payloads are
-    read once more, without types, to tell the two apart.
+    ``from_json`` alone stops after the first value and would accept ``{} junk``. So the payload is
+    put into an array before a seal, and anything but exactly one value breaks the syntax or moves
+    the seal from second place. Spark flags bad syntax and a mistyped field alike, so the few
+    flagged payloads are read once more, without types, to tell the two apart.
     """
+    element, seal = _sealed(kind)
     text = F.try_validate_utf8(as_column(payload).cast("string"))
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit(',null],"_end":true}'))
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{seal}],"_end":true}}'))
     untyped = StructType().add("_end", "boolean").add("_fault", "string")
-    typed = StructType([StructField("_values", ArrayType(kind)), *untyped.fields])
+    typed = StructType([StructField(_SECRET, ArrayType(element)), *untyped.fields])
     syntax_ok = F.from_json(envelope, untyped, _STANDARD_JSON)["_fault"].isNull()
 
     def unwrap(parsed: Column) -> Column:
-        complete = parsed["_end"] & (F.size(parsed["_values"]) == 2) & parsed["_values"][1].isNull()
-        sound = complete & (parsed["_fault"].isNull() | syntax_ok)
-        return F.when(sound, F.struct(parsed["_values"][0].alias("value")))
+        values = parsed[_SECRET]
+        sound = _is_seal(F.get(values, 1), kind) & (parsed["_fault"].isNull() | syntax_ok)
+        return F.when(sound, F.struct(_unsealed(values[0], kind).alias("value")))
 
     return bind(F.from_json(envelope, typed, _STANDARD_JSON), unwrap)
 
 
+def _holds_text(kind: DataType) -> bool:
+    return isinstance(kind, StringType | ArrayType | StructType)
+
+
+def _may_be_respelled(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _may_be_respelled(element, kind.elementType))
+    if isinstance(kind, StructType):
+        texts = (field for field in kind if _holds_text(field.dataType))
+        checks = (_may_be_respelled(value[field.name], field.dataType) for field in texts)
+        return reduce(or_, checks, F.lit(False))
+    return value.rlike(_RESPELLED) if _holds_text(kind) else F.lit(False)
+
+
+def _respelled_back(value: Column, quoted: Column, kind: DataType) -> Column:
+    """``value`` with its strings taken from ``quoted``, a parse in which numbers were strings."""
+    if isinstance(kind, ArrayType):
+        return F.zip_with(value, quoted, lambda a, b: _respelled_back(a, b, kind.elementType))
+    if isinstance(kind, StructType):
+        names, kinds = kind.names, (field.dataType for field in kind)
+        parts = (_respelled_back(value[n], quoted[n], k).alias(n) for n, k in zip(names, kinds))
+        return F.when(value.isNotNull(), F.struct(*parts))
+    if isinstance(kind, StringType):
+        return F.regexp_replace(quoted, f'"?<{_SECRET}|{_SECRET}>"?', "")
+    return value
+
+
+def _parse_exactly(payload: ColumnOrName, kind: ArrayType | StructType) -> Column:
+    """The value of :func:`_parse_one`, in which numbers that became strings keep their own text.
+
+    Spark would turn ``1e2`` into ``100.0``. The few payloads with a string that looks like such a
+    result are parsed again, with all their numbers marked and in quotes.
+    """
+    text = as_column(payload).cast("string")
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"<{_SECRET}$2{_SECRET}>"')
+
+    def restore(value: Column) -> Column:
+        quoted = _parse_one(marked, kind)["value"]
+        restored = bind(quoted, lambda quoted: _respelled_back(value, quoted, kind))
+        return F.when(_may_be_respelled(value, kind), restored).otherwise(value)
+
+    return bind(_parse_one(payload, kind)["value"], restore)
+
+
 def decode_json(
     payload: ColumnOrName, schema: StructType = MESSAGE_SCHEMA, strict: bool = False
 ) -> Column:
@@ -45,7 +123,7 @@ def decode_json(
     Missing and mistyped fields are null, except that a non-string where a string belongs
     becomes its JSON text. With ``strict``, any :func:`payload_fault` fails the query instead.
     """
-    record = _parse_one(payload, schema)["value"]
+    record = _parse_exactly(payload, schema)
     if not strict:
         return record
 
@@ -59,7 +137,7 @@ def decode_json(
 
 def decode_json_array(content: ColumnOrName, schema: StructType = POST_SCHEMA) -> Column:
     """Decode a file's content; null unless it is one JSON array that holds only objects."""
-    records = _parse_one(content, ArrayType(schema))["value"]
+    records = _parse_exactly(content, ArrayType(schema))
     return bind(records, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 

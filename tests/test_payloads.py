@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tagstream.functions.payloads import decode_json
+from tagstream.functions.payloads import decode_json, decode_json_array
 from tagstream.operators.messages import decode, encode, screen
 from tagstream.operators.tags import project_tags
 from tagstream.plans.publishing import encode_messages
@@ -36,6 +37,10 @@ CASES = [
     (b'{"hashtags":["a"]} and more', None, "not_json", None),
     (b'{"hashtags":["a"]},{}', None, "not_json", None),
     (b'{"hashtags":["a"]}],"x":[{}', None, "not_json", None),
+    (b'{"hashtags":["a"]},null],"_end":true} junk', None, "not_json", None),
+    (b'{}],"_values":[{"hashtags":["b"]}', None, "not_json", None),
+    (b'{"hashtags":["a"]},null],"x":[{}', None, "not_json", None),
+    (b'{"hashtags":["a"]},{}],"x":[{}', None, "not_json", None),
     (b'{"hashtags":["a"],}', None, "not_json", None),
     (b'{"id":"\\q,"hashtags":["a"]}', None, "not_json", None),
     (b"{'hashtags':['a']}", None, "not_json", None),
@@ -94,6 +99,23 @@ def test_strict_decoding_accepts_missing_keys(spark):
     assert decode(topic_of(spark, [b'{"id":"4"}']), strict=True).first().id == "4"
 
 
+def test_numbers_keep_their_text_where_a_string_belongs(spark):
+    numbers = ["21474836.48", "1e2", "1e400", "-0.10000000000000000001", '{"a":[1E-2,"1e2",3]}']
+    for_each = '{"id":%s,"text":"\\" 1e2","hashtags":[%s,null],"likes":7,"viral_score":5e-1}'
+    payloads = [(for_each % (number, number)).encode() for number in numbers]
+    expected = [(n, number, '" 1e2', [number, None], 7) for n, number in enumerate(numbers)]
+    fields = ["msg_offset", "id", "text", "hashtags", "likes"]
+    decoded = decode(topic_of(spark, payloads), "msg_offset")
+    assert rows(decoded.where("viral_score = 0.5").select(fields)) == expected
+    files = topic_of(spark, [b"[%s]" % payload for payload in payloads])
+    assert rows(files.select("*", F.inline(decode_json_array("value"))).select(fields)) == expected
+
+
+def test_a_file_cannot_close_the_envelope_around_it(spark):
+    crafted = [b'[{"id":"1"}],null],"_end":true} junk', b'[{"id":"1"}],[{}]],"x":[[]']
+    assert rows(topic_of(spark, crafted).select(decode_json_array("value"))) == [(None,)] * 2
+
+
 TEXT = st.none() | st.text()
 COUNT = st.none() | st.integers(-(2**31), 2**31 - 1)
 RECORD = st.tuples(
