@@ -1,20 +1,18 @@
 """Datasets of posts as JSON: read from array files, written as JSON Lines."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagstream.functions.columns import pinned, total
 from tagstream.functions.payloads import decode_json, decode_json_array
-from tagstream.operators.ordered import fixed_slices, with_rank, with_running
+from tagstream.operators.ordered import with_rank, with_running
 from tagstream.schemas import POST_SCHEMA, only
 from tagstream.session import default_settings
 from tagstream.sources import storage
-from tagstream.sources.raw_files import split_arrays
+from tagstream.sources.raw_files import empty_files, split_arrays
 
 BLOCK_BYTES = 8 * 1024 * 1024
 BYTES_PER_MB = 1024 * 1024
@@ -48,8 +46,8 @@ def _whole_items(files: DataFrame, schema: StructType) -> DataFrame:
     return (
         _with_file_id(files)
         .withColumn("items", pinned(decode_json_array("content", schema)))
-        .where(F.col("items").isNotNull())
-        .select("file_id", "path", F.posexplode_outer("items").alias("item_no", "item"))
+        .withColumn("is_good", F.col("items").isNotNull())
+        .select("file_id", "path", "is_good", F.posexplode_outer("items").alias("item_no", "item"))
     )
 
 
@@ -69,21 +67,24 @@ def _split_items(files: DataFrame, schema: StructType, block_bytes: int) -> Data
         .withColumn("is_sound", F.coalesce(F.col("n") >= fewest_items, F.lit(False)))
         .withColumn("is_good", F.bool_and("is_sound").over(whole))
         .withColumn("first_item", F.sum("n").over(whole.orderBy("start")) - F.col("n"))
-        .where("is_good")
-    )
-    return pieces.join(storage.stage(_with_file_id(offsets)), ["path", "start"]).select(
-        "file_id", "path", (F.col("first_item") + F.col("item_no")).alias("item_no"), "item"
     )
+    offsets = storage.stage(_with_file_id(offsets))
+    place = (F.col("first_item") + F.col("item_no")).alias("item_no")
+    good = pieces.join(offsets.where("is_good"), ["path", "start"])
+    bad = offsets.where("not is_good and start = 0").select("file_id", "path", "is_good")
+    return good.select(*bad.columns, place, "item").unionByName(bad, allowMissingColumns=True)
 
 
 def _items(files: DataFrame, schema: StructType, block_bytes: int) -> DataFrame:
-    """One row per object of each good file, and one with a null ``item_no`` per empty array."""
+    """A row of ``kind`` post per object of a good file, and one per empty array or bad file."""
     is_large = F.col("length") > block_bytes
     items = _whole_items(files.where(~is_large), schema)
     large = files.where(is_large).select("path", "length")
     if not large.isEmpty():
         items = items.unionByName(_split_items(large, schema, block_bytes))
-    return items.select("file_id", "path", F.col("item_no").cast("long"), "item.*")
+    kind = F.when(~F.col("is_good"), "bad_file").when(F.col("item_no").isNull(), "empty_file")
+    place = F.col("item_no").cast("long")
+    return items.select("file_id", "path", place, "item.*", kind.otherwise("post").alias("kind"))
 
 
 def json_array_scan(
@@ -96,7 +97,7 @@ def json_array_scan(
     above ``block_bytes`` are split across tasks, whatever their layout.
     """
     files = spark.read.format("binaryFile").load(path)
-    return _items(files, schema, block_bytes).where(F.col("item_no").isNotNull())
+    return _items(files, schema, block_bytes).where(F.col("item_no").isNotNull()).drop("kind")
 
 
 def load_post_folder(spark: SparkSession, path: str, output: str) -> LoadedFiles:
@@ -105,15 +106,10 @@ def load_post_folder(spark: SparkSession, path: str, output: str) -> LoadedFiles
     The paths of all files that are not one JSON array of objects go to ``output/rejected_files``.
     """
     files = spark.read.format("binaryFile").load(path)
-    kind = F.when(F.col("item_no").isNull(), "empty_file").otherwise("post")
     with default_settings(spark, _MANY_FILES_PER_TASK):
-        items = _items(files, POST_SCHEMA, BLOCK_BYTES).withColumn("kind", kind)
-        stored = storage.save(items, f"{output}/loaded", "kind")
-    # Spark's own listing also names the files without bytes, which no scan ever returns.
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    rejected = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())})).join(
-        stored.select("path").distinct(), "path", "left_anti"
-    )
+        stored = storage.save(_items(files, POST_SCHEMA, BLOCK_BYTES), f"{output}/loaded", "kind")
+    unreadable = stored.where(F.col("kind") == "bad_file").select("path")
+    rejected = unreadable.union(empty_files(spark, path))
     return LoadedFiles(
         posts=stored.where(F.col("kind") == "post").drop("kind"),
         rejected=storage.save(rejected.hint("rebalance"), f"{output}/rejected_files"),
@@ -125,14 +121,10 @@ def with_file_order_index(posts: DataFrame) -> DataFrame:
 
     Only the files are put in order; a post adds its position to its file's first index.
     """
-    files = with_running(
-        posts.groupBy("file_id", "path").agg(F.count("*").alias("n")),
-        "end",
-        F.sum,
-        "n",
-        order=["file_id", "path"],
-        slices=fixed_slices("file_id"),
-    )
+    order = ["file_id", "path"]
+    sizes = posts.groupBy(*order).agg(F.count("*").alias("n")).orderBy(*order)
+    sliced = storage.stage(sizes.withColumn("slice", F.spark_partition_id()))
+    files = with_running(sliced, "end", F.sum, "n", order=order, slices="slice")
     firsts = files.select("path", (F.col("end") - F.col("n")).alias("index"))
     return posts.join(storage.stage(firsts), "path").withColumn(
         "index", F.col("index") + F.col("item_no")

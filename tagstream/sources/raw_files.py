@@ -1,19 +1,22 @@
 """Byte-level file work that Spark's readers and writers lack, done inside its tasks.
 
-Spark can neither give an output file a name of our choosing nor split one large JSON array
-across tasks.
+Spark cannot give an output file a name of our choosing, split one large JSON array across tasks,
+or return a row for a file without bytes.
 """
 
+import re
 import sys
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import constant
 from tagstream.session import shuffle_width
 from tagstream.sources import storage
 
@@ -26,6 +29,8 @@ MAX_PIECE_BYTES = 2**30
 _LONGEST_NAME = 200
 _IS_MARK = bytes(code in b'",[]{}' for code in range(256))
 _NESTING = np.array([(code in b"[{") - (code in b"]}") for code in range(256)])
+_PENDING_SCHEMA = "path string, rest array<string>"
+_PENDING = pa.schema({"path": pa.string(), "rest": pa.list_(pa.string())})
 _BLOCK_SCHEMA = (
     "path string, length long, start long, in_string boolean, "
     "quotes long, depth_change long, comma long, comma_depth long"
@@ -74,6 +79,65 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(_write_files, "path string").write.format("noop").mode("append").save()
 
 
+def _alternatives(pattern: str) -> list[str]:
+    """A glob pattern with ``{a,b}`` groups as the patterns without any."""
+    if not (group := re.search(r"\{([^{}]*)\}", pattern)):
+        return [pattern]
+    before, after = pattern[: group.start()], pattern[group.end() :]
+    return [plain for one in group[1].split(",") for plain in _alternatives(before + one + after)]
+
+
+def _resolve_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go from each ``path`` to the entries that match the first of its ``rest`` of a pattern."""
+    for row in _rows(batches):
+        if not row["rest"]:
+            found = [row]
+        else:
+            wanted, *rest = row["rest"]
+            names = (entry.base_name for entry in _entries(row["path"]))
+            matching = (name for name in names if fnmatchcase(name, wanted.replace("[^", "[!")))
+            found = [{"path": f"{row['path']}/{name}", "rest": rest} for name in matching]
+        yield pa.RecordBatch.from_pylist(found, _PENDING)
+
+
+def _entries(path: str) -> list[fs.FileInfo]:
+    """What a folder holds; nothing for any other path."""
+    file_system, inner = locate(path)
+    if file_system.get_file_info(inner).type != fs.FileType.Directory:
+        return []
+    return file_system.get_file_info(fs.FileSelector(inner))
+
+
+def _find_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (row["path"] for row in _rows(batches)):
+        file_system, inner = locate(path)
+        entries = {f"{path}/{entry.base_name}": entry for entry in _entries(path)}
+        empty = [
+            name
+            for name, entry in (entries or {path: file_system.get_file_info(inner)}).items()
+            if entry.is_file and not entry.size and not entry.base_name.startswith(("_", "."))
+        ]
+        yield pa.record_batch({"path": pa.array(empty, pa.string())})
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file without bytes that a file, a folder or a pattern stands for.
+
+    Tasks do the listing, one level of the pattern at a time.
+    """
+    starts = []
+    for pattern in _alternatives(storage.qualified(spark, path)):
+        parts = pattern.split("/")
+        n_plain = next((n for n, part in enumerate(parts) if re.search(r"[*?[]", part)), len(parts))
+        starts.append({"path": "/".join(parts[:n_plain]), "rest": parts[n_plain:]})
+    listed = constant(starts, f"array<struct<{_PENDING_SCHEMA}>>")
+    pending = spark.range(1, numPartitions=1).select(F.inline(listed))
+    for _ in range(max(len(start["rest"]) for start in starts)):
+        resolved = pending.mapInArrow(_resolve_level, _PENDING_SCHEMA)
+        pending = resolved.repartition(shuffle_width(spark), "path")
+    return pending.mapInArrow(_find_empty, "path string")
+
+
 def _is_escaped(path: str, position: int) -> bool:
     """Whether an odd number of backslashes comes right before ``position``."""
     end = position
@@ -118,10 +182,13 @@ def _outline_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in _rows(batches):
         path, start, end = piece["path"], piece["start"], piece["end"]
-        content = b""
-        if end - start <= MAX_PIECE_BYTES:
-            opening, closing = b"[" * (start > 0), b"]" * (end < piece["length"])
-            content = opening + read_range(path, start, end) + closing
+        if end - start > MAX_PIECE_BYTES:
+            raise ValueError(
+                f"{path} cannot be cut between bytes {start} and {end}, "
+                f"which is more than the {MAX_PIECE_BYTES} that can be parsed at once"
+            )
+        opening, closing = b"[" * (start > 0), b"]" * (end < piece["length"])
+        content = opening + read_range(path, start, end) + closing
         yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "content": content}])
 
 

@@ -1,14 +1,16 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagstream.schemas import POST_FIELDS
-from tagstream.sources import json_files
+from tagstream.session import default_settings
+from tagstream.sources import json_files, raw_files
 from tagstream.sources.post_table import PostTable
 from tagstream.sources.tables import read_table
 from tests.odd_tables import BAD_FILES
-from tests.support import rows, tagged
+from tests.support import frame, rows, tagged
 
 # Made-up posts whose strings and extra keys look like the boundaries between array elements.
 TRICKY = [
@@ -43,7 +45,35 @@ def test_splitting_a_file_changes_nothing(spark, tmp_path, block_bytes):
     ]
 
 
-def test_unreadable_files_are_listed_by_name(spark, tmp_path):
+def test_a_piece_that_is_too_large_to_parse_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "MAX_PIECE_BYTES", 100)
+    folder = folder_of(tmp_path / "in", giant=[{"text": "x" * 200}])
+    with pytest.raises(PySparkException, match="giant cannot be cut .* more than the 100"):
+        json_files.json_array_scan(spark, folder, block_bytes=16)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "found"),
+    [("a/x", "a/x"), ("a", "a/x"), ("*", "a/x b/y"), ("{a,[^a]}/?", "a/x b/y"), ("*/full", "")],
+)
+def test_tasks_find_the_files_without_bytes(spark, tmp_path, pattern, found):
+    folder_of(tmp_path / "a", x="", full="[]", _SUCCESS="")
+    folder_of(tmp_path / "b", y="")
+    listed = rows(raw_files.empty_files(spark, f"{tmp_path}/{pattern}"))
+    assert listed == [(f"file:{tmp_path}/{name}",) for name in found.split()]
+
+
+def test_files_without_a_number_are_ordered_by_several_tasks(spark):
+    listed = [(n, None, f"file{n // 2:03}", n % 2) for n in range(200)]
+    posts = frame(spark, listed, "id long, file_id long, path string, item_no long")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        indexed = json_files.with_file_order_index(posts)
+    assert rows(indexed.select("index", "id")) == [(n, n) for n in range(200)]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 10**6])
+def test_unreadable_files_are_listed_by_name(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(json_files, "BLOCK_BYTES", block_bytes)
     files = {"10_b": [{"id": "c"}], "9 a+%41": [{"id": "a"}, {"id": "b"}], "none é": []}
     folder = folder_of(tmp_path / "in", **files, **{"no bytes": "", "3 cut+%20": "[{"})
     loaded = json_files.load_post_folder(spark, folder, str(tmp_path / "out"))
