@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import bind
 from tagstream.functions.text import distinct_tags, plain_words, tag_label
-from tagstream.graph.pairs import LONG_LIST
-from tagstream.models.neighbours import nearest_neighbours
+from tagstream.models.neighbours import ORDERS, nearest_neighbours
 from tagstream.operators.balance import spread
 from tagstream.operators.ordered import with_rank
 from tagstream.session import shuffle_width
 from tagstream.sources.storage import empty_frame, stage, stage_counted, stage_measured
 
 DIMENSIONS = 24
+# As in skip-gram training, a tag's company is what stands within this many places of it.
+WINDOW = 4
 
 _PAIRS_PER_BLOCK = 100_000
 
@@ -21,29 +22,29 @@ _PAIRS_PER_BLOCK = 100_000
 def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet beyond chance.
 
-    Contexts are hashed words and tags. A tag is among its own contexts, so every tag has one. A
-    very long list is a single context, which ties all its tags together without pairing them.
+    Contexts are the words of a tag's posts and the tags around it in their lists. A tag is among
+    its own contexts, so every tag has one.
     """
-    labels = F.transform("tags", tag_label)
-    company = F.when(F.size("tags") > LONG_LIST, F.array(F.to_json("tags"))).otherwise(labels)
-    terms = F.concat(F.array_distinct(plain_words("text")), company)
+    first = F.greatest(F.col("place") - WINDOW, F.lit(0))
+    around = F.slice("tags", first + 1, F.col("place") + WINDOW + 1 - first)
+    company = F.transform(around, tag_label)
     meetings, seen = stage_measured(
         spread(posts, "seq")
-        .withColumn("tags", distinct_tags())
-        .select("tags", F.explode(terms).alias("term"))
-        .withColumn("context", F.hash("term"))
-        .select(F.explode("tags").alias("hashtag"), "context")
-        .groupBy("hashtag", "context")
+        .select(distinct_tags().alias("tags"), F.array_distinct(plain_words("text")).alias("words"))
+        .select("tags", "words", F.posexplode("tags").alias("place", "hashtag"))
+        .select("hashtag", F.explode(F.concat("words", company)).alias("term"))
+        .groupBy("hashtag", "term")
         .count(),
         n_all=F.sum("count"),
     )
     per_tag = meetings.groupBy("hashtag").agg(F.sum("count").alias("n_tag"))
     tags = stage(with_rank(per_tag, ["hashtag"], name="id"))
-    contexts = stage(meetings.groupBy("context").agg(F.sum("count").alias("n_context")))
+    per_term = meetings.groupBy("term").agg(F.sum("count").alias("n_context"))
+    contexts = stage(with_rank(per_term, ["term"], name="context"))
     information = F.log(F.col("count") / F.col("n_tag") * seen["n_all"] / F.col("n_context"))
     weights = (
         meetings.join(tags, "hashtag")
-        .join(contexts, "context")
+        .join(contexts, "term")
         .where(information > 0)
         .select("id", "context", (information * F.log1p("count")).alias("weight"))
     )
@@ -75,18 +76,19 @@ def _factorise(weights: DataFrame, dimensions: int, seed: int) -> DataFrame:
 
 
 def embed_tags(
-    posts: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, slack: float = 0.0, seed: int = 42
+    posts: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, orders: int = ORDERS, seed: int = 42
 ) -> DataFrame:
     """Each tag's unit ``vector``, its ``k`` nearest ``neighbours`` and their ``similarities``.
 
     The vectors factorise the positive mutual information of tags and contexts, which is what
     skip-gram training approximates (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix
     Factorization", 2014). A tag with no telling context has the zero vector and no neighbours.
+    The search is approximate, and finds more of the true neighbours with more ``orders``.
     """
     tags, weights = _associations(posts)
     vectors = _factorise(weights, dimensions, seed)
     nearest = (
-        nearest_neighbours(vectors, k, slack, seed)
+        nearest_neighbours(vectors, k, orders, seed=seed)
         .join(tags.toDF("name", "neighbour"), "neighbour")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "name", "similarity"))).alias("nearest"))

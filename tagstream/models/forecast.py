@@ -1,47 +1,42 @@
 """Forecasting how many posts a tag will have on each of the coming days."""
 
 from datetime import date, timedelta
-from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import bind
+from tagstream.functions.columns import constant
 from tagstream.operators.trends import WEEK, daily_posts, dated
 
-HISTORY_DAYS = 28
 HALF_LIFE_DAYS = 10
 # A day counts for at most this many standard deviations above the tag's median day.
 BURST_LIMIT = 3
 
 
-def _weekday_factors(volumes: dict[date, int]) -> list[float]:
-    """How busy each weekday is against the mean day; 1 for a weekday that was never seen."""
-    by_weekday = [[n for day, n in volumes.items() if day.weekday() == w] for w in range(WEEK)]
-    return [fmean(days) / fmean(volumes.values()) if days else 1.0 for days in by_weekday]
-
-
-def _levels(history: DataFrame, days: list[date], factors: list[float]) -> DataFrame:
-    """Each tag's ``level``: its recent posts per average day, with short bursts cut down."""
-    weights = [0.5 ** ((days[-1] - day).days / HALF_LIFE_DAYS) for day in days]
-    adjusted = F.zip_with(
-        F.lit(days).cast("array<date>"),
-        F.lit([factors[day.weekday()] for day in days]).cast("array<double>"),
-        lambda day, factor: F.zeroifnull(F.try_element_at("by_day", day)) / factor,
+def _weekday_factors(days: DataFrame) -> tuple[list[float], float]:
+    """How busy each weekday is against the mean day, 1 if unknown, and the weight of all days."""
+    by_weekday = days.groupBy(F.weekday("post_day")).agg(
+        F.sum("weight"), F.sum(F.col("weight") * F.col("count"))
     )
-    median = F.get(F.sort_array("series"), len(days) // 2)
-    shares = F.lit([weight / sum(weights) for weight in weights]).cast("array<double>")
+    sums = {weekday: (weight, volume) for weekday, weight, volume in by_weekday.collect() if weight}
+    all_weight, all_volume = map(sum, zip((0, 0), *sums.values()))
+    factors = {n: volume / weight * all_weight / all_volume for n, (weight, volume) in sums.items()}
+    return [factors.get(weekday, 1.0) for weekday in range(WEEK)], all_weight
+
 
-    def mean_below(ceiling: Column) -> Column:
-        parts = F.zip_with("series", shares, lambda volume, share: F.least(volume, ceiling) * share)
-        return F.reduce(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+def _levels(history: DataFrame) -> DataFrame:
+    """Each tag's ``level``: the mean of its days' ``volume`` by ``share``, with bursts cut down.
 
-    level = bind(median + BURST_LIMIT * F.sqrt(median + 1), mean_below)
+    Days without the tag have no row. They are the lowest, so the median is found from the top.
+    """
+    share_above = F.sum("share").over(Window.partitionBy("hashtag").orderBy(F.desc("volume")))
+    at_median = F.when(F.col("share_above") >= 0.5, F.col("volume"))
+    median = F.zeroifnull(F.max(at_median).over(Window.partitionBy("hashtag")))
     return (
-        history.groupBy("hashtag")
-        .agg(F.map_from_entries(F.collect_list(F.struct("post_day", "n_posts"))).alias("by_day"))
-        .withColumn("series", adjusted)
-        .select("hashtag", level.alias("level"))
+        history.withColumn("share_above", share_above)
+        .withColumn("ceiling", median + BURST_LIMIT * F.sqrt(median + 1))
+        .groupBy("hashtag")
+        .agg(F.sum(F.least("volume", "ceiling") * F.col("share")).alias("level"))
     )
 
 
@@ -50,23 +45,26 @@ def forecast_volumes(
 ) -> DataFrame:
     """``(hashtag, post_day, forecast)`` for each of ``tags`` and ``horizon`` days from ``start``.
 
-    Only the four weeks before ``start`` are used, and of those only the days with any posts. The
-    tag's level times the weekday's factor is the expected volume. The forecast is the median of
-    a Poisson count with that mean, since the median has the least absolute error.
+    All days with any posts before ``start`` are used, each weighing less with its age. The tag's
+    level times the weekday's factor is the expected volume. The forecast is the median of a
+    Poisson count with that mean, since the median has the least absolute error.
     """
-    recent = F.col("post_day").between(start - timedelta(HISTORY_DAYS), start - timedelta(1))
-    posts = dated(posts).where(recent)
-    history = daily_posts(posts).join(tags, "hashtag", "left_semi")
-    volumes = dict(posts.groupBy("post_day").count().collect())
-    factors = _weekday_factors(volumes)
-    coming = [
-        F.struct(F.lit(day).alias("post_day"), F.lit(factors[day.weekday()]).alias("factor"))
-        for day in (start + timedelta(ahead) for ahead in range(horizon))
-    ]
-    mean = F.col("level") * F.col("factor")
+    posts = dated(posts).where(F.col("post_day") < start)
+    weight = F.pow(0.5, F.datediff(F.lit(start), "post_day") / HALF_LIFE_DAYS)
+    days = posts.groupBy("post_day").count().withColumn("weight", weight)
+    factors, all_weight = _weekday_factors(days)
+    factor = F.get(constant(factors, "array<double>"), F.weekday("post_day"))
+    history = (
+        daily_posts(posts)
+        .join(tags, "hashtag", "left_semi")
+        .withColumn("volume", F.col("n_posts") / factor)
+        .withColumn("share", F.try_divide(weight, F.lit(all_weight)))
+    )
+    coming = F.sequence(F.lit(start), F.lit(start + timedelta(horizon - 1)))
+    mean = F.col("level") * factor
     poisson_median = F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0))
     return (
-        tags.join(_levels(history, sorted(volumes), factors), "hashtag", "left")
-        .select("hashtag", "level", F.inline(F.array(*coming)))
+        tags.join(_levels(history), "hashtag", "left")
+        .select("hashtag", "level", F.explode(coming).alias("post_day"))
         .select("hashtag", "post_day", poisson_median.cast("double").alias("forecast"))
     )

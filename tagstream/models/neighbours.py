@@ -1,113 +1,101 @@
-"""Exact nearest neighbours among unit vectors, without comparing all with all.
+"""Approximate nearest neighbours among unit vectors, with work in proportion to their number.
 
-The vectors are split into k-means cells. Its own cell gives each vector a radius within which its
-neighbours must lie, and it then visits only the cells whose border is within that radius (Lu et
-al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
+The vectors are sorted several times by the sides that they take of random hyperplanes, which puts
+similar ones close together, and each is compared with those around it in each order (Charikar,
+"Similarity Estimation Techniques from Rounding Algorithms", 2002). The sort has no buckets, so
+neither a dense cluster nor many equal vectors overload a task.
 """
 
-import math
 import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.models.clustering import k_means
 from tagstream.operators.ordered import top_k
 from tagstream.session import shuffle_width
-from tagstream.sources.storage import empty_frame, stage
 
 # Tasks get the helpers below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One piece of work compares about this many residents of a cell with this many visitors.
-SHARD_SIZE = 2000
-LANE_SIZE = 20_000
+ORDERS = 12
+REACH = 128
 
-_MAX_CELLS = 2048
-_ROUNDING = 1e-3
-_FOUND_SCHEMA = "id int, neighbour int, similarity float"
+_HYPERPLANES = 63
 
 
-def _closest(visitors: pd.DataFrame, residents: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each visitor's ``k`` most similar residents, other than itself."""
-    similarity = np.stack(visitors["vector"]) @ np.stack(residents["vector"]).T
-    ids, others = visitors["id"].to_numpy(), residents["id"].to_numpy()
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _place(orders: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector once per order, with its sides of that order's hyperplanes as a number."""
+    for batch in batches:
+        points, draw = _matrix(batch), np.random.default_rng(seed)
+        for order in range(orders):
+            sides = points @ draw.normal(size=(points.shape[1], _HYPERPLANES)) > 0
+            placed = batch.append_column("order", pa.array(np.full(len(batch), order)))
+            yield placed.append_column("sides", pa.array(sides @ (1 << np.arange(_HYPERPLANES))))
+
+
+def _compare(k: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For sorted vectors, the ``k`` most similar among those within ``reach`` of their stretch."""
+    for batch in batches:
+        ids, points, found = batch["id"].to_numpy(), _matrix(batch), []
+        cuts = [0, *np.flatnonzero(np.diff(batch["order"].to_numpy())) + 1, len(batch)]
+        for first, end in pairwise(cuts):
+            for start in range(first, end, reach):
+                own = slice(start, min(start + reach, end))
+                near = slice(max(start - reach, first), min(start + 2 * reach, end))
+                found.append(_closest(ids[own], ids[near], points[own] @ points[near].T, k))
+        yield pa.concat_batches(found)
+
+
+def _closest(ids: np.ndarray, others: np.ndarray, similarity: np.ndarray, k: int) -> pa.RecordBatch:
     similarity[ids[:, None] == others] = -np.inf
-    k = min(k, len(others))
-    best = np.argpartition(similarity, -k, axis=1)[:, -k:]
-    return pd.DataFrame(
+    k = min(k, len(others) - 1)
+    best = np.argpartition(-similarity, k, axis=1)[:, :k]
+    return pa.record_batch(
         {
             "id": np.repeat(ids, k),
             "neighbour": others[best].ravel(),
             "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+            "n_compared": np.full(best.size, len(others) - 1),
         }
     )
 
 
-def _visits(shard: pd.DataFrame, centres: np.ndarray, k: int, slack: float) -> pd.DataFrame:
-    """Each vector of a shard once for every cell that may hold one of its neighbours."""
-    radius = np.full(len(shard), np.inf)
-    if len(shard) > k:
-        weakest = _closest(shard, shard, k)["similarity"].to_numpy().reshape(-1, k).min(axis=1)
-        radius = np.sqrt(np.maximum(2 - 2 * weakest, 0)) / (1 + slack)
-    home = centres[shard["cell"].iloc[0]]
-    apart = np.maximum(np.linalg.norm(centres - home, axis=1), 1e-12)
-    midway = ((centres**2).sum(axis=1) - home @ home) / 2
-    to_border = (midway - np.stack(shard["vector"]) @ (centres - home).T) / apart
-    rows, cells = np.nonzero(to_border <= radius[:, None] + _ROUNDING)
-    return shard.iloc[rows][["id", "vector"]].assign(cell=cells)
-
-
-def _each_below(limit: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), limit - 1))
-
-
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups over a fixed number of tasks: they are few bytes, which Spark would give to one."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
+def candidates(
+    vectors: DataFrame, k: int, orders: int = ORDERS, reach: int = REACH, seed: int = 42
+) -> DataFrame:
+    """``(id, neighbour, similarity)`` for each order's best ``k``, chosen among ``n_compared``."""
+    in_order = ["order", "sides", "id"]
+    return (
+        vectors.select("id", "vector")
+        .mapInArrow(
+            partial(_place, orders, seed), "id int, vector array<float>, order long, sides long"
+        )
+        .repartitionByRange(shuffle_width(vectors.sparkSession), *in_order)
+        .sortWithinPartitions(*in_order)
+        .mapInArrow(
+            partial(_compare, k, reach), "id int, neighbour int, similarity float, n_compared long"
+        )
+    )
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 0.0, seed: int = 42) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, k: int, orders: int = ORDERS, reach: int = REACH, seed: int = 42
+) -> DataFrame:
     """``(id, neighbour, similarity, rank)`` by cosine, for stored unit vectors ``(id, vector)``.
 
-    A ``slack`` above 0 visits fewer cells, and allows a neighbour to be up to ``1 + slack`` times
-    as far away as the true one. Vectors without cluster structure need it to stay cheap.
+    A vector is compared with at most ``3 * reach`` others in each of the ``orders``, at any size.
+    More of either finds more of the true neighbours.
     """
-    n = vectors.count()
-    if n < 2:
-        return empty_frame(vectors.sparkSession, f"{_FOUND_SCHEMA}, rank long")
-    n_cells = min(max(math.isqrt(n) // 2, 2), _MAX_CELLS)
-    placed, centres = k_means(
-        vectors, "vector", "cell", k=n_cells, seed=seed, initMode="random", maxIter=5
-    )
-    placed = stage(placed)
-    shards = F.ceil(F.count("*") / SHARD_SIZE).cast("int")
-    # One row per cell, of which there are at most _MAX_CELLS.
-    sizes = F.broadcast(placed.groupBy("cell").agg(shards.alias("shards")))
-    lanes = F.lit(math.ceil(n / LANE_SIZE))
-
-    def search(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if guests.empty or hosts.empty else _closest(guests, hosts, k)
-
-    def plan_visits(shard: pd.DataFrame) -> pd.DataFrame:
-        return _visits(shard, centres, k, slack)
-
-    residents = placed.join(sizes, "cell").withColumn("shard", F.pmod(F.hash("id"), "shards"))
-    visitors = (
-        _grouped(residents, "cell", "shard")
-        .applyInPandas(plan_visits, "id int, vector array<float>, cell int")
-        .join(sizes, "cell")
-        .withColumn("shard", _each_below(F.col("shards")))
-        .withColumn("lane", F.pmod(F.hash("id"), lanes))
-    )
-    piece = ["cell", "shard", "lane"]
-    found = (
-        _grouped(visitors, *piece)
-        .cogroup(_grouped(residents.withColumn("lane", _each_below(lanes)), *piece))
-        .applyInPandas(search, _FOUND_SCHEMA)
-        .where(F.col("id") != F.col("neighbour"))
-    )
+    pairs = candidates(vectors, k, orders, reach, seed).groupBy("id", "neighbour")
+    found = pairs.agg(F.max("similarity").alias("similarity"))
     return top_k(found, ["id"], [F.desc("similarity"), "neighbour"], k)

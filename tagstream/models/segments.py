@@ -1,36 +1,52 @@
 """Segmenting authors by the mix of topics that they post about."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tagstream.models.clustering import k_means
 from tagstream.operators.ordered import with_rank
 from tagstream.operators.tags import post_tags
 from tagstream.sources.storage import stage_counted, stage_measured
 
-# A profile has one dimension per topic; topics beyond this many share dimensions.
-MAX_DIMENSIONS = 256
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. Without Python, only the JSON reader builds one from its stored fields."""
+    stored = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in stored.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def topic_segments(posts: DataFrame, pool: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
-    """``(username, n_uses, segment)``: k-means over each topic's share of an author's tags."""
+    """``(username, n_uses, segment)``: k-means over each topic's share of an author's tags.
+
+    Profiles are sparse vectors with an axis for every topic.
+    """
     curated = pool.where(F.col("topic").isNotNull())
     topics = with_rank(curated.select("topic").distinct(), ["topic"])
     axes, seen = stage_measured(
         curated.join(topics, "topic").select(
-            F.col("tag").alias("hashtag"), ((F.col("rank") - 1) % MAX_DIMENSIONS).alias("axis")
+            F.col("tag").alias("hashtag"), (F.col("rank") - 1).alias("axis")
         ),
-        last_axis=F.zeroifnull(F.max("axis")),
+        n_topics=F.zeroifnull(F.max("axis")) + 1,
     )
-    n_uses = F.count("*")
-    shares = [F.count_if(F.col("axis") == axis) / n_uses for axis in range(seen["last_axis"] + 1)]
+    shares = F.transform("uses.count", lambda count: count / F.col("n_uses"))
+    profile = _sparse_vector(seen["n_topics"], F.col("uses.axis"), shares)
     profiles, n_authors = stage_counted(
         post_tags(posts.where(F.col("username").isNotNull()), "username")
         .join(axes, "hashtag")
+        .groupBy("username", "axis")
+        .count()
         .groupBy("username")
-        .agg(n_uses.alias("n_uses"), F.array(*shares).alias("shares"))
+        .agg(
+            F.sum("count").alias("n_uses"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("uses"),
+        )
+        .select("username", "n_uses", profile.alias("features"))
     )
     if not n_authors:
         return profiles.select("username", "n_uses", F.lit(0).alias("segment"))
-    segmented, _ = k_means(profiles, "shares", "segment", k=k, seed=seed, tol=0.01)
-    return segmented.drop("shares")
+    # The block solver, which Spark would pick, fails if it starts with fewer than k centres.
+    method = KMeans(predictionCol="segment", solver="row", k=k, seed=seed, tol=0.01)
+    return method.fit(profiles).transform(profiles).drop("features")

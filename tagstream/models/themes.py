@@ -1,24 +1,38 @@
-"""Discovering themes in the words of posts, without looking at their tags."""
+"""Discovering themes in the words of posts, without looking at their tags.
 
+The TF-IDF matrix of posts by words is factorised into non-negative themes by alternating least
+squares (Kim and Park, "Nonnegative Matrix Factorization Based on Alternating Nonnegativity
+Constrained Least Squares", 2008). Every post and every word takes part in every round. Both
+factors are tables, and only a matrix of themes by themes passes from one step to the next.
+"""
+
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import constant
+from tagstream.functions.draws import uniform_draw
 from tagstream.functions.text import plain_words
-from tagstream.operators.balance import spread
-from tagstream.sources.storage import checkpoint
+from tagstream.operators.balance import look_up, spread
+from tagstream.operators.ordered import top_k
+from tagstream.sources.storage import stage, stage_counted, stage_measured
+
+# Tasks get the helpers below with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The model holds themes x words numbers and is sent to every task, so its words are limited.
-VOCABULARY_SIZE = 50_000
 LEADING_WORDS = 10
 
-_NEVER_FILLER = 50
-_STEPS = 30
-_POSTS_PER_STEP = 4000
+_SWEEPS = 20
+# A word is named for a theme only if it has this share of the weight of the theme's first word.
+_NOTICEABLE = 0.05
+_RIDGE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -32,52 +46,103 @@ class Themes:
         """``(seq, theme, theme_words, mix)`` with the post's main theme, if it has any."""
         strongest = F.array_max("mix")
         theme = F.when(strongest > F.array_min("mix"), F.array_position("mix", strongest) - 1)
-        words = F.lit(self.leading_words).cast("array<array<string>>")
+        words = constant(self.leading_words, "array<array<string>>")
         return self.mixes.withColumn("theme", theme.cast("int")).select(
             "seq", "theme", words[F.col("theme")].alias("theme_words"), "mix"
         )
 
 
-def _vocabulary(texts: DataFrame, posts_per_theme: float) -> list[str]:
-    """The most used words, without filler: words in over half as many posts as a theme has."""
-    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, max(posts_per_theme / 2, _NEVER_FILLER)))
-    leading = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in leading.collect()]
+@dataclass(frozen=True)
+class _Factor:
+    """A ``key`` and one weight per theme in each row, and the products of the weight columns."""
+
+    rows: DataFrame
+    gram: np.ndarray
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "_Factor":
+        themes = rows.columns[1:]
+        sums = ", ".join(f"sum({min(a, b)} * {max(a, b)})" for a in themes for b in themes)
+        rows, seen = stage_measured(rows, gram=F.expr(f"array({sums})"))
+        return cls(rows, np.reshape(seen["gram"], (len(themes), -1)))
+
+    @property
+    def key(self) -> str:
+        return self.rows.columns[0]
+
+    @property
+    def themes(self) -> list[str]:
+        return self.rows.columns[1:]
+
+
+def _weighted_words(posts: DataFrame) -> DataFrame:
+    """``(seq, word, weight)``, scaled so that each post with words has length 1."""
+    words = spread(posts, "seq").select("seq", F.explode(plain_words("text")).alias("word"))
+    uses = stage(words.groupBy("seq", "word").count())
+    rarity = uses.groupBy("word").agg(F.log((posts.count() + 1) / F.count("*")).alias("rarity"))
+    weight = (1 + F.log("count")) * F.col("rarity")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("seq")))
+    return look_up(uses, rarity, "word").select("seq", "word", (weight / length).alias("weight"))
+
+
+def _solve(gram: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Non-negative least squares for all rows at once, by coordinate descent."""
+    for batch in batches:
+        key, *targets = batch.columns
+        targets = np.array([column.to_numpy() for column in targets])
+        weights = np.maximum(np.linalg.pinv(gram) @ targets, 0)
+        for theme in list(range(len(gram))) * _SWEEPS:
+            step = (targets[theme] - gram[theme] @ weights) / (gram[theme, theme] + _RIDGE)
+            weights[theme] = np.maximum(weights[theme] + step, 0)
+        yield pa.record_batch([key, *weights], names=batch.schema.names)
+
+
+def _refit(entries: DataFrame, known: _Factor, key: str) -> _Factor:
+    """The factor for ``key`` that explains the entries best together with the ``known`` one."""
+    targets = (
+        entries.join(known.rows, known.key)
+        .groupBy(key)
+        .agg(*(F.expr(f"sum(weight * {theme}) AS {theme}") for theme in known.themes))
+    )
+    return _Factor.stored(targets.mapInArrow(partial(_solve, known.gram), targets.schema))
+
+
+def _leading_words(words: _Factor) -> list[list[str]]:
+    weights = words.rows.select("word", F.posexplode(F.array(words.themes)).alias("theme", "w"))
+    best = top_k(weights.where("w > 0"), ["theme"], [F.desc("w"), "word"], LEADING_WORDS)
+    strongest = F.max("w").over(Window.partitionBy("theme"))
+    named = best.withColumn("share", F.col("w") / strongest).where(F.col("share") >= _NOTICEABLE)
+    leading: list[list[str]] = [[] for _ in words.themes]
+    for row in sorted(named.collect(), key=lambda row: row.rank):
+        leading[row.theme].append(row.word)
+    return leading
+
+
+def _mix(words: _Factor) -> Column:
+    """Each theme's share of what the themes explain of a post; null if that is nothing."""
+    sizes = np.sqrt(words.gram.diagonal()).tolist()
+    parts = [F.col(theme) * size for theme, size in zip(words.themes, sizes)]
+    whole = sum(parts)
+    return F.when(whole > 0, F.array([part / whole for part in parts]))
 
 
-def discover_themes(posts: DataFrame, k: int = 10, seed: int = 42) -> Themes:
-    """Fit ``k`` themes by online latent Dirichlet allocation, in at least one pass over the posts.
+def discover_themes(posts: DataFrame, k: int = 10, rounds: int = 6, seed: int = 42) -> Themes:
+    """Fit ``k`` themes in so many ``rounds`` over all words of all posts.
 
-    A post without any telling word gets an even mix.
+    Common words weigh less but are never left out. A post that no theme explains gets an even mix.
     """
-    texts = spread(posts, "seq").select("seq", plain_words("text").alias("words"))
-    n_posts = posts.count()
     even_mix = F.array_repeat(F.lit(1 / k), k)
-    vocabulary = _vocabulary(texts, n_posts / k)
-    if not vocabulary:
+    entries, n_entries = stage_counted(_weighted_words(posts))
+    if not n_entries:
         return Themes([[] for _ in range(k)], posts.select("seq", even_mix.alias("mix")))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = checkpoint(counter.transform(texts).drop("words"))
-    model = LDA(
-        k=k,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(max(_POSTS_PER_STEP / n_posts, 1 / _STEPS), 1.0),
-        learningOffset=1.0,
-        docConcentration=[0.5],
-        topicConcentration=0.3,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    leading_words = [
-        [vocabulary[index] for index in theme.termIndices]
-        for theme in sorted(model.describeTopics(LEADING_WORDS).collect())
-    ]
-    mix = F.col("mix")
-    mixes = (
-        model.transform(documents)
-        .select("seq", vector_to_array("topicDistribution").alias("mix"))
-        .withColumn("mix", F.when(F.array_max(mix) > 0, mix).otherwise(even_mix))
+    drawn = uniform_draw("seq", seed, 0, k - 1)
+    dealt = ((drawn == theme).cast("double").alias(f"theme_{theme}") for theme in range(k))
+    texts = _Factor.stored(posts.select("seq", *dealt))
+    for _ in range(rounds):
+        words = _refit(entries, texts, "word")
+        texts = _refit(entries, words, "seq")
+    mixes = posts.select("seq").join(texts.rows, "seq", "left")
+    return Themes(
+        _leading_words(words), mixes.select("seq", F.coalesce(_mix(words), even_mix).alias("mix"))
     )
-    return Themes(leading_words, mixes)

@@ -136,6 +136,22 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
     assert ann == cy != bob
 
 
+def test_hundreds_of_topics_stay_apart(spark, tmp_path):
+    pool = [(f"tag{n}", f"topic{n:03}") for n in range(300)]
+    posts = [{"username": f"user{n:03}", "hashtags": [f"tag{n}"]} for n in (0, 1, 256, 257)]
+    data_dir = write_tables(tmp_path, posts=posts, tag_pool=pool)
+    assert len({row[2] for row in rows(learning.cluster_users_by_topic(spark, data_dir))}) == 4
+
+
+def test_old_posts_count_for_the_forecast(spark, tmp_path):
+    def posts_on(age, tag):
+        return [{"created_at": f"{CUT_OFF - timedelta(age)}T00:00:00", "hashtags": [tag]}] * 20
+
+    posts = [post for age in range(29, 99) for post in posts_on(age, "old")] + posts_on(28, "new")
+    data_dir = write_tables(tmp_path, posts=posts, tag_pool=[("old", None)])
+    assert {row[2] for row in rows(learning.forecast_tag_volume(spark, data_dir))} <= {18, 19}
+
+
 def test_forecasts(spark, data_dir, sample_dir):
     volumes = Counter((tag, day_of(p)) for p in stored(data_dir, "posts") for tag in tags_of(p))
     tags = sorted(row["tag"] for row in stored(data_dir, "tag_pool"))
@@ -175,19 +191,33 @@ def test_tag_vectors(spark, data_dir, sample_dir):
         assert fmean(topics[a] == topics[b] for a, b in pairs if a in topics and b in topics) > 0.7
 
 
-def test_neighbours_are_those_of_a_full_comparison(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_SIZE", 40)
-    monkeypatch.setattr(neighbours, "LANE_SIZE", 300)
+def clustered_vectors(spark, n):
+    """Unit vectors around twenty centres, a third of them equal, as an array and as a table."""
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(8, 6))[draw.integers(8, size=600)] + draw.normal(0, 0.4, (600, 6))
-    points[:200] = points[0]
+    points = draw.normal(size=(20, 24))[draw.integers(20, size=n)] + draw.normal(0, 0.6, (n, 24))
+    points[: n // 3] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = frame(spark, list(enumerate(points.tolist())), "id int, vector array<float>")
-    found = rows(neighbours.nearest_neighbours(vectors, 4).select("id", "rank", "neighbour"))
+    return points, frame(spark, list(enumerate(points.tolist())), "id int, vector array<float>")
+
 
-    similarity = points @ points.T - 9 * np.eye(600)
-    achieved = np.reshape([similarity[one, other] for one, _, other in found], (600, 4))
-    assert np.allclose(achieved, -np.sort(-similarity)[:, :4], atol=1e-5)
+def test_nine_in_ten_neighbours_are_those_of_a_full_comparison(spark):
+    points, vectors = clustered_vectors(spark, 40_000)
+    found = neighbours.nearest_neighbours(vectors, 5).toArrow().sort_by("id")
+    achieved = found["neighbour"].to_numpy().reshape(-1, 5)
+    recalls = []
+    for one in [0, *range(20_000, 40_000, 50)]:
+        similarity = points @ points[one]
+        assert one not in achieved[one]
+        recalls.append(np.mean(similarity[achieved[one]] >= np.sort(similarity)[-6] - 1e-6))
+    assert recalls[0] == 1 and fmean(recalls) >= 0.9
+
+
+def test_comparisons_grow_in_proportion_to_the_vectors(spark):
+    few, many = (
+        neighbours.candidates(clustered_vectors(spark, n)[1], 1).groupBy().sum("n_compared").first()
+        for n in (3000, 12_000)
+    )
+    assert many[0] < 4.5 * few[0]
 
 
 def test_every_post_gets_a_mix_of_themes(spark, data_dir):
@@ -206,3 +236,20 @@ def test_planted_themes_are_found(spark):
     initials = ["".join({word[0] for word in words}) for words in themes.leading_words]
     assert sorted(initials) == ["x", "y", "z"]
     assert fmean(words[0][0] == "xyz"[n % 3] for n, _, words, _ in rows(themes.by_post())) > 0.95
+
+
+def test_themes_of_common_words_are_found_with_the_default_number_of_themes(spark):
+    pick = random.Random(0)
+    texts = [" ".join(f"{'xyz'[n % 3]}{pick.randrange(30)}" for _ in range(9)) for n in range(3000)]
+    themes = discover_themes(frame(spark, list(enumerate(texts)), "seq long, text string"))
+    for n, _, words, _ in rows(themes.by_post()):
+        assert {word[0] for word in words} == {"xyz"[n % 3]}
+
+
+def test_a_theme_whose_words_are_rarer_than_fifty_thousand_others_is_found(spark):
+    pick, filler = random.Random(0), [f"f{n}" for n in range(51_000)]
+    words = [word for _ in range(7) for word in pick.sample(filler, len(filler))]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)]
+    texts += [" ".join(f"rare{n}" for n in range(30))] * 6
+    themes = discover_themes(frame(spark, list(enumerate(texts)), "seq long, text string"))
+    assert ["rare"] * 10 in [[word[:4] for word in words] for words in themes.leading_words]
