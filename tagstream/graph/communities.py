@@ -5,6 +5,7 @@ See Blondel et al., "Fast unfolding of communities in large networks", 2008, and
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tagstream.sources.storage import stage, stage_measured
 
 # Moves that are good one by one can spoil each other, so after the first sweep only some are made.
 _MOVING_SHARE = 0.7
-_MAX_SWEEPS = 30
+_DRAWS = 1000
 _NOISE = 1e-12
 
 
@@ -66,7 +67,7 @@ def _moved(members: DataFrame, moves: Column) -> DataFrame:
 
 def _random_moves(now: _Assessment, share: float, seed: int) -> DataFrame:
     """A ``share`` of the nodes move, and always the keenest, whose move alone is sure to help."""
-    is_drawn = uniform_draw("node", seed, 0, 999) < 1000 * share
+    is_drawn = uniform_draw("node", seed, 1, _DRAWS) <= _DRAWS * share
     return _moved(now.members, is_drawn | (F.col("node") == now.keenest_node))
 
 
@@ -112,15 +113,18 @@ class _Louvain:
     def improve(self, arcs: DataFrame, now: _Assessment) -> _Assessment:
         """Sweep until little is left to gain. A harmful sweep is tried again with fewer moves."""
         share = _MOVING_SHARE
-        for sweep in range(_MAX_SWEEPS):
+        for sweep in count():
             if not self.matters(now.possible_gain, now):
                 break
             members = _random_moves(now, share, sweep) if sweep else self._first_moves(now)
             tried = self.assess(arcs, members)
             if tried.modularity > now.modularity + _NOISE:
-                now = tried
-            else:
+                now, share = tried, min(1.5 * share, _MOVING_SHARE)
+            elif _DRAWS * share >= 1:
                 share /= 2
+            else:
+                # Even the best single move gains no more than rounding noise.
+                break
         return now
 
     def _first_moves(self, alone: _Assessment) -> DataFrame:
