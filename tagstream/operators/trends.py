@@ -7,6 +7,7 @@ from tagstream.functions.columns import pinned
 from tagstream.functions.times import parse_day
 from tagstream.operators.ordered import top_k
 from tagstream.operators.tags import by_count, post_tags, tag_counts
+from tagstream.session import shuffle_width
 from tagstream.sources.storage import stage
 
 WEEK = 7
@@ -42,8 +43,12 @@ def daily_leaders(posts: DataFrame, places: int = 10) -> DataFrame:
         .join(day_before, ["post_day", "tag"])
         .select("post_day", "rank", F.col("standing").alias("own"))
     )
+    # There are few days, so each is dealt into lanes that all get a copy of its leaders.
+    n_lanes = shuffle_width(posts.sparkSession)
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
     earlier_ranks = (
-        day_before.join(earlier_standings, "post_day")
+        day_before.withColumn("lane", F.pmod(F.hash("tag"), n_lanes))
+        .join(earlier_standings.withColumn("lane", every_lane), ["post_day", "lane"])
         .groupBy("post_day", "rank")
         .agg(F.count_if(F.col("standing") <= F.col("own")).alias("previous_rank"))
     )
