@@ -57,10 +57,10 @@ def _reaching_arrivals(sliced: DataFrame, passing: DataFrame) -> DataFrame:
 class Milestones(TableConsumer):
     """Alerts at the arrival with which a tag's running count reaches 10, 100, 1000 and so on.
 
-    Micro-batches must follow ``arrival_no``. Spark's state keeps the running counts, and counting
-    a micro-batch in slices of arrivals shows in which slice a tag passes a milestone. Only those
-    stretches are put in order, where a per-key stateful function would pull a hot tag through
-    one task.
+    Micro-batches must follow ``arrival_no``, and one that steps back fails the query. Spark's
+    state keeps the running counts, and counting a micro-batch in slices of arrivals shows in which
+    slice a tag passes a milestone. Only those stretches are put in order, where a per-key stateful
+    function would pull a hot tag through one task.
     """
 
     schema = "hashtag string, milestone long, arrival_no long, received_at timestamp"
@@ -73,6 +73,7 @@ class Milestones(TableConsumer):
     def upsert(self, batch: DataFrame, epoch: int) -> None:
         is_total = F.col("total").isNotNull()
         with cached(batch):
+            self._check_order(batch, epoch)
             sliced = with_even_slices(batch.where(~is_total), "arrival_no")
             totals = batch.where(is_total).select("hashtag", "total")
             with cached(_passing_stretches(sliced, totals)) as passing:
@@ -83,6 +84,19 @@ class Milestones(TableConsumer):
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _check_order(self, batch: DataFrame, epoch: int) -> None:
+        """Store the highest arrival up to ``epoch``, unless the batch goes below the one before."""
+        spark, folder = batch.sparkSession, f"{self.output}/reached/epoch="
+        before = storage.read_or_empty(spark, f"{folder}{epoch - 1}", "reached long")
+        both = batch.select("arrival_no").unionByName(before, allowMissingColumns=True)
+        lowest, reached, highest = both.agg(
+            F.min("arrival_no"), F.max("reached"), F.max(F.coalesce("arrival_no", "reached"))
+        ).first()
+        if None not in (lowest, reached) and lowest < reached:
+            raise ValueError(f"arrivals are out of order: {lowest} came after {reached}")
+        mark = storage.one_row(spark, reached=F.lit(highest).cast("long"))
+        storage.save(mark, f"{folder}{epoch}")
+
 
 @dataclass(frozen=True)
 class HeavyTags(Consumer):

@@ -92,22 +92,27 @@ class DedupedCounts(TableConsumer):
 
     ``dropDuplicates`` would keep an arbitrary row of a micro-batch and send every copy of a hot
     id to one task. An aggregate picks the lowest arrival, and does so before the shuffle too. Its
-    state remembers each id for good, since a resend may come at any time.
+    state remembers each id for good, since a resend may come at any time. If a post's first
+    arrival turns up after a later one has been counted, the query fails rather than miscount.
     """
 
     schema = "hashtag string, count long"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream ``current_timestamp`` names the micro-batch, and is the same on a repeat.
+        as_counted = F.min(F.struct("batch_time", "arrival_no"))
         posts = (
             stream.withColumn("batch_time", F.current_timestamp())
             .groupBy("id", F.when(F.col("id").isNull(), F.col("arrival_no")).alias("no_id"))
             .agg(
                 F.min_by("hashtags", "arrival_no").alias("hashtags"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                (as_counted["batch_time"] == F.max("batch_time")).alias("is_new"),
+                (as_counted["arrival_no"] > F.min("arrival_no")).alias("is_overtaken"),
             )
         )
-        return posts.where("is_new").select("hashtags")
+        problem = F.concat(F.lit("arrivals are out of order for post "), "id")
+        is_new = F.when(F.col("is_overtaken"), F.raise_error(problem)).otherwise(F.col("is_new"))
+        return posts.where(is_new).select("hashtags")
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
         self.table.write(tag_counts(batch), epoch)

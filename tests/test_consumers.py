@@ -1,6 +1,7 @@
 """Consumers give the same results however their input is split, and after a crash."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagstream.operators.pool import TagPool
@@ -56,6 +57,16 @@ def test_any_split_in_order_of_arrival(spark, odd_dir, kind, statement):
     assert_matches_sql(consumer.result(spark), odd_dir, statement)
 
 
+@pytest.mark.parametrize("kind", [DedupedCounts, Milestones])
+def test_arrivals_out_of_order_fail_the_consumers_that_depend_on_it(spark, kind):
+    records = [{"arrival_no": n, "id": "1", "hashtags": [f"tag{n}"] * 10} for n in (1, 2, 9)]
+    consumer = kind.in_scratch(spark)
+    deliveries = replay(frame(spark, records, "received_posts"), -F.col("arrival_no"))
+    consumer.drain(next(deliveries))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        consumer.drain(next(deliveries))
+
+
 def test_topic_engagement_with_a_joined_pool(spark, odd_dir):
     pool = TagPool(read_table(spark, odd_dir, "tag_pool"), inline_tags=0)
     consumer = TopicEngagement.in_scratch(spark, pool=pool)
