@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstream.functions.times import report_label
 from tagstream.operators.enrich import BATCH_SIZE, Batching, Clock
 from tagstream.plans.catalog import all_jobs
-from tagstream.schemas import COMMIT_SCHEMA
 from tagstream.session import get_session
-from tagstream.sources import json_files, storage
+from tagstream.sources import json_files
+from tagstream.sources.commit_log import CommitLog
 from tagstream.sources.post_table import PostTable
 from tagstream.sources.quarantine import store_screened
 from tagstream.sources.synthetic import DEFAULT_TAGS, generated_usage, synthetic_posts
 from tagstream.sources.topics import INTAKE_LIMIT, Start, open_topic
 from tagstream.streaming.catalog import CONSUMERS, open_consumer
 from tagstream.streaming.end_to_end import publish_and_count
-from tagstream.streaming.producer import WAVE_BATCHES, Producer
-from tagstream.streaming.snapshots import GroupReport, RankedCounts, with_heartbeat
+from tagstream.streaming.positions import GroupReport
+from tagstream.streaming.producer import WAVE_TIME, Producer
+from tagstream.streaming.snapshots import RankedCounts, with_heartbeat
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -42,7 +43,8 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Producer, DataFrame]:
     clock = Clock(args.start, timedelta(seconds=args.step)) if args.start else None
     batching = Batching.growing(args.batch_size, args.growth)
-    producer = Producer(open_topic(args.topic), args.output, clock, batching, args.wave)
+    pace = {"wave_time": timedelta(seconds=args.wave_seconds), "retries": args.retries}
+    producer = Producer(open_topic(args.topic), args.output, clock, batching, **pace)
     if args.format == "lines":
         loaded = json_files.load_post_lines(spark, args.input, args.output)
         posts = loaded.posts
@@ -57,8 +59,10 @@ def _producer_input(spark: SparkSession, args: argparse.Namespace) -> tuple[Prod
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a dataset to a topic in stamped batches. The same command resumes a broken run."""
     producer, posts = _producer_input(spark, args)
-    producer.send(posts)
-    _show("Final statistics", producer.statistics(spark).orderBy("run_id"), args.show)
+    try:
+        producer.send(posts)
+    finally:
+        _show("Final statistics", producer.statistics(spark).orderBy("run_id"), args.show)
 
 
 def count(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,9 +77,9 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
 
     topic = open_topic(args.topic)
     if args.group:
-        counter = GroupReport(args.output, args.checkpoint, group=args.group, on_snapshot=show)
-        commits = storage.read_or_empty(spark, args.commits, COMMIT_SCHEMA)
-        messages = counter.resume(topic, commits, args.limit)
+        membership = {"group": args.group, "commits": CommitLog(args.commits)}
+        counter = GroupReport(args.output, args.checkpoint, on_snapshot=show, **membership)
+        messages = counter.resume(spark, topic, args.limit)
     else:
         counter = RankedCounts(args.output, args.checkpoint, on_snapshot=show)
         messages = counter.subscribe(spark, topic, args.start, args.limit)
@@ -133,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     a_time = {"type": datetime.fromisoformat}
     a_topic = {"required": True, "help": "kafka://host:port/name, or a folder that stands in"}
+    a_wave = {"type": float, "default": WAVE_TIME.total_seconds()}
     a_limit = {"type": int, "default": INTAKE_LIMIT, "help": "messages per micro-batch"}
 
     def options_of(command: Command) -> Callable[..., argparse.Action]:
@@ -160,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
         option("--growth", type=float, default=1.0, help="factor from one batch size to the next")
         option("--start", **a_time, help="stamp the batches from this time, not by the clock")
         option("--step", type=float, default=1.25, help="seconds per batch after --start")
-        option("--wave", type=int, default=WAVE_BATCHES, help="batches to send and log together")
+        option("--wave-seconds", **a_wave, help="how much work to send and log together")
+        option("--retries", type=int, default=3, help="failures in a row that do not end the run")
         if command is verify:
             option("--limit", **a_limit)
 
@@ -173,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--drain", action="store_true", help="count what has arrived, then stop")
     option("--heartbeat", action="store_true", help="report when idle too; fixed per checkpoint")
     option("--group", help="start at this consumer group's offsets, and write its new ones")
-    option("--commits", help="a Parquet table of committed offsets; needed with --group")
+    option("--commits", help="the folder in which groups keep their offsets; needed with --group")
 
     option = options_of(follow)
     option("consumer", choices=CONSUMERS)

@@ -1,21 +1,25 @@
 """What the producer does to posts: cut them into send batches, stamp them and add engagement."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import ColumnOrName, as_column, int_div
+from tagstream.functions.columns import ColumnOrName, as_column, constant, int_div
 from tagstream.functions.times import epoch_label, epoch_micros, iso_label
 
 # Send batches: the usual size, the factor by which growing batches grow, and where they stop.
 BATCH_SIZE = 1000
 BATCH_GROWTH = 1.5
 MAX_BATCH_SIZE = 50_000
+# Batches that grow by the clock keep each size this long.
+GROWTH_INTERVAL = timedelta(seconds=30)
 
 # Engagement: a post's position adds to its likes and retweets in these cycles; the score's scale.
 LIKES_CYCLE = 100
@@ -25,7 +29,7 @@ VIRAL_SCALE = 1000
 
 @dataclass(frozen=True)
 class Clock:
-    """Stamps batch ``n`` with ``start + n * step``, so a resent batch is the same as before."""
+    """Stamps the ``n``-th batch that is sent with ``start + n * step``, which is repeatable."""
 
     start: datetime
     step: timedelta = timedelta(seconds=1.25)
@@ -56,6 +60,12 @@ class Batching:
             sizes.append(grown)
         return cls(tuple(sizes))
 
+    def paced(self, clock: Clock, interval: timedelta = GROWTH_INTERVAL) -> Self:
+        """The same sizes, each kept for an ``interval`` of the clock instead of for one batch."""
+        n_batches = math.ceil((len(self.sizes) - 1) * interval / clock.step)
+        earlier = (self.sizes[number * clock.step // interval] for number in range(n_batches))
+        return type(self)((*earlier, self.sizes[-1]))
+
     def start(self, batch_no: int) -> int:
         """How many posts come before a batch."""
         repeats = max(batch_no - len(self.sizes), 0)
@@ -65,6 +75,12 @@ class Batching:
         """How many batches it takes to send that many posts."""
         return bisect_left(range(n_posts), n_posts, key=self.start)
 
+    def start_of(self, batch_no: Column) -> Column:
+        """:meth:`start` for a column of batch numbers."""
+        listed = F.least(batch_no, F.lit(len(self.sizes)))
+        starts = constant([0, *accumulate(self.sizes)], "array<long>")
+        return F.get(starts, listed.cast("int")) + (batch_no - listed) * self.sizes[-1]
+
 
 def batch_position(
     posts: DataFrame, index: str = "index", batching: Batching = Batching()

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.times import instant
+from tagstream.functions.columns import total
+from tagstream.functions.times import instant, next_tick
 from tagstream.operators.ordered import fixed_slices, with_running
 from tagstream.operators.tags import explode_tags, message_tags
 from tagstream.sources.storage import stage
@@ -115,3 +116,22 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.col("below.appended_at").alias("time_before"),
         F.col("appended_at").alias("time_after"),
     )
+
+
+def partition_loads(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes per tick, and as skew their ratio to an even share.
+
+    The even share counts every partition of the topic, also those that are idle in that tick.
+    """
+    loads = stage(
+        messages.groupBy(next_tick("appended_at").alias("tick"), "partition_id").agg(
+            F.count("*").alias("n_messages"), total(F.octet_length("value")).alias("n_bytes")
+        )
+    )
+    n_partitions = loads.select("partition_id").distinct().count()
+
+    def skew(load: str) -> Column:
+        of_all = F.sum(load).over(Window.partitionBy("tick"))
+        return F.try_divide(n_partitions * F.col(load), of_all)
+
+    return loads.withColumns({"message_skew": skew("n_messages"), "byte_skew": skew("n_bytes")})

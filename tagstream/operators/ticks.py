@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import int_div, total
 from tagstream.functions.times import next_tick
+from tagstream.operators.balance import look_up
 from tagstream.operators.metrics import with_total_by_tick
-from tagstream.operators.ordered import top_k
+from tagstream.operators.ordered import top_k, with_rank
 from tagstream.operators.tags import by_count, explode_tags, tag_counts
 from tagstream.sources.storage import stage, stage_counted
 
@@ -58,6 +59,19 @@ def _running_leaders(counts: DataFrame, steps: int, places: int) -> DataFrame:
     return _leaders(counts.withColumn("step", F.explode(F.sequence("step", block_end))), places)
 
 
+def _numbered_ticks(received: DataFrame) -> tuple[DataFrame, int]:
+    """``(tick, step)`` for the ticks with arrivals, counted from 0, and how many they are."""
+    numbered = with_total_by_tick(_with_tick(received).select("tick").distinct(), "step", F.lit(1))
+    return stage_counted(numbered.withColumn("step", F.col("step") - 1))
+
+
+def _count_changes(received: DataFrame) -> DataFrame:
+    """Each tag's running ``count`` at the ticks in which it occurs."""
+    # After counting, even the hottest tag has only one row per tick.
+    so_far = Window.partitionBy("hashtag").orderBy("tick")
+    return tag_counts(_with_tick(received), "tick").withColumn("count", F.sum("count").over(so_far))
+
+
 def tick_leaderboards(received: DataFrame, places: int = 10) -> DataFrame:
     """The leading running counts at every tick with arrivals.
 
@@ -65,15 +79,37 @@ def tick_leaderboards(received: DataFrame, places: int = 10) -> DataFrame:
     when it last changed. That leaves ``places`` candidates per tick, and no table of all ticks by
     all tags is ever built.
     """
-    rows = _with_tick(received)
-    numbered = with_total_by_tick(rows.select("tick").distinct(), "step", F.lit(1))
-    ticks, steps = stage_counted(numbered.withColumn("step", F.col("step") - 1))
-    # After counting, even the hottest tag has only one row per tick.
-    so_far = Window.partitionBy("hashtag").orderBy("tick")
-    changes = tag_counts(rows, "tick").withColumn("count", F.sum("count").over(so_far))
+    ticks, steps = _numbered_ticks(received)
+    changes = _count_changes(received)
     candidates = top_k(changes, ["tick"], by_count(), places).join(ticks, "tick").drop("tick")
     return (
         _running_leaders(stage(candidates), steps, places)
         .join(ticks, "step")
         .select("tick", "rank", "hashtag", "count")
     )
+
+
+def rank_changes(received: DataFrame) -> DataFrame:
+    """The tags that are new in each tick's snapshot, or have another rank than in the one before.
+
+    One tag that climbs moves all that it passes, so the result itself can be as large as ticks
+    times tags. All snapshots are ranked in one parallel sort, and none by a single task.
+    """
+    ticks, steps = _numbered_ticks(received)
+    by_tag = Window.partitionBy("hashtag").orderBy("step")
+    snapshots = (
+        _count_changes(received)
+        .join(ticks, "tick")
+        .withColumn("until", F.lead("step", default=steps).over(by_tag) - 1)
+        .select(F.explode(F.sequence("step", "until")).alias("step"), "hashtag", "count")
+    )
+    placed = with_rank(snapshots, ["step", *by_count()], "place")
+    openings = placed.groupBy("step").agg(F.min("place").alias("opening")).join(ticks, "step")
+    return (
+        look_up(placed, openings, "step")
+        .withColumn("rank", F.col("place") - F.col("opening") + 1)
+        .withColumn("previous_rank", F.lag("rank").over(by_tag))
+        .withColumn("previous_count", F.lag("count", default=0).over(by_tag))
+        .where(~F.col("rank").eqNullSafe(F.col("previous_rank")))
+        .select("tick", "rank", "hashtag", "count", "previous_rank", "previous_count")
+    )

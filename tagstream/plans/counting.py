@@ -1,38 +1,52 @@
 """Jobs that run the hashtag counters over the stored topic."""
 
-import time
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tagstream.functions.times import instant
+from tagstream.operators.offsets import end_offsets, group_positions
 from tagstream.operators.tags import REPORT_LIMIT, tag_labels
 from tagstream.plans import sql_parts as sql
 from tagstream.plans.topic import SINGLE_GROUP
-from tagstream.sources.replay import backlog_topic, in_order
+from tagstream.sources.commit_log import CommitLog
+from tagstream.sources.replay import in_order, scratch_topic
+from tagstream.sources.storage import scratch_folder, stage
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import FolderTopic
-from tagstream.streaming.snapshots import GroupReport, RankedCounts, with_heartbeat
+from tagstream.streaming.positions import GroupReport, PositionedCounts
+from tagstream.streaming.snapshots import RankedCounts, with_heartbeat
 
 # When the counter is restarted, and when the late subscriber joins.
 HANDOVER = datetime(2024, 2, 2, tzinfo=timezone.utc)
+# How far the topic has grown when a consumer group first resumes.
+FIRST_RESUME = datetime(2024, 2, 2, 0, 4, tzinfo=timezone.utc)
+# The consumer group whose backlog is worked off.
+AUDIT_GROUP = "audit_reader"
 
 _BEFORE_HANDOVER = f"appended_at < TIMESTAMPTZ '{HANDOVER.isoformat()}'"
 
 
-def _filled_topic(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, int]:
-    messages = read_table(spark, data_dir, "topic_messages")
-    topic, limit = backlog_topic(spark, messages.count())
-    topic.append(messages)
-    return topic, limit
+def _filled_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    topic = scratch_topic(spark)
+    topic.append(read_table(spark, data_dir, "topic_messages"))
+    return topic
+
+
+def _filled_commit_log(spark: SparkSession, data_dir: str) -> CommitLog:
+    commits = CommitLog(scratch_folder(spark, "commits"))
+    commits.append(read_table(spark, data_dir, "offset_commits"))
+    return commits
 
 
 def _counted_from_start(spark: SparkSession, data_dir: str) -> RankedCounts:
-    topic, limit = _filled_topic(spark, data_dir)
     counter = RankedCounts.in_scratch(spark)
-    counter.drain(counter.subscribe(spark, topic, "earliest", limit))
+    counter.drain(counter.subscribe(spark, _filled_topic(spark, data_dir), "earliest"))
     return counter
 
 
@@ -52,12 +66,12 @@ def stream_snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer at the handover and restart it: each tag's count then and in the end."""
     messages = read_table(spark, data_dir, "topic_messages")
-    topic, limit = backlog_topic(spark, messages.count())
+    topic = scratch_topic(spark)
     counter = RankedCounts.in_scratch(spark, ranks=None)
 
     def run_with(arrivals: DataFrame) -> DataFrame:
         topic.append(arrivals)
-        counter.drain(counter.subscribe(spark, topic, "earliest", limit))
+        counter.drain(counter.subscribe(spark, topic, "earliest"))
         return counter.result(spark).drop("rank")
 
     is_early = F.col("appended_at") < instant(HANDOVER)
@@ -76,9 +90,8 @@ FROM {sql.MESSAGE_TAGS} GROUP BY hashtag
 
 def stream_counts_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe where the topic ended at the handover, and count only what comes after."""
-    topic, limit = _filled_topic(spark, data_dir)
     counter = RankedCounts.in_scratch(spark, ranks=None)
-    counter.drain(counter.subscribe(spark, topic, HANDOVER, limit))
+    counter.drain(counter.subscribe(spark, _filled_topic(spark, data_dir), HANDOVER))
     return counter.result(spark)
 
 
@@ -95,9 +108,9 @@ occurrences AS (
 
 def stream_report_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from a group's committed offsets with empty counts, and report a line per tag."""
-    topic, limit = _filled_topic(spark, data_dir)
-    counter = GroupReport.in_scratch(spark, group=SINGLE_GROUP)
-    counter.drain(counter.resume(topic, read_table(spark, data_dir, "offset_commits"), limit))
+    commits = _filled_commit_log(spark, data_dir)
+    counter = GroupReport.in_scratch(spark, group=SINGLE_GROUP, commits=commits)
+    counter.drain(counter.resume(spark, _filled_topic(spark, data_dir)))
     return tag_labels(counter.result(spark)).drop("label")
 
 
@@ -109,31 +122,109 @@ SELECT *, '#' || hashtag || ': ' || count AS line FROM ({sql.ranked("occurrences
 """
 
 
-def _await_batch_after(query: StreamingQuery, moment: float) -> None:
-    """Wait for a micro-batch that began after ``moment`` to end; raises if the query fails."""
+def stream_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a consumer group three times on its own commits: each run's positions per partition.
+
+    The first two runs see the topic as it was at ``FIRST_RESUME``, and the third sees all of it.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    placed = messages.join(stage(end_offsets(messages, before=FIRST_RESUME)), "partition_id")
+    topic, commits = scratch_topic(spark), _filled_commit_log(spark, data_dir)
+
+    def run(number: int) -> DataFrame:
+        counter = GroupReport.in_scratch(spark, group=SINGLE_GROUP, commits=commits)
+        counter.drain(counter.resume(spark, topic))
+        return counter.positions(spark).select(F.lit(number).alias("run_no"), "*")
+
+    topic.append(placed.where("msg_offset < next_offset"))
+    early_runs = [run(1), run(2)]
+    topic.append(placed.where("msg_offset >= next_offset"))
+    return reduce(DataFrame.union, [*early_runs, run(3)])
+
+
+GROUP_RUNS_SQL = f"""
+WITH ends AS (
+    SELECT partition_id, max(msg_offset) + 1 AS last_end,
+           max(msg_offset) FILTER (appended_at < '{FIRST_RESUME.isoformat()}') + 1 AS early_end
+    FROM topic_messages GROUP BY partition_id),
+stops AS (
+    SELECT partition_id, coalesce(next_offset, early_end) AS opening,
+           greatest(opening, early_end) AS middle, greatest(middle, last_end) AS closing
+    FROM ends FULL JOIN (FROM {sql.POSITIONS} WHERE group_id = '{SINGLE_GROUP}')
+    USING (partition_id)),
+runs(run_no, part, start_offset, next_offset) AS (
+    SELECT 1, partition_id, opening, middle FROM stops
+    UNION ALL SELECT 2, partition_id, middle, middle FROM stops
+    UNION ALL SELECT 3, partition_id, coalesce(middle, closing), closing FROM stops)
+SELECT run_no, part AS partition_id, start_offset, count(msg_offset) AS n_messages,
+       CAST(coalesce(sum(len({sql.JSON_TAGS})), 0) AS BIGINT) AS n_tag_uses, next_offset
+FROM runs LEFT JOIN {sql.MESSAGES}
+ON partition_id = part AND msg_offset >= start_offset AND msg_offset < next_offset
+WHERE start_offset IS NOT NULL GROUP BY run_no, part, start_offset, next_offset
+"""
+
+
+def stream_intake_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off a group's backlog, and tell what each micro-batch took from each partition."""
+    committed = group_positions(read_table(spark, data_dir, "offset_commits"), AUDIT_GROUP)
+    starts = (
+        read_table(spark, data_dir, "topic_messages")
+        .groupBy("partition_id")
+        .agg(F.min("msg_offset").alias("lowest"))
+        .join(committed, "partition_id", "left")
+        .withColumn("next_offset", F.coalesce("next_offset", "lowest"))
+    )
+    counter = PositionedCounts.in_scratch(spark)
+    counter.drain(counter.subscribe(spark, _filled_topic(spark, data_dir), starts))
+    by_epoch = F.sort_array(F.collect_list(F.struct("epoch", "n_messages")))
+    taken = counter.intake_log(spark).groupBy("partition_id").agg(by_epoch.alias("taken"))
+    return (
+        counter.positions(spark)
+        .join(taken, "partition_id", "left")
+        .withColumn("batch_counts", F.coalesce("taken.n_messages", F.array()))
+        .drop("n_tag_uses", "taken")
+    )
+
+
+BACKLOG_POSITIONS_SQL = f"""
+WITH starts AS (
+    SELECT partition_id, coalesce(max(next_offset), min(msg_offset)) AS start_offset
+    FROM topic_messages LEFT JOIN (FROM {sql.POSITIONS} WHERE group_id = '{AUDIT_GROUP}')
+    USING (partition_id) GROUP BY partition_id)
+SELECT partition_id, start_offset, count(*) FILTER (msg_offset >= start_offset) AS n_messages,
+       greatest(start_offset, max(msg_offset) + 1) AS next_offset
+FROM starts JOIN topic_messages USING (partition_id) GROUP BY partition_id, start_offset
+"""
+
+
+def _await_batch(query: StreamingQuery, accepts: Callable[[StreamingQueryProgress], bool]) -> None:
+    """Wait for the end of a micro-batch that ``accepts`` agrees to; raises if the query fails."""
     while not query.awaitTermination(0.1):
-        progress = query.lastProgress
-        if progress and datetime.fromisoformat(progress["timestamp"]).timestamp() > moment:
-            if "addBatch" in progress["durationMs"]:
-                return
+        batch = query.lastProgress
+        if batch and "addBatch" in batch.durationMs and accepts(batch):
+            return
+
+
+def _found_nothing_after(moment: datetime, batch: StreamingQueryProgress) -> bool:
+    """Whether a micro-batch began after ``moment`` and found its first source used up."""
+    return datetime.fromisoformat(batch.timestamp) > moment and not batch.sources[0].numInputRows
 
 
 def live_tick_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer on the wall clock while the messages arrive, and return all its reports.
 
-    The consumer is stopped after the first report that covers the last message.
+    The consumer is stopped at the first tick at which it has caught up with the last message.
     """
     messages = read_table(spark, data_dir, "topic_messages")
-    topic, _ = backlog_topic(spark, messages.count())
+    topic, counter = scratch_topic(spark), RankedCounts.in_scratch(spark)
     first_half, *later = in_order(messages, F.unix_micros("appended_at"), parts=2)
     topic.append(first_half)
-    counter = RankedCounts.in_scratch(spark)
-    query = counter.start(with_heartbeat(counter.subscribe(spark, topic, "earliest", limit=None)))
+    query = counter.start(with_heartbeat(counter.subscribe(spark, topic, "earliest")))
     try:
-        _await_batch_after(query, 0)
+        _await_batch(query, lambda batch: True)
         for arrivals in later:
             topic.append(arrivals)
-            _await_batch_after(query, time.time())
+        _await_batch(query, partial(_found_nothing_after, datetime.now(timezone.utc)))
     finally:
         query.stop()
     return counter.reports(spark)

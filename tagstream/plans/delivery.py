@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tagstream.operators import audits, metrics, ticks
 from tagstream.operators.tags import compare_counts, rank_by_name, tag_counts
 from tagstream.plans import sql_parts as sql
-from tagstream.sources.storage import stage
+from tagstream.sources.replay import scratch_topic
+from tagstream.sources.storage import scratch_folder, stage
 from tagstream.sources.tables import read_table
+from tagstream.streaming.producer import Producer
+from tagstream.streaming.repair import count_table, repair_counts
 
 _STAMPED = f"""(
     SELECT DISTINCT arrival_no, received_at, {sql.valid_time("streaming_timestamp")} AS stamp
@@ -60,7 +63,7 @@ def tick_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.tick_leaderboards(read_table(spark, data_dir, "received_posts"))
 
 
-TICK_LEADERBOARDS_SQL = f"""
+_SNAPSHOTS = f"""
 WITH added AS (
     SELECT {_TICK} AS since, hashtag, count(*) AS n FROM {sql.RECEIVED_TAGS} GROUP BY ALL),
 running AS (
@@ -68,7 +71,20 @@ running AS (
     FROM (SELECT DISTINCT {_TICK} AS tick FROM received_posts) JOIN added ON since <= tick
     GROUP BY ALL)
 SELECT tick, row_number() OVER (PARTITION BY tick {sql.BY_COUNT}) AS rank, hashtag, count
-FROM running QUALIFY rank <= 10
+FROM running
+"""
+TICK_LEADERBOARDS_SQL = f"{_SNAPSHOTS} QUALIFY rank <= 10"
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags whose rank changed at each tick, so that readers need only the difference."""
+    return ticks.rank_changes(read_table(spark, data_dir, "received_posts"))
+
+
+RANK_CHANGES_SQL = f"""
+SELECT *, lag(rank) OVER earlier AS previous_rank, lag(count, 1, 0) OVER earlier AS previous_count
+FROM ({_SNAPSHOTS}) WINDOW earlier AS (PARTITION BY hashtag ORDER BY tick)
+QUALIFY rank IS DISTINCT FROM previous_rank
 """
 
 
@@ -194,3 +210,26 @@ FROM (SELECT {sql.floor_time("stamp", 60)} AS minute_start,
              list_sort(list(epoch_us(received_at) - epoch_us(stamp))) AS delays
       FROM {_STAMPED} GROUP BY minute_start)
 """
+
+
+def repair_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend lost posts and take back surplus records, until the stored counts are right."""
+    received = read_table(spark, data_dir, "received_posts")
+    counts = count_table(scratch_folder(spark, "counts"))
+    counts.write(tag_counts(received), epoch=0)
+    producer = Producer(scratch_topic(spark), scratch_folder(spark, "repair"))
+    return repair_counts(read_table(spark, data_dir, "posts"), received, counts, producer)
+
+
+REPAIRED_COUNTS_SQL = """
+WITH sources AS (
+    SELECT 'received' AS kind, hashtags FROM received_posts
+    UNION ALL
+    SELECT if(EXISTS (FROM received_posts r WHERE r.id = p.id
+                      AND r.hashtags IS NOT DISTINCT FROM p.hashtags), 'paired', 'lost'), hashtags
+    FROM posts p)
+SELECT hashtag, count(*) FILTER (kind = 'received') AS count_before,
+       count_before - count(*) FILTER (kind = 'paired') AS retracted,
+       count(*) FILTER (kind = 'lost') AS added, count(*) FILTER (kind <> 'received') AS count_after
+FROM (SELECT kind, unnest(hashtags) AS hashtag FROM sources) GROUP BY hashtag
+"""

@@ -1,17 +1,21 @@
 """Jobs of the producer: enriching posts and publishing them as messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.times import TICK_SECONDS
 from tagstream.operators.enrich import Batching, Clock, enrich
 from tagstream.operators.messages import decode, encode
 from tagstream.operators.ordered import with_index
 from tagstream.plans import sql_parts as sql
 from tagstream.plans.datasets import DATASET_TIME, delivered_folder
 from tagstream.schemas import SENT_MESSAGE_SCHEMA, only
+from tagstream.sources.faults import FlakyTopic
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
-from tagstream.sources.replay import backlog_topic
-from tagstream.sources.storage import scratch_folder, stage, stage_counted
+from tagstream.sources.replay import scratch_topic
+from tagstream.sources.storage import scratch_folder, stage
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.end_to_end import publish_and_count
@@ -80,7 +84,8 @@ SELECT {", ".join(SENT_MESSAGE_SCHEMA.names)} FROM (
 
 def publish_posts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the producer halfway, resume it, and sum up each batch as the topic has it."""
-    posts, n_posts = stage_counted(with_index(read_table(spark, data_dir, "posts"), "seq"))
+    dataset = read_table(spark, data_dir, "posts")
+    posts, n_posts = with_index(dataset, "seq"), dataset.count()
     producer = Producer(_bulk_topic(spark), scratch_folder(spark, "producer"), CLOCK)
     producer.send(posts, stop_at_batch=producer.batching.count(n_posts) // 2)
     producer.send(posts)
@@ -117,6 +122,64 @@ FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS n FROM posts) GROUP BY b
 """
 
 
+def publish_posts_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send growing batches to a topic that fails now and then: each attempt and the progress."""
+    clock = Clock(DATASET_TIME, timedelta(seconds=TICK_SECONDS))
+    producer = Producer(
+        FlakyTopic(scratch_folder(spark, "topic"), _BULK_SEGMENT_SIZE),
+        scratch_folder(spark, "producer"),
+        clock,
+        Batching.growing().paced(clock),
+        retries=3,
+        timed_by_clock=True,
+    )
+    producer.send(with_index(read_table(spark, data_dir, "posts"), "seq"))
+    producer.statistics(spark)
+
+    fields = only(SENT_MESSAGE_SCHEMA, "streaming_timestamp", "batch_id", "id")
+    opener = F.when(F.col("batch_id").endswith("-0"), F.col("id"))
+    arrived = (
+        decode(producer.topic.read(spark), schema=fields)
+        .groupBy("streaming_timestamp")
+        .agg(F.count("*").alias("n_in_topic"), F.max(opener).alias("first_id"))
+    )
+    return (
+        producer.attempts(spark)
+        .join(producer.progress(spark).drop("batch_size"), "attempt_id")
+        .join(arrived, "streaming_timestamp", "left")
+        .select(
+            (F.col("attempt_id") + 1).alias("attempt_no"),
+            "started_at",
+            F.col("batch_size").cast("long"),
+            # All attempts at one batch begin with the same post, even if none of theirs arrived.
+            F.max("first_id").over(Window.partitionBy("batch_no")).alias("first_id"),
+            "acked",
+            F.zeroifnull("n_in_topic").alias("n_in_topic"),
+            "sent",
+            "remaining",
+            "percent_done",
+            "rate",
+        )
+    )
+
+
+SEND_ATTEMPTS_SQL = """
+WITH RECURSIVE attempts(attempt_no, first, size, n_posts) AS (
+    SELECT CAST(1 AS BIGINT), CAST(0 AS BIGINT), 1000, count(*) FROM posts
+    UNION ALL
+    SELECT attempt_no + 1, first + if(bit_count(attempt_no) > 1, size, 0),
+           if(attempt_no % 6 = 0, least(size * 3 // 2, 50000), size), n_posts
+    FROM attempts WHERE first < n_posts)
+SELECT attempt_no, TIMESTAMP '2024-02-01' + to_seconds(5 * (attempt_no - 1)) AS started_at,
+       least(size, n_posts - first) AS batch_size, id AS first_id,
+       bit_count(attempt_no) > 1 AS acked, batch_size // if(acked, 1, 2) AS n_in_topic,
+       first + if(acked, batch_size, 0) AS sent, n_posts - sent AS remaining,
+       100 * sent / n_posts AS percent_done, sent / (5 * attempt_no) AS rate
+FROM attempts JOIN (SELECT id, row_number() OVER (ORDER BY seq) - 1 AS first FROM posts)
+USING (first)
+"""
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each received record again, once, and list the messages as text."""
     received = read_table(spark, data_dir, "received_posts")
@@ -129,11 +192,9 @@ def files_to_ranked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through producer, topic and consumer, and check the counts."""
     output = scratch_folder(spark, "producer")
     posts = load_post_folder(spark, delivered_folder(spark, data_dir), output).posts
-    topic, limit = backlog_topic(spark, posts.count())
+    producer = Producer(scratch_topic(spark), output, CLOCK)
     consumer = RankedCounts.in_scratch(spark, ranks=None)
-    return publish_and_count(
-        with_file_order_index(posts), Producer(topic, output, CLOCK), consumer, limit
-    )
+    return publish_and_count(with_file_order_index(posts), producer, consumer)
 
 
 FILE_TAG_COUNTS_SQL = f"""

@@ -120,3 +120,20 @@ FROM topic_messages
 WINDOW log AS (PARTITION BY partition_id ORDER BY msg_offset)
 QUALIFY n_missing > 0
 """
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and bytes per partition and tick, to find partitions that hold consumers back."""
+    return offsets.partition_loads(read_table(spark, data_dir, "topic_messages"))
+
+
+PARTITION_LOADS_SQL = f"""
+WITH loads AS (
+    SELECT {sql.next_tick("appended_at")} AS tick, partition_id, count(*) AS n_messages,
+           CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS n_bytes
+    FROM topic_messages GROUP BY ALL),
+topic AS (SELECT count(DISTINCT partition_id) FROM topic_messages)
+SELECT *, (FROM topic) * n_messages / sum(n_messages) OVER (PARTITION BY tick) AS message_skew,
+       (FROM topic) * n_bytes / nullif(sum(n_bytes) OVER (PARTITION BY tick), 0) AS byte_skew
+FROM loads
+"""

@@ -5,11 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.functions.columns import ColumnOrName, as_column
-from tagstream.session import shuffle_width
 from tagstream.sources import storage
-from tagstream.sources.topics import INTAKE_LIMIT, SEGMENT_SIZE, FolderTopic
-
-_BACKLOG_BATCHES = 3
+from tagstream.sources.topics import FolderTopic
 
 
 def in_order(rows: DataFrame, key: ColumnOrName, parts: int) -> list[DataFrame]:
@@ -36,12 +33,6 @@ def replay(rows: DataFrame, key: ColumnOrName, parts: int = 2) -> Iterator[DataF
         yield spark.readStream.schema(rows.schema).parquet(folder)
 
 
-def backlog_topic(spark: SparkSession, n_messages: int) -> tuple[FolderTopic, int]:
-    """A new scratch topic for a backlog of that size, and the intake limit to read it with.
-
-    The usual limit suits live traffic. A backlog that would need many such micro-batches gets a
-    higher one, and segments that give every task a share of each micro-batch.
-    """
-    limit = max(INTAKE_LIMIT, n_messages // _BACKLOG_BATCHES)
-    segment_size = max(SEGMENT_SIZE, limit // shuffle_width(spark))
-    return FolderTopic(storage.scratch_folder(spark, "topic"), segment_size), limit
+def scratch_topic(spark: SparkSession) -> FolderTopic:
+    """A new, empty topic in the shared scratch space."""
+    return FolderTopic(storage.scratch_folder(spark, "topic"))

@@ -5,6 +5,7 @@ every producer and consumer runs on either.
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -19,6 +20,7 @@ from tagstream.operators.offsets import end_offsets
 from tagstream.operators.ordered import ROW_BITS
 from tagstream.schemas import COMMIT_SCHEMA, TOPIC_SCHEMA, only
 from tagstream.sources import storage
+from tagstream.sources.epoch_table import EpochTable
 
 # Where a new consumer begins: at either end, at a time, or at rows of (partition_id, next_offset).
 # A restarted consumer always continues from its checkpoint.
@@ -44,6 +46,15 @@ PRODUCER_OPTIONS = {
 }
 
 _POSITION_SCHEMA = only(COMMIT_SCHEMA, "partition_id", "next_offset")
+_EXTENT_SCHEMA = "delivery long, partition_id long, first_offset long, next_offset long"
+
+
+class SendError(RuntimeError):
+    """A topic's answer that it took all batches before ``attempt_id``, but not all of that one."""
+
+    def __init__(self, message: str, attempt_id: int) -> None:
+        super().__init__(message)
+        self.attempt_id = attempt_id
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:
@@ -56,13 +67,32 @@ def _from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The messages at or above their partition's ``next_offset``, or all if it has none."""
+    is_due = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
+    # There is one offset per partition of the topic.
+    placed = messages.join(F.broadcast(offsets), "partition_id", "left")
+    return placed.where(is_due).select(*TOPIC_SCHEMA.names)
+
+
+def _numbers_from(first: int) -> list[str]:
+    """Glob patterns that together match the whole numbers from ``first`` on."""
+    digits = str(first)
+    higher = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return [digits, *higher, f"{'?' * len(digits)}?*"]
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
     ``options`` go to the data source named by ``connector`` as they are, and win over the
-    defaults. A start time means each partition's first message at or after it, and given
-    positions also fix which partitions are read.
+    defaults. Spark cannot ask a broker where a topic ends, so a first start at a time or at given
+    positions reads through the topic once. Given positions also fix which partitions are read.
     """
 
     servers: str
@@ -93,9 +123,19 @@ class KafkaTopic:
         start: Start = "latest",
         limit: int | None = INTAKE_LIMIT,
     ) -> DataFrame:
-        """The messages from ``start`` on. The connector records that start in ``checkpoint``."""
+        """The messages from ``start`` on, at most ``limit`` per micro-batch."""
+        if isinstance(start, DataFrame):
+            start = fix_start(spark, self, checkpoint, start)
         options = self.source_options(start, limit)
-        return _from_kafka(spark.readStream.format(self.connector).options(**options).load())
+        messages = _from_kafka(spark.readStream.format(self.connector).options(**options).load())
+        if isinstance(start, datetime):
+            # The broker starts at the first message from that time on, but older ones may follow.
+            return _from_offsets(messages, fix_start(spark, self, checkpoint, start))
+        return messages
+
+    def ends(self, spark: SparkSession) -> DataFrame:
+        """``(partition_id, next_offset)`` after the last message of each partition."""
+        return end_offsets(self.read(spark))
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``value``, and return once the broker has acknowledged all of them."""
@@ -134,7 +174,9 @@ class FolderTopic:
     """A folder of compressed Parquet segments with at most ``segment_size`` messages each.
 
     Spark limits a file stream by files, so it is the segment size that turns an intake limit in
-    messages into one that Spark can keep.
+    messages into one that Spark can keep. Each write adds a subfolder ``delivery=n``, and a small
+    table tells which offsets each delivery holds, so neither a producer nor a late subscriber
+    reads old messages. There may be one writer at a time.
     """
 
     path: str
@@ -142,7 +184,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return storage.read_or_empty(spark, self.path, TOPIC_SCHEMA)
+        return storage.read_or_empty(spark, self.path, TOPIC_SCHEMA).select(*TOPIC_SCHEMA.names)
 
     def stream(
         self,
@@ -153,28 +195,36 @@ class FolderTopic:
     ) -> DataFrame:
         """The messages from ``start`` on, at most ``limit`` per micro-batch.
 
-        The first call fixes each partition's start offset in ``checkpoint``. A partition that
-        given positions leave out starts at its end; one that is added later is read whole.
+        Messages below the start take up none of the limit. A partition that is added later is
+        read whole.
         """
         storage.make_folder(spark, self.path)
-        reader = spark.readStream.schema(TOPIC_SCHEMA)
+        reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True)
         if limit is not None:
             if limit < self.segment_size:
                 raise ValueError(f"the intake limit is below one segment of {self.segment_size}")
             reader = reader.option("maxFilesPerTrigger", limit // self.segment_size)
-        messages = reader.parquet(self.path)
         if isinstance(start, str) and start == "earliest":
-            return messages
-        return (
-            messages.join(self._start_offsets(spark, checkpoint, start), "partition_id", "left")
-            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-            .select(*TOPIC_SCHEMA.names)
-        )
+            return reader.parquet(self.path)
+        record = f"{checkpoint}/subscription"
+        if not storage.matching(spark, f"{record}/*"):
+            opened = self._subscribe(fix_start(spark, self, checkpoint, start))
+            storage.make_folder(spark, f"{record}/{opened}")
+        (name,) = storage.matching(spark, f"{record}/*")
+        in_place = (f"delivery={pattern}" for pattern in _numbers_from(int(name.partition("-")[0])))
+        folders = ",".join([f"_subscribers/{name}/delivery=0", *in_place])
+        return reader.parquet(f"{self.path}/{{{folders}}}")
+
+    def ends(self, spark: SparkSession) -> DataFrame:
+        """``(partition_id, next_offset)`` after the last message of each partition."""
+        by_partition = self._extents(spark).groupBy("partition_id")
+        return by_partition.agg(F.max("next_offset").alias("next_offset"))
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions, offsets and times."""
+        folder = self._folder(self._next_delivery(messages.sparkSession))
         writer = messages.select(*TOPIC_SCHEMA.names).write.mode("append")
-        writer.option("maxRecordsPerFile", self.segment_size).parquet(self.path, compression="zstd")
+        writer.option("maxRecordsPerFile", self.segment_size).parquet(folder, compression="zstd")
 
     def publish(self, messages: DataFrame) -> None:
         """Add each ``value``. Like a keyless Kafka producer, a task sticks to one partition."""
@@ -184,32 +234,99 @@ class FolderTopic:
             (F.monotonically_increasing_id() % 2**ROW_BITS).alias("msg_offset"),
             F.current_timestamp().alias("appended_at"),
         )
-        if storage.exists(messages.sparkSession, self.path):
+        if self._next_delivery(messages.sparkSession):
             # No more rows than the tasks that have published so far.
-            ends = F.broadcast(end_offsets(self.read(messages.sparkSession)))
+            ends = F.broadcast(self.ends(messages.sparkSession))
             placed = placed.join(ends, "partition_id", "left").withColumn(
                 "msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset")
             )
         self.append(placed)
 
-    def _start_offsets(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame:
-        record = f"{checkpoint}/start_offsets"
-        if storage.is_complete(spark, record):
-            return spark.read.schema(_POSITION_SCHEMA).parquet(record)
-        if isinstance(start, str) and start != "latest":
-            raise ValueError(f"unknown start position {start!r}")
-        offsets = end_offsets(self.read(spark), start if isinstance(start, datetime) else None)
-        if isinstance(start, DataFrame):
-            given = start.select("partition_id", F.col("next_offset").alias("given"))
-            offsets = offsets.join(given, "partition_id", "full").select(
-                "partition_id", F.coalesce("given", "next_offset").alias("next_offset")
+    @property
+    def _index(self) -> EpochTable:
+        return EpochTable(f"{self.path}/_index", _EXTENT_SCHEMA)
+
+    def _folder(self, delivery: int) -> str:
+        return f"{self.path}/delivery={delivery}"
+
+    def _measure(self, spark: SparkSession, delivery: int) -> DataFrame:
+        messages = spark.read.schema(TOPIC_SCHEMA).parquet(self._folder(delivery))
+        return messages.groupBy(F.lit(delivery).cast("long").alias("delivery"), "partition_id").agg(
+            F.min("msg_offset").alias("first_offset"),
+            (F.max("msg_offset") + 1).alias("next_offset"),
+        )
+
+    def _next_delivery(self, spark: SparkSession) -> int:
+        """A delivery is indexed when the next begins, so that a crash cannot leave one out."""
+        number = self._index.next_epoch(spark)
+        if not storage.exists(spark, self._folder(number)):
+            return number
+        self._index.write(self._measure(spark, number), number)
+        return number + 1
+
+    def _extents(self, spark: SparkSession) -> DataFrame:
+        """The offsets that each delivery holds in each partition."""
+        newest = self._index.next_epoch(spark)
+        indexed = self._index.read(spark, before=newest)
+        if not storage.exists(spark, self._folder(newest)):
+            return indexed
+        return indexed.union(self._measure(spark, newest))
+
+    def _subscribe(self, offsets: DataFrame) -> str:
+        """Open a subscription at ``offsets``. Its name begins with the number of a delivery.
+
+        From that delivery on, all lie above the offsets and are read in place. What is due of the
+        earlier ones is copied into segments of the subscriber's own.
+        """
+        spark, start = offsets.sparkSession, F.col("start")
+        first_due, last_skipped = (
+            self._extents(spark)
+            .join(offsets.toDF("partition_id", "start"), "partition_id", "left")
+            .agg(
+                F.min(F.when(start.isNull() | (F.col("next_offset") > start), F.col("delivery"))),
+                F.max(F.when(F.col("first_offset") < start, F.col("delivery"))),
             )
-        return storage.save(offsets, record)
+            .first()
+        )
+        in_place = 0 if last_skipped is None else last_skipped + 1
+        name = f"{in_place}-{uuid.uuid4().hex}"
+        if first_due is not None and first_due < in_place:
+            held = spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
+            due = _from_offsets(held.where(held.delivery.between(first_due, last_skipped)), offsets)
+            FolderTopic(f"{self.path}/_subscribers/{name}", self.segment_size).append(due)
+        return name
 
 
 Topic = KafkaTopic | FolderTopic
 
 
+def recorded_start(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``(partition_id, next_offset)`` as :func:`fix_start` recorded it, or no rows."""
+    return storage.read_or_empty(spark, f"{checkpoint}/start_offsets", _POSITION_SCHEMA)
+
+
+def fix_start(spark: SparkSession, topic: Topic, checkpoint: str, start: Start) -> DataFrame:
+    """Each partition's start offset, which the first call records in ``checkpoint`` for good.
+
+    A time skips everything up to the last message from before it. A partition that given
+    positions leave out starts at its end.
+    """
+    record = f"{checkpoint}/start_offsets"
+    if storage.is_complete(spark, record):
+        return recorded_start(spark, checkpoint)
+    if isinstance(start, datetime):
+        offsets = end_offsets(topic.read(spark), before=start)
+    elif isinstance(start, DataFrame):
+        given = start.select("partition_id", F.col("next_offset").alias("given"))
+        both = topic.ends(spark).join(given, "partition_id", "full")
+        offsets = both.withColumn("next_offset", F.coalesce("given", "next_offset")).drop("given")
+    elif start == "latest":
+        offsets = topic.ends(spark)
+    else:
+        raise ValueError(f"unknown start position {start!r}")
+    return storage.save(offsets, record)
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other path."""
     if not address.startswith("kafka://"):

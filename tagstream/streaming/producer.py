@@ -1,149 +1,237 @@
 """The producer: sends numbered posts to a topic in batches, and resumes where it stopped."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import int_div
-from tagstream.functions.times import instant, iso_label
-from tagstream.operators.enrich import Batching, Clock, batch_position, enrich
+from tagstream.functions.columns import int_div, rate
+from tagstream.functions.times import TICK_SECONDS, align_tick, instant, iso_label, seconds_between
+from tagstream.operators.enrich import Batching, Clock, enrich
 from tagstream.operators.messages import encode
 from tagstream.operators.metrics import run_summaries
-from tagstream.schemas import TABLE_SCHEMAS
+from tagstream.operators.ordered import first_per_key
+from tagstream.schemas import POST_FIELDS, TABLE_SCHEMAS
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
-from tagstream.sources.topics import Topic
+from tagstream.sources.topics import SendError, Topic
 
-WAVE_BATCHES = 1_000_000
+FIRST_WAVE_BATCHES = 2
+WAVE_TIME = timedelta(seconds=TICK_SECONDS)
 
+_WAVE_GROWTH = 8
+# Posts wait in folders of this many, so that a wave reads only its own.
+_SHELF_POSTS = 1_000_000
 _MICROSECOND = timedelta(microseconds=1)
-_PROGRESS_LINE = (
-    "%(sent)d sent, %(remaining)d remaining (%(percent_done).1f %% done), "
-    "%(rate).0f a second, in batches of %(batch_size)d"
-)
+_ATTEMPTS = TABLE_SCHEMAS["send_batches"]
+# What the log adds to each attempt: the state of the delivery after it.
+_STATE = "next_attempt long, next_batch long, sent long, n_posts long, rate double, sizes string"
 
 _logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Run:
-    """One start of the producer, on ``n_posts`` of which it finds some ``sent_before``."""
+    """One start of the producer, and how far the delivery of its ``n_posts`` has come."""
 
     number: int
     began: datetime
     n_posts: int
-    sent_before: int
+    next_attempt: int = 0
+    next_batch: int = 0
+    sent: int = 0
+
+    def __post_init__(self) -> None:
+        self.first_attempt, self.sent_before = self.next_attempt, self.sent
 
 
 @dataclass(frozen=True)
 class Producer:
     """Publishes one dataset to ``topic``, keeping its log and its reports below ``output``.
 
-    Batches go out in waves of ``wave_batches``, each wave being one parallel Spark job. A wave is
-    logged only after the topic has taken all of it, so delivery is at least once: a restart
-    repeats the wave that was in flight, and no other.
+    Batches go out in waves, each being one parallel Spark job. The first has ``wave_batches``, and
+    waves then grow or shrink so as to take about ``wave_time`` (with None they stay as they are).
+    Each wave is logged as the topic answered it, so delivery is at least once, and a failure costs
+    a few seconds of work. A topic that raises :class:`SendError` has the batches before the failed
+    one acknowledged. After any other error the whole wave counts as one failed attempt.
 
-    Without a ``clock``, a wave's batches are stamped with its start, a microsecond apart. Progress
-    and statistics are always by the wall clock.
+    What failed is stamped anew and sent again, up to ``retries`` times in a row before the error
+    ends the run. Stamps and batch sizes go by the number of the attempt. Without a ``clock``, a
+    wave's batches are stamped with its start, a microsecond apart. The log has wall-clock times,
+    unless ``timed_by_clock`` gives each attempt one step of the clock.
     """
 
     topic: Topic
     output: str
     clock: Clock | None = None
     batching: Batching = Batching()
-    wave_batches: int = WAVE_BATCHES
+    wave_batches: int = FIRST_WAVE_BATCHES
+    wave_time: timedelta | None = WAVE_TIME
+    retries: int = 0
+    timed_by_clock: bool = False
 
     def send(self, posts: DataFrame, stop_at_batch: int | None = None) -> None:
-        """Send the unacknowledged batches of ``posts``, which are numbered from 0 by ``index``."""
-        spark, n_posts = posts.sparkSession, posts.count()
-        next_epoch = self._log.next_epoch(spark)
-        next_batch = self._resume_point(spark, n_posts) if next_epoch else 0
-        run = self._begin_run(spark, n_posts, min(self.batching.start(next_batch), n_posts))
-        pending = range(self.batching.count(n_posts))[next_batch:stop_at_batch]
-        for epoch, (batches, wave) in enumerate(self._waves(posts, pending), next_epoch):
-            self._log.write(self._send_wave(run, batches, wave), epoch)
-            self._report_progress(spark, run, batches[-1], epoch)
+        """Send the unacknowledged batches of ``posts``, which are numbered from 0 by ``index``.
+
+        If an error ends the run, its :meth:`statistics` are stored first.
+        """
+        spark, counted = posts.sparkSession, Observation()
+        shelved = posts.select("index", *POST_FIELDS, int_div("index", _SHELF_POSTS).alias("shelf"))
+        outbox = storage.scratch_folder(spark, "outbox")
+        waiting = storage.save(shelved.observe(counted, F.count("*").alias("n")), outbox, "shelf")
+        run = self._begin_run(spark, counted.get["n"])
+        n_batches, n_failures = self.wave_batches, 0
+        stop_at_batch = run.n_posts if stop_at_batch is None else stop_at_batch
+        while run.sent < run.n_posts and run.next_batch < stop_at_batch:
+            began, sent_before = datetime.now(timezone.utc), run.sent
+            error = self._send_wave(run, waiting, min(n_batches, stop_at_batch - run.next_batch))
+            n_failures = n_failures * (run.sent == sent_before) + (error is not None)
+            if n_failures > self.retries:
+                self.statistics(spark)
+                raise error
+            n_batches = self._resized(n_batches, datetime.now(timezone.utc) - began, error)
 
     def send_files(self, spark: SparkSession, folder: str) -> DataFrame:
         """Load JSON array files below ``output``, send their posts, and give :meth:`statistics`."""
         self.send(with_file_order_index(load_post_folder(spark, folder, self.output).posts))
         return self.statistics(spark)
 
+    def attempts(self, spark: SparkSession) -> DataFrame:
+        """Every attempt, failed ones too, as a ``send_batches`` table that the audits can read."""
+        return self._log.read(spark).select(*_ATTEMPTS.names)
+
     def acknowledged(self, spark: SparkSession) -> DataFrame:
-        """The batches that the topic took, as a ``send_batches`` table that the audits can read."""
-        return self._log.read(spark)
+        """The :meth:`attempts` that the topic took."""
+        return self.attempts(spark).where("acked")
+
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """How far the delivery was at each of the topic's answers; readable during a send.
+
+        ``tick`` is the answer's time, floored to five seconds. ``rate`` is the average since the
+        run began, and ``batch_size`` that of the last attempt.
+        """
+        log = self._log.read(spark).withColumn("tick", align_tick("finished_at"))
+        return first_per_key(log, ["finished_at"], [F.desc("attempt_id")]).select(
+            "attempt_id",
+            "tick",
+            "sent",
+            (F.col("n_posts") - F.col("sent")).alias("remaining"),
+            (100 * F.col("sent") / F.col("n_posts")).alias("percent_done"),
+            "rate",
+            "batch_size",
+        )
 
     def statistics(self, spark: SparkSession) -> DataFrame:
-        """Store and return each run's total, runtime, rate and last batch size."""
-        return storage.save(run_summaries(self.acknowledged(spark)), f"{self.output}/statistics")
+        """Store and return each run's total, failures, runtime, rate and last batch size."""
+        return storage.save(run_summaries(self.attempts(spark)), f"{self.output}/statistics")
 
     @property
     def _log(self) -> EpochTable:
-        return EpochTable(f"{self.output}/acknowledged", TABLE_SCHEMAS["send_batches"].toDDL())
+        return EpochTable(f"{self.output}/attempts", f"{_ATTEMPTS.toDDL()}, {_STATE}")
 
-    def _resume_point(self, spark: SparkSession, n_posts: int) -> int:
-        sent, n_batches = self.acknowledged(spark).agg(F.sum("batch_size"), F.count("*")).first()
-        if sent != min(self.batching.start(n_batches), n_posts):
-            raise ValueError(f"the log in {self.output} is for other batch sizes or other posts")
-        return n_batches
+    def _resized(self, n_batches: int, took: timedelta, error: Exception | None) -> int:
+        if self.wave_time is None or error:
+            return n_batches
+        fitting = round(n_batches * min(self.wave_time / took, _WAVE_GROWTH))
+        return max(fitting, self.wave_batches)
 
-    def _begin_run(self, spark: SparkSession, n_posts: int, sent_before: int) -> _Run:
+    def _begin_run(self, spark: SparkSession, n_posts: int) -> _Run:
         """Record a new run before it sends anything, since it may never get a batch through."""
+        reached = ()
+        if self._log.next_epoch(spark):
+            last = self._log.read(spark).orderBy(F.desc("attempt_id")).first()
+            if (last.n_posts, last.sizes) != (n_posts, str(list(self.batching.sizes))):
+                raise ValueError(f"{self.output} is the log of other batch sizes or other posts")
+            reached = last.next_attempt, last.next_batch, last.sent
         runs = f"{self.output}/runs"
-        number = (storage.latest_complete(spark, runs, "run_id") or 0) + 1
-        run = _Run(number, datetime.now(timezone.utc), n_posts, sent_before)
-        storage.save(storage.one_row(spark, began=instant(run.began)), f"{runs}/run_id={number}")
-        return run
-
-    def _waves(self, posts: DataFrame, pending: range) -> Iterator[tuple[range, DataFrame]]:
-        """Each wave's batch numbers and posts. Several waves are first stored, in one pass."""
-        if not pending:
-            return
-        first, end = self.batching.start(pending.start), self.batching.start(pending.stop)
-        posts = posts.where(F.col("index").between(first, end - 1))
-        posts = batch_position(posts, batching=self.batching)
-        if len(pending) <= self.wave_batches:
-            yield pending, posts
-            return
-        wave = int_div(F.col("batch_no") - pending[0], self.wave_batches)
-        outbox = storage.scratch_folder(posts.sparkSession, "outbox")
-        stored = storage.save(posts.withColumn("wave", wave), outbox, "wave")
-        for number, done in enumerate(range(0, len(pending), self.wave_batches)):
-            yield pending[done:][: self.wave_batches], stored.where(F.col("wave") == number)
-
-    def _send_wave(self, run: _Run, batches: range, wave: DataFrame) -> DataFrame:
-        """Publish a wave, and return its rows for the log."""
-        started = datetime.now(timezone.utc)
-        clock = self.clock or Clock(started - batches[0] * _MICROSECOND, _MICROSECOND)
-        self.topic.publish(encode(enrich(wave, clock, self.batching)))
-        sizes = wave.groupBy("batch_no").count()
-        return sizes.select(
-            F.col("batch_no").alias("attempt_id"),
-            F.lit(run.number).cast("long").alias("run_id"),
-            F.lit(run.n_posts - run.sent_before).cast("long").alias("run_total"),
-            F.col("batch_no").cast("int"),
-            F.col("count").cast("int").alias("batch_size"),
-            iso_label(clock.stamp()).alias("streaming_timestamp"),
-            instant(started).alias("started_at"),
-            instant(datetime.now(timezone.utc)).alias("finished_at"),
-            F.lit(True).alias("acked"),
-            F.lit(None).cast("string").alias("error_text"),
-        )
-
-    def _report_progress(self, spark: SparkSession, run: _Run, last_batch: int, epoch: int) -> None:
-        sent = min(self.batching.start(last_batch + 1), run.n_posts)
-        runtime = datetime.now(timezone.utc) - run.began
-        progress = {
+        number = len(storage.matching(spark, f"{runs}/*")) + 1
+        storage.make_folder(spark, f"{runs}/{number}")
+        return _Run(number, datetime.now(timezone.utc), n_posts, *reached)
+
+    def _send_wave(self, run: _Run, waiting: DataFrame, n_batches: int) -> Exception | None:
+        """Publish and log the next batches, and return the error if one of them failed."""
+        start, first = self.batching.start, run.next_attempt
+        # Moving the posts past the places of failed attempts makes batch numbers attempt numbers.
+        skipped = start(first) - run.sent
+        end = min(first + n_batches, self.batching.count(run.n_posts + skipped))
+        last = start(end) - skipped - 1
+        wave = waiting.where(
+            F.col("shelf").between(run.sent // _SHELF_POSTS, last // _SHELF_POSTS)
+            & F.col("index").between(run.sent, last)
+        ).withColumn("index", F.col("index") + skipped)
+
+        started, error = datetime.now(timezone.utc), None
+        clock = self.clock or Clock(started - first * _MICROSECOND, _MICROSECOND)
+        messages = encode(enrich(wave, clock, self.batching), "batch_no", "pos")
+        try:
+            self.topic.publish(messages.withColumnRenamed("batch_no", "attempt_id"))
+            failed = range(end, end)
+        except SendError as refusal:
+            error, failed = refusal, range(refusal.attempt_id, refusal.attempt_id + 1)
+        except Exception as unknown:
+            error, failed = unknown, range(first, end)
+
+        spark = waiting.sparkSession
+        rows = self._log_rows(spark, run, failed, error, clock, started)
+        self._log.write(rows, self._log.next_epoch(spark))
+        run.sent = min(start(failed.start) - skipped, run.n_posts)
+        run.next_attempt, run.next_batch = failed.stop, run.next_batch + failed.start - first
+        self._announce(run, start(end) - start(end - 1), error)
+        return error
+
+    def _log_rows(
+        self,
+        spark: SparkSession,
+        run: _Run,
+        failed: range,
+        error: Exception | None,
+        clock: Clock,
+        started: datetime,
+    ) -> DataFrame:
+        """A row for each of a wave's acknowledged attempts and one for all that ``failed``."""
+        first, start_of, attempt = run.next_attempt, self.batching.start_of, F.col("id")
+        skipped, acked = self.batching.start(first) - run.sent, attempt < failed.start
+        following = F.when(acked, attempt + 1).otherwise(failed.stop)
+        low = start_of(attempt) - skipped
+        high = F.least(start_of(following) - skipped, F.lit(run.n_posts))
+        sent, batch_no = F.when(acked, high).otherwise(low), attempt + (run.next_batch - first)
+        if self.timed_by_clock:
+            times = map(clock.stamp, (F.lit(run.first_attempt).cast("long"), attempt, following))
+        else:
+            times = map(instant, (run.began, started, datetime.now(timezone.utc)))
+        run_began, started_at, finished_at = times
+        columns = {
+            "attempt_id": attempt,
+            "run_id": F.lit(run.number).cast("long"),
+            "run_total": F.lit(run.n_posts - run.sent_before).cast("long"),
+            "batch_no": batch_no.cast("int"),
+            "batch_size": (high - low).cast("int"),
+            "streaming_timestamp": iso_label(clock.stamp(attempt)),
+            "started_at": started_at,
+            "finished_at": finished_at,
+            "acked": acked,
+            "error_text": F.when(~acked, repr(error)),
+            "next_attempt": following,
+            "next_batch": batch_no + acked.cast("long"),
             "sent": sent,
-            "remaining": run.n_posts - sent,
-            "percent_done": 100 * sent / run.n_posts,
-            "rate": (sent - run.sent_before) / runtime.total_seconds(),
-            "batch_size": sent - self.batching.start(last_batch),
+            "n_posts": F.lit(run.n_posts).cast("long"),
+            "rate": rate(sent - run.sent_before, seconds_between(run_began, finished_at)),
+            "sizes": F.lit(str(list(self.batching.sizes))),
         }
-        storage.save(storage.one_row(spark, **progress), f"{self.output}/progress/epoch={epoch}")
-        _logger.info(_PROGRESS_LINE, progress)
+        return spark.range(first, failed.start + bool(failed), numPartitions=1).withColumns(columns)
+
+    @staticmethod
+    def _announce(run: _Run, batch_size: int, error: Exception | None) -> None:
+        if error:
+            _logger.warning("Sending failed: %r", error)
+        _logger.info(
+            "%d sent, %d remaining (%.1f %% done), %.0f a second, in batches of %d",
+            run.sent,
+            run.n_posts - run.sent,
+            100 * run.sent / run.n_posts,
+            (run.sent - run.sent_before) / (datetime.now(timezone.utc) - run.began).total_seconds(),
+            batch_size,
+        )

@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagstream.functions.payloads import decode_json
 from tagstream.functions.times import align_tick, instant, report_label
-from tagstream.operators.offsets import group_positions
-from tagstream.operators.tags import REPORT_LIMIT, message_tags, tag_counts, tag_labels, top_tags
-from tagstream.schemas import COMMIT_SCHEMA, MESSAGE_SCHEMA
+from tagstream.operators.tags import REPORT_LIMIT, message_tags, tag_counts, top_tags
 from tagstream.sources import storage
 from tagstream.sources.topics import INTAKE_LIMIT, Start, Topic
 from tagstream.streaming.consumer import Consumer, cached
@@ -23,7 +20,7 @@ _STATUS_SCHEMA = "tick timestamp, n_tags long, is_empty boolean"
 
 def running_tag_counts(messages: DataFrame) -> DataFrame:
     """Each tag's occurrences in a stream of raw messages since its start; nothing expires."""
-    return tag_counts(messages, tags=decode_json("value", MESSAGE_SCHEMA)["hashtags"])
+    return tag_counts(messages, tags=message_tags())
 
 
 def with_heartbeat(messages: DataFrame) -> DataFrame:
@@ -110,57 +107,3 @@ class RankedCounts(Consumer):
         if epoch is None:
             return storage.empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(self._path(name, epoch))
-
-
-@dataclass(frozen=True, kw_only=True)
-class GroupReport(RankedCounts):
-    """A consumer that reads for a consumer ``group`` and keeps that group's offsets.
-
-    Besides each snapshot it writes ``#tag: count`` lines to ``report/epoch=n``, and last of all
-    the group's new offsets to ``commits/epoch=n``. With a new checkpoint the counts start at
-    zero, while reading resumes from the commits.
-    """
-
-    group: str
-    ranks: int | None = None
-
-    def resume(
-        self, topic: Topic, commits: DataFrame, limit: int | None = INTAKE_LIMIT
-    ) -> DataFrame:
-        """This consumer's input: ``topic`` from the group's latest ``commits``."""
-        positions = group_positions(commits, self.group)
-        return self.subscribe(commits.sparkSession, topic, positions, limit)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # One aggregate holds a row per tag and a row per partition, so the two always agree.
-        def key(partition: Column, tag: Column) -> Column:
-            return F.struct(partition.alias("partition_id"), tag.alias("hashtag"))
-
-        tags = F.coalesce(message_tags(), F.array().cast("array<string>"))
-        keys = F.concat(
-            F.array(key(F.col("partition_id"), F.lit(None).cast("string"))),
-            F.transform(tags, lambda tag: key(F.lit(None).cast("long"), tag)),
-        )
-        tallies = (
-            stream.where(F.col("partition_id").isNotNull())
-            .select("msg_offset", F.inline(keys))
-            .groupBy("partition_id", "hashtag")
-            .agg(F.count("*").alias("count"), (F.max("msg_offset") + 1).alias("next_offset"))
-        )
-        return tallies.writeStream.outputMode("complete").foreachBatch(self._write)
-
-    def commits(self, spark: SparkSession) -> DataFrame:
-        """The group's latest offsets in the partitions from which this consumer has read."""
-        return self._latest(spark, "commits", COMMIT_SCHEMA.toDDL(), "commits")
-
-    def _write(self, tallies: DataFrame, epoch: int) -> None:
-        is_tag = F.col("partition_id").isNull()
-        with cached(tallies):
-            snapshot = self.publish(tallies.where(is_tag).select("hashtag", "count"), epoch)
-            lines = tag_labels(snapshot).orderBy("rank").select("line").dropna()
-            report = self._path("report", epoch)
-            storage.replacing(lines, report).text(report)
-            commits = tallies.where(~is_tag).withColumns(
-                {"group_id": F.lit(self.group), "committed_at": F.current_timestamp()}
-            )
-            storage.save(commits.select(*COMMIT_SCHEMA.names), self._path("commits", epoch))

@@ -1,7 +1,9 @@
 """A data source with the Kafka connector's columns and options, on one file of lines per topic."""
 
+import json
 import sys
-from datetime import datetime
+from collections import namedtuple
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -9,19 +11,34 @@ from pyspark.sql import datasource
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Record = namedtuple("Record", "key value topic partition offset timestamp")
+
+
+def append_records(path, messages):
+    """Add messages ``(offset, partition, time, value)`` to a topic's file."""
+    with Path(path).open("a") as log:
+        for offset, partition, time, value in messages:
+            print(json.dumps([partition, offset, time.timestamp(), value.decode()]), file=log)
+
 
 class Log:
     def __init__(self, options, topic_option):
-        self.topic = options[topic_option]
+        assigned = json.loads(options.get("assign", "{}"))
+        self.options, self.topic = options, options.get(topic_option) or next(iter(assigned))
+        self.assigned = assigned.get(self.topic)
         self.path = Path(options["kafka.bootstrap.servers"], self.topic)
 
     def records(self):
-        values = enumerate(self.path.read_bytes().splitlines())
-        return [(None, value, self.topic, 0, n, datetime(2024, 2, 1)) for n, value in values]
+        lines = self.path.read_text().splitlines() if self.path.exists() else []
+        return [
+            Record(None, value.encode(), self.topic, *place, datetime.fromtimestamp(time, UTC))
+            for *place, time, value in map(json.loads, lines)
+            if self.assigned is None or place[0] in self.assigned
+        ]
 
     def write(self, rows):
-        with self.path.open("ab") as log:
-            log.writelines(bytes(value) + b"\n" for (value,) in rows)
+        now, numbered = datetime.now(UTC), enumerate(rows, len(self.records()))
+        append_records(self.path, ((offset, 0, now, value) for offset, (value,) in numbered))
         return datasource.WriterCommitMessage()
 
 
@@ -31,12 +48,35 @@ class Reader(Log, datasource.DataSourceReader):
 
 
 class StreamReader(Log, datasource.SimpleDataSourceStreamReader):
+    """Offsets map each partition, as text, to the next offset to read."""
+
     def initialOffset(self):
-        return {"offset": 0}
+        """As the connector does, this remembers where a subscription first began."""
+        record = self.path.with_suffix(".start")
+        if not record.exists():
+            record.write_text(json.dumps(self._start()))
+        return json.loads(record.read_text())
+
+    def _start(self):
+        wanted = self.options.get("startingOffsets", "latest")
+        if wanted != "latest":
+            return {} if wanted == "earliest" else json.loads(wanted)[self.topic]
+        since = float(self.options.get("startingTimestamp", "inf")) / 1000
+        recent = [r for r in reversed(self.records()) if r.timestamp.timestamp() >= since]
+        return self._after(self.records()) | {str(r.partition): r.offset for r in recent}
+
+    def _after(self, records):
+        return {str(record.partition): record.offset + 1 for record in records}
+
+    def _from(self, offsets):
+        return [r for r in self.records() if r.offset >= offsets.get(str(r.partition), 0)]
 
     def read(self, start):
-        records = self.records()
-        return iter(records[start["offset"] :]), {"offset": len(records)}
+        taken = self._from(start)[: int(self.options.get("maxOffsetsPerTrigger", sys.maxsize))]
+        return iter(taken), start | self._after(taken)
+
+    def readBetweenOffsets(self, start, end):
+        return iter([record for record in self._from(start) if record not in self._from(end)])
 
 
 class Writer(Log, datasource.DataSourceWriter):

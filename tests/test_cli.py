@@ -1,10 +1,12 @@
 import json
-import shutil
 
 import pytest
 
 from tagstream import cli
 from tagstream.operators.tags import rank_by_name, tag_counts
+from tagstream.sources.commit_log import CommitLog
+from tagstream.sources.tables import read_table
+from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.snapshots import RankedCounts
 from tests.support import rows
 
@@ -67,15 +69,18 @@ def test_screen_sums_up_the_rejections(tagstream, odd_dir, tmp_path):
     assert "not_json" in printed
 
 
-def test_a_group_counts_from_its_commits(tagstream, odd_dir, tmp_path):
-    (tmp_path / "topic").mkdir()
-    shutil.copy(f"{odd_dir}/topic_messages.parquet", tmp_path / "topic")
-    printed = tagstream(
-        f"count --topic {tmp_path}/topic --drain --group single_counter "
-        f"--commits {odd_dir}/offset_commits.parquet "
-        f"--output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+def test_a_group_counts_from_its_commits(spark, tagstream, odd_dir, tmp_path):
+    FolderTopic(f"{tmp_path}/topic").append(read_table(spark, odd_dir, "topic_messages"))
+    CommitLog(f"{tmp_path}/commits").append(read_table(spark, odd_dir, "offset_commits"))
+    first, second = (
+        tagstream(
+            f"count --topic {tmp_path}/topic --drain --group single_counter "
+            f"--commits {tmp_path}/commits "
+            f"--output {tmp_path}/out{run} --checkpoint {tmp_path}/checkpoint{run}"
+        )
+        for run in (1, 2)
     )
-    assert "|1   |hot " in printed and (tmp_path / "out/commits/epoch=0/_SUCCESS").exists()
+    assert "|1   |hot " in first and second == ""
 
 
 def test_a_group_needs_its_commits(tagstream):

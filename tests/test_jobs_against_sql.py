@@ -29,6 +29,7 @@ STATEMENTS = {
     counting.stream_counts_after_restart: counting.COUNTS_AT_HANDOVER_SQL,
     counting.stream_counts_from_latest: counting.COUNTS_AFTER_HANDOVER_SQL,
     counting.stream_report_from_commits: counting.REPORT_FROM_COMMITS_SQL,
+    counting.stream_group_resume: counting.GROUP_RUNS_SQL,
     datasets.export_posts_with_tag_summary: datasets.TAG_SUMMARY_SQL,
     datasets.load_post_files: datasets.FILE_POSTS_SQL,
     datasets.dataset_summary: datasets.DATASET_SUMMARY_SQL,
@@ -38,6 +39,8 @@ STATEMENTS = {
     delivery.ingest_summary: delivery.INGEST_SUMMARY_SQL,
     delivery.ingest_progress: delivery.INGEST_PROGRESS_SQL,
     delivery.tick_leaderboards: delivery.TICK_LEADERBOARDS_SQL,
+    delivery.snapshot_changes: delivery.RANK_CHANGES_SQL,
+    delivery.repair_delivery: delivery.REPAIRED_COUNTS_SQL,
     delivery.tick_status: delivery.TICK_STATUS_SQL,
     delivery.reconcile_tag_counts: delivery.RECONCILED_COUNTS_SQL,
     delivery.post_delivery_audit: delivery.DELIVERY_FAULTS_SQL,
@@ -53,6 +56,7 @@ STATEMENTS = {
     publishing.enrich_posts: publishing.ENRICHED_POSTS_SQL,
     publishing.publish_post_files: publishing.PUBLISHED_MESSAGES_SQL,
     publishing.publish_posts_after_restart: publishing.PUBLISHED_BATCHES_SQL,
+    publishing.publish_posts_with_retries: publishing.SEND_ATTEMPTS_SQL,
     publishing.files_to_ranked_counts: publishing.FILE_TAG_COUNTS_SQL,
     steps.message_tag_lists: steps.MESSAGE_TAG_LISTS_SQL,
     steps.tagged_posts: steps.TAGGED_POSTS_SQL,
@@ -76,6 +80,7 @@ STATEMENTS = {
     topic.validate_messages: topic.REJECTED_MESSAGES_SQL,
     topic.compare_consumer_counts: topic.CONSUMER_COUNTS_SQL,
     topic.consumer_lag: topic.CONSUMER_LAG_SQL,
+    topic.partition_balance: topic.PARTITION_LOADS_SQL,
     topic.lost_offset_ranges: topic.LOST_OFFSETS_SQL,
 }
 

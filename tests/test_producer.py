@@ -1,6 +1,6 @@
 import json
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -8,9 +8,12 @@ from tagstream.operators import enrich
 from tagstream.operators.audits import attempt_outcomes
 from tagstream.operators.enrich import Batching
 from tagstream.operators.messages import decode
-from tagstream.sources.topics import FolderTopic
+from tagstream.operators.tags import tag_counts
+from tagstream.sources.faults import FlakyTopic
+from tagstream.sources.topics import FolderTopic, SendError
 from tagstream.streaming.end_to_end import CountMismatchError, publish_and_count
 from tagstream.streaming.producer import Producer
+from tagstream.streaming.repair import count_table, repair_counts
 from tagstream.streaming.snapshots import RankedCounts
 from tests.support import UTC, at, frame, messages, rows, tagged
 
@@ -30,6 +33,16 @@ class UnreliableTopic(FolderTopic):
             raise TimeoutError
 
 
+@dataclass(frozen=True)
+class FullTopic(FolderTopic):
+    """Has room for the batches of nineteen attempts."""
+
+    def publish(self, messages):
+        super().publish(messages.where("attempt_id < 19"))
+        if not messages.where("attempt_id = 19").isEmpty():
+            raise SendError("no room", 19)
+
+
 @pytest.fixture
 def posts(spark):
     return tagged(spark, [["a"]] * 11).withColumnRenamed("seq", "index")
@@ -76,7 +89,7 @@ def test_engagement_follows_the_position(spark):
 
 
 def test_a_restart_repeats_only_the_unacknowledged_batches(spark, posts, producer):
-    producer = replace(producer, topic=UnreliableTopic(producer.topic.path), wave_batches=2)
+    producer = replace(producer, topic=UnreliableTopic(producer.topic.path), wave_time=None)
     with pytest.raises(TimeoutError):
         producer.send(posts)
     assert producer.acknowledged(spark).count() == 2
@@ -88,6 +101,51 @@ def test_a_restart_repeats_only_the_unacknowledged_batches(spark, posts, produce
     assert log == [(0, 1, 2), (1, 1, 2), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 2, 1)]
 
 
+def test_a_late_crash_with_default_settings_repeats_nothing(spark, tmp_path):
+    posts = tagged(spark, [None] * 20_000).withColumnRenamed("seq", "index")
+    producer = Producer(FullTopic(str(tmp_path / "topic")), str(tmp_path / "log"))
+    with pytest.raises(SendError):
+        producer.send(posts)
+    final = spark.read.parquet(f"{producer.output}/statistics")
+    assert rows(final.select("sent", "remaining", "n_failed")) == [(19_000, 1000, 1)]
+    assert producer.progress(spark).count() >= 3
+    assert "no room" in producer.attempts(spark).where("not acked").first().error_text
+
+    replace(producer, topic=FolderTopic(producer.topic.path)).send(posts)
+    assert sent_ids(spark, producer.topic) == list(range(20_000))
+
+
+def test_retries_are_stamped_anew_and_sized_by_the_clock(spark, posts, producer):
+    clock = replace(CLOCK, step=timedelta(seconds=10))
+    flaky = replace(producer, topic=FlakyTopic(producer.topic.path), clock=clock, retries=1)
+    flaky = replace(flaky, batching=Batching([2, 4, 8]).paced(clock))
+    with pytest.raises(SendError):
+        flaky.send(posts)
+    flaky.send(posts)
+    log = flaky.attempts(spark).select("attempt_id", "run_id", "batch_no", "batch_size", "acked")
+    assert [row[1:] for row in rows(log)] == [
+        *[(1, 0, 2, False)] * 2,
+        *[(2, 0, 2, True), (2, 1, 4, False), (2, 1, 4, True), (2, 2, 4, True), (2, 3, 1, True)],
+    ]
+    assert sent_ids(spark, flaky.topic) == sorted([*range(11), 0, 0, 2, 3])
+    assert decode(flaky.topic.read(spark)).select("batch_id").distinct().count() == 15
+
+
+def test_a_repair_is_checked_and_can_be_repeated(spark, producer, tmp_path):
+    dataset = tagged(spark, [["a"], ["lost"]])
+    received = frame(spark, [{"arrival_no": 1, "id": "0", "hashtags": ["a"]}] * 2, "received_posts")
+    counts = count_table(str(tmp_path / "counts"))
+    with pytest.raises(CountMismatchError):
+        repair_counts(dataset, received, counts, producer)
+    counts.write(tag_counts(received), 0)
+    for _ in range(2):
+        report = repair_counts(dataset, received, counts, producer)
+        assert rows(report) == [("a", 2, 1, 0, 1), ("lost", 0, 0, 1, 1)]
+        assert rows(counts.read(spark)) == [("a", 1), ("lost", 1)]
+    assert sent_ids(spark, producer.topic) == [1]
+    assert spark.read.parquet(f"{producer.output}/surplus").count() == 1
+
+
 def test_a_run_that_gets_nothing_through_still_counts(spark, posts, producer):
     producer.send(posts, stop_at_batch=0)
     producer.send(posts)
@@ -111,8 +169,8 @@ def test_stamps_progress_and_statistics_by_the_wall_clock(spark, posts, producer
     audit = attempt_outcomes(producer.acknowledged(spark), received)
     assert rows(audit.groupBy("status").count()) == [("complete", 6)]
 
-    progress = spark.read.parquet(f"{producer.output}/progress").drop("rate")
-    assert rows(progress) == [(8, 3, 800 / 11, 2, 0), (11, 0, 100.0, 1, 1)]
+    progress = producer.progress(spark).drop("tick", "rate")
+    assert rows(progress) == [(3, 8, 3, 800 / 11, 2), (5, 11, 0, 100.0, 1)]
     run = producer.statistics(spark).first()
     assert (run.sent, run.remaining, run.last_batch_size) == (11, 0, 1)
     assert 0 < run.runtime_seconds < (ended - began).total_seconds()

@@ -1,12 +1,19 @@
+import time
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagstream.operators import tags
 from tagstream.plans import counting
+from tagstream.sources.commit_log import CommitLog
 from tagstream.sources.topics import FolderTopic
-from tagstream.streaming.snapshots import GroupReport, RankedCounts
+from tagstream.streaming.consumer import timed_trigger
+from tagstream.streaming.positions import GroupReport, PositionedCounts
+from tagstream.streaming.snapshots import RankedCounts, with_heartbeat
 from tests.support import (
     assert_matches_sql,
     at,
@@ -33,6 +40,13 @@ def catch_up(spark, counter, topic, start="earliest", limit=100):
     return [row[1:] for row in rows(counter.result(spark))]
 
 
+def spoil(topic, deliveries):
+    segments = list(Path(topic.path).glob(f"delivery={deliveries}/*.parquet"))
+    assert segments
+    for segment in segments:
+        segment.write_bytes(b"spoiled on purpose: no old message may be read again")
+
+
 def statuses(spark, counter):
     return rows(counter.statuses(spark).select("epoch", "n_tags", "is_empty"))
 
@@ -48,8 +62,7 @@ def test_counts_and_epochs_continue_across_restarts(spark, topic, counter):
         topic.append(messages(spark, tag_lists, first_offset=10 * n))
         assert catch_up(spark, counter, topic) == snapshot
 
-    for segment in Path(topic.path).glob("*.parquet"):
-        segment.write_bytes(b"spoiled on purpose: no old message may be read again")
+    spoil(topic, "*")
     assert catch_up(spark, counter, topic) == steps[-1][1]
     assert statuses(spark, counter) == [(0, 0, True), (1, 2, False), (2, 2, False), (3, 3, False)]
 
@@ -78,6 +91,51 @@ def test_intake_is_limited_per_micro_batch(spark, topic, counter):
     assert all(at(row.time_label).second % 5 == 0 for row in seen)
 
 
+def test_the_jobs_keep_the_intake_limit_on_a_large_topic(spark, tmp_path):
+    spark.range(310_000, numPartitions=1).select(
+        F.col("id").alias("msg_offset"),
+        F.lit(0).cast("long").alias("partition_id"),
+        F.lit(b'{"hashtags":["a"]}').alias("value"),
+    ).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    last = counting.stream_hashtag_counts(spark, str(tmp_path))
+    history = spark.read.parquet(last.inputFiles()[0].partition("/epoch=")[0])
+    totals = [0, *(count for _, count in rows(history.select("epoch", "count")))]
+    assert totals[-1] == 310_000 and len(totals) == 5
+    assert all(after - before <= 100_000 for before, after in zip(totals, totals[1:]))
+
+
+def test_a_late_start_neither_reads_old_segments_nor_spends_micro_batches_on_them(
+    spark, topic, counter
+):
+    topic.append(messages(spark, [["old"]] * 20))
+    topic.append(messages(spark, [["old"]], first_offset=20))
+    spoil(topic, 0)
+    assert catch_up(spark, counter, topic, "latest", limit=2) == []
+    topic.publish(messages(spark, [["new"]]))
+    assert catch_up(spark, counter, topic, "latest", limit=2) == [("new", 1)]
+    assert statuses(spark, counter) == [(0, 1, False)]
+
+
+def test_the_intake_log_has_each_micro_batch_once(spark, topic):
+    topic.append(messages(spark, [["a"]] * 20))
+    topic.append(messages(spark, [["idle"]], partition=1))
+    starts = frame(spark, [(0, 14)], "partition_id long, next_offset long")
+    counter = PositionedCounts.in_scratch(spark)
+    catch_up(spark, counter, topic, starts, limit=4)
+    forget_last_commit(counter)
+    assert catch_up(spark, counter, topic, starts, limit=4) == [("a", 6)]
+    taken = rows(counter.intake_log(spark).drop("next_offset"))
+    assert taken == [(0, 0, 4), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
+    assert rows(counter.positions(spark)) == [(0, 14, 6, 6, 20), (1, 1, 0, 0, 1)]
+
+
+def test_a_backlog_is_worked_off_from_its_start_offsets(spark, data_dir):
+    log = counting.stream_intake_log(spark, data_dir)
+    assert_matches_sql(log.drop("batch_counts"), data_dir, counting.BACKLOG_POSITIONS_SQL)
+    assert all(sum(row.batch_counts) == row.n_messages for row in log.collect())
+    assert len({len(row.batch_counts) for row in log.collect()}) <= 1
+
+
 def test_the_latest_start_is_fixed_once(spark, topic, counter):
     topic.append(messages(spark, [["missed"]], first_offset=7))
     assert catch_up(spark, counter, topic, "latest") == []
@@ -96,19 +154,56 @@ def test_a_vocabulary_too_large_for_one_task_is_ranked_in_parallel(
     assert catch_up(spark, replace(counter, ranks=3), topic) == [("c", 2), ("a", 1), ("b", 1)]
 
 
-def test_a_group_reports_lines_and_hands_its_offsets_on(spark, topic, tmp_path):
+def test_a_group_reports_lines_and_resumes_from_its_own_commits(spark, topic, tmp_path):
+    commits, long_ago = CommitLog(str(tmp_path / "commits")), at("2024-02-01T00:00:00")
+    given = [("ours", 0, 5, long_ago), ("theirs", 0, 1, long_ago)]
+    commits.append(frame(spark, given, "offset_commits"))
+
+    def run():
+        counter = GroupReport.in_scratch(spark, group="ours", commits=commits)
+        counter.drain(counter.resume(spark, topic))
+        return counter
+
     topic.append(messages(spark, [["read"], ["b", None], ["a", "c", "c"], []], first_offset=4))
-    commits = frame(spark, [("ours", 0, 5, at("2024-02-01T00:00:00"))], "offset_commits")
-    first = GroupReport(str(tmp_path / "first"), str(tmp_path / "checkpoint"), group="ours")
-    first.drain(first.resume(topic, commits))
-    parts = sorted((tmp_path / "first/report/epoch=0").glob("part-*"))
+    parts = sorted(Path(run().output, "report/epoch=0").glob("part-*"))
     assert "".join(part.read_text() for part in parts) == "#c: 2\n#a: 1\n#b: 1\n"
-    assert rows(first.commits(spark).drop("committed_at")) == [("ours", 0, 8)]
+
+    topic.append(messages(spark, [["before the group joined"]], partition=1))
+    assert rows(run().result(spark)) == []
+    assert rows(commits.positions(spark, "ours")) == [(0, 8), (1, 1)]
 
     topic.append(messages(spark, [["a"]], first_offset=8))
-    second = GroupReport.in_scratch(spark, group="ours")
-    second.drain(second.resume(topic, commits.union(first.commits(spark))))
-    assert rows(second.result(spark)) == [(1, "a", 1)]
+    topic.append(messages(spark, [["a"]], first_offset=1, partition=1))
+    assert rows(run().result(spark)) == [(1, "a", 2)]
+    assert rows(commits.read(spark).where("group_id = 'theirs'")) == given[1:]
+
+
+def test_the_default_trigger_is_five_seconds():
+    writer = Mock()
+    timed_trigger(writer)
+    writer.trigger.assert_called_once_with(processingTime="5 seconds")
+
+
+def test_micro_batches_start_on_ticks_and_missed_ticks_give_one_late_report(spark, topic, counter):
+    stalled, finished = 2, []
+
+    def watch(snapshot, status):
+        if len(finished) == stalled:
+            # Over two ticks, and until just after the second.
+            time.sleep(10.3 - time.time() % 5)
+        finished.append(time.time())
+
+    watched = replace(counter, on_snapshot=watch)
+    query = watched.start(with_heartbeat(watched.subscribe(spark, topic, "earliest")))
+    try:
+        while len(query.recentProgress) < stalled + 3:
+            assert not query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    starts = [datetime.fromisoformat(batch.timestamp).timestamp() for batch in query.recentProgress]
+    on_time, late, following = starts[stalled : stalled + 3]
+    assert on_time % 5 < 0.25 and late // 5 - on_time // 5 == 2 and late - finished[stalled] < 2
+    assert following % 5 < 0.25 and following // 5 - late // 5 == 1
 
 
 def test_the_last_status_has_the_size_of_the_count_table(spark, odd_dir):

@@ -1,15 +1,18 @@
 import json
+from fnmatch import fnmatchcase
 
 import pytest
 
 from tagstream.operators.enrich import Clock
 from tagstream.schemas import TOPIC_SCHEMA
+from tagstream.sources import topics
 from tagstream.sources.replay import replay
 from tagstream.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tagstream.streaming.end_to_end import publish_and_count
+from tagstream.streaming.positions import PositionedCounts
 from tagstream.streaming.producer import Producer
 from tagstream.streaming.snapshots import RankedCounts
-from tests.file_broker import FileBroker
+from tests.file_broker import FileBroker, append_records
 from tests.support import at, frame, messages, rows, tagged
 
 # A made-up broker, which no test connects to.
@@ -64,6 +67,51 @@ def test_producer_and_consumer_through_the_connectors_interface(spark, tmp_path)
     assert rows(topic.read(spark).select("msg_offset", "value"))[3] == (3, b'{"hashtags": ["c"]}')
 
 
+@pytest.mark.parametrize("kind", ["folder", "broker"])
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [("earliest", "abcdefg"), ("latest", "g"), ("time", "defg"), ("positions", "cdg")],
+)
+def test_both_kinds_of_topic_keep_start_and_limit_alike(spark, tmp_path, kind, start, expected):
+    spark.dataSource.register(FileBroker)
+    folder = FolderTopic(str(tmp_path / "topic"), segment_size=1)
+    broker = KafkaTopic(str(tmp_path), "t", connector=FileBroker.name())
+    topic = folder if kind == "folder" else broker
+    start = {
+        "time": at("2024-02-01T00:00:05"),
+        "positions": frame(spark, [(0, 2)], "partition_id long, next_offset long"),
+    }.get(start, start)
+    counter = PositionedCounts.in_scratch(spark)
+
+    def deliver_and_count(*records):
+        arrivals = [
+            (offset, partition, at(f"2024-02-01T00:00:0{second}"), b'{"hashtags":["%s"]}' % tag)
+            for partition, offset, second, tag in records
+        ]
+        if kind == "folder":
+            folder.append(frame(spark, arrivals, "topic_messages"))
+        else:
+            append_records(tmp_path / "t", arrivals)
+        query = counter.start(counter.subscribe(spark, topic, start, limit=4), every=0)
+        query.processAllAvailable()
+        query.stop()
+
+    # The times of partition 0 are out of order around the start time.
+    first = [(0, 0, 1, b"a"), (0, 1, 6, b"b"), (0, 2, 4, b"c"), (0, 3, 7, b"d")]
+    deliver_and_count(*first, (1, 0, 8, b"e"), (1, 1, 8, b"f"))
+    deliver_and_count((1, 2, 9, b"g"))
+    assert [row[1:] for row in rows(counter.result(spark))] == [(tag, 1) for tag in expected]
+    intakes = counter.intake_log(spark).groupBy("epoch").sum("n_messages")
+    assert all(n_messages <= 4 for _, n_messages in rows(intakes))
+
+
+@pytest.mark.parametrize("first", [0, 9, 10, 99, 190, 909])
+def test_patterns_match_the_deliveries_from_a_number_on(first):
+    patterns = topics._numbers_from(first)
+    for number in range(1200):
+        assert sum(fnmatchcase(str(number), pattern) for pattern in patterns) == (number >= first)
+
+
 def test_folder_offsets_continue_without_gaps(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), segment_size=2)
     values = spark.range(6, numPartitions=2).selectExpr("CAST('{}' AS BINARY) AS value")
@@ -71,7 +119,7 @@ def test_folder_offsets_continue_without_gaps(spark, tmp_path):
     topic.publish(values)
     positions = rows(topic.read(spark).select("partition_id", "msg_offset"))
     assert positions == [(partition, offset) for partition in (0, 1) for offset in range(6)]
-    assert len(list(tmp_path.glob("topic/*.zstd.parquet"))) == 8
+    assert len(list(tmp_path.glob("topic/delivery=*/*.zstd.parquet"))) == 8
 
 
 def test_a_limit_that_cannot_be_kept_is_refused(spark, tmp_path):
