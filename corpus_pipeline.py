@@ -21,7 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects; null is judged as empty."""
-    classifier = quality_classifier(spark, docs, sf_dir)
+    classifier = quality_classifier(docs, sf_dir)
     return classifier.classify(docs).where("predicted = 1").select(COLUMNS)
 
 

@@ -85,8 +85,8 @@ def _scan(automaton: ahocorasick.Automaton, texts: list[bytes], earlier: list) -
     edges = spaces[words.bounds].tolist()
     results = []
     for row, (n_words, known) in enumerate(zip(np.diff(words.bounds).tolist(), earlier)):
-        item_ids = set(known["item_ids"]) if known else set()
-        ranges = [(span["first_word"], span["end_word"]) for span in known["spans"]] if known else []
+        item_ids, spans = (set(known["item_ids"]), known["spans"]) if known else (set(), [])
+        ranges = [(span["first_word"], span["end_word"]) for span in spans]
         own = spaced[edges[row] : edges[row + 1] + 1]
         matches = list(automaton.iter(own)) if len(automaton) else []
         if matches:

@@ -35,6 +35,8 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# A block is navigation if over half of it is links; prose and headlines may have more.
+_LINK_SHARES = {"p": 0.9, "h1": 1.0}
 
 # Tags, roles and parts of class names or ids that declare an element to be page furniture.
 _FURNITURE_TAGS = frozenset(
@@ -118,7 +120,8 @@ class _TreeBuilder:
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            holder, is_link = self._open_blocks[-1], 2 * self._link_chars > len(text)
+            holder = self._open_blocks[-1]
+            is_link = self._link_chars > _LINK_SHARES.get(holder.tag, 0.5) * len(text)
             is_headline = holder.tag == "h1" and holder.article_depth is not None
             depth = holder.article_depth if is_headline else holder.depth
             self.blocks.append(_Block(text, depth, is_link))
@@ -221,6 +224,24 @@ class Page:
             for e in self._subtrees()
         }
 
+    def _likely_content(self, is_template: bytearray) -> list[bool]:
+        """The blocks of the article on a page that declares none.
+
+        It is the smallest element around the densest prose and its headline. Boxes that open with
+        a template, such as a label for comments or adverts, are left out whatever else they hold.
+        """
+        (densest,), subtrees = self._content, self._subtrees()
+        headlines = [e for e in subtrees if e.tag == "h1" and not is_template[e.first]]
+        core = [densest, *[e for e in headlines if e.first < densest.end][-1:]]
+        around = [e for e in subtrees if all(e.first <= c.first and c.end <= e.end for c in core)]
+        region = around[0] if around and len(core) > 1 else _Element("", end=len(self._blocks))
+        apart = (e for e in subtrees if all(e.end <= c.first or c.end <= e.first for c in core))
+        in_box = self._mask([e for e in apart if is_template[e.first]])
+        return [
+            region.first <= number < region.end and not in_box[number] and not block.is_link
+            for number, block in enumerate(self._blocks)
+        ]
+
     def main_text(self, templates: Container[int]) -> tuple[str, int]:
         """The main text without the subtrees in ``templates``, and how many blocks those held.
 
@@ -232,7 +253,7 @@ class Page:
         if self._declared:
             in_content, depth = self._mask(self._declared), self._declared[0].depth
         else:
-            in_content, depth = [not block.is_link for block in self._blocks], 0
+            in_content, depth = self._likely_content(is_template), 0
         kept = (
             block.text
             for block, wanted, deleted in zip(self._blocks, in_content, is_template)

@@ -28,16 +28,16 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> CompressionClassifier:
+def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """A classifier that has learned the quality labels of four fifths of ``docs``."""
-    labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    labels = read_corpus(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, 5))
     return fit_classifier(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and tell which ones were held out from learning."""
     docs = read_corpus(spark, data_dir)
-    scored = quality_classifier(spark, docs, data_dir).classify(docs)
+    scored = quality_classifier(docs, data_dir).classify(docs)
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 

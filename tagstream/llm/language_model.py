@@ -153,4 +153,5 @@ def score_texts(docs: DataFrame, is_training: Column, order: int = MAX_ORDER) ->
         f"doc {DOC}, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double",
     )
-    return ScoredCorpus(with_findings(docs, scores.dropDuplicates(["doc"]), fields(*SCORES)), weights)
+    scored = with_findings(docs, scores.dropDuplicates(["doc"]), fields(*SCORES))
+    return ScoredCorpus(scored, weights)

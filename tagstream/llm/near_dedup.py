@@ -126,8 +126,8 @@ def _able_to_link(members: DataFrame, sets: DataFrame, rule: Similarity) -> Data
 
 def _link_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
     """Just enough links between groups to connect all similar sets of a tile's two sides."""
-    sets = tile["shingles"].combine_chunks()
-    sizes, groups = sets.value_lengths().to_numpy().astype(np.int64), tile["group"].to_numpy().copy()
+    sets, groups = tile["shingles"].combine_chunks(), tile["group"].to_numpy().copy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     codes, bounds = sets.flatten().dictionary_encode().indices.to_numpy(), bounds_of(sizes)
     is_left, is_right = (tile["side"].to_numpy() == tile[e][0].as_py() for e in ("low", "high"))
     right, right_codes = np.flatnonzero(is_right), codes[np.repeat(is_right, sizes)]

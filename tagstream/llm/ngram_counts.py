@@ -193,7 +193,7 @@ def count_ngrams(
 
     No n-gram is pruned. Each ``bucket_tokens`` of the corpus add a bucket, which bounds its size.
     """
-    rows = docs.select(identity(), F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
+    rows = docs.select(identity(), is_training.eqNullSafe(True).alias("is_training"), "text")
     blocks, sizes = stage_measured(
         map_texts(rows, _make_block, _BLOCK).withColumn("block", F.monotonically_increasing_id()),
         **{name: total(name) for name in ("all_tokens", "train_tokens", "train_docs")},

@@ -43,7 +43,8 @@ def test_only_texts_and_training_labels_count(spark, scores, texts, sample_dir,
         for row in stored(sample_dir, "labels")
     ]
     moved = [(n, text, "xx", "elsewhere") for n, text in reversed(list(enumerate(texts)))]
-    changed = jobs.quality_scores(spark, write_corpus(spark, tmp_path, documents=moved, labels=labels))
+    changed_dir = write_corpus(spark, tmp_path, documents=moved, labels=labels)
+    changed = jobs.quality_scores(spark, changed_dir)
     assert by_id(changed, "score") == {n: pytest.approx(row[1:2]) for n, row in scores.items()}
 
 
@@ -61,7 +62,8 @@ def test_the_fit_keeps_to_its_bounds(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("labels", "share"), [([], 1 / 2), ([(0, 1), (0, 1), (1, 1), (2, 0), (None, 0), (1, None)], 3 / 4)]
+    ("labels", "share"),
+    [([], 1 / 2), ([(0, 1), (0, 1), (1, 1), (2, 0), (None, 0), (1, None)], 3 / 4)],
 )
 def test_without_both_labels_the_score_is_the_share_of_good(spark, labels, share):
     docs = documents(spark, ["good", "better", None])

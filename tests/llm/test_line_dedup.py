@@ -80,5 +80,6 @@ def test_only_the_batch_is_shuffled_and_sorted(spark, tmp_path):
         runs.add(batch_no, hashes(spark, range(50 * batch_no + 50), batch_no))
     with default_settings(spark, sorted_runs._TRUST_ORDER):
         alone, merged = (physical_plan(runs.unseen(n, hashes(spark, range(9), n))) for n in (0, 2))
-    assert merged.count("SortMergeJoin") == 2 and merged.count("Exchange") == alone.count("Exchange")
+    assert merged.count("SortMergeJoin") == 2
+    assert merged.count("Exchange") == alone.count("Exchange")
     assert merged.count("Sort [") <= alone.count("Sort [") + 1

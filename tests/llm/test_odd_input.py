@@ -17,15 +17,15 @@ from tagstream.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 WORKING_NAMES = ["doc", "doc_", "Found", "value", "hash", "host", "node", "row", "site", "label"]
-RESULT_NAMES = ["score", "token_ids", "n_dropped", "kept_bytes", "kept", "spans", "n_template_blocks"]
 
 
 def classify(docs, data_dir):
-    return jobs.quality_classifier(docs.sparkSession, docs, data_dir).classify(docs)
+    return jobs.quality_classifier(docs, data_dir).classify(docs)
 
 
 def extract(docs, _):
-    return extract_main_text(docs.withColumns({"page_id": docs.doc_id, "url": docs.source, "html": docs.text}))
+    pages = docs.withColumns({"page_id": docs.doc_id, "url": docs.source, "html": docs.text})
+    return extract_main_text(pages)
 
 
 def decontaminate(docs, data_dir):
@@ -50,7 +50,8 @@ OPERATORS = {
 def odd_docs(spark, tmp_path_factory):
     rows = [(n, text, "en", "host", 0) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])]
     rows += [(20, prose(1, 90))] * 2 + [(20, "same id"), (None, "no id"), (None, None)] * 2
-    extra = {name: F.lit("untouched") for name in WORKING_NAMES + RESULT_NAMES}
+    result_names = [added for _, added in OPERATORS.values()]
+    extra = {name: F.lit("untouched") for name in WORKING_NAMES + result_names}
     path = str(tmp_path_factory.mktemp("odd") / "documents")
     table(spark, "documents", rows).withColumns(extra).write.parquet(path)
     return spark.read.parquet(path)

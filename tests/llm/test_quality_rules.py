@@ -54,7 +54,8 @@ def test_boilerplate_is_counted_per_host_and_per_document(spark):
     rows += [rows[-1], (8, f"{footer(8)}\n{own_words(8, 9)}", "en", "busy")]
     rows += [(9, f"{footer(9)}\na b c d e f g h i j", "en", "busy")]
     rows += [(10, "\n".join([own_words(10, 90), *[footer(10)] * 3]), "en", "alone")]
-    judged = apply_quality_rules(table(spark, "documents", rows), limits=QualityLimits(max_line_docs=2))
+    docs = table(spark, "documents", rows)
+    judged = apply_quality_rules(docs, limits=QualityLimits(max_line_docs=2))
     assert by_id(judged, "text", "n_removed_lines", "depleted", "kept") == {
         **{n: (own_words(n, 12), 1, False, True) for n in range(6)},
         **{n: (text, 0, False, True) for n, text, *_ in (rows[6], rows[7], rows[-1])},

@@ -17,7 +17,7 @@ CASES = [
     ("", ""),
     ("plain  text\n only", "plain text only"),
     ("<P>a &amp; b&#33; &eacute;&nbsp;&lt;p&gt;<p>1 < 2", "a & b! é <p>\n1 < 2"),
-    ("<p>in<b>li</b>ne<br>next<p><b>unclosed<p>third</p>tail", "inline\nnext\nunclosed\nthird\ntail"),
+    ("<p>in<b>li</b>ne<br>next<p><b>open<p>third</p>tail", "inline\nnext\nopen\nthird\ntail"),
     ("<title>t</title><style>p{}</style><script>'</p>'</script><!-- <p>c -->x", "x"),
     ("<p title='a > b' hidden>no</p><p data-x=\"hidden>\">yes", "yes"),
     ("<ul><li>one<li>two<ul><li>deep</ul><li>three</ul>", "one\ntwo\ndeep\nthree"),
@@ -29,6 +29,7 @@ CASES = [
     ("<p>story</p><div id='reader-comments'><article>a long comment</article></div>", "story"),
     ("<form><div class=has-sidebar><article>text</article><nav>n</nav></div></form>", "text"),
     ("<div class='shadow header-less'></div><p class=download>kept</p><p role=alert>no", "kept"),
+    ("<div>teaser</div><div><h1><a>T</a></h1><p>the story</div><div>reply</div>", "T\nthe story"),
     ("<article><p>cut off <a href='x", "cut off"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
 ]
@@ -70,7 +71,8 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark, max_broa
     urls += [f"http://news.example.org?{n}" for n in range(3)]
     urls += ["https://other.example.org/1", "https://other.example.org/2", None, None, ""]
     pages = table(spark, "pages", [(n, url, page(n)) for n, url in enumerate(urls)])
-    found = by_id(extract_main_text(pages, max_broadcast=max_broadcast), "text", "n_template_blocks")
+    extracted = extract_main_text(pages, max_broadcast=max_broadcast)
+    found = by_id(extracted, "text", "n_template_blocks")
     for n in range(6):
         assert found[n] == ("\n".join([*story(n), "Price", str(n)]), 3)
     for n in range(6, len(urls)):
@@ -83,3 +85,14 @@ def test_copies_of_an_article_are_not_a_template(spark):
     rows += [(12, "http://a.example.org", None)]
     found = by_id(extract_main_text(table(spark, "pages", rows)), "text")
     assert found == {n: ("copied page" if n < 12 else "",) for n in range(13)}
+
+
+@pytest.mark.parametrize("tag", ["h1", "h2"])
+def test_unmarked_comments_go_although_they_differ_on_every_page(spark, tag):
+    def page(n):
+        story = f"<{tag}>Title {n}</{tag}><div><p>{prose(n, 40)}</div><div><p>End {n}</div>"
+        return f"<div>{story}</div><div><h3>Readers say</h3><div><p>{prose(-n, 20)}</div></div>"
+
+    pages = table(spark, "pages", [(n, "http://a.example.org", page(n)) for n in range(1, 4)])
+    expected = {n: (f"Title {n}\n{prose(n, 40)}\nEnd {n}",) for n in range(1, 4)}
+    assert by_id(extract_main_text(pages), "text") == expected

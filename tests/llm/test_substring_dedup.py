@@ -34,7 +34,8 @@ def brute_force(texts, length):
 
 def assert_like_brute_force(spark, texts, length, **options):
     result = remove_repeated_substrings(documents(spark, texts), length, **options)
-    assert by_id(result, "removed_spans", "kept_bytes") == dict(enumerate(brute_force(texts, length)))
+    expected = dict(enumerate(brute_force(texts, length)))
+    assert by_id(result, "removed_spans", "kept_bytes") == expected
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -69,8 +70,8 @@ def test_the_report_matches_brute_force(spark, corpus_dir, texts):
     report = jobs.repeated_substring_report(spark, corpus_dir)
     expected = {}
     for doc_id, (spans, kept) in enumerate(brute_force(texts, 400)):
-        removed = sum(end - start for start, end in spans)
-        expected[doc_id] = len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
+        removed, digest = sum(end - start for start, end in spans), hashlib.sha256(kept)
+        expected[doc_id] = len(kept) + removed, removed, len(spans), digest.hexdigest()
     assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
