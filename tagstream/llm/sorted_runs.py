@@ -17,8 +17,11 @@ from tagstream.llm.corpus import DOC
 from tagstream.session import default_settings
 from tagstream.sources import storage
 
-# Each bucket of a run is one file, so Spark may rely on its order.
-_TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Runs are always read bucket by bucket. Each bucket is one file, so Spark may rely on its order.
+_TRUST_ORDER = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 @dataclass(frozen=True)

@@ -69,6 +69,7 @@ def test_runs_are_compacted_and_can_be_continued(spark, tmp_path):
     assert reopened().live_runs(7) == [range(4), range(4, 6), range(6, 7)]
     owners = {int(row.hash): row.owner.id for row in reopened().entries(3).collect()}
     assert owners == {number: number // 10 for number in range(30)}
+    assert len(list(tmp_path.glob("*/*/batches=0-2/*.parquet"))) == 3
     assert spark.catalog.listTables() == []
     with pytest.raises(FileNotFoundError):
         reopened().add(4, hashes(spark, range(1), 4))
