@@ -74,13 +74,19 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The coefficients of a logistic regression, by Newton's method."""
+    """The coefficients of a logistic regression, by Newton steps that are cut short if too long."""
+
+    def loss(coefficients: np.ndarray) -> float:
+        errors = np.logaddexp(0, (1 - 2 * labels) * (measures @ coefficients))
+        return errors.sum() + _RIDGE * (coefficients @ coefficients) / 2
+
     coefficients = np.zeros(measures.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = _logistic(measures @ coefficients)
         gradient = measures.T @ (labels - predicted) - _RIDGE * coefficients
         curvature = (measures.T * predicted * (1 - predicted)) @ measures
-        coefficients += np.linalg.solve(curvature + _RIDGE * np.eye(len(gradient)), gradient)
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(gradient)), gradient)
+        coefficients = min((coefficients + step / 4**cuts for cuts in range(5)), key=loss)
     return coefficients
 
 

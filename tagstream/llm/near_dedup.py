@@ -240,5 +240,5 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     surplus = _find_groups(docs, rule).where("not kept or n_rows > 1").select("doc", "kept")
     rows = docs.select(identity(), F.struct("*").alias("row"))
     rows = rows.join(side_table(surplus), "doc", "left")
-    once = rows.where("kept").groupBy("doc").agg(F.min("row").alias("row"))
+    once = rows.where("kept").groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return rows.where("kept is null").select("row.*").union(once.select("row.*"))
