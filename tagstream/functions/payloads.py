@@ -173,7 +173,7 @@ def payload_fault(
     if not names:
         return faults
     some_null = F.array_contains(F.array(*(decoded[name].isNull() for name in names)), True)
-    return faults.when(some_null, bind(decode_json(payload, as_text), first_mistyped))
+    return faults.when(some_null, bind(_parse_one(payload, as_text)["value"], first_mistyped))
 
 
 def encode_json(*fields: ColumnOrName) -> Column:

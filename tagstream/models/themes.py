@@ -2,8 +2,8 @@
 
 The TF-IDF matrix of posts by words is factorised into non-negative themes by alternating least
 squares (Kim and Park, "Nonnegative Matrix Factorization Based on Alternating Nonnegativity
-Constrained Least Squares", 2008). Every post and every word takes part in every round. Both
-factors are tables, and only a matrix of themes by themes passes from one step to the next.
+Constrained Least Squares", 2008). Every post and every word takes part in every pass. Both
+factors are tables, and only a matrix of themes by themes goes from one step to the next.
 """
 
 import sys
@@ -126,8 +126,8 @@ def _mix(words: _Factor) -> Column:
     return F.when(whole > 0, F.array([part / whole for part in parts]))
 
 
-def discover_themes(posts: DataFrame, k: int = 10, rounds: int = 6, seed: int = 42) -> Themes:
-    """Fit ``k`` themes in so many ``rounds`` over all words of all posts.
+def discover_themes(posts: DataFrame, k: int = 10, passes: int = 6, seed: int = 42) -> Themes:
+    """Fit ``k`` themes in so many ``passes`` over all words of all posts.
 
     Common words weigh less but are never left out. A post that no theme explains gets an even mix.
     """
@@ -139,7 +139,7 @@ def discover_themes(posts: DataFrame, k: int = 10, rounds: int = 6, seed: int =
     drawn = uniform_draw("seq", seed, 0, k - 1)
     dealt = ((drawn == theme).cast("double").alias(f"theme_{theme}") for theme in range(k))
     texts = _Factor.stored(posts.select("seq", *dealt))
-    for _ in range(rounds):
+    for _ in range(passes):
         words = _refit(entries, texts, "word")
         texts = _refit(entries, words, "seq")
     mixes = posts.select("seq").join(texts.rows, "seq", "left")

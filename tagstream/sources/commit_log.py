@@ -29,6 +29,7 @@ class CommitLog:
         return group_positions(self.read(spark), group)
 
     def commit(self, group: str, positions: DataFrame) -> None:
-        """Record ``positions (partition_id, next_offset)`` as a group's latest."""
-        stamp = {"group_id": F.lit(group), "committed_at": F.current_timestamp()}
-        self.append(positions.withColumns(stamp))
+        """Record ``positions`` as a group's latest, even if an earlier writer's clock ran ahead."""
+        own = self.read(positions.sparkSession).where(F.col("group_id") == group)
+        time = F.greatest(F.current_timestamp(), own.agg(F.max("committed_at")).scalar())
+        self.append(positions.withColumns({"group_id": F.lit(group), "committed_at": time}))

@@ -23,6 +23,9 @@ FIRST_WAVE_BATCHES = 2
 WAVE_TIME = timedelta(seconds=TICK_SECONDS)
 
 _WAVE_GROWTH = 8
+_WORK_PER_OVERHEAD = 4
+# A failed wave is logged as one attempt, whose size has 32 bits.
+_MAX_WAVE_POSTS = 2**31 - 1
 # Posts wait in folders of this many, so that a wave reads only its own.
 _SHELF_POSTS = 1_000_000
 _MICROSECOND = timedelta(microseconds=1)
@@ -83,7 +86,7 @@ class Producer:
         outbox = storage.scratch_folder(spark, "outbox")
         waiting = storage.save(shelved.observe(counted, F.count("*").alias("n")), outbox, "shelf")
         run = self._begin_run(spark, counted.get["n"])
-        n_batches, n_failures = self.wave_batches, 0
+        n_batches, n_failures, quickest = self.wave_batches, 0, timedelta.max
         stop_at_batch = run.n_posts if stop_at_batch is None else stop_at_batch
         while run.sent < run.n_posts and run.next_batch < stop_at_batch:
             began, sent_before = datetime.now(timezone.utc), run.sent
@@ -92,7 +95,10 @@ class Producer:
             if n_failures > self.retries:
                 self.statistics(spark)
                 raise error
-            n_batches = self._resized(n_batches, datetime.now(timezone.utc) - began, error)
+            if self.wave_time is not None and error is None:
+                took = datetime.now(timezone.utc) - began
+                quickest = min(quickest, took)
+                n_batches = self._resized(n_batches, took, quickest)
 
     def send_files(self, spark: SparkSession, folder: str) -> DataFrame:
         """Load JSON array files below ``output``, send their posts, and give :meth:`statistics`."""
@@ -132,11 +138,11 @@ class Producer:
     def _log(self) -> EpochTable:
         return EpochTable(f"{self.output}/attempts", f"{_ATTEMPTS.toDDL()}, {_STATE}")
 
-    def _resized(self, n_batches: int, took: timedelta, error: Exception | None) -> int:
-        if self.wave_time is None or error:
-            return n_batches
-        fitting = round(n_batches * min(self.wave_time / took, _WAVE_GROWTH))
-        return max(fitting, self.wave_batches)
+    def _resized(self, n_batches: int, took: timedelta, quickest: timedelta) -> int:
+        """The next wave's size. The ``quickest`` one tells what any costs to start and log."""
+        allowed = max(self.wave_time, _WORK_PER_OVERHEAD * quickest)
+        fitting = round(n_batches * min(allowed / took, _WAVE_GROWTH))
+        return max(min(fitting, _MAX_WAVE_POSTS // max(self.batching.sizes)), self.wave_batches)
 
     def _begin_run(self, spark: SparkSession, n_posts: int) -> _Run:
         """Record a new run before it sends anything, since it may never get a batch through."""

@@ -155,8 +155,8 @@ def test_a_vocabulary_too_large_for_one_task_is_ranked_in_parallel(
 
 
 def test_a_group_reports_lines_and_resumes_from_its_own_commits(spark, topic, tmp_path):
-    commits, long_ago = CommitLog(str(tmp_path / "commits")), at("2024-02-01T00:00:00")
-    given = [("ours", 0, 5, long_ago), ("theirs", 0, 1, long_ago)]
+    commits, fast_clock = CommitLog(str(tmp_path / "commits")), at("2999-01-01T00:00:00")
+    given = [("ours", 0, 5, fast_clock), ("theirs", 0, 1, fast_clock)]
     commits.append(frame(spark, given, "offset_commits"))
 
     def run():
