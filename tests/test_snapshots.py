@@ -125,7 +125,8 @@ def test_the_intake_log_has_each_micro_batch_once(spark, topic):
     forget_last_commit(counter)
     assert catch_up(spark, counter, topic, starts, limit=4) == [("a", 6)]
     taken = rows(counter.intake_log(spark).drop("next_offset"))
-    assert taken == [(0, 0, 4), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
+    # The segments of one delivery come in any order.
+    assert taken in ([(0, 0, n), (0, 1, 0), (1, 0, 6 - n), (1, 1, 0)] for n in (2, 4))
     assert rows(counter.positions(spark)) == [(0, 14, 6, 6, 20), (1, 1, 0, 0, 1)]
 
 
