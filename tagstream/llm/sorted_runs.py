@@ -17,9 +17,11 @@ from tagstream.llm.corpus import DOC
 from tagstream.session import default_settings
 from tagstream.sources import storage
 
-# Runs are always read bucket by bucket. Each bucket is one file, so Spark may rely on its order.
+# Runs are always read bucket by bucket, and as rows, because only then does a union of runs keep
+# their buckets together. Each bucket is one file, so Spark may rely on its order.
 _TRUST_ORDER = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.parquet.enableVectorizedReader": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
