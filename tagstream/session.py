@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader of its own would make every streaming query compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -20,6 +20,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk a plain rename is atomic, while Spark's default starts a process for each.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def timed_trigger(writer: DataStreamWriter, every: int | None = TICK_SECONDS) -> DataStreamWriter:
@@ -73,6 +80,8 @@ class Consumer(ABC):
         spark = stream.sparkSession
         self._check_folders(spark)
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        if storage.qualified(spark, self.checkpoint).startswith("file:"):
+            settings |= _LOCAL_CHECKPOINT_SETTINGS
         writer = checkpoint_resume(timed_trigger(self.writer(stream), every), self.checkpoint)
         with default_settings(spark, settings):
             return writer.start()
