@@ -46,7 +46,9 @@ PRODUCER_OPTIONS = {
 }
 
 _POSITION_SCHEMA = only(COMMIT_SCHEMA, "partition_id", "next_offset")
-_EXTENT_SCHEMA = "delivery long, partition_id long, first_offset long, next_offset long"
+_EXTENT_SCHEMA = (
+    "partition_id long, first_offset long, next_offset long, first_delivery int, last_delivery int"
+)
 
 
 class SendError(RuntimeError):
@@ -75,6 +77,15 @@ def _from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return placed.where(is_due).select(*TOPIC_SCHEMA.names)
 
 
+def _merge_extents(extents: DataFrame) -> DataFrame:
+    return extents.groupBy("partition_id").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("next_offset").alias("next_offset"),
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
+    )
+
+
 def _numbers_from(first: int) -> list[str]:
     """Glob patterns that together match the whole numbers from ``first`` on."""
     digits = str(first)
@@ -175,8 +186,8 @@ class FolderTopic:
 
     Spark limits a file stream by files, so it is the segment size that turns an intake limit in
     messages into one that Spark can keep. Each write adds a subfolder ``delivery=n``, and a small
-    table tells which offsets each delivery holds, so neither a producer nor a late subscriber
-    reads old messages. There may be one writer at a time.
+    table tells which offsets the deliveries hold, the older ones in ever larger groups. So neither
+    a producer nor a late subscriber reads old messages. There may be one writer at a time.
     """
 
     path: str
@@ -217,8 +228,7 @@ class FolderTopic:
 
     def ends(self, spark: SparkSession) -> DataFrame:
         """``(partition_id, next_offset)`` after the last message of each partition."""
-        by_partition = self._extents(spark).groupBy("partition_id")
-        return by_partition.agg(F.max("next_offset").alias("next_offset"))
+        return _merge_extents(self._extents(spark)).select("partition_id", "next_offset")
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions, offsets and times."""
@@ -244,17 +254,20 @@ class FolderTopic:
 
     @property
     def _index(self) -> EpochTable:
-        return EpochTable(f"{self.path}/_index", _EXTENT_SCHEMA)
+        return EpochTable(f"{self.path}/_index", _EXTENT_SCHEMA, _merge_extents)
 
     def _folder(self, delivery: int) -> str:
         return f"{self.path}/delivery={delivery}"
 
     def _measure(self, spark: SparkSession, delivery: int) -> DataFrame:
         messages = spark.read.schema(TOPIC_SCHEMA).parquet(self._folder(delivery))
-        return messages.groupBy(F.lit(delivery).cast("long").alias("delivery"), "partition_id").agg(
-            F.min("msg_offset").alias("first_offset"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
-        )
+        extents = {
+            "first_offset": F.col("msg_offset"),
+            "next_offset": F.col("msg_offset") + 1,
+            "first_delivery": F.lit(delivery),
+            "last_delivery": F.lit(delivery),
+        }
+        return _merge_extents(messages.withColumns(extents))
 
     def _next_delivery(self, spark: SparkSession) -> int:
         """A delivery is indexed when the next begins, so that a crash cannot leave one out."""
@@ -265,9 +278,9 @@ class FolderTopic:
         return number + 1
 
     def _extents(self, spark: SparkSession) -> DataFrame:
-        """The offsets that each delivery holds in each partition."""
+        """The offsets that each delivery, or group of old ones, holds in each partition."""
         newest = self._index.next_epoch(spark)
-        indexed = self._index.read(spark, before=newest)
+        indexed = self._index.unmerged(spark, before=newest)
         if not storage.exists(spark, self._folder(newest)):
             return indexed
         return indexed.union(self._measure(spark, newest))
@@ -279,12 +292,13 @@ class FolderTopic:
         earlier ones is copied into segments of the subscriber's own.
         """
         spark, start = offsets.sparkSession, F.col("start")
+        has_due = start.isNull() | (F.col("next_offset") > start)
         first_due, last_skipped = (
             self._extents(spark)
             .join(offsets.toDF("partition_id", "start"), "partition_id", "left")
             .agg(
-                F.min(F.when(start.isNull() | (F.col("next_offset") > start), F.col("delivery"))),
-                F.max(F.when(F.col("first_offset") < start, F.col("delivery"))),
+                F.min(F.when(has_due, F.col("first_delivery"))),
+                F.max(F.when(F.col("first_offset") < start, F.col("last_delivery"))),
             )
             .first()
         )

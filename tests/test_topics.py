@@ -5,7 +5,7 @@ import pytest
 
 from tagstream.operators.enrich import Clock
 from tagstream.schemas import TOPIC_SCHEMA
-from tagstream.sources import topics
+from tagstream.sources import epoch_table, topics
 from tagstream.sources.replay import replay
 from tagstream.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tagstream.streaming.end_to_end import publish_and_count
@@ -122,6 +122,17 @@ def test_folder_offsets_continue_without_gaps(spark, tmp_path):
     assert len(list(tmp_path.glob("topic/delivery=*/*.zstd.parquet"))) == 8
 
 
+def test_the_index_of_a_folder_stays_small_and_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(epoch_table, "_FAN_IN", 2)
+    topic, counter = FolderTopic(str(tmp_path / "topic")), RankedCounts.in_scratch(spark)
+    for tag in "abcde":
+        topic.publish(messages(spark, [[tag]]))
+    assert rows(spark.read.parquet(f"{topic.path}/_index/epoch=3")) == [(0, 0, 4, 0, 3)]
+    start = frame(spark, [(0, 2)], "partition_id long, next_offset long")
+    counter.drain(counter.subscribe(spark, topic, start))
+    assert rows(counter.result(spark)) == [(1, "c", 1), (2, "d", 1), (3, "e", 1)]
+
+
 def test_a_limit_that_cannot_be_kept_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="below one segment"):
         FolderTopic(str(tmp_path), segment_size=10).stream(spark, str(tmp_path), limit=5)
