@@ -124,8 +124,9 @@ def map_texts(
     rows: DataFrame,
     convert: Callable[[pa.RecordBatch, list[bytes]], dict[str, Any]],
     schema: str,
+    slice_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Turn slices of ``rows`` with about ``BATCH_BYTES`` of text into rows of ``schema``.
+    """Turn slices of ``rows`` with about ``slice_bytes`` of text into rows of ``schema``.
 
     ``convert`` gets a slice and its column ``text`` as UTF-8, null as empty, and returns columns.
     """
@@ -134,7 +135,7 @@ def map_texts(
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch["text"])
-            for part in cut_by_size(map(len, texts), BATCH_BYTES):
+            for part in cut_by_size(map(len, texts), slice_bytes):
                 yield pa.RecordBatch.from_pydict(convert(batch[part], texts[part]))
 
     return rows.mapInArrow(convert_all, schema)

@@ -43,8 +43,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each document's token ids, and whether they decode to its text, null counting as empty."""
-    tokenizer = PieceTokenizer()
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    encoded = PieceTokenizer().encode_and_decode(docs)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

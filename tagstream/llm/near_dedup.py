@@ -36,6 +36,8 @@ from tagstream.operators.balance import look_up
 
 # In a tile every set weighs at least this many shingles, which bounds the number of sets.
 _MIN_WEIGHT = 128
+# Signing takes about twenty times the bytes of its texts.
+_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,8 @@ def _shingle(rule: Similarity, batch: pa.RecordBatch, texts: list[bytes]) -> dic
 def _sets_of(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """``(node, shingles)`` for ``nodes (node, doc)``. Few documents need theirs a second time."""
     texts = docs.select(identity(), "text").join(side_table(nodes.select("doc", "node")), "doc")
-    sets = map_texts(texts, partial(_shingle, rule), "node long, shingles array<long>")
+    schema = "node long, shingles array<long>"
+    sets = map_texts(texts, partial(_shingle, rule), schema, _SLICE_BYTES)
     return stage(sets.dropDuplicates(["node"]))
 
 
@@ -193,7 +196,7 @@ def _group_nodes(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFra
 def _find_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     """``(doc, n_rows, n_shingles, component_id, kept)`` for each document."""
     schema = f"doc {DOC}, n_shingles long, digest binary, buckets array<long>"
-    signed = map_texts(docs.select(identity(), "text"), partial(_sign, rule), schema)
+    signed = map_texts(docs.select(identity(), "text"), partial(_sign, rule), schema, _SLICE_BYTES)
     signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
     firsts = stage(
         signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))

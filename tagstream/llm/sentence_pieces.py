@@ -15,15 +15,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.arrays import (
-    BATCH_BYTES,
-    bounds_of,
-    cut_by_size,
-    distinct_slices,
-    list_array,
-    text_bytes,
-)
-from tagstream.llm.corpus import limit_arrow_batches
+from tagstream.llm.arrays import bounds_of, cut_by_size, distinct_slices, list_array, text_bytes
+from tagstream.llm.corpus import fields, limit_arrow_batches, with_derived
 from tagstream.llm.piece_model import NORMAL, PieceModel
 from tagstream.llm.viterbi import NO_PIECE, Lattice, MergeLattice
 from tagstream.llm.words import shifted
@@ -31,6 +24,8 @@ from tagstream.llm.words import shifted
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _PAIR_BITS = 22
+# Encoding takes about thirty times the bytes of its texts.
+_SLICE_BYTES = 2 * 2**20
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -77,7 +72,12 @@ class _Encoder:
         ids[np.repeat(is_spelled, n_ids)] = self._byte_ids[spelling]
         return list_array(bounds_of(n_ids)[bounds], ids)
 
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
+    def encode_all(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in map(text_bytes, batches):
+            for part in cut_by_size(map(len, texts), _SLICE_BYTES):
+                yield self._encode(texts[part])
+
+    def _encode(self, texts: list[bytes]) -> pa.ListArray:
         normal = [self._normaliser.normalize(text.decode(errors="replace")) for text in texts]
         characters, text_bounds = _code_points("".join(normal)), bounds_of(list(map(len, normal)))
         word_bounds = self._word_bounds(characters, text_bounds)
@@ -92,6 +92,24 @@ class _Encoder:
         return list_array(bounds_of(is_kept)[bounds], ids[is_kept])
 
 
+class _Decoder:
+    """Turns batches of lists of ids into texts."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._surfaces = pa.array(model.surfaces(), pa.large_binary())
+        self._unknown, self._added = model.unknown_surface, b" " * model.adds_leading_space
+
+    def _finish(self, text: bytes) -> str:
+        bare = text if text.startswith(self._unknown) else text.removeprefix(self._added)
+        return bare.decode(errors="replace")
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        pieces = list_array(bounds, self._surfaces.take(lists.flatten()).fill_null(b""))
+        joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+        return pa.array(map(self._finish, text_bytes(joined)), pa.string())
+
+
 class PieceTokenizer:
     """A unigram or BPE model file, by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
 
@@ -100,8 +118,8 @@ class PieceTokenizer:
 
     def __init__(self, model_path: str | Path | None = None) -> None:
         path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        self._model = PieceModel.parse(path.read_bytes())
-        self._encoder = _Encoder(self._model)
+        model = PieceModel.parse(path.read_bytes())
+        self._encoder, self._decoder = _Encoder(model), _Decoder(model)
 
     def encode(self, docs: DataFrame, text: str = "text", name: str = "token_ids") -> DataFrame:
         """Add the ids of the whole ``text``, without start and end marks.
@@ -114,9 +132,7 @@ class PieceTokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in map(text_bytes, batches):
-                for part in cut_by_size(map(len, texts), BATCH_BYTES):
-                    yield encoder.encode(texts[part])
+            return encoder.encode_all(batches)
 
         return docs.withColumn(name, encode_pieces.asNondeterministic()(text))
 
@@ -128,19 +144,22 @@ class PieceTokenizer:
         mark, U+2581, comes back as a space.
         """
         limit_arrow_batches(docs.sparkSession)
-        surfaces = pa.array(self._model.surfaces(), pa.large_binary())
-        unknown = self._model.unknown_surface
-        added = b" " * self._model.adds_leading_space
-
-        def finish(text: bytes) -> str:
-            bare = text if text.startswith(unknown) else text.removeprefix(added)
-            return bare.decode(errors="replace")
+        decoder = self._decoder
 
         @F.arrow_udf("string")
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-            pieces = list_array(bounds, surfaces.take(lists.flatten()).fill_null(b""))
-            joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
-            return pa.array(map(finish, text_bytes(joined)), pa.string())
+            return decoder.decode(lists)
 
         return docs.withColumn(name, decode_pieces(ids))
+
+    def encode_and_decode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``token_ids`` and ``decoded``, with one Python process per task instead of two."""
+        limit_arrow_batches(docs.sparkSession)
+        encoder, decoder, names = self._encoder, self._decoder, ["token_ids", "decoded"]
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in encoder.encode_all(batches):
+                yield pa.StructArray.from_arrays([lists, decoder.decode(lists)], names)
+
+        return with_derived(docs, there_and_back.asNondeterministic()(text), fields(*names))

@@ -80,6 +80,6 @@ def test_decoding_odd_lists(spark):
         tokenizer.decode(frame(spark, [([10**6],)], "token_ids array<int>")).collect()
 
 
-def test_a_round_trip_encodes_once_and_does_not_shuffle(spark):
+def test_a_round_trip_calls_python_once_and_does_not_shuffle(spark):
     plan = physical_plan(jobs.round_trip(documents(spark, ["text"])))
-    assert plan.count("encode_pieces") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
