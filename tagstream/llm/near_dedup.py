@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.columns import total
 from tagstream.llm.arrays import bounds_of, list_array
 from tagstream.llm.corpus import (
     DOC,
@@ -33,6 +34,7 @@ from tagstream.llm.corpus import (
 from tagstream.llm.superminhash import band_hashes, shingle_sets
 from tagstream.llm.union_find import connect
 from tagstream.operators.balance import look_up
+from tagstream.operators.ordered import first_per_key
 
 # In a tile every set weighs at least this many shingles, which bounds the number of sets.
 _MIN_WEIGHT = 128
@@ -93,9 +95,12 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, rule: Similarity) -> D
     return both.where(is_link).select("node", F.col("pivot").alias("root"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with the bucket's largest group as ``host``."""
-    members = members.select("bucket", "node", "group", "n_shingles")
+def _gatherings(members: DataFrame) -> DataFrame:
+    """The nodes of buckets with several groups, gathered by the bucket's largest group, the host.
+
+    The many buckets of one large group thus become one gathering. ``smallest`` is the size of the
+    smallest set that a node shares such a bucket with.
+    """
     mixed = (
         members.groupBy("bucket", "group")
         .agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
@@ -107,16 +112,16 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         )
         .where("n_groups > 1")
     )
-    return look_up(members, mixed, "bucket")
+    return (
+        look_up(members, mixed, "bucket")
+        .groupBy("host", "node", "group", "n_shingles")
+        .agg(F.min("smallest").alias("smallest"))
+    )
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The members that could be similar to the best conceivable partner in another group."""
-    held = (
-        sets.join(members.select("node", "group").distinct(), "node")
-        .select("group", F.explode("shingles").alias("shingle"))
-        .distinct()
-    )
+def _able_to_link(gathered: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes that could be similar to the best conceivable partner in another group."""
+    held = sets.select("group", F.explode("shingles").alias("shingle")).distinct()
     private = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
     changes = held.select("group", F.lit(1).alias("n")).union(
         private.where("n = 1").select("group", F.lit(-1))
@@ -124,7 +129,7 @@ def _able_to_link(members: DataFrame, sets: DataFrame, rule: Similarity) -> Data
     public = changes.groupBy("group").agg(F.sum("n").alias("n_public"))
     shared = F.least("n_public", "n_shingles")
     sizes = F.col("n_shingles") + F.greatest("smallest", shared)
-    return look_up(members, public, "group").where(rule.holds(shared, sizes))
+    return look_up(gathered, public, "group").where(rule.holds(shared, sizes))
 
 
 def _link_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
@@ -150,20 +155,20 @@ def _link_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
 
 
 def _links_across_groups(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare the guests of each host with one another and with the host, never the host itself."""
-    members = members.select("host", "node", "group", "n_shingles").distinct()
+    """Compare a gathering's guests with each other and with the host, but not host with host."""
     is_guest = F.col("group") != F.col("host")
     weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
     layouts = members.groupBy("host").agg(
-        F.ceil(F.sum(F.when(is_guest, weight)) / rule.tile_shingles).alias("guest_sides"),
-        F.ceil(F.sum(F.when(~is_guest, weight)) / rule.tile_shingles).alias("host_sides"),
+        F.ceil(total(F.when(is_guest, weight)) / rule.tile_shingles).alias("guest_sides"),
+        F.ceil(total(F.when(~is_guest, weight)) / rule.tile_shingles).alias("host_sides"),
+        (F.min("group") < F.max("group")).alias("is_mixed"),
     )
     guest_sides, host_sides, draw = F.col("guest_sides"), F.col("host_sides"), F.xxhash64("node")
     side = F.when(is_guest, F.pmod(draw, guest_sides))
     n_facing = guest_sides + F.when(is_guest, host_sides).otherwise(0)
     return (
-        look_up(members, layouts, "host")
-        .join(sets, "node")
+        look_up(members, layouts.where("is_mixed"), "host")
+        .join(sets, ["node", "group"])
         .withColumn("side", side.otherwise(guest_sides + F.pmod(draw, host_sides)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
         .withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
@@ -183,13 +188,12 @@ def _group_nodes(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFra
     roots = connect(_links_to_pivots(members, sets, rule))
 
     grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    unsettled, seen = stage_measured(_in_mixed_buckets(grouped))
+    gathered, seen = stage_measured(_gatherings(grouped))
     if seen["n_rows"]:
-        unsettled, seen = stage_measured(
-            _in_mixed_buckets(stage(_able_to_link(unsettled, sets, rule)))
-        )
+        sets = stage(sets.join(gathered.select("node", "group").distinct(), "node"))
+        gathered, seen = stage_measured(_able_to_link(gathered, sets, rule))
     if seen["n_rows"]:
-        further, seen = stage_measured(_links_across_groups(unsettled, sets, rule))
+        further, seen = stage_measured(_links_across_groups(gathered, sets, rule))
     return connect(roots.union(further)) if seen["n_rows"] else roots
 
 
@@ -198,10 +202,8 @@ def _find_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     schema = f"doc {DOC}, n_shingles long, digest binary, buckets array<long>"
     signed = map_texts(docs.select(identity(), "text"), partial(_sign, rule), schema, _SLICE_BYTES)
     signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
-    firsts = stage(
-        signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
-    )
-    roots = _group_nodes(docs, signed.join(firsts, "node", "left_semi"), rule)
+    firsts = stage(first_per_key(signed.where("n_shingles > 0"), ["digest"], ["node"]))
+    roots = _group_nodes(docs, firsts, rule)
 
     groups = firsts.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("group")
