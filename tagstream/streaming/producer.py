@@ -14,6 +14,7 @@ from tagstream.operators.messages import encode
 from tagstream.operators.metrics import run_summaries
 from tagstream.operators.ordered import first_per_key
 from tagstream.schemas import POST_FIELDS, TABLE_SCHEMAS
+from tagstream.session import shuffle_width
 from tagstream.sources import storage
 from tagstream.sources.epoch_table import EpochTable
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
@@ -28,6 +29,7 @@ _WORK_PER_OVERHEAD = 4
 _MAX_WAVE_POSTS = 2**31 - 1
 # Posts wait in folders of this many, so that a wave reads only its own.
 _SHELF_POSTS = 1_000_000
+_STRETCH_POSTS = 10_000
 _MICROSECOND = timedelta(microseconds=1)
 _ATTEMPTS = TABLE_SCHEMAS["send_batches"]
 # What the log adds to each attempt: the state of the delivery after it.
@@ -36,6 +38,19 @@ _STATE = "next_attempt long, next_batch long, sent long, n_posts long, rate doub
 _logger = logging.getLogger(__name__)
 
 
+def _fetch(waiting: DataFrame, indexes: range) -> DataFrame:
+    """Consecutive posts. They lie in few files, so stretches of them are dealt out to the tasks."""
+    posts = waiting.where(
+        F.col("shelf").between(indexes[0] // _SHELF_POSTS, indexes[-1] // _SHELF_POSTS)
+        & F.col("index").between(indexes[0], indexes[-1])
+    )
+    n_tasks = min(shuffle_width(waiting.sparkSession), len(indexes) // _STRETCH_POSTS)
+    if n_tasks < 2:
+        return posts
+    stretch = (int_div("index", _STRETCH_POSTS) % n_tasks).cast("int")
+    return posts.repartitionById(n_tasks, stretch).sortWithinPartitions("index")
+
+
 @dataclass
 class _Run:
     """One start of the producer, and how far the delivery of its ``n_posts`` has come."""
@@ -163,11 +178,8 @@ class Producer:
         # Moving the posts past the places of failed attempts makes batch numbers attempt numbers.
         skipped = start(first) - run.sent
         end = min(first + n_batches, self.batching.count(run.n_posts + skipped))
-        last = start(end) - skipped - 1
-        wave = waiting.where(
-            F.col("shelf").between(run.sent // _SHELF_POSTS, last // _SHELF_POSTS)
-            & F.col("index").between(run.sent, last)
-        ).withColumn("index", F.col("index") + skipped)
+        wave = _fetch(waiting, range(run.sent, min(start(end) - skipped, run.n_posts)))
+        wave = wave.withColumn("index", F.col("index") + skipped)
 
         started, error = datetime.now(timezone.utc), None
         clock = self.clock or Clock(started - first * _MICROSECOND, _MICROSECOND)
