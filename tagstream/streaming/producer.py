@@ -156,7 +156,8 @@ class Producer:
     def _resized(self, n_batches: int, took: timedelta, quickest: timedelta) -> int:
         """The next wave's size. The ``quickest`` one tells what any costs to start and log."""
         allowed = max(self.wave_time, _WORK_PER_OVERHEAD * quickest)
-        fitting = round(n_batches * min(allowed / took, _WAVE_GROWTH))
+        room = (allowed - quickest) / max(took - quickest, _MICROSECOND)
+        fitting = round(n_batches * min(room, _WAVE_GROWTH))
         return max(min(fitting, _MAX_WAVE_POSTS // max(self.batching.sizes)), self.wave_batches)
 
     def _begin_run(self, spark: SparkSession, n_posts: int) -> _Run:
