@@ -8,17 +8,24 @@ packed, sorted hashes:
    However frequent an n-gram is, it is sent once per block.
 2. A bucket adds up the counts and answers each block with the totals alone, in the same order.
 3. The block sorts its n-grams again and reads the totals off the answers.
+
+Blocks and buckets both grow in number with the corpus. Were all to talk to all, requests would
+shrink to single n-grams, and the bucket of a frequent one would hear from every block. So beyond
+a fixed fan-out there are relays between them: each adds up one range of hashes for a few senders,
+asks on in finer ranges as if it were a block, and passes the totals back.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagstream.functions.columns import total
@@ -31,7 +38,7 @@ from tagstream.llm.arrays import (
     sums_within,
     text_bytes,
 )
-from tagstream.llm.corpus import DOC, identity, map_texts, stage_measured
+from tagstream.llm.corpus import DOC, identity, map_texts, stage, stage_measured
 from tagstream.llm.words import SPACED_LOWER, Words, growing_ngrams, ngram_hashes
 from tagstream.session import shuffle_width
 
@@ -41,7 +48,7 @@ _BLOCK = (
     "codes binary, vocabulary binary, all_tokens long, train_tokens long, train_docs long"
 )
 _REQUEST = "bucket long, block long, hashes binary, counts binary"
-_ANSWER = "block long, bucket long, counts binary, n_types long"
+_ANSWER = "block long, bucket long, counts binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -97,6 +104,19 @@ def _ranks(hashes: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _requests(sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_buckets: int) -> dict:
+    """Distinct, sorted hashes with their counts, cut into one request for each range of hashes."""
+    buckets = (hashes >> 1) // (2**62 // n_buckets + 1)
+    bounds = run_bounds(buckets)
+    parts = list(map(slice, bounds, bounds[1:]))
+    return {
+        "bucket": buckets[bounds[:-1]],
+        "block": pa.repeat(sender, len(parts)),
+        "hashes": [_pack(np.diff(hashes[part], prepend=0)) for part in parts],
+        "counts": [_pack(counts[part]) for part in parts],
+    }
+
+
 def _ask(size: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         block = Block(row)
@@ -106,33 +126,79 @@ def _ask(size: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         runs = run_bounds(marked >> np.uint64(1))
         hashes = (marked[runs[:-1]] >> np.uint64(1)).view(np.int64)
         counts = sums_within(marked.view(np.int64) & 1, runs)
-        buckets = (hashes >> 1) // (2**62 // n_buckets + 1)
-        bounds = run_bounds(buckets)
-        parts = list(map(slice, bounds, bounds[1:]))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "bucket": buckets[bounds[:-1]],
-                "block": pa.repeat(row["block"][0], len(parts)),
-                "hashes": [_pack(np.diff(hashes[part], prepend=0)) for part in parts],
-                "counts": [_pack(counts[part]) for part in parts],
-            }
-        )
+        yield pa.RecordBatch.from_pydict(_requests(row["block"][0], hashes, counts, n_buckets))
+
+
+class _Tally:
+    """The requests that met in one bucket or relay, with the ``sums`` of their distinct hashes."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        hashes = [np.cumsum(_unpack(packed)) for packed in text_bytes(requests["hashes"])]
+        counts = np.concatenate([_unpack(packed) for packed in text_bytes(requests["counts"])])
+        self._senders = requests.select(["block", "bucket"])
+        self._hashes, self._bounds = np.concatenate(hashes), bounds_of(list(map(len, hashes)))
+        self._ranks = _ranks(self._hashes)
+        self.sums = np.bincount(self._ranks, counts).astype(np.int64)
+
+    def distinct_hashes(self) -> np.ndarray:
+        distinct = np.empty_like(self.sums)
+        distinct[self._ranks] = self._hashes
+        return distinct
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Each request's share of the ``totals`` of the distinct hashes."""
+        shares = np.split(totals[self._ranks], self._bounds[1:-1])
+        return self._senders.append_column("counts", pa.array(map(_pack, shares), pa.binary()))
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    hashes = [np.cumsum(_unpack(packed)) for packed in text_bytes(requests["hashes"])]
-    counts = np.concatenate([_unpack(packed) for packed in text_bytes(requests["counts"])])
-    ranks = _ranks(np.concatenate(hashes))
-    totals = np.bincount(ranks, counts).astype(np.int64)
-    answers = np.split(totals[ranks], bounds_of(list(map(len, hashes)))[1:-1])
-    return pa.table(
-        {
-            "block": requests["block"],
-            "bucket": requests["bucket"],
-            "counts": list(map(_pack, answers)),
-            "n_types": [np.count_nonzero(totals)] + [0] * (len(answers) - 1),
-        }
-    )
+    tally = _Tally(requests)
+    n_types = [np.count_nonzero(tally.sums)] + [0] * (len(requests) - 1)
+    return tally.answers(tally.sums).append_column("n_types", pa.array(n_types, pa.int64()))
+
+
+def _ask_on(n_buckets: int, requests: pa.Table) -> pa.Table:
+    tally = _Tally(requests)
+    return pa.table(_requests(requests["relay"][0], tally.distinct_hashes(), tally.sums, n_buckets))
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals for all hashes of one sender, in the order of those hashes."""
+    in_order = text_bytes(answers.sort_by("bucket")["counts"])
+    return np.concatenate([_unpack(packed) for packed in in_order])
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Tally(requests).answers(_totals(answers))
+
+
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    """Groups over all tasks: packed rows are far more work than their size tells Spark."""
+    return rows.repartition(shuffle_width(rows.sparkSession), key).groupBy(key)
+
+
+def ranges_per_hop(n_buckets: int, fan_out: int) -> list[int]:
+    """Ever finer splits of the hashes up to ``n_buckets``, by equal factors within ``fan_out``."""
+    if fan_out < 2:
+        raise ValueError("a sender must reach at least two buckets")
+    n_hops = next(n for n in count(1) if fan_out**n >= n_buckets)
+    factor = next(f for f in count(1) if f**n_hops >= n_buckets)
+    return [math.ceil(n_buckets / factor**hops_left) for hops_left in reversed(range(n_hops))]
+
+
+def _resolve(requests: DataFrame, hops: list[int]) -> tuple[DataFrame, int]:
+    """The stored answers to requests for the ranges ``hops[0]``, and how many n-grams train."""
+    if len(hops) == 1:
+        answers = _grouped(requests, "bucket").applyInArrow(_answer, f"{_ANSWER}, n_types long")
+        answers, seen = stage_measured(answers, n_types=total("n_types"))
+        return answers.drop("n_types"), seen["n_types"]
+    n_lanes = math.ceil(hops[-1] / hops[0])
+    relay = F.col("bucket") * n_lanes + F.pmod(F.xxhash64("block"), n_lanes)
+    relays = _grouped(requests.withColumn("relay", relay), "relay")
+    merged = relays.applyInArrow(lambda own: _ask_on(hops[1], own), _REQUEST)
+    answers, n_types = _resolve(merged, hops[1:])
+    passed_back = relays.cogroup(_grouped(answers, "block")).applyInArrow(_pass_back, _ANSWER)
+    return stage(passed_back), n_types
 
 
 @dataclass(frozen=True)
@@ -169,8 +235,7 @@ class CountedCorpus:
 
         def counts_of(block: Block, answers: pa.Table) -> Iterator[NgramCounts]:
             for size, hashes in enumerate(growing_ngrams(block.tokens, block.bounds, order), 1):
-                own = answers.filter(answers["size"].to_numpy() == size).sort_by("bucket")
-                totals = np.concatenate([_unpack(packed) for packed in text_bytes(own["counts"])])
+                totals = _totals(answers.filter(answers["size"].to_numpy() == size))
                 ranks = _ranks(hashes >> np.uint64(1))
                 yield NgramCounts(ranks, totals[ranks])
 
@@ -178,36 +243,34 @@ class CountedCorpus:
             block = Block(row)
             return pa.table(convert(block, counts_of(block, answers)))
 
-        width = shuffle_width(self.blocks.sparkSession)
-        blocks, answers = (
-            side.repartition(width, "block").groupBy("block")
-            for side in (self.blocks, self.answers)
-        )
+        blocks, answers = _grouped(self.blocks, "block"), _grouped(self.answers, "block")
         return blocks.cogroup(answers).applyInArrow(convert_block, schema)
 
 
 def count_ngrams(
-    docs: DataFrame, is_training: Column, order: int, bucket_tokens: int = 2**20
+    docs: DataFrame,
+    is_training: Column,
+    order: int,
+    bucket_tokens: int = 2**20,
+    fan_out: int = 2**12,
 ) -> CountedCorpus:
     """Count all n-grams of up to ``order`` tokens over the rows of ``docs`` that train.
 
     No n-gram is pruned. Each ``bucket_tokens`` of the corpus add a bucket, which bounds its size.
+    A sender asks about ``fan_out`` buckets or relays at most. Neither changes the result.
     """
     rows = docs.select(identity(), is_training.eqNullSafe(True).alias("is_training"), "text")
     blocks, sizes = stage_measured(
         map_texts(rows, _make_block, _BLOCK).withColumn("block", F.monotonically_increasing_id()),
         **{name: total(name) for name in ("all_tokens", "train_tokens", "train_docs")},
     )
-    width = shuffle_width(docs.sparkSession)
-    n_buckets = max(width, sizes["all_tokens"] // bucket_tokens)
+    n_buckets = max(shuffle_width(docs.sparkSession), sizes["all_tokens"] // bucket_tokens)
+    hops = ranges_per_hop(n_buckets, fan_out)
     answers, n_types = [], []
     for size in range(1, order + 1):
-        requests = blocks.mapInArrow(partial(_ask, size, n_buckets), _REQUEST)
-        buckets = requests.repartition(width, "bucket").groupBy("bucket")
-        answered, seen = stage_measured(
-            buckets.applyInArrow(_answer, _ANSWER), n_types=total("n_types")
-        )
+        requests = blocks.mapInArrow(partial(_ask, size, hops[0]), _REQUEST)
+        answered, n_distinct = _resolve(requests, hops)
         answers.append(answered.select("block", F.lit(size).alias("size"), "bucket", "counts"))
-        n_types.append(seen["n_types"])
+        n_types.append(n_distinct)
     totals = Totals(sizes["train_docs"], sizes["train_tokens"], n_types[0])
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, totals)
