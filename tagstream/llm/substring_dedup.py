@@ -105,16 +105,36 @@ def _search_homes(
         yield search(waiting)
 
 
-def _match_across_parts(length: int, bucket: pa.Table) -> pa.Table:
-    """The windows that are alone in their part but have their fingerprint in another."""
-    prints = np.frombuffer(b"".join(text_bytes(bucket["prints"])), _FINGERPRINT)
-    prints = prints[np.lexsort((prints["low"], prints["high"]))]
-    is_first = is_run_start(prints["high"]) | is_run_start(prints["low"])
-    matched = prints[~(is_first & np.roll(is_first, -1)) & (prints["window"] >= 0)]
-    matched = matched[np.argsort(matched["passage"])]
-    bounds, starts = run_bounds(matched["passage"]), matched["window"].astype(np.int64)
-    spans = list_array(bounds, struct_array(start=starts, end=starts + length))
-    return pa.table({"passage": matched["passage"][bounds[:-1]], "spans": spans})
+def _heaps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A bucket's fingerprints, at most about as many at a time as an even share would be."""
+    heap = bytearray()
+    for packed in (packed for batch in batches for packed in text_bytes(batch["prints"])):
+        if len(heap) >= _FINGERPRINTS_PER_BUCKET * _FINGERPRINT.itemsize:
+            yield np.frombuffer(heap, _FINGERPRINT)
+            heap = bytearray()
+        heap += packed
+    yield np.frombuffer(heap, _FINGERPRINT)
+
+
+def _match_across_parts(length: int, bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that are alone in their part but have their fingerprint in another.
+
+    Only one entry of each fingerprint is held on to, however many parts report it.
+    """
+    known = np.empty(0, _FINGERPRINT)
+    for heap in _heaps(bucket):
+        prints = np.concatenate([known, heap])
+        prints = prints[np.lexsort((prints["low"], prints["high"]))]
+        is_first = is_run_start(prints["high"]) | is_run_start(prints["low"])
+        has_twin = ~(is_first & np.roll(is_first, -1))
+        matched = prints[has_twin & (prints["window"] >= 0)]
+        prints["window"][has_twin] = -1
+        known = prints[is_first]
+
+        matched = matched[np.argsort(matched["passage"])]
+        bounds, starts = run_bounds(matched["passage"]), matched["window"].astype(np.int64)
+        spans = list_array(bounds, struct_array(start=starts, end=starts + length))
+        yield pa.record_batch({"passage": matched["passage"][bounds[:-1]], "spans": spans})
 
 
 def _merge_spans(lists: pa.Array) -> pa.Array:
@@ -142,12 +162,16 @@ def _repeated_spans(docs: DataFrame, length: int, part_bytes: int) -> DataFrame:
         .sortWithinPartitions("home", "part")
         .mapInArrow(search, f"passage long, spans {_SPANS}, bucket long, prints binary")
     )
+
+    def match(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _match_across_parts(length, bucket)
+
     within_parts = found.where("passage is not null").select("passage", "spans")
     across_parts = (
         found.where("bucket is not null")
         .select("bucket", "prints")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _match_across_parts(length, bucket), within_parts.schema)
+        .applyInArrow(match, within_parts.schema)
     )
     in_text = F.transform(
         "spans",

@@ -3,11 +3,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagstream.llm import bwt, corpus, jobs
+from tagstream.llm import bwt, corpus, jobs, substring_dedup
 from tagstream.llm.anchors import STRETCH
 from tagstream.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import by_id, documents, prose, table
@@ -92,6 +94,19 @@ def test_a_hot_passage_is_matched_across_parts_without_a_broadcast(spark, monkey
     assert_like_brute_force(spark, [*texts, "Z"], length, part_bytes=150)
 
 
+def test_a_fingerprint_from_every_part_is_matched_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_FINGERPRINTS_PER_BUCKET", 8)
+    # The first passage is matched only by the last, and the second by none.
+    lows = [1, 2, *[3] * 100, 1]
+    prints = np.array([(0, low, n, 5) for n, low in enumerate(lows)], substring_dedup._FINGERPRINT)
+    bucket = (pa.record_batch({"prints": [entry.tobytes()]}) for entry in prints)
+    found = list(substring_dedup._match_across_parts(400, bucket))
+    assert max(map(len, found)) <= 9
+    assert pa.Table.from_batches(found).sort_by("passage").to_pylist() == [
+        {"passage": n, "spans": [{"start": 5, "end": 405}]} for n in range(len(lows)) if n != 1
+    ]
+
+
 def test_a_repeated_row_is_a_copy(spark):
     docs = table(spark, "documents", [(None, "twice"), (None, "twice"), (None, "alone")])
     kept = [row.kept_bytes for row in remove_repeated_substrings(docs, 5).collect()]
