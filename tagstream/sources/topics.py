@@ -232,9 +232,7 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions, offsets and times."""
-        folder = self._folder(self._next_delivery(messages.sparkSession))
-        writer = messages.select(*TOPIC_SCHEMA.names).write.mode("append")
-        writer.option("maxRecordsPerFile", self.segment_size).parquet(folder, compression="zstd")
+        self._write(messages, self._next_delivery(messages.sparkSession))
 
     def publish(self, messages: DataFrame) -> None:
         """Add each ``value``. Like a keyless Kafka producer, a task sticks to one partition."""
@@ -244,13 +242,19 @@ class FolderTopic:
             (F.monotonically_increasing_id() % 2**ROW_BITS).alias("msg_offset"),
             F.current_timestamp().alias("appended_at"),
         )
-        if self._next_delivery(messages.sparkSession):
-            # No more rows than the tasks that have published so far.
-            ends = F.broadcast(self.ends(messages.sparkSession))
-            placed = placed.join(ends, "partition_id", "left").withColumn(
+        if delivery := self._next_delivery(messages.sparkSession):
+            # The index has a few rows for each partition, and a partition for each publishing task.
+            extents = self._index.unmerged(messages.sparkSession, before=delivery).coalesce(1)
+            ends = extents.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
+            placed = placed.join(F.broadcast(ends), "partition_id", "left").withColumn(
                 "msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset")
             )
-        self.append(placed)
+        self._write(placed, delivery)
+
+    def _write(self, messages: DataFrame, delivery: int) -> None:
+        writer = messages.select(*TOPIC_SCHEMA.names).write.mode("append")
+        writer = writer.option("maxRecordsPerFile", self.segment_size)
+        writer.parquet(self._folder(delivery), compression="zstd")
 
     @property
     def _index(self) -> EpochTable:

@@ -39,14 +39,17 @@ _logger = logging.getLogger(__name__)
 
 
 def _fetch(waiting: DataFrame, indexes: range) -> DataFrame:
-    """Consecutive posts. They lie in few files, so stretches of them are dealt out to the tasks."""
+    """Consecutive posts in order, dealt out to the tasks in stretches, however they were stored.
+
+    So a large wave keeps all tasks busy, and a small one does not reach the topic in crumbs.
+    """
     posts = waiting.where(
         F.col("shelf").between(indexes[0] // _SHELF_POSTS, indexes[-1] // _SHELF_POSTS)
         & F.col("index").between(indexes[0], indexes[-1])
     )
     n_tasks = min(shuffle_width(waiting.sparkSession), len(indexes) // _STRETCH_POSTS)
     if n_tasks < 2:
-        return posts
+        return posts.coalesce(1).sortWithinPartitions("index")
     stretch = (int_div("index", _STRETCH_POSTS) % n_tasks).cast("int")
     return posts.repartitionById(n_tasks, stretch).sortWithinPartitions("index")
 

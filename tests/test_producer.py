@@ -115,6 +115,13 @@ def test_a_late_crash_with_default_settings_repeats_nothing(spark, tmp_path):
     assert sent_ids(spark, producer.topic) == list(range(20_000))
 
 
+def test_a_small_wave_is_one_segment_in_order(spark, posts, producer, tmp_path):
+    replace(producer, wave_time=None, wave_batches=3).send(posts.repartition(4))
+    assert len(list(tmp_path.glob("topic/delivery=*/*.parquet"))) == 2
+    in_order = rows(decode(producer.topic.read(spark), "msg_offset").select("msg_offset", "id"))
+    assert in_order == [(n, str(n)) for n in range(11)]
+
+
 def test_retries_are_stamped_anew_and_sized_by_the_clock(spark, posts, producer):
     clock = replace(CLOCK, step=timedelta(seconds=10))
     flaky = replace(producer, topic=FlakyTopic(producer.topic.path), clock=clock, retries=1)
