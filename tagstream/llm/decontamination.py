@@ -2,10 +2,12 @@
 
 All windows of the benchmark go into one Aho-Corasick automaton, which every task gets. A task
 normalises its texts, runs over them once, and maps the matches back to the original characters.
-No document is shuffled.
+No document is shuffled. A benchmark that is too large for one automaton takes several passes, and
+only their hits are stored between them.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -18,11 +20,14 @@ from pyspark.sql.types import StructType
 from tagstream.functions.columns import total
 from tagstream.llm.arrays import BATCH_BYTES, cut_by_size, merge_ranges, text_bytes
 from tagstream.llm.corpus import (
+    identity,
     limit_arrow_batches,
     map_texts,
+    side_table,
     stage,
     stage_measured,
     with_derived,
+    with_findings,
 )
 from tagstream.llm.words import ALPHANUMERIC_LOWER, Words
 
@@ -30,6 +35,8 @@ _FOUND = (
     "n_words long, item_ids array<string>, "
     "spans array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
+# What Spark needs for a span, or for an item id beside its characters.
+_ENTRY_BYTES = 48
 
 
 def _spaced_text(words: Words) -> tuple[str, np.ndarray]:
@@ -99,10 +106,11 @@ def _scan(automaton: ahocorasick.Automaton, texts: list[bytes], earlier: list) -
     return results
 
 
-def _search(windows: DataFrame, earlier: Column) -> Column:
+def _search(windows: DataFrame, earlier: Column | None = None) -> Column:
     """The findings in ``text`` for some windows, few enough to be broadcast."""
     shared = windows.sparkSession.sparkContext.broadcast(windows.toArrow())
-    found_type = to_arrow_type(StructType.fromDDL(_FOUND))
+    schema = StructType.fromDDL(_FOUND)
+    found_type = to_arrow_type(schema)
 
     @F.arrow_udf(_FOUND)
     def find_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -112,7 +120,21 @@ def _search(windows: DataFrame, earlier: Column) -> Column:
             for part in cut_by_size(map(len, texts), BATCH_BYTES):
                 yield pa.array(_scan(automaton, texts[part], known[part].to_pylist()), found_type)
 
-    return find_windows.asNondeterministic()("text", earlier)
+    return find_windows.asNondeterministic()("text", F.lit(earlier).cast(schema))
+
+
+def _hits(docs: DataFrame, shares: list[DataFrame]) -> DataFrame:
+    """The joint findings of a pass for each share of the windows, for the ``doc`` that have any."""
+
+    def one_pass(windows: DataFrame) -> DataFrame:
+        found = docs.select(identity(), _search(windows).alias("found")).select("doc", "found.*")
+        return stage(found.where(F.size("spans") > 0))
+
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
+    passes = reduce(DataFrame.union, map(one_pass, shares))
+    hits = passes.groupBy("doc").agg(F.max("n_words").alias("n_words"), *lists)
+    n_entries = F.size("item_ids").cast("long") + F.size("spans")
+    return side_table(hits, _ENTRY_BYTES * n_entries + F.octet_length(F.array_join("item_ids", "")))
 
 
 def find_contamination(
@@ -147,9 +169,10 @@ def find_contamination(
     )
     n_passes = seen["n_bytes"] // automaton_bytes + 1
     shares = [windows.where(F.pmod(F.xxhash64("window"), n_passes) == n) for n in range(n_passes)]
-    earlier = F.lit(None).cast(StructType.fromDDL(_FOUND))
-    for share in shares[:-1]:
-        docs, earlier = stage(docs.withColumn("spans", _search(share, earlier))), F.col("spans")
+    earlier = None
+    if n_passes > 1:
+        hits, earlier = _hits(docs, shares[:-1]), F.col("spans")
+        docs = with_findings(docs, hits, lambda found: {"spans": found.dropFields("doc")})
 
     def verdicts(found: Column) -> dict[str, Column]:
         n_hit = F.aggregate(

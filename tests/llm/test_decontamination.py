@@ -1,12 +1,14 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tagstream.llm import jobs
+from tagstream.llm import corpus, jobs
 from tagstream.llm.decontamination import find_contamination
-from tests.llm.corpora import by_id, documents, prose, table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
 from tests.support import frame, physical_plan, stored
 
 
@@ -65,6 +67,28 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
     assert passages == [f"{long.upper()}, déjà_vu", "lone"]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, corpus.MAX_BROADCAST_BYTES])
+def test_several_passes_equal_one_and_store_no_text(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    items = [prose(f"item {n}", 20) for n in range(4)]
+    benchmark = table(spark, "benchmark", list(enumerate(items)))
+    given = [(1, items[0]), (1, items[0]), (1, items[1]), (None, " and ".join(items))]
+    given += enumerate(ODD_TEXTS)
+    schema = "doc_id long, text string, doc string, found string, spans string"
+    docs = frame(spark, [(*row, "own", "own", "replaced") for row in given], schema)
+
+    def marks(**options):
+        marked = find_contamination(docs, benchmark, **options)
+        return sorted(map(str, marked.select(sorted(marked.columns)).collect()))
+
+    expected, scratch = marks(), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    assert marks(automaton_bytes=1000) == expected
+    written = set(scratch.rglob("*.parquet")) - before
+    columns = {name for path in written for name in pq.read_schema(path).names}
+    assert "spans" in columns and "text" not in columns
+
+
 def test_an_empty_benchmark_hits_nothing_in_one_pass_without_a_shuffle(spark):
     marked = find_contamination(documents(spark, ["some text"]), table(spark, "benchmark", []))
     plan = physical_plan(marked.where("not contaminated"))
