@@ -51,6 +51,9 @@ _FURNITURE_NAMES = frozenset(
     newsletter notice pager pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
+# Parts of class names that tell what an element has, or what an article is about, not what it is.
+_POSSESSION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+_SUBJECT = re.compile(r"(?<!\S)(?:category|tag)-\S*")
 
 
 def _kind(tag: str, attribute_text: str) -> str:
@@ -58,7 +61,9 @@ def _kind(tag: str, attribute_text: str) -> str:
     if attribute_text and tag not in ("html", "body", "main"):
         found = _ATTRIBUTE.findall(attribute_text.lower())
         attributes = {name: "".join(value) for name, *value in found}
-        names = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        labels = _SUBJECT.sub("", labels) if tag == "article" else labels
+        names = re.findall("[a-z]+", _POSSESSION.sub("", labels))
         role = attributes.get("role")
         is_hidden = "hidden" in attributes or re.search(r"display:\s*none", attribute_text)
         if is_hidden or role in _FURNITURE_ROLES or _FURNITURE_NAMES.intersection(names):

@@ -30,6 +30,10 @@ CASES = [
     ("<form><div class=has-sidebar><article>text</article><nav>n</nav></div></form>", "text"),
     ("<div class='shadow header-less'></div><p class=download>kept</p><p role=alert>no", "kept"),
     ("<div>teaser</div><div><h1><a>T</a></h1><p>the story</div><div>reply</div>", "T\nthe story"),
+    ("<div class='page has-sidebar'><p>story</p><div class=sidebar>side</div></div>", "story"),
+    ("<div id=layout-with-ads><p class=no-comments>story<p class='ad no-print'>buy", "story"),
+    ("<p>out</p><article class='post category-social tag-cookies'>recipe</article>", "recipe"),
+    ("<article>story<div class=category-menu>all</div><p class=casino-ad>bet</article>", "story"),
     ("<article><p>cut off <a href='x", "cut off"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
 ]
