@@ -15,7 +15,7 @@ from tagstream.schemas import SENT_MESSAGE_SCHEMA, only
 from tagstream.sources.faults import FlakyTopic
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
 from tagstream.sources.replay import scratch_topic
-from tagstream.sources.storage import scratch_folder, stage
+from tagstream.sources.storage import scratch_folder
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import FolderTopic
 from tagstream.streaming.end_to_end import publish_and_count
@@ -181,11 +181,21 @@ USING (first)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each received record again, once, and list the messages as text."""
-    received = read_table(spark, data_dir, "received_posts")
-    messages = stage(encode(received.distinct(), "arrival_no"))
-    _bulk_topic(spark).publish(messages)
-    return messages.withColumn("value", F.col("value").cast("string"))
+    """Publish each received record again, once, and read the messages back as text.
+
+    A message's offset in the new topic is its arrival number, so the topic is the only copy.
+    """
+    received = read_table(spark, data_dir, "received_posts").distinct()
+    places = {
+        "msg_offset": F.col("arrival_no"),
+        "partition_id": F.spark_partition_id().cast("long"),
+        "appended_at": F.current_timestamp(),
+    }
+    topic = _bulk_topic(spark)
+    topic.append(encode(received.sortWithinPartitions("arrival_no").withColumns(places), *places))
+    return topic.read(spark).select(
+        F.col("msg_offset").alias("arrival_no"), F.col("value").cast("string")
+    )
 
 
 def files_to_ranked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
