@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import bind
 from tagstream.functions.text import distinct_tags, plain_words, tag_label
-from tagstream.models.neighbours import ORDERS, nearest_neighbours
+from tagstream.models.neighbours import ORDERS, RECALL, nearest_neighbours
 from tagstream.operators.balance import spread
 from tagstream.operators.ordered import with_rank
 from tagstream.session import shuffle_width
@@ -76,19 +76,24 @@ def _factorise(weights: DataFrame, dimensions: int, seed: int) -> DataFrame:
 
 
 def embed_tags(
-    posts: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, orders: int = ORDERS, seed: int = 42
+    posts: DataFrame,
+    k: int = 5,
+    dimensions: int = DIMENSIONS,
+    orders: int = ORDERS,
+    seed: int = 42,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Each tag's unit ``vector``, its ``k`` nearest ``neighbours`` and their ``similarities``.
 
     The vectors factorise the positive mutual information of tags and contexts, which is what
     skip-gram training approximates (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix
     Factorization", 2014). A tag with no telling context has the zero vector and no neighbours.
-    The search is approximate, and finds more of the true neighbours with more ``orders``.
+    The search goes on until it has the share ``recall`` of the true neighbours; 1 makes it exact.
     """
     tags, weights = _associations(posts)
     vectors = _factorise(weights, dimensions, seed)
     nearest = (
-        nearest_neighbours(vectors, k, orders, seed=seed)
+        nearest_neighbours(vectors, k, orders, seed=seed, recall=recall)
         .join(tags.toDF("name", "neighbour"), "neighbour")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "name", "similarity"))).alias("nearest"))

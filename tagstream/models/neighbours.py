@@ -1,15 +1,18 @@
-"""Approximate nearest neighbours among unit vectors, with work in proportion to their number.
+"""Approximate nearest neighbours among unit vectors, searched until a stated recall is measured.
 
 The vectors are sorted several times by the sides that they take of random hyperplanes, which puts
 similar ones close together, and each is compared with those around it in each order (Charikar,
 "Similarity Estimation Techniques from Rounding Algorithms", 2002). The sort has no buckets, so
 neither a dense cluster nor many equal vectors overload a task.
+
+One such pass finds less as the vectors grow in number. So a sample is compared with all of them,
+and passes with new orders and a longer reach follow until enough of its true neighbours are found.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,30 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.ordered import top_k
+from tagstream.functions.columns import int_div
+from tagstream.operators.ordered import top_k, with_rank
 from tagstream.session import shuffle_width
+from tagstream.sources.storage import empty_frame, stage
 
 # Tasks get the helpers below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECALL = 0.9
+# The orders of each pass, and the reach of the first.
 ORDERS = 12
 REACH = 128
 
+_REACH_GROWTH = 4
 _HYPERPLANES = 63
+# A task holds at most two tiles of an order, whatever the reach, and compares a stretch at a time.
+_TILE = 16_384
+_STRETCH = 128
+_PROBES = 2000
+# The chance that the sample passes a search which falls short of its recall.
+_DOUBT = 0.001
+_ROUNDING = 1e-6
+_PAIRS = "id int, neighbour int, similarity float"
+_CANDIDATES = f"{_PAIRS}, n_compared long"
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -43,59 +60,124 @@ def _place(orders: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield placed.append_column("sides", pa.array(sides @ (1 << np.arange(_HYPERPLANES))))
 
 
-def _compare(k: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For sorted vectors, the ``k`` most similar among those within ``reach`` of their stretch."""
+def _compare(k: int, reach: int, tiles: pa.Table) -> pa.Table:
+    """Within one tile, or across two, the ``k`` most similar within ``reach`` of each stretch."""
+    (batch,) = tiles.sort_by("place").combine_chunks().to_batches()
+    ids, places, tile = (batch[name].to_numpy() for name in ("id", "place", "tile"))
+    points, found = _matrix(batch), []
+    parts = [np.flatnonzero(tile == number) for number in np.unique(tile)]
+    for part, others in zip(parts, reversed(parts)):
+        other_places = places[others]
+        for own in np.split(part, range(_STRETCH, len(part), _STRETCH)):
+            ends = places[own[0]] - reach, places[own[-1]] + reach + 1
+            near = others[slice(*np.searchsorted(other_places, ends))]
+            found.append(_closest(ids[own], ids[near], points[own] @ points[near].T, k))
+    return pa.table(pa.concat_batches(found))
+
+
+def _compare_all(
+    k: int, ids: np.ndarray, points: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each of ``points``, the ``k`` most similar vectors of every batch."""
     for batch in batches:
-        ids, points, found = batch["id"].to_numpy(), _matrix(batch), []
-        cuts = [0, *np.flatnonzero(np.diff(batch["order"].to_numpy())) + 1, len(batch)]
-        for first, end in pairwise(cuts):
-            for start in range(first, end, reach):
-                own = slice(start, min(start + reach, end))
-                near = slice(max(start - reach, first), min(start + 2 * reach, end))
-                found.append(_closest(ids[own], ids[near], points[own] @ points[near].T, k))
-        yield pa.concat_batches(found)
+        others, matrix = batch["id"].to_numpy(), _matrix(batch)
+        for start in range(0, len(ids), _STRETCH):
+            own = slice(start, start + _STRETCH)
+            yield _closest(ids[own], others, points[own] @ matrix.T, k)
 
 
 def _closest(ids: np.ndarray, others: np.ndarray, similarity: np.ndarray, k: int) -> pa.RecordBatch:
-    similarity[ids[:, None] == others] = -np.inf
-    k = min(k, len(others) - 1)
-    best = np.argpartition(-similarity, k, axis=1)[:, :k]
+    is_self = ids[:, None] == others
+    similarity[is_self] = -np.inf
+    k = min(k, len(others))
+    best = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
     return pa.record_batch(
         {
             "id": np.repeat(ids, k),
             "neighbour": others[best].ravel(),
             "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            "n_compared": np.full(best.size, len(others) - 1),
+            "n_compared": np.repeat(len(others) - is_self.any(axis=1), k),
         }
-    )
+    ).filter(~np.take_along_axis(is_self, best, axis=1).ravel())
 
 
 def candidates(
     vectors: DataFrame, k: int, orders: int = ORDERS, reach: int = REACH, seed: int = 42
 ) -> DataFrame:
-    """``(id, neighbour, similarity)`` for each order's best ``k``, chosen among ``n_compared``."""
-    in_order = ["order", "sides", "id"]
+    """``(id, neighbour, similarity)`` for the best ``k`` among ``n_compared`` in each tile.
+
+    In each order a vector meets all within ``reach`` places of it, however they are partitioned.
+    """
+    placed = vectors.select("id", "vector").mapInArrow(
+        partial(_place, orders, seed), "id int, vector array<float>, order long, sides long"
+    )
+    n_vectors, place = vectors.count(), F.col("place")
+    ends = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(n_vectors - 1))
+    pair = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    n_tasks = min(shuffle_width(vectors.sparkSession), orders * (n_vectors // _TILE + 1))
     return (
-        vectors.select("id", "vector")
-        .mapInArrow(
-            partial(_place, orders, seed), "id int, vector array<float>, order long, sides long"
-        )
-        .repartitionByRange(shuffle_width(vectors.sparkSession), *in_order)
-        .sortWithinPartitions(*in_order)
-        .mapInArrow(
-            partial(_compare, k, reach), "id int, neighbour int, similarity float, n_compared long"
-        )
+        with_rank(placed, ["order", "sides", "id"])
+        .select("id", "vector", "order", ((F.col("rank") - 1) % n_vectors).alias("place"))
+        .withColumn("tile", int_div(place, _TILE))
+        .withColumn("other", F.explode(F.sequence(*(int_div(end, _TILE) for end in ends))))
+        .withColumns(pair)
+        .repartition(n_tasks, "order", *pair)
+        .groupBy("order", *pair)
+        .applyInArrow(lambda tiles: _compare(k, reach, tiles), _CANDIDATES)
     )
 
 
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top_k(distinct, ["id"], [F.desc("similarity"), "neighbour"], k)
+
+
+def _probe(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    """For a sample, ``(id, n_true, least)``: its true neighbours' number and least similarity.
+
+    Equal vectors find each other at once and would flatter the search, so they are drawn as one.
+    """
+    distinct = vectors.groupBy("vector").agg(F.min("id").alias("id"))
+    drawn = distinct.orderBy(F.xxhash64("id", F.lit(seed))).limit(_PROBES)
+    (probes,) = drawn.toArrow().combine_chunks().to_batches()
+    compare = partial(_compare_all, k, probes["id"].to_numpy(), _matrix(probes))
+    true = _best(vectors.select("id", "vector").mapInArrow(compare, _CANDIDATES), k).groupBy("id")
+    return stage(true.agg(F.count("*").alias("n_true"), F.min("similarity").alias("least")))
+
+
+def _assured_recall(found: DataFrame, probes: DataFrame) -> float:
+    """The recall on the sample, less what chance may have added to it (Hoeffding's bound)."""
+    is_true = F.col("similarity") >= F.col("least") - _ROUNDING
+    hits = found.join(F.broadcast(probes), "id").where(is_true)
+    (recalled,) = hits.agg(F.zeroifnull(F.sum(1 / F.col("n_true")))).first()
+    n_probes = probes.count()
+    return recalled / n_probes - math.sqrt(-math.log(_DOUBT) / (2 * n_probes))
+
+
 def nearest_neighbours(
-    vectors: DataFrame, k: int, orders: int = ORDERS, reach: int = REACH, seed: int = 42
+    vectors: DataFrame,
+    k: int,
+    orders: int = ORDERS,
+    reach: int = REACH,
+    seed: int = 42,
+    recall: float = RECALL,
 ) -> DataFrame:
     """``(id, neighbour, similarity, rank)`` by cosine, for stored unit vectors ``(id, vector)``.
 
-    A vector is compared with at most ``3 * reach`` others in each of the ``orders``, at any size.
-    More of either finds more of the true neighbours.
+    The search ends only when a sample shows that it has the share ``recall`` of the true
+    neighbours, or when all pairs have been compared. So a ``recall`` of 1 gives the exact answer.
     """
-    pairs = candidates(vectors, k, orders, reach, seed).groupBy("id", "neighbour")
-    found = pairs.agg(F.max("similarity").alias("similarity"))
-    return top_k(found, ["id"], [F.desc("similarity"), "neighbour"], k)
+    if min(k, orders, reach) < 1:
+        raise ValueError("k, orders and reach must be at least 1")
+    found, n_vectors = _best(empty_frame(vectors.sparkSession, _PAIRS), k), vectors.count()
+    if n_vectors < 2:
+        return found
+    probes = _probe(vectors, k, seed)
+    while reach < n_vectors:
+        more = candidates(vectors, k, orders, reach, seed).drop("n_compared")
+        found = stage(_best(found.drop("rank").unionByName(more), k))
+        if _assured_recall(found, probes) >= recall:
+            return found
+        reach, seed = reach * _REACH_GROWTH, seed + 1
+    # The reach now spans all vectors, so one order compares every pair.
+    return _best(candidates(vectors, k, 1, reach, seed), k)

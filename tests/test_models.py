@@ -212,6 +212,32 @@ def test_nine_in_ten_neighbours_are_those_of_a_full_comparison(spark):
     assert recalls[0] == 1 and fmean(recalls) >= 0.9
 
 
+def recall_of(found, points, ids):
+    achieved = found.toArrow().sort_by("id")["neighbour"].to_numpy().reshape(len(points), 5)[ids]
+    similarity = points[ids] @ points.T
+    least = np.sort(similarity)[:, [-6]]
+    return np.mean(np.take_along_axis(similarity, achieved, axis=1) >= least - 1e-6)
+
+
+def test_the_search_goes_on_when_its_first_pass_finds_too_little(spark):
+    points, vectors = clustered_vectors(spark, 6000)
+    found = neighbours.nearest_neighbours(vectors, 5, orders=2)
+    assert recall_of(found, points, np.arange(2000, 6000, 5)) >= 0.9
+
+
+def test_a_recall_of_one_gives_the_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE", 100)
+    points, vectors = clustered_vectors(spark, 501)
+    found = neighbours.nearest_neighbours(vectors, 5, orders=1, recall=1)
+    assert recall_of(found, points, np.arange(501)) == 1
+
+
+def test_comparisons_cross_the_edges_of_batches_and_partitions(spark):
+    n, reach = 160 * neighbours.REACH, neighbours.REACH
+    found = neighbours.candidates(clustered_vectors(spark, n)[1], 1, orders=1)
+    assert found.groupBy().sum("n_compared").first()[0] == n * (3 * reach - 1) - 2 * reach**2
+
+
 def test_comparisons_grow_in_proportion_to_the_vectors(spark):
     few, many = (
         neighbours.candidates(clustered_vectors(spark, n)[1], 1).groupBy().sum("n_compared").first()
