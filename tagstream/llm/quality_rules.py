@@ -31,10 +31,14 @@ class QualityLimits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    # A line is boilerplate if it exceeds both of these among the documents of one host.
+    # A line is boilerplate if more documents of one host have it, however large the host is.
     max_line_docs: int = 5
+    # Short lines also recur by chance, so they must exceed this share of the host's documents too.
     max_line_share: float = 0.002
     max_removed_percent: int = 50
+    # A line is short if it exceeds neither of these. Characters tell in scripts without spaces.
+    short_line_words: int = 4
+    short_line_chars: int = 30
 
 
 def _count_repeat_words(words: Words) -> np.ndarray:
@@ -81,15 +85,26 @@ def _profile(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
 
 def _boilerplate_per_document(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document that has boilerplate lines, their numbers and their size."""
+
+    def is_long(line: Column) -> Column:
+        has_many_words = line["n_words"] > limits.short_line_words
+        return has_many_words | (line["word_chars"] > limits.short_line_chars)
+
+    def distinct_lines(long: bool) -> Column:
+        hashes = F.filter("lines", lambda line: is_long(line) == long)["hash"]
+        return F.struct(F.lit(long).alias("is_long"), F.array_distinct(hashes).alias("hashes"))
+
     hosts = profiles.groupBy("host").agg(F.count("*").alias("host_docs"))
     frequent = (
-        profiles.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("host", "hash")
+        profiles.select("host", F.inline(F.array(distinct_lines(True), distinct_lines(False))))
+        .select("host", "is_long", F.explode("hashes").alias("hash"))
+        .groupBy("host", "hash", "is_long")
         .agg(F.count("*").alias("line_docs"))
         .where(F.col("line_docs") > limits.max_line_docs)
     )
     is_widespread = F.col("line_docs") > limits.max_line_share * F.col("host_docs")
-    boilerplate = stage(look_up(frequent, hosts, "host").where(is_widespread).select("hash"))
+    is_boilerplate = F.col("is_long") | is_widespread
+    boilerplate = stage(look_up(frequent, hosts, "host").where(is_boilerplate).select("hash"))
     return (
         profiles.select("doc", F.inline("lines"))
         .join(boilerplate, "hash", "left_semi")

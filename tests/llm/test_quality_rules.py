@@ -69,3 +69,21 @@ def test_a_line_must_also_be_in_a_share_of_the_hosts_documents(spark):
     limits = QualityLimits(max_line_docs=2, max_line_share=0.3)
     found = by_id(apply_quality_rules(documents(spark, texts), limits=limits), "n_removed_lines")
     assert found == {n: (int(n >= 3),) for n in range(10)}
+
+
+def test_a_long_line_goes_on_a_host_of_any_size(spark):
+    shared = {
+        "Sign up to our newsletter and never miss a story again": 6,
+        "字" * 31: 6,
+        "Thank you so much": 6,
+        "This line is in just as many documents as it may be": 5,
+    }
+    group = [line for line, n_docs in shared.items() for _ in range(n_docs)]
+    placed = [(text, host) for host in ("small", "hot") for text in group] + [("", "hot")] * 4000
+    docs = table(spark, "documents", [(n, t, "en", host) for n, (t, host) in enumerate(placed)])
+    found = by_id(apply_quality_rules(docs), "n_removed_lines", "depleted", "kept")
+    small, hot = ([found[first + n] for n in range(len(group))] for first in (0, len(group)))
+    assert small[:12] == hot[:12] == [(1, True, False)] * 12
+    # The short line is in a quarter of the small host's documents, but rare on the hot one.
+    assert small[12:18] == [(1, True, False)] * 6 and hot[12:18] == [(0, False, False)] * 6
+    assert small[18:] == hot[18:] == [(0, False, True)] * 5
