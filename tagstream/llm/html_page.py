@@ -54,14 +54,22 @@ _FURNITURE_NAMES = frozenset(
 # Parts of class names that tell what an element has, or what an article is about, not what it is.
 _POSSESSION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _SUBJECT = re.compile(r"(?<!\S)(?:category|tag)-\S*")
+_NUMBER = re.compile(r"\d+")
+
+
+def _attributes(attribute_text: str) -> dict[str, str]:
+    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+
+
+def _labels(attributes: dict[str, str]) -> str:
+    return f"{attributes.get('class', '')} {attributes.get('id', '')}"
 
 
 def _kind(tag: str, attribute_text: str) -> str:
     """What the markup says an element is: "furniture", "article", "main" or nothing."""
     if attribute_text and tag not in ("html", "body", "main"):
-        found = _ATTRIBUTE.findall(attribute_text.lower())
-        attributes = {name: "".join(value) for name, *value in found}
-        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        attributes = _attributes(attribute_text)
+        labels = _labels(attributes)
         labels = _SUBJECT.sub("", labels) if tag == "article" else labels
         names = re.findall("[a-z]+", _POSSESSION.sub("", labels))
         role = attributes.get("role")
@@ -98,6 +106,11 @@ class _Element:
     digest: int = 0
     place: int = 0
     prose_chars: int = 0
+    # The prose that stands in the element itself and in none of its children.
+    own_chars: int = 0
+    # In how many block elements it stands.
+    level: int = 0
+    attribute_text: str = ""
 
     def absorb(self, content: bytes) -> None:
         self.digest = xxhash.xxh3_64_intdigest(content, self.digest) >> 1
@@ -131,6 +144,7 @@ class _TreeBuilder:
             depth = holder.article_depth if is_headline else holder.depth
             self.blocks.append(_Block(text, depth, is_link))
             holder.absorb(text.encode(errors="replace"))
+            holder.own_chars += 0 if is_link else len(text)
             container = self._open_blocks[-2] if holder.tag == "p" else holder
             container.prose_chars += 0 if is_link or depth else len(text)
         self._pending, self._link_chars = [], 0
@@ -152,6 +166,7 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._end_block()
             element.first = len(self.blocks)
+            element.level, element.attribute_text = len(self._open_blocks), attribute_text
             place = xxhash.xxh3_64_intdigest(tag.encode(), self._open_blocks[-1].place)
             element.digest = element.place = place
             self._open_blocks.append(element)
@@ -198,7 +213,7 @@ class Page:
             if text:
                 tree.text(text)
         tree.finish()
-        self.digest = tree.root.digest
+        self.digest, self._site = tree.root.digest, tree.root.place
         self._blocks, self._elements = tree.blocks, tree.elements
         densest = max([tree.root, *tree.elements], key=lambda element: element.prose_chars)
         self._declared = self._declared_content(has_prose=densest.prose_chars > 0)
@@ -221,13 +236,31 @@ class Page:
         """Elements with text. Cells and list items count only as parts of their table or list."""
         return [e for e in self._elements if e.end > e.first and e.tag not in _ITEMS]
 
-    def subtrees(self) -> dict[int, bool]:
-        """The hash of each subtree, and whether it holds any of the page's main content."""
-        in_content = self._mask(self._content)
-        return {
-            e.digest: e.tag == "h1" or in_content.find(1, e.first, e.end) >= 0
+    def subtrees(self) -> dict[int, tuple[bool, int]]:
+        """By hash, whether a subtree holds any main content, and how much of it at its top."""
+        in_content, depth, found = self._mask(self._content), self._content[0].depth, {}
+        for e in self._subtrees():
+            holds = e.tag == "h1" or in_content.find(1, e.first, e.end) >= 0
+            found[e.digest] = holds, e.own_chars if holds and e.depth == depth else 0
+        return found
+
+    def layouts(self) -> list[int]:
+        """Two hashes of the frame around the main content: by its tags, and by their names too."""
+        in_content, level = self._mask(self._content), min(e.level for e in self._content)
+        around = (
+            e
             for e in self._subtrees()
+            if e.level < level or in_content.find(0, e.first, e.end) >= 0
+        )
+        frame = {(e.place, e.attribute_text) for e in (*around, *self._content)}
+        named = {
+            (place, *_NUMBER.sub("", _SUBJECT.sub("", _labels(_attributes(text)))).split())
+            for place, text in frame
         }
+        return [
+            xxhash.xxh3_64_intdigest(ascii(sorted(parts)).encode(), self._site) >> 1
+            for parts in ({place for place, _ in frame}, named)
+        ]
 
     def _likely_content(self, is_template: bytearray) -> list[bool]:
         """The blocks of the article on a page that declares none.
@@ -247,21 +280,26 @@ class Page:
             for number, block in enumerate(self._blocks)
         ]
 
+    def _kept(self, is_template: bytearray) -> list[int]:
+        """The numbers of the blocks that make up the main text."""
+        if self._declared:
+            in_content, depth = self._mask(self._declared), self._declared[0].depth
+        else:
+            in_content, depth = self._likely_content(is_template), 0
+        return [
+            number
+            for number, block in enumerate(self._blocks)
+            if in_content[number] and not is_template[number] and block.depth == depth
+        ]
+
     def main_text(self, templates: Container[int]) -> tuple[str, int]:
-        """The main text without the subtrees in ``templates``, and how many blocks those held.
+        """The main text without the subtrees in ``templates``, and how many blocks it lost by them.
 
         An article that recurs as a whole is a copy and not a template, so it stays.
         """
         is_template = self._mask([e for e in self._subtrees() if e.digest in templates])
         for copy in (e for e in self._declared if e.digest in templates):
             is_template[copy.first : copy.end] = bytes(copy.end - copy.first)
-        if self._declared:
-            in_content, depth = self._mask(self._declared), self._declared[0].depth
-        else:
-            in_content, depth = self._likely_content(is_template), 0
-        kept = (
-            block.text
-            for block, wanted, deleted in zip(self._blocks, in_content, is_template)
-            if wanted and not deleted and block.depth == depth
-        )
-        return "\n".join(kept), sum(is_template)
+        kept, by_markup = self._kept(is_template), self._kept(bytearray(len(self._blocks)))
+        text = "\n".join(self._blocks[number].text for number in kept)
+        return text, len(set(by_markup).difference(kept))

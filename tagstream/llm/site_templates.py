@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import struct_array, text_bytes
@@ -30,20 +30,25 @@ from tagstream.llm.html_page import Page
 from tagstream.operators.balance import look_up
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_SUBTREES = pa.list_(pa.struct([("hash", pa.int64()), ("in_content", pa.bool_())]))
+_SUBTREES = pa.list_(
+    pa.struct([("hash", pa.int64()), ("in_content", pa.bool_()), ("n_chars", pa.int64())])
+)
 
 
 @dataclass(frozen=True)
 class TemplateLimits:
     """On how many different pages of a host, and on what share of them, a template recurs.
 
-    Articles quote and copy each other, so within the main content it takes much more.
+    Articles quote and copy each other, so within the main content it takes much more. That share
+    may be of the host's pages or of those with one layout. Where the latter have most of their
+    text in common, they are versions of one article, and their layout tells nothing.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
     min_content_pages: int = 5
     min_content_share: float = 0.8
+    max_common_text: float = 0.5
 
 
 def _site() -> Column:
@@ -58,19 +63,47 @@ def _parse(sites: pa.Array, markups: list[bytes]) -> Iterator[Page]:
 
 
 def _outline(batch: pa.RecordBatch, markups: list[bytes]) -> dict:
-    pages = _parse(batch["site"], markups)
-    digests, subtrees = zip(*((page.digest, list(page.subtrees().items())) for page in pages))
+    digests, layouts, subtrees = [], [], []
+    for page in _parse(batch["site"], markups):
+        digests.append(page.digest)
+        layouts.append(page.layouts())
+        subtrees.append([(digest, *content) for digest, content in page.subtrees().items()])
     return {
         "doc": batch["doc"],
         "site": batch["site"],
         "digest": pa.array(digests, pa.int64()),
+        "layouts": pa.array(layouts, pa.list_(pa.int64())),
         "subtrees": pa.array(subtrees, _SUBTREES),
     }
 
 
-def _find_templates(outlines: DataFrame, limits: TemplateLimits) -> DataFrame:
-    """The ``hash`` of each subtree that recurs. Pages with the same content count once."""
-    pages = outlines.drop("doc").dropDuplicates(["site", "digest"])
+def _layout_templates(outlines: DataFrame, limits: TemplateLimits) -> DataFrame:
+    """The ``hash`` of each subtree that recurs in the main content of the pages of a layout."""
+    content = F.filter("subtrees", lambda subtree: subtree["in_content"]).alias("subtrees")
+    pages = outlines.select(F.explode("layouts").alias("layout"), "digest", content)
+    pages = pages.dropDuplicates(["layout", "digest"])
+    page_chars = F.reduce("subtrees.n_chars", F.lit(0).cast("long"), lambda a, b: a + b)
+    layouts = pages.groupBy("layout").agg(
+        F.count("*").alias("layout_pages"), F.sum(page_chars).alias("layout_chars")
+    )
+    recurring = (
+        pages.select("layout", F.inline("subtrees"))
+        .groupBy("layout", "hash")
+        .agg(F.count("*").alias("n_pages"), F.sum("n_chars").alias("n_chars"))
+        .where(F.col("n_pages") >= limits.min_content_pages)
+    )
+    return (
+        look_up(recurring, layouts, "layout")
+        .where(F.col("n_pages") >= limits.min_content_share * F.col("layout_pages"))
+        .withColumn("common_chars", F.sum("n_chars").over(Window.partitionBy("layout")))
+        .where(F.col("common_chars") < limits.max_common_text * F.col("layout_chars"))
+        .select("hash")
+    )
+
+
+def _site_templates(outlines: DataFrame, limits: TemplateLimits) -> DataFrame:
+    """The ``hash`` of each subtree that recurs on the pages of a host, whatever their layouts."""
+    pages = outlines.drop("doc", "layouts").dropDuplicates(["site", "digest"])
     sites = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     recurring = (
         pages.select("site", F.inline("subtrees"))
@@ -89,6 +122,11 @@ def _find_templates(outlines: DataFrame, limits: TemplateLimits) -> DataFrame:
     return look_up(recurring, sites, "site").where(F.col("n_pages") >= threshold).select("hash")
 
 
+def _find_templates(outlines: DataFrame, limits: TemplateLimits) -> DataFrame:
+    """The ``hash`` of each subtree that recurs. Pages with the same content count once."""
+    return _site_templates(outlines, limits).union(_layout_templates(outlines, limits)).distinct()
+
+
 def _among(hashes: Container[int], ordered: np.ndarray) -> list[int]:
     own = np.fromiter(hashes, np.int64)
     return own[np.searchsorted(ordered, own) < np.searchsorted(ordered, own, "right")].tolist()
@@ -103,7 +141,8 @@ def extract_main_text(
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and comments: one line per block, character references decoded, white space collapsed.
-    ``n_template_blocks`` counts the blocks that went because they recur on the host.
+    Where a page has ``<article>`` or ``<main>``, the text is taken from within that element.
+    ``n_template_blocks`` counts the blocks that would have stayed but for the host's templates.
 
     Up to ``max_broadcast`` template hashes are sent to every task; more are joined to the pages,
     with the same result. Null or empty markup gives the empty text. A page without a host has no
@@ -111,8 +150,8 @@ def extract_main_text(
     """
     key = identity("page_id", "url", "html")
     schema = (
-        f"doc {DOC}, site long, digest long, "
-        "subtrees array<struct<hash: long, in_content: boolean>>"
+        f"doc {DOC}, site long, digest long, layouts array<long>, "
+        "subtrees array<struct<hash: long, in_content: boolean, n_chars: long>>"
     )
     markups = pages.select(key, _site(), F.col("html").alias("text"))
     outlines = stage(map_texts(markups, _outline, schema))

@@ -100,3 +100,45 @@ def test_unmarked_comments_go_although_they_differ_on_every_page(spark, tag):
     pages = table(spark, "pages", [(n, "http://a.example.org", page(n)) for n in range(1, 4)])
     expected = {n: (f"Title {n}\n{prose(n, 40)}\nEnd {n}",) for n in range(1, 4)}
     assert by_id(extract_main_text(pages), "text") == expected
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_a_notice_in_the_articles_of_one_layout_goes(spark, max_broadcast):
+    frames = ["<div class=news>", "<div class=blog>", "<section>"]
+
+    def story(n):
+        return [prose(n, 40), *["Often quoted"] * (n < 15)]
+
+    def page(n):
+        blocks = "".join(f"<p>{block}" for block in [*story(n), f"Follow desk {n % 3}"])
+        return f"{frames[n % 3]}<article id=post-{n}>{blocks}</article><footer>Imprint</footer>"
+
+    pages = table(spark, "pages", [(n, "http://a.example.org", page(n)) for n in range(24)])
+    extracted = extract_main_text(pages, max_broadcast=max_broadcast)
+    found = by_id(extracted, "text", "n_template_blocks")
+    assert found == {n: ("\n".join(story(n)), 1) for n in range(24)}
+
+
+def test_a_wrapper_around_nothing_but_the_article_is_part_of_the_layout():
+    wrappers = ["<div class=news>", "<div class=blog>", "<div class=blog>"]
+    news, blog, longer = (
+        Page(f"{wrapper}<article>{'<p>text' * n}</article>", site=0).layouts()
+        for n, wrapper in zip((1, 1, 2), wrappers)
+    )
+    assert news != blog == longer
+
+
+def test_versions_of_an_article_with_a_layout_of_their_own_stay_whole(spark):
+    rows = [f"<main><p>{prose(0, 40)}<p>Update {n}" for n in range(6)]
+    rows += [f"<article><p>{prose(n, 40)}" for n in range(6, 12)]
+    pages = table(spark, "pages", [(n, "http://a.example.org", row) for n, row in enumerate(rows)])
+    found = by_id(extract_main_text(pages), "text")
+    assert all(found[n] == (f"{prose(0, 40)}\nUpdate {n}",) for n in range(6))
+
+
+def test_blocks_that_go_by_their_markup_are_not_counted_as_templates():
+    one, other = (
+        Page(f"<nav>Menu</nav><p>Motto<article><p>{story}<p>Follow us<aside>Advert", site=0)
+        for story in ("one", "other")
+    )
+    assert one.main_text(other.subtrees()) == ("one", 1)
