@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.columns import bind
 from tagstream.functions.text import distinct_tags, plain_words, tag_label
+from tagstream.graph.pairs import LONG_LIST
 from tagstream.models.neighbours import ORDERS, RECALL, nearest_neighbours
 from tagstream.operators.balance import spread
 from tagstream.operators.ordered import with_rank
@@ -13,30 +14,41 @@ from tagstream.session import shuffle_width
 from tagstream.sources.storage import empty_frame, stage, stage_counted, stage_measured
 
 DIMENSIONS = 24
-# As in skip-gram training, a tag's company is what stands within this many places of it.
-WINDOW = 4
 
 _PAIRS_PER_BLOCK = 100_000
 
 
-def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet beyond chance.
+def _meetings(posts: DataFrame) -> DataFrame:
+    """``(hashtag, term, count)``: in how many posts a tag stands with a word or with a ``#tag``.
 
-    Contexts are the words of a tag's posts and the tags around it in their lists. A tag is among
-    its own contexts, so every tag has one.
+    A long list is dealt out in chunks, each of which meets the whole list.
     """
-    first = F.greatest(F.col("place") - WINDOW, F.lit(0))
-    around = F.slice("tags", first + 1, F.col("place") + WINDOW + 1 - first)
-    company = F.transform(around, tag_label)
-    meetings, seen = stage_measured(
-        spread(posts, "seq")
-        .select(distinct_tags().alias("tags"), F.array_distinct(plain_words("text")).alias("words"))
-        .select("tags", "words", F.posexplode("tags").alias("place", "hashtag"))
-        .select("hashtag", F.explode(F.concat("words", company)).alias("term"))
+    lists = spread(posts, "seq").select(distinct_tags().alias("tags"), "text")
+    terms = F.concat(F.array_distinct(plain_words("text")), F.transform("tags", tag_label))
+    lists, is_long = lists.select("tags", terms.alias("terms")), F.size("tags") > LONG_LIST
+    chunks = (
+        lists.where(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(LONG_LIST))))
+        .select(F.slice("tags", "first", LONG_LIST).alias("tags"), "terms")
+        .repartition(shuffle_width(posts.sparkSession))
+    )
+    return (
+        lists.where(~is_long)
+        .union(chunks)
+        .select(F.explode("tags").alias("hashtag"), "terms")
+        .select("hashtag", F.explode("terms").alias("term"))
         .groupBy("hashtag", "term")
-        .count(),
-        n_all=F.sum("count"),
+        .count()
     )
+
+
+def _associations(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tags ``(hashtag, id)``, and ``(id, context, weight)`` where they meet beyond chance.
+
+    Contexts are all words and all tags of a tag's posts. A tag is among its own contexts, so every
+    tag has one.
+    """
+    meetings, seen = stage_measured(_meetings(posts), n_all=F.sum("count"))
     per_tag = meetings.groupBy("hashtag").agg(F.sum("count").alias("n_tag"))
     tags = stage(with_rank(per_tag, ["hashtag"], name="id"))
     per_term = meetings.groupBy("term").agg(F.sum("count").alias("n_context"))

@@ -10,12 +10,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tagstream.models import neighbours
+from tagstream.models import embeddings, neighbours
 from tagstream.models.suggestions import MIN_TAG_EVIDENCE, POPULARITY_WEIGHT, SMOOTHING
 from tagstream.models.themes import discover_themes
 from tagstream.plans import learning
 from tagstream.plans.learning import CUT_OFF
-from tests.support import day_of, frame, most_common, rows, stored, tags_of, write_tables
+from tests.support import day_of, frame, most_common, rows, stored, tagged, tags_of, write_tables
 
 
 def split(data_dir):
@@ -191,6 +191,14 @@ def test_tag_vectors(spark, data_dir, sample_dir):
         assert fmean(topics[a] == topics[b] for a, b in pairs if a in topics and b in topics) > 0.7
 
 
+@pytest.mark.parametrize("length", [57, 300])
+def test_a_tag_meets_every_tag_of_its_post(spark, length):
+    posts = tagged(spark, [[f"tag{n}" for n in range(length)], ["apart"], [], None])
+    tags, weights = embeddings._associations(posts)
+    n_contexts = dict(rows(weights.join(tags, "id").groupBy("hashtag").count()))
+    assert n_contexts == {"apart": 1} | {f"tag{n}": length for n in range(length)}
+
+
 def clustered_vectors(spark, n):
     """Unit vectors around twenty centres, a third of them equal, as an array and as a table."""
     draw = np.random.default_rng(0)
