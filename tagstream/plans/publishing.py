@@ -12,12 +12,11 @@ from tagstream.operators.ordered import with_index
 from tagstream.plans import sql_parts as sql
 from tagstream.plans.datasets import DATASET_TIME, delivered_folder
 from tagstream.schemas import SENT_MESSAGE_SCHEMA, only
-from tagstream.sources.faults import FlakyTopic
 from tagstream.sources.json_files import load_post_folder, with_file_order_index
 from tagstream.sources.replay import scratch_topic
 from tagstream.sources.storage import scratch_folder
 from tagstream.sources.tables import read_table
-from tagstream.sources.topics import FolderTopic
+from tagstream.sources.topics import FolderTopic, Topic
 from tagstream.streaming.end_to_end import publish_and_count
 from tagstream.streaming.producer import Producer
 from tagstream.streaming.snapshots import RankedCounts
@@ -25,7 +24,7 @@ from tagstream.streaming.snapshots import RankedCounts
 CLOCK = Clock(DATASET_TIME)
 
 # A topic that is only ever read whole needs no small segments.
-_BULK_SEGMENT_SIZE = 100_000
+BULK_SEGMENT_SIZE = 100_000
 
 _ADDED_FIELDS_SQL = f"""
     {sql.iso_label("TIMESTAMP '2024-02-01' + to_milliseconds(1250 * batch_no)")}
@@ -37,7 +36,7 @@ _ADDED_FIELDS_SQL = f"""
 
 
 def _bulk_topic(spark: SparkSession) -> FolderTopic:
-    return FolderTopic(scratch_folder(spark, "topic"), _BULK_SEGMENT_SIZE)
+    return FolderTopic(scratch_folder(spark, "topic"), BULK_SEGMENT_SIZE)
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,18 +121,18 @@ FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS n FROM posts) GROUP BY b
 """
 
 
-def publish_posts_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send growing batches to a topic that fails now and then: each attempt and the progress."""
-    clock = Clock(DATASET_TIME, timedelta(seconds=TICK_SECONDS))
+def publish_with_retries(posts: DataFrame, topic: Topic) -> DataFrame:
+    """Send growing batches to a new topic and retry what fails: each attempt and its progress."""
+    spark, clock = posts.sparkSession, Clock(DATASET_TIME, timedelta(seconds=TICK_SECONDS))
     producer = Producer(
-        FlakyTopic(scratch_folder(spark, "topic"), _BULK_SEGMENT_SIZE),
+        topic,
         scratch_folder(spark, "producer"),
         clock,
         Batching.growing().paced(clock),
         retries=3,
         timed_by_clock=True,
     )
-    producer.send(with_index(read_table(spark, data_dir, "posts"), "seq"))
+    producer.send(with_index(posts, "seq"))
     producer.statistics(spark)
 
     fields = only(SENT_MESSAGE_SCHEMA, "streaming_timestamp", "batch_id", "id")

@@ -1,4 +1,4 @@
-"""A topic that fails on purpose, for rehearsing how a delivery recovers."""
+"""A topic whose failures are made up for the tests of how a delivery recovers."""
 
 from dataclasses import dataclass
 

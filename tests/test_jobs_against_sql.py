@@ -56,7 +56,6 @@ STATEMENTS = {
     publishing.enrich_posts: publishing.ENRICHED_POSTS_SQL,
     publishing.publish_post_files: publishing.PUBLISHED_MESSAGES_SQL,
     publishing.publish_posts_after_restart: publishing.PUBLISHED_BATCHES_SQL,
-    publishing.publish_posts_with_retries: publishing.SEND_ATTEMPTS_SQL,
     publishing.files_to_ranked_counts: publishing.FILE_TAG_COUNTS_SQL,
     steps.message_tag_lists: steps.MESSAGE_TAG_LISTS_SQL,
     steps.tagged_posts: steps.TAGGED_POSTS_SQL,

@@ -9,13 +9,15 @@ from tagstream.operators.audits import attempt_outcomes
 from tagstream.operators.enrich import Batching
 from tagstream.operators.messages import decode
 from tagstream.operators.tags import tag_counts
-from tagstream.sources.faults import FlakyTopic
+from tagstream.plans.publishing import SEND_ATTEMPTS_SQL, publish_with_retries
+from tagstream.sources.tables import read_table
 from tagstream.sources.topics import FolderTopic, SendError
 from tagstream.streaming.end_to_end import CountMismatchError, publish_and_count
 from tagstream.streaming.producer import Producer
 from tagstream.streaming.repair import count_table, repair_counts
 from tagstream.streaming.snapshots import RankedCounts
-from tests.support import UTC, at, frame, messages, rows, tagged
+from tests.flaky_topic import FlakyTopic
+from tests.support import UTC, assert_matches_sql, at, frame, messages, rows, tagged
 
 CLOCK = enrich.Clock(at("2024-02-01T00:00:00"))
 
@@ -138,6 +140,18 @@ def test_retries_are_stamped_anew_and_sized_by_the_clock(spark, posts, producer)
     assert decode(flaky.topic.read(spark)).select("batch_id").distinct().count() == 15
 
 
+def test_the_attempts_at_a_failing_topic_match_their_sql(spark, data_dir, tmp_path):
+    topic = FlakyTopic(str(tmp_path / "topic"))
+    report = publish_with_retries(read_table(spark, data_dir, "posts"), topic)
+    assert_matches_sql(report, data_dir, SEND_ATTEMPTS_SQL)
+
+
+def test_the_attempts_follow_the_answers_of_the_given_topic(spark, producer):
+    report = publish_with_retries(tagged(spark, [None] * 1500), producer.topic)
+    attempts = rows(report.select("attempt_no", "acked", "n_in_topic"))
+    assert attempts == [(1, True, 1000), (2, True, 500)]
+
+
 def test_a_repair_is_checked_and_can_be_repeated(spark, producer, tmp_path):
     dataset = tagged(spark, [["a"], ["lost"]])
     received = frame(spark, [{"arrival_no": 1, "id": "0", "hashtags": ["a"]}] * 2, "received_posts")
