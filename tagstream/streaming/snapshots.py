@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagstream.functions.times import align_tick, instant, report_label
 from tagstream.operators.tags import REPORT_LIMIT, message_tags, tag_counts, top_tags
+from tagstream.session import shuffle_width
 from tagstream.sources import storage
 from tagstream.sources.topics import INTAKE_LIMIT, Start, Topic
 from tagstream.streaming.consumer import Consumer, cached
 
 _SNAPSHOT_SCHEMA = "rank long, hashtag string, count long, time_label string"
 _STATUS_SCHEMA = "tick timestamp, n_tags long, is_empty boolean"
+# A cluster that is still starting reports fewer cores than it will have.
+_MIN_CORES = 8
 
 
 def running_tag_counts(messages: DataFrame) -> DataFrame:
@@ -44,10 +47,22 @@ class RankedCounts(Consumer):
 
     Micro-batch ``n`` writes ``snapshots/epoch=n`` and then ``status/epoch=n``, which makes the
     snapshot visible. ``on_snapshot`` is then called with the snapshot and its status row.
+
+    The counts are kept in so many ``partitions``, by default at most one for each core.
     """
 
     ranks: int | None = REPORT_LIMIT
     on_snapshot: Callable[[DataFrame, DataFrame], None] | None = None
+    partitions: int | None = None
+
+    def width(self, spark: SparkSession) -> int:
+        """One wave of tasks: a micro-batch is small, however large the session's tables are.
+
+        Every task that reads the counts reports a metric for each of their partitions, so what a
+        micro-batch sends back grows with the square of this number.
+        """
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+        return self.partitions or min(shuffle_width(spark), cores)
 
     def subscribe(
         self,
