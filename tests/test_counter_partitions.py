@@ -14,6 +14,7 @@ from tests.support import messages, rows
 WIDTH = "spark.sql.shuffle.partitions"
 JOBS = [
     counting.stream_intake_log,
+    publishing.files_to_ranked_counts,
 ]
 
 
