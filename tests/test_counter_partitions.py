@@ -15,6 +15,7 @@ WIDTH = "spark.sql.shuffle.partitions"
 JOBS = [
     counting.stream_intake_log,
     publishing.files_to_ranked_counts,
+    counting.stream_snapshot_status,
 ]
 
 
