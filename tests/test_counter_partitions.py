@@ -16,6 +16,7 @@ JOBS = [
     counting.stream_intake_log,
     publishing.files_to_ranked_counts,
     counting.stream_snapshot_status,
+    counting.stream_hashtag_counts,
 ]
 
 
