@@ -17,6 +17,7 @@ JOBS = [
     publishing.files_to_ranked_counts,
     counting.stream_snapshot_status,
     counting.stream_hashtag_counts,
+    counting.stream_counts_after_restart,
 ]
 
 
