@@ -18,6 +18,7 @@ JOBS = [
     counting.stream_snapshot_status,
     counting.stream_hashtag_counts,
     counting.stream_counts_after_restart,
+    counting.live_tick_reports,
 ]
 
 
