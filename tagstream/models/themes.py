@@ -2,27 +2,32 @@
 
 The TF-IDF matrix of posts by words is factorised into non-negative themes by alternating least
 squares (Kim and Park, "Nonnegative Matrix Factorization Based on Alternating Nonnegativity
-Constrained Least Squares", 2008). Every post and every word takes part in every pass. Both
-factors are tables, and only a matrix of themes by themes goes from one step to the next.
+Constrained Least Squares", 2008). Every post and every word takes part in every pass.
+
+Posts are dealt into blocks of bounded size. In a pass each block is sent the weights of its own
+words, fits its posts to them, and answers with one sum per word. So weights travel once per block
+and word instead of once per use, and those of the posts are never stored or shuffled.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.columns import constant
+from tagstream.functions.columns import constant, total
 from tagstream.functions.draws import uniform_draw
 from tagstream.functions.text import plain_words
-from tagstream.operators.balance import look_up, spread
+from tagstream.operators.balance import look_up
 from tagstream.operators.ordered import top_k
-from tagstream.sources.storage import stage, stage_counted, stage_measured
+from tagstream.session import shuffle_width
+from tagstream.sources.storage import stage, stage_measured
 
 # Tasks get the helpers below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +38,12 @@ _SWEEPS = 20
 # A word is named for a theme only if it has this share of the weight of the theme's first word.
 _NOTICEABLE = 0.05
 _RIDGE = 1e-12
+_SOLVED_TOGETHER = 10_000
+# About how much one block holds, in texts and their theme weights.
+_BLOCK_BYTES = 2**25
+_PACKED = (
+    "dealt long, copies long, slots array<int>, slot int, word string, n_posts long, block long"
+)
 
 
 @dataclass(frozen=True)
@@ -75,36 +86,163 @@ class _Factor:
         return self.rows.columns[1:]
 
 
-def _weighted_words(posts: DataFrame) -> DataFrame:
-    """``(seq, word, weight)``, scaled so that each post with words has length 1."""
-    words = spread(posts, "seq").select("seq", F.explode(plain_words("text")).alias("word"))
-    uses = stage(words.groupBy("seq", "word").count())
-    rarity = uses.groupBy("word").agg(F.log((posts.count() + 1) / F.count("*")).alias("rarity"))
-    weight = (1 + F.log("count")) * F.col("rarity")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("seq")))
-    return look_up(uses, rarity, "word").select("seq", "word", (weight / length).alias("weight"))
+def _pack(posts: pa.Table) -> pa.Table:
+    """A block's words, each with a ``slot``, and its posts with the ordered slots of their words.
+
+    Rows with the same ``seq`` are ``copies`` of one post, which has the words of all of them.
+    """
+    post_of = pc.dictionary_encode(posts["seq"].combine_chunks(), "encode").indices.to_numpy()
+    _, firsts, copies = np.unique(post_of, return_index=True, return_counts=True)
+    lists = posts["words"].combine_chunks()
+    uses = lists.flatten().dictionary_encode()
+    n_words = len(uses.dictionary)
+    owners = np.repeat(post_of.astype(np.int64), lists.value_lengths().to_numpy())
+    cells = np.sort(owners * n_words + uses.indices.to_numpy())
+    slots = (cells % max(n_words, 1)).astype(np.int32)
+    bounds = np.searchsorted(cells, np.arange(len(firsts) + 1) * n_words).astype(np.int32)
+    bags = posts.select(["seq", "dealt"]).take(firsts).append_column("copies", pa.array(copies))
+    bags = bags.append_column("slots", pa.ListArray.from_arrays(bounds, slots))
+    words = {
+        "slot": np.arange(n_words, dtype=np.int32),
+        "word": uses.dictionary,
+        "n_posts": np.bincount(slots[np.diff(cells, prepend=-1) > 0], minlength=n_words),
+    }
+    both = pa.concat_tables([bags, pa.table(words)], promote_options="default")
+    return both.append_column("block", pa.repeat(posts["block"][0], len(both)))
+
+
+def _least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Non-negative least squares for each column of ``targets``, by coordinate descent."""
+    solved = np.maximum(np.linalg.pinv(gram) @ targets, 0)
+    for start in range(0, targets.shape[1], _SOLVED_TOGETHER):
+        weights, own = (whole[:, start : start + _SOLVED_TOGETHER] for whole in (solved, targets))
+        for theme in list(range(len(gram))) * _SWEEPS:
+            step = (own[theme] - gram[theme] @ weights) / (gram[theme, theme] + _RIDGE)
+            weights[theme] = np.maximum(weights[theme] + step, 0)
+    return solved
 
 
 def _solve(gram: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Non-negative least squares for all rows at once, by coordinate descent."""
+    """:func:`_least_squares` for rows of a key and one target per theme."""
     for batch in batches:
         key, *targets = batch.columns
-        targets = np.array([column.to_numpy() for column in targets])
-        weights = np.maximum(np.linalg.pinv(gram) @ targets, 0)
-        for theme in list(range(len(gram))) * _SWEEPS:
-            step = (targets[theme] - gram[theme] @ weights) / (gram[theme, theme] + _RIDGE)
-            weights[theme] = np.maximum(weights[theme] + step, 0)
+        weights = _least_squares(gram, np.array([column.to_numpy() for column in targets]))
         yield pa.record_batch([key, *weights], names=batch.schema.names)
 
 
-def _refit(entries: DataFrame, known: _Factor, key: str) -> _Factor:
-    """The factor for ``key`` that explains the entries best together with the ``known`` one."""
-    targets = (
-        entries.join(known.rows, known.key)
-        .groupBy(key)
-        .agg(*(F.expr(f"sum(weight * {theme}) AS {theme}") for theme in known.themes))
+class _Block:
+    """One block's part of the TF-IDF matrix, scaled so that each post with words has length 1."""
+
+    def __init__(self, bags: pa.Table, words: pa.Table, themes: list[str]) -> None:
+        self.bags, self.words, self.themes = bags, words.sort_by("slot"), themes
+        self.copies = bags["copies"].to_numpy()
+        self.has_seq = bags["seq"].is_valid().to_numpy()
+        lists = bags["slots"].combine_chunks()
+        slots = lists.flatten().to_numpy()
+        owners = np.repeat(np.arange(len(bags)), lists.value_lengths().to_numpy())
+        firsts = np.flatnonzero(np.diff(owners * len(words) + slots, prepend=-1))
+        self.post, self.slot = owners[firsts], slots[firsts].astype(np.int64)
+        counts = np.diff(firsts, append=len(slots))
+        weight = (1 + np.log(counts)) * self.words["rarity"].to_numpy()[self.slot]
+        self.weight = weight / np.sqrt(np.bincount(self.post, weight * weight))[self.post]
+
+    def fit_posts(self, gram: np.ndarray) -> np.ndarray:
+        """Themes by posts: the weights that explain the block best together with the words'."""
+        known = (self.words[theme].to_numpy()[self.slot] for theme in self.themes)
+        targets = [np.bincount(self.post, self.weight * own, len(self.bags)) for own in known]
+        return _least_squares(gram, np.array(targets, float))
+
+    def word_targets(self, weights: np.ndarray) -> np.ndarray:
+        """Themes by words: the posts' ``weights`` summed over the entries of each word."""
+        known = (own[self.post] for own in weights * self.has_seq)
+        targets = [np.bincount(self.slot, self.weight * own, len(self.words)) for own in known]
+        return np.array(targets, float)
+
+
+def _sums(gram: np.ndarray | None, block: _Block) -> pa.Table:
+    """What a block adds to the targets of each ``word``, and to each ``gram_row`` of the posts.
+
+    Before there is a ``gram`` of the words, each post has only the theme that it was dealt.
+    """
+    k, n_words = len(block.themes), len(block.words)
+    if gram is None:
+        weights = np.eye(k)[:, block.bags["dealt"].to_numpy()] * block.copies
+        products = np.diag(weights.sum(axis=1))
+    else:
+        weights = block.fit_posts(gram)
+        products = weights @ weights.T
+    words = block.words["word"]
+    keys = {
+        "word": pa.chunked_array([*words.chunks, pa.nulls(k, words.type)]),
+        "gram_row": pa.chunked_array([pa.nulls(n_words, pa.int64()), pa.array(range(k))]),
+    }
+    sums = np.hstack([block.word_targets(weights), products])
+    return pa.table(keys | dict(zip(block.themes, sums)))
+
+
+def _post_weights(gram: np.ndarray, block: _Block) -> pa.Table:
+    """``seq`` and one weight per theme, for each row that went into the block."""
+    weights = block.fit_posts(gram) * block.has_seq
+    posts = pa.table([block.bags["seq"], *weights], names=["seq", *block.themes])
+    return posts.take(np.repeat(np.arange(len(posts)), block.copies))
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """The posts as ``bags`` of slots, and each block's ``words`` with their slot and rarity."""
+
+    bags: DataFrame
+    words: DataFrame
+    n_blocks: int
+    themes: list[str]
+
+    @classmethod
+    def of(cls, posts: DataFrame, k: int, seed: int) -> "_Matrix":
+        spark = posts.sparkSession
+        n_posts, n_bytes = posts.agg(F.count("*"), total(F.octet_length("text"))).first()
+        tasks = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        n_blocks = max(tasks, (n_bytes + 8 * k * n_posts) // _BLOCK_BYTES + 1)
+        block = F.pmod(F.xxhash64("seq"), F.lit(n_blocks)).alias("block")
+        dealt = uniform_draw("seq", seed, 0, k - 1).alias("dealt")
+        packed = stage(
+            posts.select(block, "seq", "text")
+            .repartition(n_blocks, "block")
+            .select("block", "seq", dealt, plain_words("text").alias("words"))
+            .groupBy("block")
+            .applyInArrow(_pack, f"seq {dict(posts.dtypes)['seq']}, {_PACKED}")
+        )
+        bags = packed.where("word is null").select("block", "seq", "dealt", "copies", "slots")
+        words = packed.where("word is not null")
+        rarity = words.groupBy("word").agg(F.log((n_posts + 1) / F.sum("n_posts")).alias("rarity"))
+        words = stage(look_up(words.select("block", "slot", "word"), rarity, "word"))
+        return cls(bags, words, n_blocks, [f"theme_{theme}" for theme in range(k)])
+
+    def apply(
+        self, work: Callable[[_Block], pa.Table], keys: str, known: _Factor | None
+    ) -> DataFrame:
+        """``keys`` and a column per theme from each block, given its words' ``known`` weights."""
+        themes = self.themes
+
+        def run(bags: pa.Table, words: pa.Table) -> pa.Table:
+            return work(_Block(bags, words, themes))
+
+        sides = self.bags, self.words.join(known.rows, "word") if known else self.words
+        bags, words = (side.repartition(self.n_blocks, "block").groupBy("block") for side in sides)
+        schema = ", ".join([keys, *(f"{theme} double" for theme in themes)])
+        return bags.cogroup(words).applyInArrow(run, schema)
+
+
+def _refit(matrix: _Matrix, words: _Factor | None) -> _Factor:
+    """One pass: fit the posts to the ``words``, once there are any, and new words to the posts."""
+    sums = stage(
+        matrix.apply(partial(_sums, words and words.gram), "word string, gram_row long", words)
+        .groupBy("word", "gram_row")
+        .agg(*(F.sum(theme).alias(theme) for theme in matrix.themes))
     )
-    return _Factor.stored(targets.mapInArrow(partial(_solve, known.gram), targets.schema))
+    gram_rows = sums.where("word is null").drop("word").collect()
+    gram = np.array([row[1:] for row in sorted(gram_rows)])
+    targets = sums.where("word is not null").drop("gram_row")
+    return _Factor.stored(targets.mapInArrow(partial(_solve, gram), targets.schema))
 
 
 def _leading_words(words: _Factor) -> list[list[str]]:
@@ -132,17 +270,15 @@ def discover_themes(posts: DataFrame, k: int = 10, passes: int = 6, seed: int =
     Common words weigh less but are never left out. A post that no theme explains gets an even mix.
     """
     even_mix = F.array_repeat(F.lit(1 / k), k)
-    entries, n_entries = stage_counted(_weighted_words(posts))
-    if not n_entries:
+    matrix = _Matrix.of(posts, k, seed)
+    if matrix.words.isEmpty():
         return Themes([[] for _ in range(k)], posts.select("seq", even_mix.alias("mix")))
 
-    drawn = uniform_draw("seq", seed, 0, k - 1)
-    dealt = ((drawn == theme).cast("double").alias(f"theme_{theme}") for theme in range(k))
-    texts = _Factor.stored(posts.select("seq", *dealt))
+    words = None
     for _ in range(passes):
-        words = _refit(entries, texts, "word")
-        texts = _refit(entries, words, "seq")
-    mixes = posts.select("seq").join(texts.rows, "seq", "left")
+        words = _refit(matrix, words)
+    key = matrix.bags.select("seq").schema.toDDL()
+    texts = matrix.apply(partial(_post_weights, words.gram), key, words)
     return Themes(
-        _leading_words(words), mixes.select("seq", F.coalesce(_mix(words), even_mix).alias("mix"))
+        _leading_words(words), texts.select("seq", F.coalesce(_mix(words), even_mix).alias("mix"))
     )

@@ -8,6 +8,7 @@ from itertools import permutations
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tagstream.models import embeddings, neighbours
@@ -15,6 +16,7 @@ from tagstream.models.suggestions import MIN_TAG_EVIDENCE, POPULARITY_WEIGHT, SM
 from tagstream.models.themes import discover_themes
 from tagstream.plans import learning
 from tagstream.plans.learning import CUT_OFF
+from tagstream.sources import storage
 from tests.support import day_of, frame, most_common, rows, stored, tagged, tags_of, write_tables
 
 
@@ -287,3 +289,32 @@ def test_a_theme_whose_words_are_rarer_than_fifty_thousand_others_is_found(spark
     texts += [" ".join(f"rare{n}" for n in range(30))] * 6
     themes = discover_themes(frame(spark, list(enumerate(texts)), "seq long, text string"))
     assert ["rare"] * 10 in [[word[:4] for word in words] for words in themes.leading_words]
+
+
+def test_a_further_pass_stores_nothing_for_each_post(spark, tmp_path, monkeypatch):
+    texts = [f"x{n % 7} y{n % 11} z{n % 13}" for n in range(2000)]
+    posts = frame(spark, list(enumerate(texts)), "seq long, text string")
+
+    def stored_rows(passes):
+        scratch = tmp_path / str(passes)
+        monkeypatch.setattr(storage, "_scratch_root", lambda _: str(scratch))
+        discover_themes(posts, k=3, passes=passes)
+        return sum(pq.read_metadata(part).num_rows for part in scratch.rglob("*.parquet"))
+
+    assert 0 < stored_rows(2) - stored_rows(1) < 100
+
+
+def test_themes_do_not_depend_on_the_blocks(spark, monkeypatch):
+    pick = random.Random(0)
+    texts = [" ".join(f"{'xyz'[n % 3]}{pick.randrange(6)}" for _ in range(5)) for n in range(40)]
+    odd = [(3, "x1 y1"), (None, "z1"), *((n, None) for n in range(40, 60))]
+    posts = frame(spark, [*enumerate(texts), *odd], "seq long, text string")
+
+    def mixes():
+        return discover_themes(posts, k=3, passes=2).mixes.orderBy("seq").collect()
+
+    few = mixes()
+    monkeypatch.setattr("tagstream.models.themes._BLOCK_BYTES", 80)
+    many = mixes()
+    assert [row.seq for row in many] == [None, *sorted([3, *range(60)])]
+    assert np.allclose([row.mix for row in few], [row.mix for row in many])
