@@ -19,6 +19,7 @@ JOBS = [
     counting.stream_hashtag_counts,
     counting.stream_counts_after_restart,
     counting.live_tick_reports,
+    counting.stream_group_resume,
 ]
 
 
