@@ -20,6 +20,7 @@ JOBS = [
     counting.stream_counts_after_restart,
     counting.live_tick_reports,
     counting.stream_group_resume,
+    counting.stream_report_from_commits,
 ]
 
 
