@@ -19,6 +19,8 @@ _SNAPSHOT_SCHEMA = "rank long, hashtag string, count long, time_label string"
 _STATUS_SCHEMA = "tick timestamp, n_tags long, is_empty boolean"
 # A cluster that is still starting reports fewer cores than it will have.
 _MIN_CORES = 8
+# The intake limit bounds a micro-batch, so on a larger cluster more tasks only add overhead.
+_MAX_CORES = 16
 
 
 def running_tag_counts(messages: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ class RankedCounts(Consumer):
     Micro-batch ``n`` writes ``snapshots/epoch=n`` and then ``status/epoch=n``, which makes the
     snapshot visible. ``on_snapshot`` is then called with the snapshot and its status row.
 
-    The counts are kept in so many ``partitions``, by default at most one for each core.
+    The counts are kept in so many ``partitions``, by default about one per core and at most 16.
     """
 
     ranks: int | None = REPORT_LIMIT
@@ -56,12 +58,12 @@ class RankedCounts(Consumer):
     partitions: int | None = None
 
     def width(self, spark: SparkSession) -> int:
-        """One wave of tasks: a micro-batch is small, however large the session's tables are.
+        """One wave of tasks: a micro-batch is small, however large the tables and the cluster are.
 
         Every task that reads the counts reports a metric for each of their partitions, so what a
         micro-batch sends back grows with the square of this number.
         """
-        cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+        cores = min(max(spark.sparkContext.defaultParallelism, _MIN_CORES), _MAX_CORES)
         return self.partitions or min(shuffle_width(spark), cores)
 
     def subscribe(

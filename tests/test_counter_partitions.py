@@ -57,3 +57,22 @@ def test_a_checkpoint_keeps_its_partitions_and_counts(wide):
         counter.drain(counter.subscribe(wide, topic, "earliest"))
     assert state_partitions(counter) == 11
     assert rows(counter.result(wide).drop("rank")) == [(tag, 2) for tag in "abcdef"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        publishing.files_to_ranked_counts,
+    ],
+)
+def test_a_large_cluster_does_not_widen_the_counts(wide, odd_dir, monkeypatch, job):
+    started, start = [], Consumer.start
+
+    def watched_start(counter, *args, **options):
+        started.append(counter)
+        return start(counter, *args, **options)
+
+    monkeypatch.setattr(Consumer, "start", watched_start)
+    monkeypatch.setattr(type(wide.sparkContext), "defaultParallelism", 200)
+    job(wide, odd_dir)
+    assert max(map(state_partitions, started)) == 16
