@@ -74,7 +74,7 @@ class PositionedCounts(RankedCounts):
 
     def _write(self, tallies: DataFrame, epoch: int) -> None:
         is_tag = F.col("partition_id").isNull()
-        with cached(tallies):
+        with cached(self._in_few_tasks(tallies)) as tallies:
             snapshot = self.publish(tallies.where(is_tag).select("hashtag", "count"), epoch)
             read = tallies.where(~is_tag).withColumnRenamed("count", "n_messages")
             positions = storage.save(self._with_start(read), self._path("positions", epoch))

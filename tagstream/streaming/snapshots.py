@@ -78,7 +78,7 @@ class RankedCounts(Consumer):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def write(counts: DataFrame, epoch: int) -> None:
-            with cached(counts):
+            with cached(self._in_few_tasks(counts)) as counts:
                 self.publish(counts, epoch)
 
         return running_tag_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
@@ -113,6 +113,14 @@ class RankedCounts(Consumer):
         snapshots = self._all(spark, "snapshots", _SNAPSHOT_SCHEMA)
         return snapshots.join(ticks, "epoch").select("tick", "epoch", "rank", "hashtag", "count")
 
+    def _in_few_tasks(self, counts: DataFrame) -> DataFrame:
+        """Let a task update several partitions if the checkpoint has more than are now asked for.
+
+        Other counts stay as they are, since merged partitions are tied to no executor.
+        """
+        most = self.partitions or _MAX_CORES
+        return counts.coalesce(most) if counts.rdd.getNumPartitions() > most else counts
+
     def _path(self, name: str, epoch: int) -> str:
         return f"{self.output}/{name}/epoch={epoch}"
 

@@ -8,6 +8,7 @@ import pytest
 from tagstream.plans import counting, publishing
 from tagstream.sources.replay import scratch_topic
 from tagstream.streaming.consumer import Consumer
+from tagstream.streaming.positions import PositionedCounts
 from tagstream.streaming.snapshots import RankedCounts
 from tests.support import messages, rows
 
@@ -65,6 +66,7 @@ def test_a_checkpoint_keeps_its_partitions_and_counts(wide):
         publishing.files_to_ranked_counts,
         counting.stream_snapshot_status,
         counting.stream_hashtag_counts,
+        counting.stream_counts_after_restart,
     ],
 )
 def test_a_large_cluster_does_not_widen_the_counts(wide, odd_dir, monkeypatch, job):
@@ -78,3 +80,23 @@ def test_a_large_cluster_does_not_widen_the_counts(wide, odd_dir, monkeypatch, j
     monkeypatch.setattr(type(wide.sparkContext), "defaultParallelism", 200)
     job(wide, odd_dir)
     assert max(map(state_partitions, started)) == 16
+
+
+@pytest.mark.parametrize("kind", [RankedCounts, PositionedCounts])
+def test_a_wide_checkpoint_is_resumed_in_few_tasks(wide, monkeypatch, kind):
+    n_tasks, publish = [], RankedCounts.publish
+
+    def watched_publish(counter, counts, epoch):
+        n_tasks.append(counts.rdd.getNumPartitions())
+        return publish(counter, counts, epoch)
+
+    monkeypatch.setattr(RankedCounts, "publish", watched_publish)
+    tags = [f"tag{n:03}" for n in range(200)]
+    topic, first = scratch_topic(wide), kind.in_scratch(wide, partitions=24)
+    for n, partitions in enumerate([24, None, 3]):
+        counter = replace(first, partitions=partitions)
+        topic.append(messages(wide, [tags], first_offset=n))
+        counter.drain(counter.subscribe(wide, topic, "earliest"))
+    assert n_tasks == [24, 16, 3]
+    assert state_partitions(counter) == 24
+    assert rows(counter.result(wide).drop("rank")) == [(tag, 3) for tag in tags]
