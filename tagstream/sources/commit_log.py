@@ -1,10 +1,13 @@
 """Where consumer groups keep their reading positions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.functions.times import epoch_micros
 from tagstream.operators.offsets import group_positions
 from tagstream.schemas import COMMIT_SCHEMA
 from tagstream.sources import storage
@@ -30,6 +33,20 @@ class CommitLog:
 
     def commit(self, group: str, positions: DataFrame) -> None:
         """Record ``positions`` as a group's latest, even if an earlier writer's clock ran ahead."""
-        own = self.read(positions.sparkSession).where(F.col("group_id") == group)
-        time = F.greatest(F.current_timestamp(), own.agg(F.max("committed_at")).scalar())
-        self.append(positions.withColumns({"group_id": F.lit(group), "committed_at": time}))
+        self.committer(positions.sparkSession, group)(positions)
+
+    def committer(self, spark: SparkSession, group: str) -> Callable[[DataFrame], None]:
+        """:meth:`commit` for a run that commits often and is meanwhile the group's only writer.
+
+        The log is read once, here, so what a commit costs does not grow with the log.
+        """
+        own = self.read(spark).where(F.col("group_id") == group)
+        latest = own.agg(F.unix_micros(F.max("committed_at"))).first()[0] or 0
+
+        def commit(positions: DataFrame) -> None:
+            nonlocal latest
+            latest = max(latest, epoch_micros(datetime.now(timezone.utc)))
+            time = F.timestamp_micros(F.lit(latest))
+            self.append(positions.withColumns({"group_id": F.lit(group), "committed_at": time}))
+
+        return commit

@@ -1,5 +1,6 @@
 """Counters that also know how far they have read in each partition of the topic."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,7 +44,8 @@ class PositionedCounts(RankedCounts):
                 (F.max("msg_offset") + 1).alias("next_offset"),
             )
         )
-        return tallies.writeStream.outputMode("complete").foreachBatch(self._write)
+        write = self._batch_writer(stream.sparkSession)
+        return tallies.writeStream.outputMode("complete").foreachBatch(write)
 
     def positions(self, spark: SparkSession) -> DataFrame:
         """Per partition: where this consumer started, what it has read since, and where it is."""
@@ -72,13 +74,19 @@ class PositionedCounts(RankedCounts):
             F.max("next_offset").alias("next_offset"),
         )
 
-    def _write(self, tallies: DataFrame, epoch: int) -> None:
+    def _batch_writer(self, spark: SparkSession) -> Callable[[DataFrame, int], object]:
+        """What one run does with each of its micro-batches."""
+        return self._write
+
+    def _write(self, tallies: DataFrame, epoch: int) -> DataFrame:
+        """Store a micro-batch, and return the positions after it."""
         is_tag = F.col("partition_id").isNull()
         with cached(self._in_few_tasks(tallies)) as tallies:
             snapshot = self.publish(tallies.where(is_tag).select("hashtag", "count"), epoch)
             read = tallies.where(~is_tag).withColumnRenamed("count", "n_messages")
             positions = storage.save(self._with_start(read), self._path("positions", epoch))
         self.finish_batch(snapshot, positions, epoch)
+        return positions
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -111,4 +119,7 @@ class GroupReport(PositionedCounts):
         lines = tag_labels(snapshot).orderBy("rank").select("line").dropna()
         report = self._path("report", epoch)
         storage.replacing(lines, report).text(report)
-        self.commits.commit(self.group, positions)
+
+    def _batch_writer(self, spark: SparkSession) -> Callable[[DataFrame, int], object]:
+        commit = self.commits.committer(spark, self.group)
+        return lambda tallies, epoch: commit(self._write(tallies, epoch))
