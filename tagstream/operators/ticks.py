snapshot_changes: shuffle count changes, not whole snapshots

Symptom: Listing the rank changes of 42 MB of records wrote 244 MB of shuffle and read 248 MB.
Evidence: 221,226 count changes were expanded to 5.2 million snapshot rows, which were shuffled three times: to sort them (43 MB), to find their tick (90 MB) and to find their previous rank (104 MB).
Fix: Sort and shuffle only the spells in which a tag keeps its count. Tasks expand them in bands of bounded size and work out both ranks there, and the number of tasks follows the size of the snapshots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 520 -> 351 s, shuffle 2.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.72 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 71 MB; at 6 GB of input CPU 2060 -> 1192 s, shuffle 14.39 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 4.67 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 117 MB; with hot keys, at 1 GB of input CPU 453 -> 359 s, shuffle 2.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.72 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 403 -> 71 MB.

@@ -1,6 +1,6 @@
 """The history of the running report, rebuilt tick by tick from stored records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.columns import int_div, total
@@ -9,10 +9,16 @@ from tagstream.operators.balance import look_up
 from tagstream.operators.metrics import with_total_by_tick
 from tagstream.operators.ordered import top_k, with_rank
 from tagstream.operators.tags import by_count, explode_tags, tag_counts
-from tagstream.sources.storage import stage, stage_counted
+from tagstream.session import shuffle_width
+from tagstream.sources.storage import stage, stage_counted, stage_measured
 
 _BLOCK = 32
 
+# A band unfolds to at most ``_BAND_SPELLS * _PERIOD_STEPS`` rows, so a task takes several bands.
+_PERIOD_STEPS = 64
+_BAND_SPELLS = 1024
+_ROWS_PER_TASK = 250_000
+
 
 def _with_tick(received: DataFrame) -> DataFrame:
     return received.withColumn("tick", next_tick("received_at"))
@@ -89,27 +95,109 @@ def tick_leaderboards(received: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _banded_spells(received: DataFrame, ticks: DataFrame, steps: int) -> DataFrame:
+    """The spells in which a tag keeps one ``count``: from step ``since`` to before step ``until``.
+
+    A spell is listed in every ``period`` of steps that it touches. Its ``place`` there orders it
+    in all of the period's snapshots, and consecutive places form a ``band``.
+    """
+    by_tag = Window.partitionBy("hashtag").orderBy("tick")
+    last = F.least("until", F.lit(steps - 1))
+    periods = F.sequence(int_div("since", _PERIOD_STEPS), int_div(last, _PERIOD_STEPS))
+    spells = (
+        _count_changes(received)
+        .join(ticks.withColumnRenamed("step", "since"), "tick")
+        .withColumn("until", F.lead("since", default=steps).over(by_tag))
+        .select("hashtag", "count", "since", "until", F.explode(periods).alias("period"))
+    )
+    placed = with_rank(spells, ["period", *by_count()], "place")
+    return placed.withColumn("band", int_div("place", _BAND_SPELLS).cast("int"))
+
+
+def _unfold(spells: DataFrame, steps: int) -> DataFrame:
+    """A row per spell and ``step`` of its period, up to and including the step that ends it.
+
+    ``is_in`` says whether the spell is in that step's snapshot, ``was_in`` in the one before.
+    """
+    start = F.col("period") * _PERIOD_STEPS
+    last = F.least("until", start + _PERIOD_STEPS - 1, F.lit(steps - 1))
+    rows = spells.withColumn("step", F.explode(F.sequence(F.greatest("since", start), last)))
+    return rows.withColumns(
+        {"is_in": F.col("step") < F.col("until"), "was_in": F.col("step") > F.col("since")}
+    )
+
+
+def _band_openings(spells: DataFrame, ticks: DataFrame, steps: int) -> tuple[DataFrame, int]:
+    """Each band's ``tick`` and number of tags ``ahead`` per step, and the snapshots' total size.
+
+    An opening has the form of an empty spell, so it unfolds to one row that is in no snapshot.
+    """
+    earlier = Window.partitionBy("step").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (
+        _unfold(spells, steps)
+        .groupBy("band", "step")
+        .agg(F.count_if("is_in").alias("n"), F.count_if("was_in").alias("previous_n"))
+        .withColumn("ahead", F.sum("n").over(earlier))
+        .withColumn("previous_ahead", F.sum("previous_n").over(earlier))
+    )
+    bands, seen = stage_measured(look_up(bands, ticks, "step"), n_rows=total("n"))
+    openings = bands.withColumns(
+        {"since": F.col("step"), "until": F.col("step"), "period": int_div("step", _PERIOD_STEPS)}
+    )
+    return openings.drop("step", "n", "previous_n"), seen["n_rows"]
+
+
+def _has_moved() -> Column:
+    return ~F.col("rank").eqNullSafe(F.col("previous_rank"))
+
+
+def _moved_spells(spells: DataFrame, ticks: DataFrame, steps: int) -> DataFrame:
+    """Each spell at the ticks where its ``rank`` differs from its ``previous_rank``.
+
+    A spell that begins has no previous rank, and one that has just ended has no rank.
+    """
+    openings, n_rows = _band_openings(spells, ticks, steps)
+    # Adaptive execution would size the tasks by the spells, not by the rows they unfold to.
+    tasks = max(shuffle_width(spells.sparkSession), -(-n_rows // _ROWS_PER_TASK))
+    bands = spells.unionByName(openings, allowMissingColumns=True).repartitionById(tasks, "band")
+    in_band = Window.partitionBy("step", "band").orderBy(F.asc_nulls_first("place"))
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def rank(ahead: str, is_listed: str) -> Column:
+        tags = F.coalesce(ahead, F.col(is_listed).cast("long"))
+        return F.when(F.col(is_listed), F.sum(tags).over(so_far))
+
+    ranked = _unfold(bands, steps).select(
+        F.first("tick").over(so_far).alias("tick"),
+        rank("ahead", "is_in").alias("rank"),
+        "hashtag",
+        "count",
+        rank("previous_ahead", "was_in").alias("previous_rank"),
+    )
+    return ranked.where(_has_moved())
+
+
 def rank_changes(received: DataFrame) -> DataFrame:
     """The tags that are new in each tick's snapshot, or have another rank than in the one before.
 
     One tag that climbs moves all that it passes, so the result itself can be as large as ticks
-    times tags. All snapshots are ranked in one parallel sort, and none by a single task.
+    times tags. The snapshots are therefore not shuffled, only the spells in which a count stays
+    the same. Tasks unfold and rank them in bands of bounded size, however large a snapshot is.
     """
     ticks, steps = _numbered_ticks(received)
-    by_tag = Window.partitionBy("hashtag").orderBy("step")
-    snapshots = (
-        _count_changes(received)
-        .join(ticks, "tick")
-        .withColumn("until", F.lead("step", default=steps).over(by_tag) - 1)
-        .select(F.explode(F.sequence("step", "until")).alias("step"), "hashtag", "count")
-    )
-    placed = with_rank(snapshots, ["step", *by_count()], "place")
-    openings = placed.groupBy("step").agg(F.min("place").alias("opening")).join(ticks, "step")
-    return (
-        look_up(placed, openings, "step")
-        .withColumn("rank", F.col("place") - F.col("opening") + 1)
-        .withColumn("previous_rank", F.lag("rank").over(by_tag))
-        .withColumn("previous_count", F.lag("count", default=0).over(by_tag))
-        .where(~F.col("rank").eqNullSafe(F.col("previous_rank")))
-        .select("tick", "rank", "hashtag", "count", "previous_rank", "previous_count")
+    moves = stage(_moved_spells(_banded_spells(received, ticks, steps), ticks, steps))
+    has_ended = F.col("rank").isNull()
+    has_new_count = has_ended | F.col("previous_rank").isNull()
+    overtaken = moves.where(~has_new_count).withColumn("previous_count", F.col("count"))
+    # A tag whose count rose has ended one spell and begun another, possibly in another band.
+    recounted = (
+        moves.where(has_new_count)
+        .groupBy("tick", "hashtag")
+        .agg(
+            F.max("rank").alias("rank"),
+            F.max("count").alias("count"),
+            F.max("previous_rank").alias("previous_rank"),
+            total(F.when(has_ended, F.col("count"))).alias("previous_count"),
+        )
     )
+    return overtaken.unionByName(recounted.where(_has_moved()))

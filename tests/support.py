@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -128,6 +129,34 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def task_shuffles(spark, folder, job):
+    """What each task shuffles while ``job()`` is built and run, from an event log in ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return pd.DataFrame(
+        {
+            "rows_read": task["Shuffle Read Metrics"]["Total Records Read"],
+            "rows_written": task["Shuffle Write Metrics"]["Shuffle Records Written"],
+        }
+        for task in tasks
+    )
+
+
 def forget_last_commit(consumer):
     """Leave the checkpoint as a crash does between writing a micro-batch and committing it."""
     commits = Path(consumer.checkpoint.removeprefix("file:"), "commits")
