stream_user_sessions: read most authors' sessions in one shuffle

Symptom: Building the sessions of 34 MB of posts wrote and read 217 MB of shuffle.
Evidence: 168 MB of it came from reading the stored table in six shuffles, keyed by slot, author, session and tag in turn. That spreads a very busy author over many tasks, but every author paid for it.
Fix: Find the few busy authors in one pass of bounded memory and keep that plan for them. All others are shuffled once, by author, and their sessions are chained and totalled in that task. Stored tables and checkpoints stay as they are.
Effect: at 1 GB of input CPU 374 -> 438 s, shuffle 2.41 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.25 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 310 -> 168 MB; at 6 GB of input CPU 1382 -> 1135 s, shuffle 15.04 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 7.69 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 412 -> 344 s, shuffle 2.11 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.11 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 168 MB.

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tagstream.session import shuffle_width
 
+# The smallest share of the rows for which Spark can find frequent values.
+_LEAST_SHARE = 1e-4
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per non-null ``key``, letting hot keys be split.
@@ -17,6 +20,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return rows.join(table.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null ``key`` may be too frequent for one task, and all the other rows.
+
+    One pass finds every key with over a quarter of a task's share, along with some that have less.
+    These are at most 10,000 keys, however many rows there are.
+    """
+    share = max(0.25 / shuffle_width(rows.sparkSession), _LEAST_SHARE)
+    is_hot = F.col(key).isin(rows.freqItems([key], share).first()[0])
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of too few files out to all tasks, ahead of work that is costly for each row.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tagstream.functions.columns import pinned
 from tagstream.functions.text import distinct_tags
 from tagstream.functions.times import align_tick, parse_time, plus_seconds
+from tagstream.operators.balance import split_hot
+from tagstream.session import shuffle_width
 from tagstream.streaming.tables import TableConsumer
 
 
@@ -49,17 +51,41 @@ class UserSessions(TableConsumer):
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All sessions, open ones included, with their posts and distinct tags."""
-        uses = self.table.unmerged(spark)
-        timeline = Window.partitionBy("username").orderBy("slot")
-        deadline = plus_seconds(F.lag("last_post").over(timeline), self.gap)
+        busy, ordinary = split_hot(self.table.unmerged(spark), "username")
+        return self._gathered_sessions(ordinary).unionByName(self._spread_sessions(busy))
+
+    def _with_session_start(self, spans: DataFrame) -> DataFrame:
+        """Add ``session_start`` to spans of posts, which lie in one slot each and may overlap."""
+        timeline = Window.partitionBy("username").orderBy("first_post")
+        earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+        deadline = plus_seconds(F.max("last_post").over(earlier), self.gap)
         opening = F.when(F.col("first_post") <= deadline, None).otherwise(F.col("first_post"))
-        slots = (
-            _spans(uses, "username", "slot")
-            .withColumn("opening", opening)
-            .select("username", "slot", F.max("opening").over(timeline).alias("session_start"))
+        opened = spans.withColumn("opening", opening)
+        return opened.withColumn("session_start", F.max("opening").over(timeline))
+
+    def _gathered_sessions(self, uses: DataFrame) -> DataFrame:
+        """Sessions from a single shuffle, which brings all rows of an author to one task."""
+        by_author = uses.repartition(shuffle_width(uses.sparkSession), "username")
+        # One more sort takes less memory than the hash tables of a distinct count in the same task.
+        session = Window.partitionBy("username", "session_start")
+        by_tag = session.orderBy(F.asc_nulls_last("hashtag"))
+        whole = by_tag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        tags_so_far = F.dense_rank().over(by_tag) - F.col("hashtag").isNull().cast("long")
+        totals = self._with_session_start(by_author).select(
+            "username",
+            "session_start",
+            F.max("last_post").over(whole).alias("session_end"),
+            F.sum("n_posts").over(whole).alias("n_posts"),
+            tags_so_far.alias("n_tags"),
+            F.lead("username").over(by_tag).isNull().alias("is_last"),
         )
+        return totals.where("is_last").drop("is_last")
+
+    def _spread_sessions(self, uses: DataFrame) -> DataFrame:
+        """Sessions of busy authors: only their slots meet in one task, their tags stay spread."""
+        slots = self._with_session_start(_spans(uses, "username", "slot"))
         return (
-            uses.join(slots, ["username", "slot"])
+            uses.join(slots.select("username", "slot", "session_start"), ["username", "slot"])
             .groupBy("username", "session_start")
             .agg(
                 F.max("last_post").alias("session_end"),
