@@ -8,6 +8,7 @@ from tagstream.functions.times import parse_day, parse_time
 from tagstream.operators.ordered import nth_value, top_k, with_value_ranks
 from tagstream.operators.pool import TagPool
 from tagstream.operators.tags import post_tags
+from tagstream.sources.storage import stage
 
 
 def author_tag_posts(posts: DataFrame) -> DataFrame:
@@ -20,6 +21,7 @@ def engagement_by_tag(posts: DataFrame) -> DataFrame:
     """Posts, authors, likes and retweets per tag. Null and negative figures are skipped.
 
     The median is exact. It is read from a histogram of likes, not from a list of a tag's values.
+    The totals come from there too, so the many pairs of tag and author carry no figures.
     """
     uses = post_tags(
         posts,
@@ -27,22 +29,29 @@ def engagement_by_tag(posts: DataFrame) -> DataFrame:
         non_negative("likes").alias("likes"),
         non_negative("retweets").alias("retweets"),
     )
-    totals = uses.groupBy("hashtag").agg(
-        F.count("*").alias("n_posts"),
-        F.count_distinct("username").alias("n_users"),
-        total("likes").alias("sum_likes"),
-        total("retweets").alias("sum_retweets"),
-        F.try_divide(F.sum("likes"), F.count("likes")).alias("mean_likes"),
+    histogram = stage(
+        uses.groupBy("hashtag", "likes").agg(
+            F.count("*").alias("n"), F.sum("retweets").alias("retweets")
+        )
     )
-    histogram = uses.dropna(subset="likes").groupBy("hashtag", "likes").agg(F.count("*").alias("n"))
+    authors = uses.groupBy("hashtag").agg(F.count_distinct("username").alias("n_users"))
+    has_likes, likes = F.col("likes").isNotNull(), F.col("likes") * F.col("n")
     lower = nth_value("likes", int_div(F.col("n_group") + 1, 2)).cast("long")
     upper = nth_value("likes", int_div("n_group", 2) + 1)
-    medians = (
-        with_value_ranks(histogram, ["hashtag"], "likes")
+    return (
+        with_value_ranks(histogram.where(has_likes), ["hashtag"], "likes")
+        .unionByName(histogram.where(~has_likes), allowMissingColumns=True)
+        .unionByName(authors, allowMissingColumns=True)
         .groupBy("hashtag")
-        .agg(((lower + upper) / 2).alias("median_likes"))
+        .agg(
+            total("n").alias("n_posts"),
+            total("n_users").alias("n_users"),
+            total(likes).alias("sum_likes"),
+            total("retweets").alias("sum_retweets"),
+            F.try_divide(F.sum(likes), F.sum(F.when(has_likes, F.col("n")))).alias("mean_likes"),
+            ((lower + upper) / 2).alias("median_likes"),
+        )
     )
-    return totals.join(medians, "hashtag", "left")
 
 
 def most_viral(received: DataFrame, places: int = 3) -> DataFrame:
